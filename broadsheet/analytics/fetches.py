@@ -8,7 +8,7 @@ from broadsheet.functions.text import is_blank
 from broadsheet.functions.times import is_date, seconds_between, utc_day
 from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import SLICE, ordered_slices
-from broadsheet.plans.ingest import FAILURE, SUCCESS
+from broadsheet.plans.outcome import FAILURE, SUCCESS
 from broadsheet.schemas import BATCH_KEY, SEARCH_KEY
 from broadsheet.sources.responses import RESPONSE_ORDER, decode, good_responses
 

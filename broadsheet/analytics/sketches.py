@@ -73,7 +73,8 @@ def frequent_terms(articles: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_accumulate", "term", counters).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = groups.agg(
+    # Without a key, tasks that have no sketch would send an empty one, which Spark cannot serialise.
+    merged = groups.groupBy(F.lit(EVERYTHING)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -9,25 +9,25 @@ DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 Day = date | str
 
 
-class BadArgument(ValueError):
-    """An argument that no job accepts. ``reason`` is a short code for logs and monitoring."""
+class Refused(ValueError):
+    """A job will not run as asked. ``reason`` is a short code for logs and monitoring."""
 
-    def __init__(self, reason: str, value: object):
-        super().__init__(f"{reason}: {value!r}")
+    def __init__(self, reason: str, detail: object):
+        super().__init__(f"{reason}: {detail!r}")
         self.reason = reason
 
 
 def check_name(name: str) -> str:
     """A database or table name in lower case, as the catalog keeps it."""
     if not isinstance(name, str) or not re.fullmatch(NAME_PATTERN, name):
-        raise BadArgument("bad_name", name)
+        raise Refused("bad_name", name)
     return name.lower()
 
 
 def check_phrase(phrase: str) -> str:
     """A search phrase, which must hold more than spaces."""
     if not isinstance(phrase, str) or not phrase.strip(" "):
-        raise BadArgument("bad_phrase", phrase)
+        raise Refused("bad_phrase", phrase)
     return phrase
 
 
@@ -35,14 +35,14 @@ def check_date(day: Day) -> date:
     """A date, given as such or as exactly ``yyyy-MM-dd``."""
     text = day.isoformat() if isinstance(day, date) else day
     if not isinstance(text, str) or not re.fullmatch(DATE_PATTERN, text):
-        raise BadArgument("bad_date", day)
+        raise Refused("bad_date", day)
     try:
         return date.fromisoformat(text)
     except ValueError:
-        raise BadArgument("bad_date", day) from None
+        raise Refused("bad_date", day) from None
 
 
 def check_page(page: int, page_size: int) -> None:
     """Pages are numbered from 1 and hold at least one row."""
     if page < 1 or page_size < 1:
-        raise BadArgument("bad_page", (page, page_size))
+        raise Refused("bad_page", (page, page_size))

@@ -1,20 +1,22 @@
-"""Learn editors' sections from the words of labelled articles, with multinomial naive Bayes.
+"""Learn editors' sections from the words of labelled articles.
 
-Training is one pass that adds up word counts per section, and predicting needs no shuffle.
+The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, 2003), which does not favour
+the largest section when labels are few. Training adds up word counts per section, and predicting
+needs no shuffle.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import article_words
-from broadsheet.session import checkpoint
+from broadsheet.session import measured_checkpoint
 
-# Words are hashed, so the model's size does not depend on the vocabulary.
-HASHED_FEATURES = 1 << 16
-SMOOTHING = 0.5
+# A word is learned if this many labelled articles have it. The vocabulary bounds the model's size.
+MIN_ARTICLES_PER_WORD = 3
+VOCABULARY_SIZE = 1 << 17
 
 # The labels of every fifth article id are held out, to measure the model on.
 HOLD_OUT_EVERY = 5
@@ -26,29 +28,37 @@ def split_labels(labels: DataFrame) -> DataFrame:
     return labels.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
-def train(
-    articles: DataFrame, labels: DataFrame, features: int = HASHED_FEATURES
-) -> PipelineModel | None:
+def _with_words(articles: DataFrame) -> DataFrame:
+    """Every article also gets an empty word, so that the vocabulary is never empty."""
+    return articles.withColumn("words", F.array_union(article_words(), F.array(F.lit(""))))
+
+
+def train(articles: DataFrame, labels: DataFrame) -> PipelineModel | None:
     """A model of ``section`` from all of ``labels``; None if none of them names an article."""
-    labelled = articles.join(labels.select("article_id", "section"), "article_id")
-    examples = labelled.select("article_id", "section", article_words().alias("words"))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
-    examples = checkpoint(hashing.transform(examples.dropDuplicates(["article_id"])).drop("words"))
-    if examples.isEmpty():
+    labelled = _with_words(articles.join(labels.select("article_id", "section"), "article_id"))
+    examples = labelled.select("article_id", "section", "words").dropDuplicates(["article_id"])
+    examples, size = measured_checkpoint(examples, rows=F.count("*"))
+    if not size["rows"]:
         return None
+    vocabulary = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        minDF=min(MIN_ARTICLES_PER_WORD, size["rows"]),
+        vocabSize=VOCABULARY_SIZE,
+    ).fit(examples)
     indexer = StringIndexer(inputCol="section", outputCol="label", stringOrderType="alphabetAsc")
     sections = indexer.fit(examples)
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="").fit(sections.transform(examples))
+    learner = NaiveBayes(modelType="complement", probabilityCol="")
+    bayes = learner.fit(sections.transform(vocabulary.transform(examples)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections.labels)
-    return PipelineModel([hashing, bayes, naming])
+    return PipelineModel([vocabulary, bayes, naming])
 
 
 def predict(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_section`` to every row, also to those without text; null without a model."""
     if model is None:
         return articles.withColumn("predicted_section", F.lit(None).cast("string"))
-    predicted = model.transform(articles.withColumn("words", article_words()))
-    return predicted.select(*articles.columns, "predicted_section")
+    return model.transform(_with_words(articles)).select(*articles.columns, "predicted_section")
 
 
 def classify(articles: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:

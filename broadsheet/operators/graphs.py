@@ -1,13 +1,21 @@
 """Connected components and PageRank as sequences of joins and aggregations."""
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from broadsheet.operators.joins import attach
+from broadsheet.schemas import record
 from broadsheet.session import checkpoint, measured_checkpoint, scratch_table
 
+# A block of this many nodes has at most a million edges, and its matrix takes 8 MB.
+BLOCK_SIZE = 1_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` on an edge (``a``, ``b``) the ``component`` it shares with all it reaches.
@@ -65,44 +73,51 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The ``score`` of every ``node`` on an edge (``src``, ``dst``, ``weight``); scores sum to 1.
 
     A node passes its score along its edges in proportion to their weight, or evenly to all nodes if
-    it has none. Iteration ends when the scores together move by less than ``tolerance``. ``edges``
-    is read three times, so checkpoint it if it is costly.
+    it has none. The scores are proportional to the solution of ``mass = 1 + damping * inflow``.
+
+    That is solved by block Jacobi iteration. Nodes are hashed into blocks of about ``block_size``.
+    Each pass adds up the flow between blocks with a join, and a task per block settles the flow
+    inside it exactly. Plain power iteration would take some hundred jobs even on a small graph.
+    ``edges`` has one row per pair and is read three times, so checkpoint it if it is costly.
     """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    masses, totals = measured_checkpoint(ends.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
+    blocks = max(math.ceil(totals["nodes"] / block_size), 1)
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = checkpoint(
-        attach(edges, out_weights, ["src"]).select(
-            F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
-        )
-    )
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src")
-    nodes = ends.groupBy("node").agg(F.bool_or(F.col("node") == F.col("src")).alias("passes_on"))
-    nodes, totals = measured_checkpoint(nodes, nodes=F.count("*"), passing=F.count_if("passes_on"))
-    size = max(totals["nodes"], 1)
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    passed_on, moved = totals["passing"] / size, 1.0
-    while moved >= tolerance:
-        flows = shares.join(scores, "node").select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        gathered = (
-            scores.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("passes_on").alias("passes_on"),
-                F.max("score").alias("previous"),
-                F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("inflow"),
-            )
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = checkpoint(attach(edges, out_weights, ["src"]).select("src", "dst", share))
+    is_inside = block_of("src") == block_of("dst")
+    inside = shares.filter(is_inside).groupBy(block_of("dst"))
+
+    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        places = pd.Index(nodes["node"])
+        system = np.eye(len(places))
+        system[places.get_indexer(links["dst"]), places.get_indexer(links["src"])] -= links["share"]
+        return nodes.assign(mass=np.linalg.solve(system, 1 + nodes["inflow"].to_numpy()))
+
+    while True:
+        senders = masses.select(F.col("node").alias("src"), "mass")
+        flows = attach(shares.filter(~is_inside), senders, ["src"]).select(
+            F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("inflow")
         )
-        even_share = (1 - damping * passed_on) / size
-        updated, totals = measured_checkpoint(
-            gathered.withColumn("score", even_share + damping * F.col("inflow")),
-            passed_on=F.sum(F.when(F.col("passes_on"), F.col("score"))),
-            moved=F.sum(F.abs(F.col("score") - F.col("previous"))),
+        known = masses.select("node", F.col("mass").alias("previous"), F.lit(0.0).alias("inflow"))
+        gathered = known.unionByName(flows, allowMissingColumns=True).groupBy("node")
+        nodes = gathered.agg(F.max("previous").alias("previous"), F.sum("inflow").alias("inflow"))
+        by_block = nodes.groupBy(block_of("node")).cogroup(inside)
+        masses, totals = measured_checkpoint(
+            by_block.applyInPandas(settle, record(nodes.schema, mass=DoubleType())),
+            mass=F.sum("mass"),
+            moved=F.sum(F.abs(F.col("mass") - F.col("previous"))),
         )
-        scores = updated.select("node", "passes_on", "score")
-        passed_on, moved = totals["passed_on"] or 0.0, totals["moved"] or 0.0
-    return scores.select("node", "score")
+        if blocks == 1 or totals["moved"] < tolerance * totals["mass"]:
+            return masses.select("node", (F.col("mass") / (totals["mass"] or 1)).alias("score"))

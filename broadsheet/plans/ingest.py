@@ -1,50 +1,18 @@
 """Load jobs: from logged responses, saved files or a search of the archive to a daily report."""
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.arguments import BadArgument, Day, check_date, check_phrase
+from broadsheet.arguments import Day, Refused, check_date, check_phrase
 from broadsheet.functions.times import utc_day
 from broadsheet.operators import report, search
 from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import with_positions
+from broadsheet.plans.outcome import RunResult, attempt
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import ARTICLE, BATCH_KEY, LINEAGE, REJECT, SEARCH_KEY
 from broadsheet.session import checkpoint
 from broadsheet.sources import files, responses
-from broadsheet.sources.clean_table import TableConflict
-
-log = logging.getLogger(__name__)
-
-SUCCESS, FAILURE = "SUCCESS", "FAILURE"
-
-
-class NothingToLoad(LookupError):
-    """The phrase or date that a run asked for has no good response."""
-
-    reason = "no_good_response"
-
-
-@dataclass(frozen=True)
-class RunResult:
-    """How a run ended: with its report as JSON ``lines``, or with a ``reason`` and the ``error``."""
-
-    outcome: str
-    lines: DataFrame | None = None
-    reason: str | None = None
-    error: Exception | None = None
-
-    def lines_or_raise(self) -> DataFrame:
-        """The report of a successful run; raises what ended a failed one."""
-        if self.error is not None:
-            raise self.error
-        return self.lines
 
 
 def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> None:
@@ -57,7 +25,7 @@ def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool
     bad_calls = responses.rejected_responses(responses.decode(calls)).distinct()
     _set_aside(store, bad_calls.unionByName(responses.rejected_articles(articles)))
     if require_good and loaded.isEmpty():
-        raise NothingToLoad("no good response for the phrase and date")
+        raise Refused("no_good_response", "nothing to load for the phrase and date")
     accepted = articles.filter(~F.col("rejected")).withColumn("article_id", F.lit(None).cast("long"))
     store.load(accepted.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
 
@@ -106,62 +74,50 @@ def publish_report(store: ArticleStore) -> DataFrame:
     return store.spark.read.text(path).orderBy("value")
 
 
-def run_ingest(
-    calls: DataFrame,
-    root: str,
-    database: str,
-    table: str,
-    phrase: str | None = None,
-    day: Day | None = None,
-) -> RunResult:
-    """The whole run: load logged responses, publish the table, and report all its days.
+def ingest_and_report(
+    store: ArticleStore, calls: DataFrame, phrase: str | None = None, day: Day | None = None
+) -> DataFrame:
+    """Load logged responses, publish the table, and report all its days as JSON lines.
 
-    ``phrase`` and ``day`` narrow the log to one search; the run fails if that has no good response.
+    ``phrase`` and ``day`` narrow the log to one search, which must then have a good response.
     Running it again changes nothing.
     """
+    if phrase is not None:
+        calls = calls.filter(F.col("phrase") == check_phrase(phrase))
+    if day is not None:
+        calls = calls.filter(F.col("batch_date") == check_date(day))
+    load_responses(store, calls, require_good=phrase is not None or day is not None)
+    store.publish()
+    return publish_report(store)
 
-    def load(store: ArticleStore) -> None:
-        wanted = calls
-        if phrase is not None:
-            wanted = wanted.filter(F.col("phrase") == check_phrase(phrase))
-        if day is not None:
-            wanted = wanted.filter(F.col("batch_date") == check_date(day))
-        load_responses(store, wanted, require_good=phrase is not None or day is not None)
 
-    return _run(calls.sparkSession, root, database, table, load)
+def search_and_report(
+    store: ArticleStore, archive: DataFrame, phrase: str, first_day: Day, last_day: Day
+) -> DataFrame:
+    """Like ``ingest_and_report``, with a search of the archive in place of the service."""
+    load_search(store, archive, phrase, first_day, last_day)
+    store.publish()
+    return publish_report(store)
 
 
-def run_search(
-    archive: DataFrame,
+def run_ingest(
+    calls: DataFrame,
     root: str,
     database: str,
     table: str,
-    phrase: str,
-    first_day: Day,
-    last_day: Day,
+    phrase: str | None = None,
+    day: Day | None = None,
 ) -> RunResult:
-    """Like ``run_ingest``, with a search of the archive in place of the service's responses."""
+    """The whole run for a scheduler: ends in SUCCESS with the report, or in FAILURE with a reason.
 
-    def load(store: ArticleStore) -> None:
-        load_search(store, archive, phrase, first_day, last_day)
-
-    return _run(archive.sparkSession, root, database, table, load)
+    All arguments are checked before anything is written.
+    """
 
+    def run() -> DataFrame:
+        store = ArticleStore(calls.sparkSession, root, database, table)
+        return ingest_and_report(store, calls, phrase, day)
 
-def _run(
-    spark: SparkSession, root: str, database: str, table: str, load: Callable[[ArticleStore], None]
-) -> RunResult:
-    try:
-        store = ArticleStore(spark, root, database, table)
-        load(store)
-        store.publish()
-        return RunResult(SUCCESS, publish_report(store))
-    except (BadArgument, NothingToLoad) as error:
-        log.error("run refused: %s", error)
-        return RunResult(FAILURE, reason=error.reason, error=error)
-    except (PySparkException, Py4JError, TableConflict) as error:
-        log.exception("run failed")
-        return RunResult(FAILURE, reason="job_failed", error=error)
+    return attempt(run)
 
 
 def split_responses(calls: DataFrame, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def measured_checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and evaluate the aggregate ``measures`` in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.arguments import check_name
+from broadsheet.arguments import Refused, check_name
 from broadsheet.operators.batches import inside, outside
 from broadsheet.schemas import CLEAN_ROW, MONTH
 from broadsheet.sources import files
@@ -20,10 +20,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STORED_COLUMNS = [name for name in CLEAN_ROW.names if name not in ("id", "name")]
 
 
-class TableConflict(RuntimeError):
-    """The catalog already has a table of this name over other files."""
-
-
 def months_of(rows: DataFrame) -> set[Month]:
     """The partitions in which ``rows`` lie."""
     return {tuple(row) for row in rows.select(MONTH.names).distinct().collect()}
@@ -69,7 +65,7 @@ class CleanTable:
             details = {row[0]: row[1] for row in sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
             elsewhere = details.get("Location")
             if not elsewhere or files.qualified(self.spark, elsewhere) != location:
-                raise TableConflict(f"{name} already exists and is not stored at {location}")
+                raise Refused("table_conflict", f"{name} exists and is not stored at {location}")
         else:
             home = _literal(files.qualified(self.spark, self.database_path))
             sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(self.database)}` LOCATION {home}")

@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from broadsheet.functions.times import parse_published_at
 from broadsheet.operators.ordering import latest
-from broadsheet.schemas import ARTICLE_JSON, BATCH, BATCH_KEY, ENVELOPE_JSON, TEXT, record
+from broadsheet.schemas import ARTICLE_JSON, BATCH, BATCH_KEY, DATE, ENVELOPE_JSON, TEXT, record
+from broadsheet.sources import files
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
@@ -34,13 +35,14 @@ def with_envelope(rows: DataFrame, body: Column) -> DataFrame:
 
     ``entries`` is null unless the body is exactly one object with an ``articles`` list.
     """
-    # Spark stops reading after the first JSON value. Inside a list, trailing text is an error.
-    wrapped = F.concat(F.lit('{"_values":['), body, F.lit("]}"))
+    # Spark ignores whatever follows the first JSON value. So the body is read as the first of two
+    # list items, and is whole only if the parser arrives at the second.
+    wrapped = F.concat(F.lit('{"_values":['), body, F.lit(',{"status":"_end"}]}'))
     parsed = F.from_json(wrapped, record(_values=ArrayType(ENVELOPE_JSON), _corrupt=TEXT), STRICT_JSON)
     # As a generator, the parse runs once; later filters cannot be pushed below it and repeat it.
     decoded = rows.select("*", F.inline(F.array(parsed)))
-    envelope = F.get("_values", 0)
-    is_whole = F.col("_corrupt").isNull() & (F.size("_values") == 1)
+    envelope, end = F.get("_values", 0), F.get("_values", 1)
+    is_whole = F.col("_corrupt").isNull() & (F.size("_values") == 2) & (end["status"] == "_end")
     total = envelope["totalResults"]
     is_integer = F.schema_of_variant(total) == "BIGINT"
     return decoded.select(
@@ -124,5 +126,9 @@ def rejected_articles(articles: DataFrame) -> DataFrame:
 
 def read_response_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Decode saved bodies, one per ``line`` of the files in ``batch_date=<date>`` folders."""
-    lines = spark.read.schema("value string, batch_date date").text(folder)
+    schema = record(value=TEXT, batch_date=DATE)
+    if files.exists(spark, folder) and not files.partition_values(spark, folder, "batch_date"):
+        lines = files.no_rows(spark, schema)
+    else:
+        lines = spark.read.schema(schema).text(folder)
     return with_envelope(lines.select("batch_date", F.col("value").alias("line")), F.col("line"))

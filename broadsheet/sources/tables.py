@@ -6,9 +6,14 @@ from broadsheet.operators.enrich import flatten_source
 from broadsheet.schemas import FEED_TABLES
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, with the declared schema of the table ``name``."""
+    return spark.read.schema(FEED_TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the feed's tables, with its declared schema."""
-    return spark.read.schema(FEED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the feed's tables."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
