@@ -1,10 +1,17 @@
 """Cleaning, labelling and taking apart the text of articles."""
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning keeps U+0020 to U+003B (space, digits and most punctuation), "?" and ASCII letters.
-UNWANTED_CHARACTERS = r"[^\x20-\x3B?A-Za-z]+"
+KEPT_CHARACTERS = " !\"#$%&'()*+,-./0123456789:;?" + string.ascii_letters
+
+# Java compiles characters that are listed one by one to a table lookup. Ranges become a chain of
+# predicates, which is some twenty times slower when several tasks share a JVM.
+UNWANTED_CHARACTERS = f"[^{re.escape(KEPT_CHARACTERS)}]+"
 
 # Shown in reports for articles whose publisher has no id.
 NO_SOURCE = "N/A"
@@ -43,7 +50,8 @@ def fold(text: Column | str) -> Column:
 
 def fingerprint(*values: Column | str) -> Column:
     """A SHA-256 of whole values, to shuffle in place of long texts. Null differs from empty."""
-    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+    sizes = [F.coalesce(F.octet_length(value), F.lit(-1)).cast("string") for value in values]
+    return F.unhex(F.sha2(F.concat_ws(":", *sizes, *values), 256))
 
 
 def words(text: Column | str, letters: str = r"\p{L}") -> Column:
@@ -63,7 +71,7 @@ def url_host(url: Column | str) -> Column:
 
 def characters_left_out(content: Column | str) -> Column:
     """The number in a shortened text's marker; null if the text is whole."""
-    return F.regexp_extract(content, SHORTENED_MARKER, 1).try_cast("long")
+    return F.get(F.regexp_extract_all(content, F.lit(SHORTENED_MARKER), 1), 0).cast("long")
 
 
 def without_marker(content: Column | str) -> Column:

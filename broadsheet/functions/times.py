@@ -59,10 +59,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def iso_time(time: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` in UTC, fractions dropped."""
-    minute = F.pmod(slot_number(time, MINUTE), F.lit(60))
-    second = F.pmod(F.unix_seconds(time), F.lit(60))
-    clock = F.format_string("T%02d:%02d:%02dZ", utc_hour(time), minute, second)
-    return F.concat(date_key(time), clock)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    clock = F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def timeframe_label(start: Column | str, end: Column | str) -> Column:

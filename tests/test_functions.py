@@ -26,6 +26,12 @@ def test_cleaning_keeps_the_ascii_range_and_joins_across_deleted_characters(spar
     assert evaluate(spark, text.clean_text, cases) == cases
 
 
+def test_cleaning_keeps_exactly_the_listed_code_points(spark):
+    everything = "".join(map(chr, [*range(0x300), 0x2026, 0x1F600]))
+    kept = "".join(c for c in everything if " " <= c <= ";" or c == "?" or (c.isascii() and c.isalpha()))
+    assert evaluate(spark, text.clean_text, {everything: None}) == {everything: kept}
+
+
 def test_times_lose_fraction_and_offset_and_must_be_real(spark):
     cases = {
         "2021-06-28T09:30:00.987Z": at("2021-06-28 09:30"),
@@ -85,6 +91,7 @@ def test_bylines_drop_links_and_empty_pieces(spark):
 
 def test_fingerprints_tell_null_empty_and_field_boundaries_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', "")]
+    pairs += [("a:b", "c"), ("a", "b:c"), (None, None), ("", ""), ("1:a", None)]
     prints = frame(spark, "a string, b string", pairs).select(text.fingerprint("a", "b"))
     assert prints.distinct().count() == len(pairs)
 
