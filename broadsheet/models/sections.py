@@ -64,12 +64,12 @@ def predict(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
 def classify(articles: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train on the training labels, save the model, and give each article its split and section.
 
-    Later batches need only ``predict(batch, PipelineModel.load(model_path))``.
+    ``model_path`` must be new. Later batches need only ``predict(batch, PipelineModel.load(model_path))``.
     """
     splits = split_labels(labels)
     model = train(articles, splits.filter(F.col("split") == "train"))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     predictions = predict(articles, model).select("article_id", "predicted_section").distinct()
     marked = predictions.join(splits, "article_id", "left").fillna({"split": "unlabelled"})
     return marked.select("article_id", "split", "predicted_section")

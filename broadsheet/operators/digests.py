@@ -4,56 +4,108 @@ Cleaning deletes line feeds, ``~`` and ``=``, so a digest splits back into its t
 separator.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import page_number, with_positions
-from broadsheet.schemas import BATCH_KEY
+from broadsheet.schemas import BATCH_KEY, DIGEST_COLUMNS
+from broadsheet.session import checkpoint, measured_checkpoint
 
 # What stands between two texts in a day's digest and in a source's digest.
 DAY_SEPARATOR = "\n~\n"
 SOURCE_SEPARATOR = "\n===\n"
 
-DIGEST_COLUMNS = ("articles_by_date", "articles_by_source")
+# Each running digest's group within a batch, and its separator. The day's digest is by far the
+# longer one, so it is built last and is never sorted or shuffled.
+RUNNING_DIGESTS = {
+    "articles_by_source": ("source_id", SOURCE_SEPARATOR),
+    "articles_by_date": ("date_col", DAY_SEPARATOR),
+}
+
 READING_ORDER = ("published_at", "url", "article_clean")
 PIECE_SIZE = 100
 
+# A batch of this many rows yields about 100 MB of digests. Larger ones are shared among tasks.
+SHARE_SIZE = 1_000
+
 
-def with_running_digest(enriched: DataFrame, group: str, separator: str, name: str) -> DataFrame:
-    """Give each row the texts of its batch and ``group`` published no later than itself.
+def with_running_digests(
+    enriched: DataFrame,
+    names: Collection[str] = DIGEST_COLUMNS,
+    *,
+    by_date: bool = False,
+    share_size: int = SHARE_SIZE,
+) -> DataFrame:
+    """Give each row the texts of its batch and group that were published no later than itself.
 
     Rows with equal times get the same digest. Null texts are skipped; no text gives ``''``.
     A group of n rows yields about n²/2 texts by definition, which is why the scope is one batch,
     that is one page of results. For whole days or sources use ``digest_pieces``.
+
+    Batches of ordinary size are shuffled once for all the digests in ``names``. With ``by_date``
+    each task gets a range of batch dates, so that a write by date makes few files.
     """
+    wanted = [name for name in RUNNING_DIGESTS if name in names]
+    enriched = enriched.drop(*wanted)
+    sizes = enriched.groupBy(*BATCH_KEY).count().filter(F.col("count") > share_size)
+    large, found = measured_checkpoint(sizes.drop("count"), batches=F.count("*"))
+
+    rows = attach(enriched, large, BATCH_KEY, "left_anti") if found["batches"] else enriched
+    rows = rows.repartitionByRange(*BATCH_KEY) if by_date else rows.repartition(*BATCH_KEY)
+    for name in wanted:
+        rows = _digest_in_window(rows, name)
+    if not found["batches"]:
+        return rows
+
+    # The numbers that deal rows to shares are saved, so that a retried task deals the same way.
+    in_large = attach(enriched, large, BATCH_KEY, "left_semi")
+    shared = numbered = checkpoint(in_large.withColumn("_row", F.monotonically_increasing_id()))
+    for name in wanted:
+        shared = _digest_in_shares(shared, numbered, name, share_size)
+    return rows.unionByName(shared.drop("_row"))
+
+
+def _digest_in_window(rows: DataFrame, name: str) -> DataFrame:
+    """A group's list of texts is built once, already in order; each row takes the start of it."""
+    group, separator = RUNNING_DIGESTS[name]
     peers = Window.partitionBy(*BATCH_KEY, group)
     everything = peers.orderBy(*READING_ORDER).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    # The list is built once per group, already in order; each row takes the start of it.
     so_far = F.count("article_clean").over(peers.orderBy("published_at")).cast("int")
     texts = F.collect_list("article_clean").over(everything)
-    counted = enriched.withColumn("_so_far", so_far)
     digest = F.array_join(F.slice(texts, 1, F.col("_so_far")), separator)
-    return counted.withColumn(name, digest).drop("_so_far")
-
+    return rows.withColumn("_so_far", so_far).withColumn(name, digest).drop("_so_far")
 
-def with_day_digest(enriched: DataFrame) -> DataFrame:
-    """Add ``articles_by_date``, the running digest of the row's batch and UTC day."""
-    return with_running_digest(enriched, "date_col", DAY_SEPARATOR, "articles_by_date")
 
+def _digest_in_shares(rows: DataFrame, members: DataFrame, name: str, share_size: int) -> DataFrame:
+    """Deal each group's ``rows`` to shares, and send every share a copy of the group's texts.
 
-def with_source_digest(enriched: DataFrame) -> DataFrame:
-    """Add ``articles_by_source``, the running digest of the row's batch and source id."""
-    return with_running_digest(enriched, "source_id", SOURCE_SEPARATOR, "articles_by_source")
-
-
-def with_running_digests(enriched: DataFrame) -> DataFrame:
-    """Add both running digests. Input that is partitioned by batch is not shuffled again.
-
-    The day's digest is by far the longer one, so it comes last and is never sorted or shuffled.
+    Those texts are no larger than the digest of the group's last row. The number of tasks is fixed
+    because adaptive execution would size them by their input, which here is the small side.
     """
-    return with_day_digest(with_source_digest(enriched))
+    group, separator = RUNNING_DIGESTS[name]
+    key = F.to_json(F.struct(*BATCH_KEY, group))
+    text = F.when(F.col("article_clean").isNotNull(), F.struct(*READING_ORDER))
+    groups = members.groupBy(key.alias("_group")).agg(
+        F.sort_array(F.collect_list(text)).alias("_texts"),
+        F.ceil(F.count("*") / share_size).alias("_shares"),
+    )
+    share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share")
+    copies = groups.select("_group", "_texts", share)
+
+    sized = attach(rows.withColumn("_group", key), groups.drop("_texts"), ["_group"])
+    dealt = sized.withColumn("_share", F.pmod(F.xxhash64("_row"), F.col("_shares")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = dealt.repartition(tasks, "_group", "_share").join(copies, ["_group", "_share"])
+    so_far = F.filter(
+        "_texts", lambda t: t.published_at.isNull() | (t.published_at <= F.col("published_at"))
+    )
+    digest = F.array_join(so_far.getField("article_clean"), separator)
+    return joined.select(*rows.columns, digest.alias(name))
 
 
 def digest_pieces(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import braced_label, clean_text
 from broadsheet.functions.times import date_key
-from broadsheet.operators.digests import DIGEST_COLUMNS, with_running_digests
+from broadsheet.operators.digests import with_running_digests
+from broadsheet.schemas import DIGEST_COLUMNS
 
 
 def flatten_source(articles: DataFrame) -> DataFrame:
@@ -26,14 +27,13 @@ def with_date_parts(articles: DataFrame) -> DataFrame:
 def enrich(articles: DataFrame, *, digests: bool = False) -> DataFrame:
     """Add date keys, label, cleaned text, flat source columns and the two digest columns.
 
-    Without ``digests`` those two are null, nothing is shuffled and batches can have any size.
+    Without ``digests`` those two are null, nothing is shuffled and the output grows linearly.
     """
     enriched = flatten_source(with_date_parts(articles)).withColumns(
         {
             "custom_field": braced_label("author", "title", "date_col"),
             "article_clean": clean_text("content"),
+            **dict.fromkeys(DIGEST_COLUMNS, F.lit(None).cast("string")),
         }
     )
-    if digests:
-        return with_running_digests(enriched)
-    return enriched.withColumns({name: F.lit(None).cast("string") for name in DIGEST_COLUMNS})
+    return with_running_digests(enriched) if digests else enriched

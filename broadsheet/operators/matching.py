@@ -5,7 +5,7 @@ both sides in lower case. No character is a wildcard, and a match never spans tw
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ INLINE_PHRASE_LENGTH = 1_024
 
 GRAM_WIDTHS = (1, 2, 4, 8)
 
-Matcher = Callable[[DataFrame], DataFrame]
+LOWERED_FIELDS = tuple(f"_lower_{field}" for field in TEXT_FIELDS)
 
 
 def lowered_fields() -> list[Column]:
@@ -33,25 +33,40 @@ def mentions(needle: Column, fields: Sequence[Column]) -> Column:
     return reduce(operator.or_, (field.contains(needle) for field in fields))
 
 
-def phrase_matcher(needles: DataFrame, inline_phrases: int = INLINE_PHRASES) -> Matcher:
-    """A function giving one row per article row and lower-cased ``needle`` that it mentions.
+class PhraseMatcher:
+    """Matches articles against the lower-cased phrases in the ``needle`` column of ``needles``.
 
     A short list of needles is tested while the articles are scanned, with no shuffle. A long one
     is joined to the articles' character grams. Both ways give the same rows.
     """
-    needles = needles.select("needle").distinct()
-    short = F.when(F.length("needle") <= INLINE_PHRASE_LENGTH, F.col("needle"))
-    listed = [row[0] for row in needles.select(short).take(inline_phrases + 1)]
-    if len(listed) <= inline_phrases and None not in listed:
-        return lambda articles: _match_inline(articles, listed)
-    return lambda articles: _match_by_grams(articles, needles)
-
-
-def _match_inline(articles: DataFrame, needles: Sequence[str]) -> DataFrame:
-    fields = [F.col(f"_lower_{field}") for field in TEXT_FIELDS]
-    lowered = articles.select("*", *(c.alias(f"_lower_{f}") for c, f in zip(lowered_fields(), TEXT_FIELDS)))
-    found = F.filter(F.lit(needles).cast("array<string>"), lambda needle: mentions(needle, fields))
-    return lowered.select(*articles.columns, F.explode(found).alias("needle"))
+
+    def __init__(self, needles: DataFrame, inline_phrases: int = INLINE_PHRASES):
+        self._needles = needles.select("needle").distinct()
+        short = F.when(F.length("needle") <= INLINE_PHRASE_LENGTH, F.col("needle"))
+        listed = [row[0] for row in self._needles.select(short).take(inline_phrases + 1)]
+        self._inline = listed if len(listed) <= inline_phrases and None not in listed else None
+
+    def matches(self, articles: DataFrame) -> DataFrame:
+        """One row per article row and ``needle`` that it mentions."""
+        if self._inline is None:
+            return _match_by_grams(articles, self._needles)
+        return self._explode(articles, self._mentioned())
+
+    def shortlist(self, articles: DataFrame) -> DataFrame:
+        """At least the rows that mention any needle. It never shuffles, so it suits a stream."""
+        if self._inline is None:
+            return articles
+        return self._explode(articles, F.slice(self._mentioned(), 1, 1)).drop("needle")
+
+    def _mentioned(self) -> Column:
+        fields = [F.col(name) for name in LOWERED_FIELDS]
+        return F.filter(F.lit(self._inline).cast("array<string>"), lambda n: mentions(n, fields))
+
+    @staticmethod
+    def _explode(articles: DataFrame, needles: Column) -> DataFrame:
+        """Fields are lowered in a step of their own, once per row and not once per needle."""
+        lowered = articles.withColumns(dict(zip(LOWERED_FIELDS, lowered_fields())))
+        return lowered.select(*articles.columns, F.explode(needles).alias("needle"))
 
 
 def _match_by_grams(articles: DataFrame, needles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from broadsheet.arguments import Day, check_date, check_page, check_phrase
 from broadsheet.functions.text import TEXT_FIELDS, is_blank
 from broadsheet.functions.times import start_of, utc_day
 from broadsheet.operators.joins import attach
-from broadsheet.operators.matching import Matcher, lowered_fields, mentions, phrase_matcher
+from broadsheet.operators.matching import PhraseMatcher, lowered_fields, mentions
 from broadsheet.operators.ordering import Order, first_rows, page_number, with_positions
 from broadsheet.session import checkpoint
 
@@ -87,14 +87,14 @@ def usable_searches(searches: DataFrame) -> DataFrame:
 
 
 def match_searches(
-    articles: DataFrame, searches: DataFrame, matcher: Matcher | None = None
+    articles: DataFrame, searches: DataFrame, matcher: PhraseMatcher | None = None
 ) -> DataFrame:
     """One row per article row and usable search whose phrase and date bounds it meets.
 
     An article without a time meets only searches without bounds. Pass a ``matcher`` built from the
     same searches to reuse it over many calls.
     """
-    mentioning = (matcher or phrase_matcher(searches))(articles)
+    mentioning = (matcher or PhraseMatcher(searches)).matches(articles)
     day, first_day, last_day = utc_day("published_at"), F.col("from_date"), F.col("to_date")
     in_bounds = (first_day.isNull() | (day >= first_day)) & (last_day.isNull() | (day <= last_day))
     return mentioning.join(searches, "needle").filter(in_bounds)

@@ -69,8 +69,8 @@ class CurrentArticles:
         return self._stored().select("url", *VALUES.names, *SPAN.names)
 
     def build(self, sightings: DataFrame) -> None:
-        """Start the table afresh from ``sightings``."""
-        files.overwrite(_one_per_link(sightings), self.path, [FOLDER_KEY])
+        """Create the table from ``sightings``. It must not exist yet; ``merge`` adds to one that does."""
+        files.create(_one_per_link(sightings), self.path, [FOLDER_KEY])
 
     def merge(self, sightings: DataFrame) -> None:
         """Update known links and insert new ones. Nothing is deleted; merging again changes nothing.

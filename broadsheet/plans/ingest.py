@@ -11,7 +11,7 @@ from broadsheet.operators.ordering import with_positions
 from broadsheet.plans.outcome import RunResult, attempt
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import ARTICLE, BATCH_KEY, LINEAGE, REJECT, SEARCH_KEY
-from broadsheet.session import checkpoint
+from broadsheet.session import checkpoint, scratch_table
 from broadsheet.sources import files, responses
 
 
@@ -20,14 +20,13 @@ def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool
 
     A good response with an empty list empties its batch. A failed call changes no batch.
     """
-    loaded = checkpoint(responses.loaded_responses(calls))
-    articles = responses.explode_articles(loaded)
-    bad_calls = responses.rejected_responses(responses.decode(calls)).distinct()
-    _set_aside(store, bad_calls.unionByName(responses.rejected_articles(articles)))
+    parsed = scratch_table(responses.parse(responses.deciding_responses(calls)))
+    _set_aside(store, responses.rejects(parsed))
+    loaded = parsed.filter(F.col("reason").isNull())
     if require_good and loaded.isEmpty():
         raise Refused("no_good_response", "nothing to load for the phrase and date")
-    accepted = articles.filter(~F.col("rejected")).withColumn("article_id", F.lit(None).cast("long"))
-    store.load(accepted.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
+    articles = responses.accepted_articles(parsed).withColumn("article_id", F.lit(None).cast("long"))
+    store.load(articles.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
 
 
 def read_rejects(store: ArticleStore) -> DataFrame:
@@ -121,9 +120,10 @@ def run_ingest(
 
 
 def split_responses(calls: DataFrame, folder: str) -> DataFrame:
-    """Write each call once, to ``outcome=accepted`` or ``outcome=rejected``, and read both back.
+    """Write each call once, to ``outcome=accepted`` or ``outcome=rejected`` in a new ``folder``.
 
     Rejected calls keep their body and get a ``reason``, and an ``error`` text for error codes.
+    Returns both outputs as they were written.
     """
     judged = responses.decode(calls.dropDuplicates(["response_id"])).select(
         *calls.columns,
@@ -131,30 +131,27 @@ def split_responses(calls: DataFrame, folder: str) -> DataFrame:
         responses.error_text().alias("error"),
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
     )
-    files.overwrite(judged, folder, ["outcome"])
-    return files.read_parquet(calls.sparkSession, folder, judged.schema)
+    return files.create(judged, folder, ["outcome"])
 
 
 def load_response_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     """Store the articles of saved responses in ``articles`` and unreadable lines in ``bad_lines``.
 
-    Returns, per batch date, the numbers of lines, bad lines, articles and articles with a source id.
+    Both are new folders under ``folder``. Returns, per batch date, the numbers of lines, bad lines,
+    articles and articles with a source id.
     """
     lines = responses.read_response_lines(spark, inbox)
-    is_bad = F.col("entries").isNull()
-    decoded = checkpoint(lines.select("batch_date", F.when(is_bad, F.col("line")).alias("line"), "entries"))
-    files.overwrite(decoded.filter(is_bad).select("batch_date", "line"), f"{folder}/bad_lines")
-    articles = responses.explode_articles(decoded.drop("line")).drop("entry")
-    files.overwrite(articles, f"{folder}/articles")
-
-    stored = files.read_parquet(spark, f"{folder}/articles", articles.schema)
-    article_counts = stored.groupBy("batch_date").agg(
-        F.count("*").alias("articles"), F.count("source.id").alias("with_source_id")
+    bad_line = F.when(F.col("entries").isNull(), F.col("line")).alias("line")
+    parsed = scratch_table(responses.parse(lines.select("batch_date", bad_line, "entries")))
+    is_entry = F.col("position").isNotNull()
+    files.create(parsed.select("batch_date", "line").dropna(subset="line"), f"{folder}/bad_lines")
+    files.create(parsed.filter(is_entry).drop("line", "entry"), f"{folder}/articles")
+    return parsed.groupBy("batch_date").agg(
+        F.count_if(~is_entry | (F.col("position") == 1)).alias("lines"),
+        F.count("line").alias("bad_lines"),
+        F.count("position").alias("articles"),
+        F.count("source.id").alias("with_source_id"),
     )
-    line_counts = decoded.groupBy("batch_date").agg(
-        F.count("*").alias("lines"), F.count_if(is_bad).alias("bad_lines")
-    )
-    return line_counts.join(article_counts, "batch_date", "left").fillna(0)
 
 
 def assemble_searches(calls: DataFrame) -> DataFrame:
@@ -175,7 +172,5 @@ def assemble_searches(calls: DataFrame) -> DataFrame:
 
 
 def load_all_pages(calls: DataFrame, folder: str) -> DataFrame:
-    """Store the assembled searches by batch date, and read them back."""
-    searches = assemble_searches(calls)
-    files.overwrite(files.by_folder(searches, "batch_date"), folder, ["batch_date"])
-    return files.read_parquet(calls.sparkSession, folder, searches.schema)
+    """Store the assembled searches by batch date in a new ``folder``, and read them back."""
+    return files.create(files.by_folder(assemble_searches(calls), "batch_date"), folder, ["batch_date"])

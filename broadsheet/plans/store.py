@@ -10,8 +10,8 @@ Every folder belongs to one table of one database, so no job on one table can ha
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.arguments import check_name
+from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
-from broadsheet.schemas import BATCH_KEY
 from broadsheet.sources import files
 from broadsheet.sources.clean_table import CleanTable
 from broadsheet.sources.raw_zone import RawZone
@@ -45,11 +45,10 @@ class ArticleStore:
     def enriched(self, articles: DataFrame) -> DataFrame:
         """Enrich rows for storage, clustered by batch date with a single shuffle.
 
-        The shuffle comes before the digests, which are many times larger than their input. Ranges
-        of batches serve both digests and give each task few dates, hence few files.
+        The shuffle comes before the digests, which are many times larger than their input.
         """
         if self.digests:
-            return enrich(articles.repartitionByRange(*BATCH_KEY), digests=True)
+            return with_running_digests(enrich(articles), by_date=True)
         return enrich(files.by_folder(articles, "batch_date"))
 
     def load(self, articles: DataFrame, batches: DataFrame | None = None) -> None:

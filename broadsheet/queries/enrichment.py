@@ -6,7 +6,7 @@ from broadsheet.analytics import quality
 from broadsheet.operators import digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.queries import shared_sql as sql
-from broadsheet.schemas import BATCH_KEY
+from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.sources.tables import read_articles, read_table
 
 DERIVED = ["date_col", "year", "month", "custom_field", "article_clean", "source_id", "source_name"]
@@ -16,6 +16,10 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_table(spark, data_dir, "articles"))
 
 
+def _digests(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return digests.with_running_digests(_enriched(spark, data_dir), names).select("article_id", *names)
+
+
 def _columns_sql(*columns: str) -> str:
     return f"WITH archive AS {sql.ARCHIVE} SELECT article_id, {', '.join(columns)} FROM archive a"
 
@@ -70,8 +74,7 @@ PROJECT_COLUMNS_SQL = _columns_sql("date_col", "source_id", "published_at")
 
 def running_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's two digests of its batch so far: for its day and for its source."""
-    by_batch = read_table(spark, data_dir, "articles").repartition(*BATCH_KEY)
-    return enrich(by_batch, digests=True).select("article_id", *digests.DIGEST_COLUMNS)
+    return _digests(spark, data_dir, *DIGEST_COLUMNS)
 
 
 RUNNING_DIGESTS_SQL = _columns_sql(
@@ -81,7 +84,7 @@ RUNNING_DIGESTS_SQL = _columns_sql(
 
 def digest_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's running digest of its batch and day."""
-    return digests.with_day_digest(_enriched(spark, data_dir)).select("article_id", "articles_by_date")
+    return _digests(spark, data_dir, "articles_by_date")
 
 
 DIGEST_BY_DATE_SQL = _columns_sql(f"{sql.DAY_DIGEST} AS articles_by_date")
@@ -89,8 +92,7 @@ DIGEST_BY_DATE_SQL = _columns_sql(f"{sql.DAY_DIGEST} AS articles_by_date")
 
 def digest_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's running digest of its batch and source."""
-    with_digest = digests.with_source_digest(_enriched(spark, data_dir))
-    return with_digest.select("article_id", "articles_by_source")
+    return _digests(spark, data_dir, "articles_by_source")
 
 
 DIGEST_BY_SOURCE_SQL = _columns_sql(f"{sql.SOURCE_DIGEST} AS articles_by_source")

@@ -202,7 +202,7 @@ REBUILD_CLEAN_SQL = sql.ROWS_PER_MONTH
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month of a table that is registered over partitioned files that already exist."""
     clean = scratch_store(spark).clean
-    files.overwrite(enrich(read_table(spark, data_dir, "articles")), clean.path, MONTH.names)
+    files.create(enrich(read_table(spark, data_dir, "articles")), clean.path, MONTH.names)
     clean.register()
     return _rows_per_month(clean.read())
 

@@ -12,9 +12,7 @@ from broadsheet.sources.tables import read_articles
 def article_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each link's versions, with the period in which each held."""
     history = revisions.revision_history(read_articles(spark, data_dir))
-    folder = new_folder(spark, "revisions")
-    files.overwrite(history, folder)
-    return files.read_parquet(spark, folder, history.schema)
+    return files.create(history, new_folder(spark, "revisions"))
 
 
 ARTICLE_REVISION_HISTORY_SQL = f"""

@@ -27,9 +27,7 @@ VOLUME_ROLLUP_SQL = f"""
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct links and authors by day, month and overall, from stored daily sketches."""
     summaries = sketches.daily_summaries(read_articles(spark, data_dir))
-    folder = new_folder(spark, "daily-summaries")
-    files.overwrite(summaries, folder)
-    return sketches.reach(files.read_parquet(spark, folder, summaries.schema))
+    return sketches.reach(files.create(summaries, new_folder(spark, "daily-summaries")))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

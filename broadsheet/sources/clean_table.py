@@ -102,7 +102,7 @@ class CleanTable:
     def append(self, rows: DataFrame) -> None:
         """Add enriched rows to the table."""
         self.register()
-        files.append(self._laid_out(rows), self.path, MONTH.names)
+        files.append(rows.select(STORED_COLUMNS), self.path, MONTH.names)
         self.sync_partitions()
 
     def rebuild(self, rows: DataFrame) -> None:
@@ -130,8 +130,9 @@ class CleanTable:
         return touched
 
     def _replace_months(self, rows: DataFrame, months: set[Month]) -> None:
+        """Rows arrive by batch date, hence nearly by month, so they need no shuffle and no sort."""
         emptied = months - months_of(rows) if months else set()
-        files.overwrite_partitions(self._laid_out(rows), self.path, MONTH.names)
+        files.overwrite_partitions(rows.select(STORED_COLUMNS), self.path, MONTH.names)
         self.sync_partitions()
         for year, month in emptied:
             self._drop_partition(year, month)
@@ -142,8 +143,3 @@ class CleanTable:
         nulls = ", ".join("NULL" for name in CLEAN_ROW.names if name not in MONTH.names)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
-
-    @staticmethod
-    def _laid_out(rows: DataFrame) -> DataFrame:
-        """Rows arrive by batch date, hence nearly by month, so a local sort does: no shuffle."""
-        return rows.select(STORED_COLUMNS).sortWithinPartitions(*MONTH.names, "published_at")

@@ -1,7 +1,8 @@
 """Parquet folders on any Hadoop file system.
 
-Stored rows are only ever replaced through Spark's own overwrite, which stages its output and
-publishes it when every task has succeeded. Nothing here deletes a path.
+Nothing here deletes a path. Outputs that a caller names must be new. Stored rows are replaced only
+partition by partition, through Spark's dynamic overwrite, which stages its output and publishes it
+when every task has succeeded.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.session import temporary_settings
 
 # Spark's default timestamp encoding has no statistics, so no reader could skip files by time.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# A task may keep this many partitions' files open, and sorts its rows only if it meets more.
+# That spares the sort, and keeps each digest beside the one it extends, where it compresses well.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Digests are long and all different, so dictionaries and statistics for them only cost time.
+PARQUET_OPTIONS = {
+    f"{feature}#{column}": "false"
+    for feature in ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+    for column in DIGEST_COLUMNS
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -72,25 +85,33 @@ def scan_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str, scope: str) -> None:
+def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> None:
     with temporary_settings(rows.sparkSession, PARQUET_SETTINGS):
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
         writer.partitionBy(*keys).parquet(path)
 
 
-def append(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Add ``rows`` to a folder that is partitioned by ``keys``."""
-    _write(rows, path, keys, "append", "static")
+def create(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new folder, partitioned by ``keys``, and return them as read from there.
+
+    Fails if ``path`` exists. Rows that are sorted by ``keys`` first keep their order in each file.
+    """
+    _write(rows, path, keys, "errorifexists")
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def overwrite(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Make ``rows`` the whole content of the folder."""
-    _write(rows, path, keys, "overwrite", "static")
+def append(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+    """Add ``rows`` to a folder that is partitioned by ``keys``."""
+    with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+        _write(rows, path, keys, "append")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the partitions for which there are ``rows``, which may be read from those partitions."""
-    _write(rows, path, keys, "overwrite", "dynamic")
+    if not keys:
+        raise ValueError("only partitions are replaced, never a whole folder")
+    with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+        _write(rows, path, keys, "overwrite")
 
 
 def replace_partitions(rows: DataFrame, path: str, key: str, touched: Iterable[str]) -> None:
@@ -103,7 +124,7 @@ def replace_partitions(rows: DataFrame, path: str, key: str, touched: Iterable[s
     emptied = stored - distinct_values(rows, key) if stored else set()
     overwrite_partitions(rows, path, [key])
     for value in sorted(emptied):
-        overwrite(no_rows(spark, rows.drop(key).schema), f"{path}/{key}={value}")
+        _write(no_rows(spark, rows.drop(key).schema), f"{path}/{key}={value}", (), "overwrite")
 
 
 def by_folder(rows: DataFrame, *keys: str) -> DataFrame:

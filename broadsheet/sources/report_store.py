@@ -1,15 +1,21 @@
-"""A stored daily report in which single days can be replaced."""
+"""A stored daily report in which single days can be replaced.
 
-from collections.abc import Iterable
+A day is only a few rows, so the report has a folder per month rather than a file per day.
+"""
+
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.operators.report import sort_report
-from broadsheet.schemas import REPORT
+from broadsheet.schemas import REPORT, TEXT, record
 from broadsheet.session import checkpoint
 from broadsheet.sources import files
 
+FOLDER_KEY = "year_month"
+
 
 @dataclass(frozen=True)
 class ReportStore:
@@ -22,16 +28,26 @@ class ReportStore:
 
     def read(self) -> DataFrame:
         """The report in day order."""
-        return sort_report(files.read_parquet(self.spark, self.path, REPORT))
+        return sort_report(self._stored().drop(FOLDER_KEY))
 
     def write(self, report: DataFrame) -> None:
         """Replace the whole report."""
-        files.overwrite(self._by_day(report), self.path, ["date_col"])
+        self.replace_months(report, files.partition_values(self.spark, self.path, FOLDER_KEY))
+
+    def replace_months(self, report: DataFrame, months: Collection[str] = ()) -> None:
+        """Replace the months for which ``report`` has rows, and empty the others of ``months``."""
+        rows = files.by_folder(report.withColumn(FOLDER_KEY, F.substring("date_col", 1, 7)), FOLDER_KEY)
+        files.replace_partitions(checkpoint(rows) if months else rows, self.path, FOLDER_KEY, months)
 
     def replace_days(self, report: DataFrame, days: Iterable[str]) -> None:
-        """Replace ``days`` by the rows of ``report``; one without rows disappears."""
-        files.replace_partitions(self._by_day(checkpoint(report)), self.path, "date_col", days)
+        """Replace ``days`` by the rows of ``report``; one without rows disappears.
+
+        The other days of their months are carried over as they are stored.
+        """
+        days = sorted(days)
+        months = sorted({day[:7] for day in days})
+        kept = self._stored().filter(F.col(FOLDER_KEY).isin(months) & ~F.col("date_col").isin(days))
+        self.replace_months(report.unionByName(kept.drop(FOLDER_KEY)), months)
 
-    def _by_day(self, report: DataFrame) -> DataFrame:
-        """A day is a few rows, so the cost lies in opening files: give every core some days."""
-        return report.repartition(self.spark.sparkContext.defaultParallelism, "date_col")
+    def _stored(self) -> DataFrame:
+        return files.read_parquet(self.spark, self.path, record(REPORT, year_month=TEXT))

@@ -85,13 +85,28 @@ def loaded_responses(responses: DataFrame) -> DataFrame:
     return latest(good, BATCH_KEY, RESPONSE_ORDER)
 
 
-def explode_articles(decoded: DataFrame) -> DataFrame:
+def deciding_responses(responses: DataFrame) -> DataFrame:
+    """All that a load acts on, from one decoding: ``loaded_responses`` and each bad response once."""
+    decoded = without_good_bodies(decode(responses))
+    bad_id = F.when(F.col("reason").isNotNull(), F.col("response_id")).alias("_bad_id")
+    calls = decoded.select(*BATCH_KEY, bad_id, *RESPONSE_ORDER, "reason", "body", "entries")
+    return latest(calls, [*BATCH_KEY, "_bad_id"], RESPONSE_ORDER).drop("_bad_id")
+
+
+def without_good_bodies(decoded: DataFrame) -> DataFrame:
+    """Keep ``body`` only where it must be set aside; a good one lives on in its ``entries``."""
+    return decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
+def explode_articles(decoded: DataFrame, *, outer: bool = False) -> DataFrame:
     """One typed row per list entry, with its ``position`` from 1 and its JSON as ``entry``.
 
     ``rejected`` marks an entry whose time is given but is no real time. A missing time is just null.
+    With ``outer``, a response without entries keeps one row, whose position is null.
     """
     carried = [name for name in decoded.columns if name != "entries"]
-    entries = decoded.select(*carried, F.posexplode("entries").alias("_index", "entry"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    entries = decoded.select(*carried, explode("entries").alias("_index", "entry"))
     fields = entries.select("*", F.inline(F.array(F.from_json("entry", ARTICLE_JSON))))
     timed = fields.withColumn("published_at", parse_published_at("publishedAt"))
     return timed.select(
@@ -110,18 +125,26 @@ def explode_articles(decoded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_responses(decoded: DataFrame) -> DataFrame:
-    """The responses that are not good, as rejects with their whole body."""
-    position = F.lit(None).cast("int").alias("position")
-    bad = decoded.filter(F.col("reason").isNotNull())
-    return bad.select("response_id", *BATCH.names, position, "reason", F.col("body").alias("text"))
+def parse(decoded: DataFrame) -> DataFrame:
+    """The outer explosion of ``decoded``, which keeps an entry's JSON only if it is rejected.
+
+    It holds all that a load writes. Parsing is the costly step, so save it before using it twice.
+    """
+    articles = explode_articles(decoded, outer=True)
+    return articles.withColumn("entry", F.when(F.col("rejected"), F.col("entry")))
+
+
+def accepted_articles(parsed: DataFrame) -> DataFrame:
+    """The ``parsed`` entries that can be stored."""
+    return parsed.filter(F.col("position").isNotNull() & ~F.col("rejected"))
 
 
-def rejected_articles(articles: DataFrame) -> DataFrame:
-    """The exploded entries with an invalid time, as rejects with their JSON."""
-    reason = F.lit("invalid_time").alias("reason")
-    bad = articles.filter("rejected")
-    return bad.select("response_id", *BATCH.names, "position", reason, F.col("entry").alias("text"))
+def rejects(parsed: DataFrame) -> DataFrame:
+    """The bad responses with their whole body, and the entries with an invalid time with their JSON."""
+    bad = parsed.filter(F.col("reason").isNotNull() | F.col("rejected"))
+    reason = F.coalesce("reason", F.lit("invalid_time")).alias("reason")
+    text = F.coalesce("entry", "body").alias("text")
+    return bad.select("response_id", *BATCH.names, "position", reason, text)
 
 
 def read_response_lines(spark: SparkSession, folder: str) -> DataFrame:

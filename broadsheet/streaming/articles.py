@@ -8,27 +8,33 @@ from broadsheet.functions.text import TEXT_FIELDS
 from broadsheet.functions.times import MICROS, MINUTE, slot_number
 from broadsheet.operators import report
 from broadsheet.operators.enrich import flatten_source
-from broadsheet.operators.matching import phrase_matcher
+from broadsheet.operators.matching import PhraseMatcher
 from broadsheet.operators.search import match_searches, usable_searches
 from broadsheet.schemas import LONG, TEXT, TIME, record
-from broadsheet.session import checkpoint
+from broadsheet.session import checkpoint, measured_checkpoint
 from broadsheet.sources import files
 from broadsheet.sources.report_store import ReportStore
-from broadsheet.streaming.running import MICRO_BATCH, MicroBatchTable, Schedule, first_arrivals
+from broadsheet.streaming.running import (
+    MicroBatchTable,
+    RunningResult,
+    Schedule,
+    first_arrivals,
+    last_update,
+)
 
 
 class LiveReport:
     """Keeps the daily report current, correcting past days when late articles come in.
 
     Counts add up, so each micro-batch stores its own counts per source and per published time. The
-    days that it touches are then reported anew from the stored counts, not from articles.
+    months that it touches are then reported anew from the stored counts, not from articles.
     """
 
     COUNTS = record(date_col=TEXT, source_id=TEXT, published_at=TIME, num_articles=LONG)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._counts = MicroBatchTable(spark, f"{folder}/counts", self.COUNTS)
+        self._counts = RunningResult(spark, f"{folder}/counts", self.COUNTS, self._add_up)
         self._report = ReportStore(spark, f"{folder}/report")
 
     def start(self, articles: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -40,48 +46,58 @@ class LiveReport:
         """The report as of the last micro-batch, in day order."""
         return self._report.read()
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("date_col", "source_id", "published_at")
+        return totals.agg(F.sum("num_articles").alias("num_articles"))
+
     def _update(self, articles: DataFrame, micro_batch: int) -> None:
         by_source, by_time = report.count_by_day_source(articles), report.count_by_time(articles)
-        counts = by_source.unionByName(by_time, allowMissingColumns=True)
-        # Sorted files let later micro-batches skip the days they do not touch.
-        self._counts.write(counts.orderBy("date_col"), micro_batch)
-
-        stored = self._counts.read()
-        days = files.distinct_values(stored.filter(F.col(MICRO_BATCH) == micro_batch), "date_col")
-        touched = stored.filter(F.col("date_col").isin(sorted(days)))
-        total = F.sum("num_articles").alias("num_articles")
+        month = F.substring("date_col", 1, 7)
+        counts, touched = measured_checkpoint(
+            by_source.unionByName(by_time, allowMissingColumns=True), months=F.collect_set(month)
+        )
+        self._counts.write(counts, micro_batch)
+
+        totals = self._counts.read().filter(month.isin(touched["months"]))
         is_time = F.col("published_at").isNotNull()
-        source_counts = touched.filter(~is_time).groupBy("date_col", "source_id").agg(total)
-        time_counts = touched.filter(is_time).groupBy("date_col", "published_at").agg(total)
-        self._report.replace_days(report.join_daily(source_counts, time_counts), days)
+        self._report.replace_months(report.join_daily(totals.filter(~is_time), totals.filter(is_time)))
 
 
 class SlidingHourCounts:
-    """Counts each phrase's articles in one-hour windows that start at every quarter hour."""
+    """Counts each phrase's articles in one-hour windows that start at every quarter hour.
 
-    ROW = record(
-        phrase=TEXT, window_start=TIME, window_end=TIME, articles=LONG, without_source_id=LONG
-    )
+    The state holds quarter hours, so an article updates one row of it and not four. Each quarter
+    is added to its four windows when the counts are read.
+    """
+
+    WINDOW, SLIDE = "1 hour", "15 minutes"
+    QUARTER = record(phrase=TEXT, start=TIME, articles=LONG, without_source_id=LONG)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._updates = MicroBatchTable(spark, folder, self.ROW)
+        self._quarters = RunningResult(spark, folder, self.QUARTER, last_update("phrase", "start"))
 
     def start(self, articles: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start following the stream ``articles``. Only windows that change are written."""
-        hours = report.dated(articles).groupBy(
-            "phrase", F.window("published_at", "1 hour", "15 minutes")
-        )
-        counts = hours.agg(
+        """Start following the stream ``articles``. Only quarters that change are written."""
+        quarters = report.dated(articles).groupBy("phrase", F.window("published_at", self.SLIDE))
+        counts = quarters.agg(
             F.count("*").alias("articles"),
             F.count_if(F.isnull("source.id")).alias("without_source_id"),
-        ).withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        writer = counts.writeStream.outputMode("update").foreachBatch(self._updates.write)
+        ).withColumn("start", F.col("window.start"))
+        writer = counts.writeStream.outputMode("update").foreachBatch(self._quarters.write)
         return schedule.start(self.spark, writer)
 
     def read(self) -> DataFrame:
         """The current count of every window that has articles."""
-        return self._updates.read_latest(["phrase", "window_start"])
+        hours = self._quarters.read().groupBy("phrase", F.window("start", self.WINDOW, self.SLIDE))
+        counts = ("articles", "without_source_id")
+        return hours.agg(*(F.sum(name).alias(name) for name in counts)).select(
+            "phrase",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *counts,
+        )
 
 
 class FirstSeenLinks:
@@ -113,22 +129,25 @@ class SearchAlerts:
         self._alerts = MicroBatchTable(spark, folder, self.ROW)
 
     def start(self, articles: DataFrame, searches: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start matching the stream ``articles`` against the fixed table ``searches``."""
+        """Start matching the stream ``articles`` against the fixed table ``searches``.
+
+        Articles that can be ruled out while they are read are never shuffled or remembered.
+        """
         requests = usable_searches(searches)
-        matcher = phrase_matcher(requests)
+        matcher = PhraseMatcher(requests)
 
         def raise_alerts(new_articles: DataFrame, micro_batch: int) -> None:
             # The state behind a micro-batch must be read exactly once, and matching may not.
             matches = match_searches(checkpoint(new_articles), requests, matcher)
             self._alerts.write(matches, micro_batch)
 
-        rows = articles.select("article_id", "url", "published_at", *TEXT_FIELDS)
+        rows = matcher.shortlist(articles.select("article_id", "url", "published_at", *TEXT_FIELDS))
         writer = first_arrivals(rows, ["article_id"]).writeStream.foreachBatch(raise_alerts)
         return schedule.start(self.spark, writer)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""
-        return self._alerts.read().drop(MICRO_BATCH)
+        return self._alerts.read()
 
 
 class PublishingBursts:
@@ -142,14 +161,12 @@ class PublishingBursts:
     SLOT = record(
         source_id=TEXT, slot=LONG, first_published_at=TIME, last_published_at=TIME, articles=LONG
     )
-    ROW = record(source_id=TEXT, first_published_at=TIME, last_published_at=TIME, articles=LONG)
 
     def __init__(
         self, spark: SparkSession, folder: str, max_pause: int = 30 * MINUTE, min_articles: int = 3
     ):
         self.spark, self.max_pause, self.min_articles = spark, max_pause, min_articles
-        self._slots = MicroBatchTable(spark, f"{folder}/slots", self.SLOT)
-        self._bursts = f"{folder}/bursts"
+        self._slots = RunningResult(spark, folder, self.SLOT, last_update("source_id", "slot"))
 
     def start(self, articles: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following the stream ``articles``."""
@@ -160,20 +177,19 @@ class PublishingBursts:
             F.max("published_at").alias("last_published_at"),
             F.count("*").alias("articles"),
         )
-        writer = slots.writeStream.outputMode("update").foreachBatch(self._update)
+        writer = slots.writeStream.outputMode("update").foreachBatch(self._slots.write)
         return schedule.start(self.spark, writer)
 
     def read(self) -> DataFrame:
-        """The bursts as of the last micro-batch, those that may still grow included."""
-        return files.read_parquet(self.spark, self._bursts, self.ROW)
+        """The bursts as of the last micro-batch, those that may still grow included.
 
-    def _update(self, changed_slots: DataFrame, micro_batch: int) -> None:
-        self._slots.write(changed_slots, micro_batch)
+        The window runs over a source's slots, of which a day has only a few dozen.
+        """
         in_order = Window.partitionBy("source_id").orderBy("slot")
         ended = F.lag("last_published_at").over(in_order)
         pause = F.unix_micros("first_published_at") - F.unix_micros(ended)
         bursts = (
-            self._slots.read_latest(["source_id", "slot"])
+            self._slots.read()
             .withColumn("starts_anew", pause > self.max_pause * MICROS)
             .withColumn("burst", F.count_if("starts_anew").over(in_order))
             .groupBy("source_id", "burst")
@@ -183,5 +199,4 @@ class PublishingBursts:
                 F.sum("articles").alias("articles"),
             )
         )
-        long_enough = bursts.filter(F.col("articles") >= self.min_articles)
-        files.overwrite(long_enough.select(self.ROW.names), self._bursts)
+        return bursts.filter(F.col("articles") >= self.min_articles).drop("burst")

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.functions.times import MICROS, MINUTE, slot_number
-from broadsheet.operators.digests import DIGEST_COLUMNS
 from broadsheet.operators.enrich import enrich
-from broadsheet.schemas import FLAG, INT, LONG, MONTH, RAW_ROW, REJECT, TEXT, TIME, record
+from broadsheet.schemas import DIGEST_COLUMNS, FLAG, INT, LONG, MONTH, RAW_ROW, REJECT, TEXT, TIME, record
 from broadsheet.session import checkpoint
 from broadsheet.sources import responses
-from broadsheet.streaming.running import MICRO_BATCH, MicroBatchTable, Schedule, first_arrivals
+from broadsheet.streaming.running import (
+    MicroBatchTable,
+    RunningResult,
+    Schedule,
+    first_arrivals,
+    last_update,
+)
 
 
 class ResponseLoader:
@@ -39,21 +44,16 @@ class ResponseLoader:
 
     def read(self) -> DataFrame:
         """The articles loaded so far."""
-        return self._articles.read().drop(MICRO_BATCH)
+        return self._articles.read()
 
     def read_rejects(self) -> DataFrame:
         """What was set aside so far."""
-        return self._rejects.read().drop(MICRO_BATCH)
+        return self._rejects.read()
 
     def _load(self, calls: DataFrame, micro_batch: int) -> None:
-        bad_body = F.when(F.col("reason").isNotNull(), F.col("body"))
-        decoded = checkpoint(responses.decode(calls).withColumn("body", bad_body))
-        articles = responses.explode_articles(decoded.drop("body", "reason"))
-        self._articles.write(enrich(articles.filter(~F.col("rejected"))), micro_batch)
-        rejects = responses.rejected_responses(decoded).unionByName(
-            responses.rejected_articles(articles)
-        )
-        self._rejects.write(rejects, micro_batch)
+        parsed = checkpoint(responses.parse(responses.without_good_bodies(responses.decode(calls))))
+        self._articles.write(enrich(responses.accepted_articles(parsed)), micro_batch)
+        self._rejects.write(responses.rejects(parsed), micro_batch)
 
 
 class UnansweredRuns:
@@ -69,7 +69,8 @@ class UnansweredRuns:
 
     def __init__(self, spark: SparkSession, folder: str, patience: int = 10 * MINUTE):
         self.spark, self.patience = spark, patience
-        self._verdicts = MicroBatchTable(spark, folder, record(self.RUN, answered=FLAG))
+        verdict = record(self.RUN, answered=FLAG)
+        self._verdicts = RunningResult(spark, folder, verdict, last_update("run_id"))
 
     def start(self, runs: DataFrame, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start watching the streams ``runs`` and ``calls``."""
@@ -100,7 +101,7 @@ class UnansweredRuns:
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The runs without an answer so far. Give ``now`` to leave out those that still have time."""
-        waiting = self._verdicts.read_latest(["run_id"]).filter(~F.col("answered")).drop("answered")
+        waiting = self._verdicts.read().filter(~F.col("answered")).drop("answered")
         if now is None:
             return waiting
         deadline = F.unix_micros("started_at") + self.patience * MICROS

@@ -1,6 +1,6 @@
 """What all streaming jobs share: their source, how they are started, and their outputs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MICRO_BATCH = "micro_batch"
+MICRO_BATCH, GENERATION = "micro_batch", "generation"
+GENERATION_SPAN = 32
 SALTS = 64
 
 
@@ -89,9 +90,48 @@ class MicroBatchTable:
         files.overwrite_partitions(numbered, self.path, [*self.partitions, MICRO_BATCH])
 
     def read(self) -> DataFrame:
-        """All rows, with the ``micro_batch`` that wrote them."""
-        return files.read_parquet(self.spark, self.path, record(self.schema, micro_batch=LONG))
+        """All rows."""
+        return files.read_parquet(self.spark, self.path, self.schema)
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row as last written: the current result of a query in update mode."""
-        return latest(self.read(), keys, [MICRO_BATCH]).select(self.schema.names)
+
+@dataclass(frozen=True)
+class RunningResult:
+    """A result that is stored as each micro-batch's changes, which ``fold`` combines by key.
+
+    Micro-batches are filed in generations of ``span``, each of which opens with the folded result
+    of the one before. Only the newest generation is ever read, so reads cost the same however long
+    the job has run, and older generations may expire. ``fold`` sees each row's ``micro_batch``.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    fold: Callable[[DataFrame], DataFrame]
+    span: int = GENERATION_SPAN
+
+    def write(self, changes: DataFrame, micro_batch: int) -> None:
+        """Store one micro-batch's changes. A replay overwrites them, so they count once."""
+        generation, step = divmod(micro_batch, self.span)
+        if generation and not step:
+            numbered = changes.select(self.schema.names).withColumn(MICRO_BATCH, F.lit(micro_batch))
+            changes = self.fold(self._changes(generation - 1).unionByName(numbered))
+        MicroBatchTable(self.spark, self._folder(generation), self.schema).write(changes, micro_batch)
+
+    def read(self) -> DataFrame:
+        """The result as of the last micro-batch that was stored."""
+        newest = max(map(int, files.partition_values(self.spark, self.path, GENERATION)), default=0)
+        if newest and not files.partition_values(self.spark, self._folder(newest), MICRO_BATCH):
+            newest -= 1
+        return self.fold(self._changes(newest)).select(self.schema.names)
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{GENERATION}={generation}"
+
+    def _changes(self, generation: int) -> DataFrame:
+        schema = record(self.schema, micro_batch=LONG)
+        return files.read_parquet(self.spark, self._folder(generation), schema)
+
+
+def last_update(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The fold for the output of a query in update mode, where a key's last row is current."""
+    return lambda updates: latest(updates, keys, [MICRO_BATCH])

@@ -44,9 +44,9 @@ def test_one_bad_entry_never_affects_another(spark):
 def test_split_writes_two_outputs_and_keeps_the_error_text(spark, tmp_path):
     calls = [response(1, envelope())] * 2 + [response(2, "denied 100%", 401), response(3, None, 500)]
     calls += [response(4, envelope(), None), response(5, "{oops")]
-    ingest.split_responses(feed.table(spark, "responses", calls), str(tmp_path))
-    accepted = spark.read.parquet(str(tmp_path / "outcome=accepted"))
-    rejected = spark.read.parquet(str(tmp_path / "outcome=rejected"))
+    ingest.split_responses(feed.table(spark, "responses", calls), str(tmp_path / "calls"))
+    accepted = spark.read.parquet(str(tmp_path / "calls" / "outcome=accepted"))
+    rejected = spark.read.parquet(str(tmp_path / "calls" / "outcome=rejected"))
     assert rows_of(accepted.select("response_id")) == [(1,)]
     assert unordered(rejected.select("response_id", "reason", "error", "body")) == [
         (2, "http_error", "Error: returned code is 401. body: denied 100%", "denied 100%"),

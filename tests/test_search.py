@@ -62,7 +62,9 @@ def test_both_ways_of_matching_agree_with_brute_force(spark, odd_dir, inline_phr
     phrases = ["e", "5%", "nex", "😀", "語 😀", "zorvanex", "zorvanex z", "gate number 1", "\r\n", "absent"]
     archive = read_articles(spark, odd_dir).select("article_id", "title", "description", "content")
     needles = feed.frame(spark, "needle string", [(phrase,) for phrase in phrases * 2])
-    found = matching.phrase_matcher(needles, inline_phrases)(archive)
+    matcher = matching.PhraseMatcher(needles, inline_phrases)
+    found = matcher.matches(archive)
+    assert unordered(matcher.matches(matcher.shortlist(archive))) == unordered(found)
     assert unordered(found.select("article_id", "needle")) == unordered(
         [
             (article_id, phrase)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
@@ -11,7 +12,7 @@ from broadsheet.plans import compaction, reloads
 from broadsheet.plans.backfill import Backfill
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import FEED_TABLES, MONTH
+from broadsheet.schemas import FEED_TABLES, MONTH, REPORT
 from broadsheet.sources import files
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import read_table
@@ -72,11 +73,12 @@ def test_incremental_reload_touches_only_its_months_and_days(spark, store):
     published(spark, store, WEEK)
     store.report.write(report_rows(store.clean.read()))
     july = data_files(f"{store.clean.path}/year=2021/month=07")
-    last_day = data_files(f"{store.report.path}/date_col=2021-07-01")
+    last_day = data_files(f"{store.report.path}/year_month=2021-07")
     late = [article(10, "2021-06-28 01:00", content="late"), article(11, "2020-12-31 01:00")]
     pending = feed.table(spark, "reloads", [reload(1, "2021-06-29", late)])
 
     assert reloads.apply_reloads_incrementally(store, pending) == {JUNE, ("2020", "12")}
+    assert july and last_day
     assert july <= data_files(store.clean.path) and last_day <= data_files(store.report.path)
     days = [(day, total) for day, _, total, _ in rows_of(store.report.read())]
     assert days == [("2020-12-31", 1), ("2021-06-28", 5), ("2021-07-01", 2)]
@@ -183,18 +185,39 @@ def test_merge_updates_inserts_and_refiles_links(spark, tmp_path):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_compacted_files_are_sorted_disjoint_and_lose_nothing(spark, odd_dir, tmp_path, partitions):
-    archive = read_table(spark, odd_dir, "articles")
-    compaction.compact(archive, str(tmp_path), partitions)
-    assert unordered(files.read_parquet(spark, str(tmp_path), archive.schema)) == unordered(archive)
+    archive, folder = read_table(spark, odd_dir, "articles"), tmp_path / "compacted"
+    compaction.compact(archive, str(folder), partitions)
+    assert unordered(files.read_parquet(spark, str(folder), archive.schema)) == unordered(archive)
 
-    ranges = rows_of(compaction.file_ranges(spark, str(tmp_path)))
+    ranges = rows_of(compaction.file_ranges(spark, str(folder)))
     assert sum(row[3] for row in ranges) == archive.count() and len(ranges) == len(data_files(tmp_path))
     timed = sorted((first, last, f"{y}-{m}") for _, y, m, _, first, last in ranges if y)
     assert all(f"{first:%Y-%m}" == f"{last:%Y-%m}" == month for first, last, month in timed)
     assert all(earlier[1] <= later[0] for earlier, later in zip(timed, timed[1:]))
-    for path in data_files(tmp_path / "year=2024"):
+    for path in data_files(folder / "year=2024"):
         stored = pq.ParquetFile(path)
         times = stored.read(["published_at"]).column(0).to_pylist()
         column = stored.schema.names.index("published_at")
         assert times == sorted(times)
         assert stored.metadata.row_group(0).column(column).statistics.min.date() >= date(2024, 1, 1)
+
+
+def test_an_output_folder_that_exists_is_refused_and_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        compaction.compact(feed.table(spark, "articles", WEEK), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_report_days_are_replaced_beside_their_neighbours_and_emptied_months_go(spark, store):
+    def report(*days: tuple[str, int]):
+        return feed.frame(spark, REPORT.toDDL(), [(day, "wire", total, "label") for day, total in days])
+
+    def totals() -> list[tuple]:
+        return rows_of(store.report.read().select("date_col", "articles"))
+
+    store.report.write(report(("2024-01-01", 1), ("2024-01-02", 2), ("2024-01-03", 3), ("2024-02-01", 4)))
+    store.report.replace_days(report(("2024-01-02", 9)), ["2024-01-02", "2024-01-03", "2024-02-01"])
+    assert totals() == [("2024-01-01", 1), ("2024-01-02", 9)]
+    store.report.write(report(("2024-03-01", 5)))
+    assert totals() == [("2024-03-01", 5)]

@@ -4,9 +4,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from broadsheet.schemas import LONG, TEXT, record
 from broadsheet.streaming import articles, reloads, responses
-from broadsheet.streaming.running import Schedule, read_inbox
+from broadsheet.streaming.running import RunningResult, Schedule, read_inbox
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, at, entry, envelope, reload, response, run, utc
@@ -155,3 +157,20 @@ def test_an_old_reload_never_overwrites_a_newer_one(spark, inbox, store):
         (4, 0, 0, None),
         (None, 2, 2, at("2021-07-01 23:30")),
     ]
+
+
+def test_a_running_result_reads_only_its_newest_generation(spark, tmp_path):
+    schema = record(key=TEXT, total=LONG)
+    result = RunningResult(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 2
+    )
+    assert result.read().count() == 0
+    deliveries = [[("a", 1)], [("a", 2), (None, 5)], [], [("b", 1)], [("a", 4)]]
+    for micro_batch, changes in enumerate(deliveries):
+        for _ in range(2):
+            result.write(feed.frame(spark, schema.toDDL(), changes), micro_batch)
+    assert all("generation=2" in path for path in result.read().inputFiles())
+
+    # As if the job had died before the next generation's first write was complete.
+    (tmp_path / "generation=3").mkdir()
+    assert dict(rows_of(result.read())) == {"a": 7, "b": 1, None: 5}
