@@ -1,15 +1,17 @@
 """How fetching went: failed calls, their recovery, missing pages and dates, and run outcomes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.arguments import NAME_PATTERN
+from broadsheet.functions.requests import request_query
 from broadsheet.functions.text import is_blank
 from broadsheet.functions.times import is_date, seconds_between, utc_day
 from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import SLICE, ordered_slices
 from broadsheet.plans.outcome import FAILURE, SUCCESS
 from broadsheet.schemas import BATCH_KEY, SEARCH_KEY
+from broadsheet.session import checkpoint
 from broadsheet.sources.responses import RESPONSE_ORDER, decode, good_responses
 
 TOO_MANY_REQUESTS = 429
@@ -74,29 +76,65 @@ def recoveries(calls: DataFrame) -> DataFrame:
     )
 
 
-def completeness(calls: DataFrame) -> DataFrame:
-    """Per search, what was loaded against what the service claims, and the pages a full load needs.
-
-    The claim and the page length are those of the lowest page that was loaded.
-    """
+def _pages(calls: DataFrame) -> DataFrame:
+    """Per batch asked for: the figures of its ``loaded`` response, if any, and its ``last_call``."""
     if_good = F.when(F.col("reason").isNull(), F.struct(*RESPONSE_ORDER))
-    figures = F.struct("total_results", "article_count")
-    pages = decode(calls).groupBy(*BATCH_KEY).agg(F.max_by(figures, if_good).alias("loaded"))
-    if_loaded = F.when(F.col("loaded").isNotNull(), F.col("page"))
-    searches = pages.groupBy(*SEARCH_KEY).agg(
+    batches = decode(calls).groupBy(*BATCH_KEY)
+    return batches.agg(
+        F.max_by(F.struct("total_results", "article_count"), if_good).alias("loaded"),
+        F.max(F.struct(*RESPONSE_ORDER, "page_size")).alias("last_call"),
+    )
+
+
+def _searches(pages: DataFrame) -> DataFrame:
+    """Per search, its pages added up. The claim and the page length are the lowest loaded page's."""
+    lowest = F.min_by("loaded", F.when(F.col("loaded").isNotNull(), F.col("page")))
+    claimed = lowest["total_results"].cast("long")
+    return pages.groupBy(*SEARCH_KEY).agg(
         F.count("loaded").alias("pages_loaded"),
         F.coalesce(F.sum("loaded.article_count"), F.lit(0)).alias("articles_loaded"),
-        F.min_by("loaded", if_loaded).alias("lowest"),
+        claimed.alias("total_results"),
+        F.ceil(F.try_divide(claimed, lowest["article_count"])).alias("pages_needed"),
+        F.max("page").alias("highest_page"),
+        F.max("last_call")["page_size"].alias("page_size"),
     )
-    claimed = F.col("lowest.total_results").cast("long")
-    return searches.select(
+
+
+def completeness(calls: DataFrame) -> DataFrame:
+    """Per search, what was loaded against what the service claims, and the pages a full load needs."""
+    complete = F.coalesce(F.col("articles_loaded") >= F.col("total_results"), F.lit(False))
+    figures = ["pages_loaded", "articles_loaded", "total_results", "pages_needed"]
+    return _searches(_pages(calls)).select("phrase", "batch_date", *figures, complete.alias("complete"))
+
+
+def pending_requests(calls: DataFrame) -> DataFrame:
+    """The runs of pages that each search still lacks, with the request for the first of each run.
+
+    A search needs the pages from 1 to the highest that was asked for or that its claim calls for.
+    That range opens a run and closes it, and every loaded page closes one and opens the next. These
+    marks cancel wherever loaded pages touch, so the window sees only the ends of the runs, and a
+    claim of a billion pages costs no more than one of ten.
+    """
+    pages = checkpoint(_pages(calls))
+    searches = _searches(pages)
+    page = F.col("page").cast("long")
+    last_page = F.greatest("pages_needed", F.col("highest_page").cast("long"), F.lit(1))
+
+    def marks(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
+        ends = [F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in ((opens, 1), (closes, -1))]
+        return rows.select(*SEARCH_KEY, F.inline(F.array(*ends)))
+
+    loaded = pages.filter(F.col("loaded").isNotNull() & (page >= 1))
+    both = marks(searches, F.lit(1), last_page + 1).unionByName(marks(loaded, page + 1, page))
+    ends = both.groupBy(*SEARCH_KEY, "at").agg(F.sum("sign").alias("sign")).filter(F.col("sign") != 0)
+    closes = F.lead("at").over(Window.partitionBy(*SEARCH_KEY).orderBy("at"))
+    runs = ends.withColumn("last_page", closes - 1).filter(F.col("sign") > 0)
+    return attach(runs, searches.select(*SEARCH_KEY, "page_size"), SEARCH_KEY).select(
         "phrase",
         "batch_date",
-        "pages_loaded",
-        "articles_loaded",
-        claimed.alias("total_results"),
-        F.ceil(F.try_divide(claimed, "lowest.article_count")).alias("pages_needed"),
-        F.coalesce(F.col("articles_loaded") >= claimed, F.lit(False)).alias("complete"),
+        F.col("at").alias("first_page"),
+        "last_page",
+        request_query("phrase", "batch_date", "page_size", "at").alias("request"),
     )
 
 

@@ -1,23 +1,51 @@
 """The history of edits to each article link."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import TEXT_FIELDS, fingerprint
+from broadsheet.operators.joins import split_hot
 from broadsheet.operators.ordering import SLICE, ordered_slices
 
+FETCH_ORDER = ("fetched_at", "article_id")
 
-def revision_history(articles: DataFrame) -> DataFrame:
+# A link with up to this many sightings is handled by one task.
+TASK_SIGHTINGS = 100_000
+
+
+def revision_history(articles: DataFrame, task_sightings: int = TASK_SIGHTINGS) -> DataFrame:
     """One row per link and version of its text, with the period in which that version held.
 
     A version starts at each fetch whose title, description or content differs from the fetch before,
-    also when it returns to earlier text. Fetches are sorted into slices and versions are found
-    within each; a link that fills several slices is then numbered on from one to the next.
+    also when it returns to earlier text. Texts are compared by fingerprint and never shuffled.
     """
     text = fingerprint(*TEXT_FIELDS).alias("text")
-    linked = articles.filter(F.col("url").isNotNull())
-    sightings = linked.select("url", "fetched_at", "article_id", "title", text).distinct()
-    sliced = ordered_slices(sightings, ["url", "fetched_at", "article_id"])
+    sightings = articles.filter(F.col("url").isNotNull()).select("url", *FETCH_ORDER, "title", text)
+    ordinary, hot = split_hot(sightings, ["url"], task_sightings)
+    history = _history_by_link(ordinary)
+    return history if hot is None else history.unionByName(_history_in_slices(hot))
+
+
+def _history_by_link(sightings: DataFrame) -> DataFrame:
+    """One shuffle by link serves every step. In fetch order, the copies of a row are neighbours."""
+    in_order = Window.partitionBy("url").orderBy(*FETCH_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def differs(column: str) -> Column:
+        return ~F.col(column).eqNullSafe(F.lag(column).over(in_order))
+
+    marked = sightings.withColumns({"starts": differs("text"), "is_first": differs("article_id")})
+    numbered = marked.filter("is_first").withColumn("version", F.count_if("starts").over(so_far))
+    versions = numbered.groupBy("url", F.col("version").cast("int").alias("version"), "title").agg(
+        F.min("fetched_at").alias("valid_from"), F.count("*").alias("sightings")
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version"))
+    return versions.select("url", "version", "title", "valid_from", valid_to.alias("valid_to"), "sightings")
+
+
+def _history_in_slices(sightings: DataFrame) -> DataFrame:
+    """Find versions within slices of the fetch order, then number them on from slice to slice."""
+    sliced = ordered_slices(sightings.distinct(), ["url", *FETCH_ORDER])
 
     # Only the first link of a slice can go on from the slice before: at most one row per slice.
     continued = F.broadcast(_versions_at_slice_starts(sliced))

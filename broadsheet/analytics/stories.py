@@ -7,6 +7,7 @@ a group is always tied to one member rather than paired up.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.evaluation import once
 from broadsheet.functions.text import clean_text, fingerprint, fold
 from broadsheet.operators.graphs import connected_components, pagerank
 from broadsheet.operators.joins import attach
@@ -25,9 +26,13 @@ def _linking_title() -> Column:
 def syndicated_stories(articles: DataFrame) -> DataFrame:
     """Cleaned texts that several publishers ran: who had each first, and until when it spread."""
     texts = dated(articles).filter(F.col("source_name").isNotNull() & F.col("content").isNotNull())
-    texts = texts.withColumn("text", F.trim(clean_text("content")))
-    story = F.when(F.length("text") >= MIN_STORY_LENGTH, fingerprint("text")).alias("story")
-    prints = texts.select(story, F.trim("source_name").alias("publisher"), "published_at", "article_id")
+    texts = texts.withColumn("text", once(F.trim(clean_text("content"))))
+    prints = texts.filter(F.length("text") >= MIN_STORY_LENGTH).select(
+        fingerprint("text").alias("story"),
+        F.trim("source_name").alias("publisher"),
+        "published_at",
+        "article_id",
+    )
     by_publisher = (
         prints.distinct()
         .groupBy("story", "publisher")
@@ -43,7 +48,7 @@ def syndicated_stories(articles: DataFrame) -> DataFrame:
         F.sum("articles").alias("articles"),
         F.count("*").alias("publishers"),
     )
-    return stories.filter(F.col("story").isNotNull() & (F.col("publishers") > 1)).select(
+    return stories.filter(F.col("publishers") > 1).select(
         F.col("first.article_id").alias("first_article_id"),
         F.col("first.publisher").alias("first_publisher"),
         F.col("first.published_at").alias("first_published_at"),

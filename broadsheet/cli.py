@@ -1,18 +1,37 @@
 """The command line. Every command prints its result as JSON lines, then SUCCESS or FAILURE."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators.report import daily_report, to_json_lines
-from broadsheet.plans import ingest, reloads
+from broadsheet.plans import audit, compaction, ingest, reloads
 from broadsheet.plans.backfill import Backfill
+from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.plans.outcome import SUCCESS, attempt
 from broadsheet.plans.store import ArticleStore
 from broadsheet.queries import all_queries
 from broadsheet.session import build_session
-from broadsheet.sources.tables import read_as
+from broadsheet.sources.dated_folders import read_dated_folders
+from broadsheet.sources.tables import read_as, read_table, table_path
+from broadsheet.streaming import articles, responses
+from broadsheet.streaming.reloads import BatchReplacer
+from broadsheet.streaming.running import Schedule, read_inbox
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+# Each streaming job with the tables that it follows, and those that it reads once at its start.
+STREAMS = {
+    "report": (articles.LiveReport, ["articles"], []),
+    "hour-counts": (articles.SlidingHourCounts, ["articles"], []),
+    "first-seen": (articles.FirstSeenLinks, ["articles"], []),
+    "alerts": (articles.SearchAlerts, ["articles"], ["saved_searches"]),
+    "bursts": (articles.PublishingBursts, ["articles"], []),
+    "responses": (responses.ResponseLoader, ["responses"], []),
+    "unanswered": (responses.UnansweredRuns, ["job_runs", "responses"], []),
+}
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ArticleStore:
@@ -20,23 +39,36 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ArticleStore:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load logged responses, publish the table and report."""
     calls = read_as(spark, args.responses, "responses")
     return ingest.ingest_and_report(_store(spark, args), calls, args.phrase, args.date)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each day's newest matches in an archive, publish the table and report."""
     archive = read_as(spark, args.archive, "articles")
     store = _store(spark, args)
     return ingest.search_and_report(store, archive, args.phrase, args.first_day, args.last_day)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a whole archive and report; resumes where it stopped."""
     store = _store(spark, args)
     Backfill(store, args.name).run(read_as(spark, args.archive, "articles"))
     return ingest.publish_report(store)
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take over a history of one folder per date and report; resumes where it stopped."""
+    store = _store(spark, args)
+    Backfill(store, args.name).run(read_dated_folders(spark, args.history, args.phrase))
+    if args.view:
+        store.clean.create_service_view(args.view)
+    return ingest.publish_report(store)
+
+
 def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace stored batches by later fetches and report."""
     store = _store(spark, args)
     apply = reloads.apply_reloads if args.rebuild else reloads.apply_reloads_incrementally
     apply(store, read_as(spark, args.reloads, "reloads"))
@@ -44,13 +76,55 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report a stored table."""
     clean = _store(spark, args).clean
     clean.register()
     rows = clean.read_month(*args.month) if args.month else clean.read()
     return to_json_lines(daily_report(rows, args.label))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare each month of the clean table with the raw zone."""
+    check = audit.repair if args.repair else audit.compare_zones
+    return to_json_lines(check(_store(spark, args)).orderBy("year", "month"))
+
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the articles of saved responses, and set unreadable lines aside."""
+    counts = ingest.load_response_files(spark, args.inbox, args.output)
+    return to_json_lines(counts.orderBy("batch_date"))
+
+
+def _merge_links(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge fetches into a table with one current row per link."""
+    sightings = reload_sightings if args.kind == "reloads" else article_sightings
+    CurrentArticles(spark, args.current).merge(sightings(read_as(spark, args.fetches, args.kind)))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy an archive to time-ordered files per month."""
+    compaction.compact(read_as(spark, args.archive, "articles"), args.output, args.partitions)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job over arriving files; resumes from its saved progress."""
+    job_type, followed, fixed = STREAMS[args.job]
+    inputs = [read_inbox(spark, table_path(args.data_dir, name), name) for name in followed]
+    inputs += [read_table(spark, args.data_dir, name) for name in fixed]
+    job = job_type(spark, f"{args.output}/result")
+    job.start(*inputs, Schedule(f"{args.output}/progress", args.every)).awaitTermination()
+    return to_json_lines(job.read().limit(args.lines))
+
+
+def _follow_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply reloads to the raw zone as they arrive; ``audit --repair`` publishes them."""
+    store = _store(spark, args)
+    schedule = Schedule(f"{store.folder('progress')}/reloads", args.every)
+    BatchReplacer(store).start(read_inbox(spark, args.inbox, "reloads"), schedule).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run a ready-made query over a folder of tables."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -58,55 +132,107 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return to_json_lines(result.limit(args.lines))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
-    parser.add_argument("--hive", action="store_true", help="register tables in the Hive metastore")
-    commands = parser.add_subparsers(required=True)
+def _add_command(commands, name: str, run: Command) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    parser.set_defaults(run=run)
+    return parser
+
 
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--root", required=True, help="folder that holds all zones")
-    stored.add_argument("--database", required=True)
-    stored.add_argument("--table", required=True)
-    stored.add_argument(
+def _add_store_command(commands, name: str, run: Command) -> argparse.ArgumentParser:
+    parser = _add_command(commands, name, run)
+    parser.add_argument("--root", required=True, help="folder that holds all zones")
+    parser.add_argument("--database", required=True)
+    parser.add_argument("--table", required=True)
+    parser.add_argument(
         "--no-digests",
         dest="digests",
         action="store_false",
-        help="leave the running digests null; needed for batches of many thousand articles",
+        help="leave the running digests null; they grow with the square of a batch's size",
     )
+    return parser
+
+
+def _add_schedule(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help='keep running, such as "1 minute"; else stop once caught up')
 
-    def command(name: str, run, summary: str, parents=(stored,)) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(run=run)
-        return added
 
-    load = command("ingest", _ingest, "load logged responses, publish the table and report")
+def _add_store_commands(commands) -> None:
+    command = partial(_add_store_command, commands)
+
+    load = command("ingest", _ingest)
     load.add_argument("responses", help="Parquet log of responses")
     load.add_argument("--phrase", help="load only this phrase")
     load.add_argument("--date", help="load only this batch date, yyyy-MM-dd")
 
-    search = command("search", _search, "load each day's newest matches in an archive and report")
+    search = command("search", _search)
     search.add_argument("archive", help="Parquet table of articles")
     search.add_argument("phrase")
     search.add_argument("first_day", help="yyyy-MM-dd")
     search.add_argument("last_day", help="yyyy-MM-dd, included")
 
-    backfill = command("backfill", _backfill, "store a whole archive; resumes where it stopped")
+    backfill = command("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of articles")
     backfill.add_argument("--name", default="archive", help="under which progress is kept")
 
-    reload = command("reload", _reload, "replace stored batches by later fetches and report")
+    adopt = command("adopt", _adopt)
+    adopt.add_argument("history", help="folder with a subfolder of Parquet files per date")
+    adopt.add_argument("phrase", help="the phrase that this history was fetched for")
+    adopt.add_argument("--name", default="adopted", help="under which progress is kept")
+    adopt.add_argument("--view", help="also create this view, with the service's column names")
+
+    reload = command("reload", _reload)
     reload.add_argument("reloads", help="Parquet table of reloads")
     reload.add_argument("--rebuild", action="store_true", help="rewrite untouched months too")
 
-    report = command("report", _report, "report a stored table")
+    follow = command("follow-reloads", _follow_reloads)
+    follow.add_argument("inbox", help="folder in which Parquet files of reloads arrive")
+    _add_schedule(follow)
+
+    report = command("report", _report)
     report.add_argument("--month", nargs=2, metavar=("YYYY", "MM"))
     report.add_argument("--label", choices=["following", "counted"], default="following")
 
-    query = command("query", _query, "run a ready-made query over a folder of tables", parents=())
+    check = command("audit", _audit)
+    check.add_argument("--repair", action="store_true", help="rewrite the months that differ")
+
+
+def _add_folder_commands(commands) -> None:
+    command = partial(_add_command, commands)
+
+    saved = command("load-files", _load_files)
+    saved.add_argument("inbox", help="folder of batch_date=<date> folders, with one body per line")
+    saved.add_argument("output", help="new folder")
+
+    merge = command("merge-links", _merge_links)
+    merge.add_argument("kind", choices=["articles", "reloads"])
+    merge.add_argument("fetches", help="Parquet table of that kind")
+    merge.add_argument("current", help="folder of the table; created if absent")
+
+    compact = command("compact", _compact)
+    compact.add_argument("archive", help="Parquet table of articles")
+    compact.add_argument("output", help="new folder")
+    compact.add_argument("--partitions", type=int, help="number of write tasks")
+
+    follow = command("follow", _follow)
+    follow.add_argument("job", choices=list(STREAMS))
+    follow.add_argument("data_dir", help="folder of tables, each a folder in which files arrive")
+    follow.add_argument("output", help="folder for the job's result and progress")
+    follow.add_argument("--lines", type=int, default=20, help="rows to print once caught up")
+    _add_schedule(follow)
+
+    query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     query.add_argument("--lines", type=int, default=20, help="rows to print without --output")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
+    parser.add_argument("--hive", action="store_true", help="register tables in the Hive metastore")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_store_commands(commands)
+    _add_folder_commands(commands)
     return parser
 
 

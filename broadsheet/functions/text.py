@@ -50,6 +50,8 @@ def fold(text: Column | str) -> Column:
 
 def fingerprint(*values: Column | str) -> Column:
     """A SHA-256 of whole values, to shuffle in place of long texts. Null differs from empty."""
+    if len(values) == 1:
+        return F.unhex(F.sha2(values[0], 256))
     sizes = [F.coalesce(F.octet_length(value), F.lit(-1)).cast("string") for value in values]
     return F.unhex(F.sha2(F.concat_ws(":", *sizes, *values), 256))
 

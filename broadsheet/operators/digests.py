@@ -9,10 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import attach
+from broadsheet.operators.joins import attach, split_hot
 from broadsheet.operators.ordering import page_number, with_positions
 from broadsheet.schemas import BATCH_KEY, DIGEST_COLUMNS
-from broadsheet.session import checkpoint, measured_checkpoint
+from broadsheet.session import checkpoint
 
 # What stands between two texts in a day's digest and in a source's digest.
 DAY_SEPARATOR = "\n~\n"
@@ -49,20 +49,15 @@ def with_running_digests(
     each task gets a range of batch dates, so that a write by date makes few files.
     """
     wanted = [name for name in RUNNING_DIGESTS if name in names]
-    enriched = enriched.drop(*wanted)
-    sizes = enriched.groupBy(*BATCH_KEY).count().filter(F.col("count") > share_size)
-    large, found = measured_checkpoint(sizes.drop("count"), batches=F.count("*"))
-
-    rows = attach(enriched, large, BATCH_KEY, "left_anti") if found["batches"] else enriched
+    rows, large = split_hot(enriched.drop(*wanted), BATCH_KEY, share_size)
     rows = rows.repartitionByRange(*BATCH_KEY) if by_date else rows.repartition(*BATCH_KEY)
     for name in wanted:
         rows = _digest_in_window(rows, name)
-    if not found["batches"]:
+    if large is None:
         return rows
 
     # The numbers that deal rows to shares are saved, so that a retried task deals the same way.
-    in_large = attach(enriched, large, BATCH_KEY, "left_semi")
-    shared = numbered = checkpoint(in_large.withColumn("_row", F.monotonically_increasing_id()))
+    shared = numbered = checkpoint(large.withColumn("_row", F.monotonically_increasing_id()))
     for name in wanted:
         shared = _digest_in_shares(shared, numbered, name, share_size)
     return rows.unionByName(shared.drop("_row"))

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins and splits that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,26 @@ def broadcast_if_small(facts: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     Larger facts are joined by shuffle as usual. Deciding beforehand spares the other side a
     shuffle that adaptive execution would already have started when it found ``facts`` small.
     """
+    return _measured(facts, max_bytes)[0]
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``max_rows`` rows, and those of all others, or None if none.
+
+    The first part is safe in a plain window, which is far cheaper than what a hot key needs. Only
+    hashes of the keys are counted. A collision at worst sends an ordinary key along with the hot.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    counts = hashed.groupBy("_key").count()
+    hot, size = _measured(counts.filter(F.col("count") > max_rows).select("_key"), BROADCAST_BYTES)
+    if not size:
+        return rows, None
+    ordinary, others = (attach(hashed, hot, ["_key"], how) for how in ("left_anti", "left_semi"))
+    return ordinary.drop("_key"), others.drop("_key")
+
+
+def _measured(facts: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
     row_bytes = F.octet_length(F.to_json(F.struct(*facts.columns))) + ROW_OVERHEAD_BYTES
-    saved, size = measured_checkpoint(facts, bytes=F.sum(row_bytes))
-    return F.broadcast(saved) if (size["bytes"] or 0) <= max_bytes else saved
+    saved, measures = measured_checkpoint(facts, bytes=F.sum(row_bytes))
+    size = measures["bytes"] or 0
+    return F.broadcast(saved) if size <= max_bytes else saved, size

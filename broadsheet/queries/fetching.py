@@ -126,6 +126,26 @@ FETCH_COMPLETENESS_SQL = f"""
     FROM searches"""
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of pages that must still be fetched to complete each search, as requests."""
+    return fetches.pending_requests(read_table(spark, data_dir, "responses"))
+
+
+PENDING_REQUESTS_SQL = f"""
+    WITH searches AS (
+        SELECT phrase, batch_date, greatest(any_value(pages_needed), max(page), 1) AS wanted,
+               last(page_size ORDER BY fetched_at, response_id) AS page_size
+        FROM responses JOIN ({FETCH_COMPLETENESS_SQL}) USING (phrase, batch_date) GROUP BY ALL),
+    lacking AS (
+        SELECT *, page - row_number() OVER (PARTITION BY phrase, batch_date ORDER BY page) AS run
+        FROM (SELECT *, unnest(range(1, wanted + 1)) AS page FROM searches)
+        ANTI JOIN {sql.GOOD_CALLS} USING (phrase, batch_date, page))
+    SELECT phrase, batch_date, min(page) AS first_page, max(page) AS last_page,
+           concat('q=', url_encode(phrase), '&from=', batch_date, '&to=', batch_date,
+                  '&sortBy=publishedAt&pageSize=', page_size, '&page=', min(page)) AS request
+    FROM lacking GROUP BY phrase, batch_date, page_size, run"""
+
+
 def missing_batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of dates that each phrase's history skips."""
     return fetches.missing_dates(read_table(spark, data_dir, "articles"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
 from broadsheet.operators.enrich import enrich
+from broadsheet.operators.joins import attach
 from broadsheet.operators.report import report_rows
-from broadsheet.plans import reloads
+from broadsheet.plans import audit, reloads
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.queries import shared_sql as sql
 from broadsheet.queries.scratch import scratch_store
@@ -55,6 +56,24 @@ REFRESH_CHANGED_MONTHS_SQL = f"""
     GROUP BY year, month"""
 
 
+def repair_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an audit finds when the reloads were loaded but not published, and the repaired counts."""
+    store = scratch_store(spark)
+    store.load(read_table(spark, data_dir, "articles"))
+    store.publish()
+    pending = reloads.PendingReloads.of(read_table(spark, data_dir, "reloads"))
+    store.load(pending.articles, pending.keys)
+    findings = audit.repair(store)
+    repaired = store.clean.read().groupBy(MONTH.names).agg(F.count("*").alias("rows_after"))
+    return attach(findings, repaired, MONTH.names, "left").fillna(0)
+
+
+REPAIR_STALE_MONTHS_SQL = f"""
+    SELECT year, month, rows_after AS raw_rows, rows_before AS clean_rows, NOT touched AS in_sync,
+           rows_after
+    FROM ({REFRESH_CHANGED_MONTHS_SQL})"""
+
+
 def refresh_report_after_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily report after only the days that the reloads touch were replaced."""
     store = scratch_store(spark)

@@ -41,6 +41,9 @@ ARTICLE = record(
     content=TEXT,
 )
 
+# The two fields of an article that the search service spells differently.
+SERVICE_NAMES = {"published_at": "publishedAt", "url_to_image": "urlToImage"}
+
 # The search service's JSON. List entries stay text until they are exploded, and the total is
 # read untyped, so that one value of the wrong type cannot spoil the rest of a response.
 ENVELOPE_JSON = record(status=TEXT, totalResults=VariantType(), articles=ArrayType(TEXT))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused, check_name
 from broadsheet.operators.batches import inside, outside
-from broadsheet.schemas import CLEAN_ROW, MONTH
+from broadsheet.schemas import CLEAN_ROW, MONTH, PUBLISHED, SERVICE_NAMES
 from broadsheet.sources import files
 
 # (yyyy, MM). Rows without a published time form the partition (None, None).
@@ -81,6 +81,13 @@ class CleanTable:
         """Take the table out of the catalog. Its files stay, and ``register`` brings it back."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def create_service_view(self, view: str) -> None:
+        """Add a view, if absent, that shows the published columns under the service's own names."""
+        names = [*PUBLISHED.names, *MONTH.names]
+        columns = ", ".join(f"`{name}` AS `{SERVICE_NAMES.get(name, name)}`" for name in names)
+        target = f"`{check_name(self.database)}`.`{check_name(view)}`"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {target} AS SELECT {columns} FROM {self.name}")
+
     def sync_partitions(self) -> None:
         """Add the folders that the catalog lacks, and drop the partitions whose folder is gone."""
         self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -111,7 +118,7 @@ class CleanTable:
         The old files are served until the new ones are complete, and no other table is touched.
         """
         self.register()
-        self._replace_months(rows, {tuple(row) for row in self.partitions().collect()})
+        self.replace_months(rows, {tuple(row) for row in self.partitions().collect()})
 
     def rows_of_batches(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some batches. Files that hold other batch dates are skipped."""
@@ -126,11 +133,14 @@ class CleanTable:
         rows = rows.select(STORED_COLUMNS)
         touched = months_of(self.rows_of_batches(keys).select(STORED_COLUMNS).unionByName(rows))
         kept = outside(self.read().filter(in_months(touched)), keys).select(STORED_COLUMNS)
-        self._replace_months(kept.unionByName(rows), touched)
+        self.replace_months(kept.unionByName(rows), touched)
         return touched
 
-    def _replace_months(self, rows: DataFrame, months: set[Month]) -> None:
-        """Rows arrive by batch date, hence nearly by month, so they need no shuffle and no sort."""
+    def replace_months(self, rows: DataFrame, months: set[Month]) -> None:
+        """Replace the months in which ``rows`` lie, and drop the others of ``months``.
+
+        Rows arrive by batch date, hence nearly by month, so they need no shuffle and no sort.
+        """
         emptied = months - months_of(rows) if months else set()
         files.overwrite_partitions(rows.select(STORED_COLUMNS), self.path, MONTH.names)
         self.sync_partitions()

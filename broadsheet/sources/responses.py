@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from broadsheet.functions.evaluation import once
 from broadsheet.functions.times import parse_published_at
 from broadsheet.operators.ordering import latest
 from broadsheet.schemas import ARTICLE_JSON, BATCH, BATCH_KEY, DATE, ENVELOPE_JSON, TEXT, record
@@ -39,8 +40,7 @@ def with_envelope(rows: DataFrame, body: Column) -> DataFrame:
     # list items, and is whole only if the parser arrives at the second.
     wrapped = F.concat(F.lit('{"_values":['), body, F.lit(',{"status":"_end"}]}'))
     parsed = F.from_json(wrapped, record(_values=ArrayType(ENVELOPE_JSON), _corrupt=TEXT), STRICT_JSON)
-    # As a generator, the parse runs once; later filters cannot be pushed below it and repeat it.
-    decoded = rows.select("*", F.inline(F.array(parsed)))
+    decoded = rows.withColumn("_parsed", once(parsed)).select(*rows.columns, "_parsed.*")
     envelope, end = F.get("_values", 0), F.get("_values", 1)
     is_whole = F.col("_corrupt").isNull() & (F.size("_values") == 2) & (end["status"] == "_end")
     total = envelope["totalResults"]
@@ -107,7 +107,8 @@ def explode_articles(decoded: DataFrame, *, outer: bool = False) -> DataFrame:
     carried = [name for name in decoded.columns if name != "entries"]
     explode = F.posexplode_outer if outer else F.posexplode
     entries = decoded.select(*carried, explode("entries").alias("_index", "entry"))
-    fields = entries.select("*", F.inline(F.array(F.from_json("entry", ARTICLE_JSON))))
+    parsed = entries.withColumn("_fields", once(F.from_json("entry", ARTICLE_JSON)))
+    fields = parsed.select(*entries.columns, "_fields.*")
     timed = fields.withColumn("published_at", parse_published_at("publishedAt"))
     return timed.select(
         *carried,

@@ -11,9 +11,14 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_TABLES[name]).parquet(path)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies under a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables."""
-    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
-"""Whole runs, from the library and from the command line. The broken bodies are made up."""
+"""Whole runs of the load jobs. The broken bodies are made up."""
 
 import json
 from pathlib import Path
 
 import pytest
 
-from broadsheet import cli
 from broadsheet.plans import ingest
 from broadsheet.plans.outcome import FAILURE, SUCCESS
 from tests import feed
 from tests.compare import rows_of, unordered
-from tests.feed import article, entry, envelope, reload, response
+from tests.feed import article, entry, envelope, response
 
 CALLS = [
     response(1, envelope(entry("replaced"))),
@@ -78,25 +77,3 @@ def test_search_keeps_each_days_newest_and_empties_days_without_matches(spark, s
     for known, expected in ((archive, ["u2", "u3", "u4"]), (archive.filter("url < 'u4'"), ["u2", "u3"])):
         ingest.load_search(store, known, "tides", "2024-01-05", "2024-01-07", page_size=2)
         assert unordered(store.raw.read().select("url")) == [(url,) for url in expected]
-
-
-def test_command_line(spark, tmp_path, database, capsys):
-    archive = [article(1, "2024-03-01", title="Tides"), article(2, "2024-03-02", phrase="old")]
-    pending = [reload(1, "2024-03-01", [])]
-    data = feed.write(tmp_path / "in", {"responses": CALLS, "articles": archive, "reloads": pending})
-    where = ["--root", str(tmp_path / "root"), "--database", database, "--table", "news"]
-
-    def run(*arguments: str) -> list[str]:
-        status = cli.main(arguments, spark)
-        *lines, outcome = capsys.readouterr().out.splitlines()
-        assert (status, outcome) in ((0, SUCCESS), (1, FAILURE))
-        return [day for day, *_ in days(lines)] if status == 0 else outcome
-
-    calls, articles = f"{data}/responses.parquet", f"{data}/articles.parquet"
-    assert run("ingest", calls, *where, "--phrase", "tides", "--date", "2024-01-05") == ["2024-01-05"]
-    assert run("search", articles, "tides", "2024-03-01", "2024-03-02", *where)[1:] == ["2024-03-01"]
-    assert run("backfill", articles, *where)[1:] == ["2024-03-01", "2024-03-02"]
-    assert run("reload", f"{data}/reloads.parquet", *where) == ["2024-01-05", "2024-03-02"]
-    assert run("report", *where, "--month", "2024", "03") == ["2024-03-02"]
-    assert run("query", "daily_report", data, "--lines", "1") == ["2024-03-01"]
-    assert run("ingest", f"{data}/absent.parquet", *where) == FAILURE

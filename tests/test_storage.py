@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
 from broadsheet.operators.report import daily_report, report_rows
-from broadsheet.plans import compaction, reloads
+from broadsheet.plans import audit, compaction, reloads
 from broadsheet.plans.backfill import Backfill
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.plans.store import ArticleStore
@@ -221,3 +221,15 @@ def test_report_days_are_replaced_beside_their_neighbours_and_emptied_months_go(
     assert totals() == [("2024-01-01", 1), ("2024-01-02", 9)]
     store.report.write(report(("2024-03-01", 5)))
     assert totals() == [("2024-03-01", 5)]
+
+
+def test_an_audit_finds_edits_that_keep_the_count_and_repairs_only_their_month(spark, store):
+    published(spark, store, [*WEEK, article(9, None, batch_date="2021-05-01")])
+    june = data_files(f"{store.clean.path}/year=2021/month=06")
+    moved = WEEK[7] | {"title": None, "description": WEEK[7]["title"]}
+    emptied = feed.table(spark, "articles", [WEEK[6], article(9, batch_date="2021-05-01")])
+    store.load(feed.table(spark, "articles", [WEEK[6], moved]), batches=emptied)
+
+    assert unordered(audit.repair(store)) == [(*JUNE, 6, 6, True), (*JULY, 2, 2, False), (None, None, 0, 1, False)]
+    assert unordered(audit.compare_zones(store)) == [(*JUNE, 6, 6, True), (*JULY, 2, 2, True)]
+    assert june and june <= data_files(store.clean.path)
