@@ -121,8 +121,8 @@ def pending_requests(calls: DataFrame) -> DataFrame:
     last_page = F.greatest("pages_needed", F.col("highest_page").cast("long"), F.lit(1))
 
     def marks(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
-        ends = [F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in ((opens, 1), (closes, -1))]
-        return rows.select(*SEARCH_KEY, F.inline(F.array(*ends)))
+        both_ends = F.stack(F.lit(2), opens.cast("long"), F.lit(1), closes, F.lit(-1))
+        return rows.select(*SEARCH_KEY, both_ends.alias("at", "sign"))
 
     loaded = pages.filter(F.col("loaded").isNotNull() & (page >= 1))
     both = marks(searches, F.lit(1), last_page + 1).unionByName(marks(loaded, page + 1, page))

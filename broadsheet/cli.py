@@ -41,7 +41,8 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ArticleStore:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load logged responses, publish the table and report."""
     calls = read_as(spark, args.responses, "responses")
-    return ingest.ingest_and_report(_store(spark, args), calls, args.phrase, args.date)
+    store = _store(spark, args)
+    return ingest.ingest_and_report(store, calls, args.phrase, args.date, incremental=args.incremental)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,7 +92,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the articles of saved responses, and set unreadable lines aside."""
-    counts = ingest.load_response_files(spark, args.inbox, args.output)
+    counts = ingest.load_response_files(spark, args.inbox, args.output, whole_files=args.whole_files)
     return to_json_lines(counts.orderBy("batch_date"))
 
 
@@ -163,6 +164,7 @@ def _add_store_commands(commands) -> None:
     load.add_argument("responses", help="Parquet log of responses")
     load.add_argument("--phrase", help="load only this phrase")
     load.add_argument("--date", help="load only this batch date, yyyy-MM-dd")
+    load.add_argument("--incremental", action="store_true", help="rewrite only the touched months")
 
     search = command("search", _search)
     search.add_argument("archive", help="Parquet table of articles")
@@ -202,6 +204,7 @@ def _add_folder_commands(commands) -> None:
     saved = command("load-files", _load_files)
     saved.add_argument("inbox", help="folder of batch_date=<date> folders, with one body per line")
     saved.add_argument("output", help="new folder")
+    saved.add_argument("--whole-files", action="store_true", help="each file is one body")
 
     merge = command("merge-links", _merge_links)
     merge.add_argument("kind", choices=["articles", "reloads"])

@@ -2,7 +2,8 @@
 
 Articles are first reduced, in the tasks that read them, to counts per source and per published
 time. Every window runs over those counts, so a day with a third of the archive costs no more than
-any other: it has at most 86,400 whole-second times, and one row per source id.
+any other: it has at most 86,400 whole-second times, and each task passes on only its own leaders
+among the sources.
 
 ``by`` names further columns, such as the phrase, whose values each get a report of their own.
 """
@@ -50,9 +51,9 @@ def count_by_time(articles: DataFrame, by: By = ()) -> DataFrame:
     return counts.select(*by, date_col, "published_at", "num_articles")
 
 
-def with_day_total(source_counts: DataFrame, by: By = ()) -> DataFrame:
+def with_day_total(source_counts: DataFrame) -> DataFrame:
     """Add ``articles``, the whole day's total, to every source of the day."""
-    total = F.sum("num_articles").over(Window.partitionBy(*by, "date_col"))
+    total = F.sum("num_articles").over(Window.partitionBy("date_col"))
     return source_counts.withColumn("articles", total)
 
 
@@ -69,10 +70,16 @@ def league_table(articles: DataFrame) -> DataFrame:
     return ranked.select("date_col", "source_id", source, "num_articles", "rnk", "articles")
 
 
-def top_sources(source_counts: DataFrame, by: By = ()) -> DataFrame:
-    """Each day's most frequent sources, ties kept. ``articles`` is the day's total, not theirs."""
-    leaders = top_with_ties(with_day_total(source_counts, by), [*by, "date_col"], "num_articles")
-    return leaders.select(*by, "date_col", source_label("source_id").alias("source"), "articles")
+def leaders(source_counts: DataFrame, by: By = ()) -> DataFrame:
+    """Each day's most frequent sources under their label, ties kept."""
+    first = top_with_ties(source_counts, [*by, "date_col"], "num_articles")
+    return first.select(*by, "date_col", source_label("source_id").alias("source"))
+
+
+def top_sources(source_counts: DataFrame) -> DataFrame:
+    """Each day's leaders with ``articles``, which is the whole day's total and not their own."""
+    totals = source_counts.groupBy("date_col").agg(F.sum("num_articles").alias("articles"))
+    return leaders(source_counts).join(totals, "date_col")
 
 
 def with_hour_count(time_counts: DataFrame, by: By = ()) -> DataFrame:
@@ -103,10 +110,11 @@ def with_trailing_hour(articles: DataFrame) -> DataFrame:
 
 
 def peak_hours(time_counts: DataFrame, by: By = ()) -> DataFrame:
-    """Per day, the earliest time ``peak_at`` with the highest ``hour_count``."""
+    """Per day, its ``articles`` and the earliest time ``peak_at`` with the highest ``hour_count``."""
     busiest_first = F.struct(-F.col("hour_count"), "published_at")
     days = with_hour_count(time_counts, by).groupBy(*by, "date_col")
     return days.agg(
+        F.sum("num_articles").alias("articles"),
         F.min_by("published_at", busiest_first).alias("peak_at"),
         F.max("hour_count").alias("hour_count"),
     )
@@ -132,7 +140,7 @@ def join_daily(
 
     Both sides leave their windows partitioned by day, so the join adds no shuffle.
     """
-    days = top_sources(source_counts, by).join(peak_hours(time_counts, by), [*by, "date_col"])
+    days = leaders(source_counts, by).join(peak_hours(time_counts, by), [*by, "date_col"])
     return days.select(*by, "date_col", "source", "articles", peak_label(label).alias("timeframe"))
 
 
@@ -163,11 +171,8 @@ def preview(report: DataFrame, lines: int = PREVIEW_LINES) -> DataFrame:
     )
 
 
-def day_summaries(articles: DataFrame, by: By = ()) -> DataFrame:
+def day_summaries(articles: DataFrame) -> DataFrame:
     """One row per day: its total, the sorted list of its top ``sources`` and its ``peak_at``."""
-    leaders = top_sources(count_by_day_source(articles, by), by).groupBy(*by, "date_col")
-    summaries = leaders.agg(
-        F.max("articles").alias("articles"), F.sort_array(F.collect_list("source")).alias("sources")
-    )
-    peaks = peak_hours(count_by_time(articles, by), by).drop("hour_count")
-    return summaries.join(peaks, [*by, "date_col"])
+    days = leaders(count_by_day_source(articles)).groupBy("date_col")
+    sources = days.agg(F.sort_array(F.collect_list("source")).alias("sources"))
+    return sources.join(peak_hours(count_by_time(articles)).drop("hour_count"), "date_col")

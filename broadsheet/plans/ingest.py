@@ -15,18 +15,20 @@ from broadsheet.session import checkpoint, scratch_table
 from broadsheet.sources import files, responses
 
 
-def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> None:
+def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> DataFrame:
     """Store the latest good response of each batch, and set aside what cannot be stored.
 
     A good response with an empty list empties its batch. A failed call changes no batch.
+    Returns the keys of the batches that were replaced.
     """
     parsed = scratch_table(responses.parse(responses.deciding_responses(calls)))
     _set_aside(store, responses.rejects(parsed))
-    loaded = parsed.filter(F.col("reason").isNull())
+    loaded = parsed.filter(F.col("reason").isNull()).select(*BATCH_KEY).distinct()
     if require_good and loaded.isEmpty():
         raise Refused("no_good_response", "nothing to load for the phrase and date")
     articles = responses.accepted_articles(parsed).withColumn("article_id", F.lit(None).cast("long"))
     store.load(articles.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
+    return loaded
 
 
 def read_rejects(store: ArticleStore) -> DataFrame:
@@ -74,19 +76,28 @@ def publish_report(store: ArticleStore) -> DataFrame:
 
 
 def ingest_and_report(
-    store: ArticleStore, calls: DataFrame, phrase: str | None = None, day: Day | None = None
+    store: ArticleStore,
+    calls: DataFrame,
+    phrase: str | None = None,
+    day: Day | None = None,
+    *,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load logged responses, publish the table, and report all its days as JSON lines.
 
     ``phrase`` and ``day`` narrow the log to one search, which must then have a good response.
-    Running it again changes nothing.
+    The table is rebuilt from the whole raw zone; an ``incremental`` run rewrites only the months
+    that its batches touch. Running it again changes nothing.
     """
     if phrase is not None:
         calls = calls.filter(F.col("phrase") == check_phrase(phrase))
     if day is not None:
         calls = calls.filter(F.col("batch_date") == check_date(day))
-    load_responses(store, calls, require_good=phrase is not None or day is not None)
-    store.publish()
+    loaded = load_responses(store, calls, require_good=phrase is not None or day is not None)
+    if incremental:
+        store.publish_batches(loaded)
+    else:
+        store.publish()
     return publish_report(store)
 
 
@@ -134,13 +145,15 @@ def split_responses(calls: DataFrame, folder: str) -> DataFrame:
     return files.create(judged, folder, ["outcome"])
 
 
-def load_response_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def load_response_files(
+    spark: SparkSession, inbox: str, folder: str, *, whole_files: bool = False
+) -> DataFrame:
     """Store the articles of saved responses in ``articles`` and unreadable lines in ``bad_lines``.
 
     Both are new folders under ``folder``. Returns, per batch date, the numbers of lines, bad lines,
-    articles and articles with a source id.
+    articles and articles with a source id. With ``whole_files`` each file counts as one line.
     """
-    lines = responses.read_response_lines(spark, inbox)
+    lines = responses.read_response_lines(spark, inbox, whole_files=whole_files)
     bad_line = F.when(F.col("entries").isNull(), F.col("line")).alias("line")
     parsed = scratch_table(responses.parse(lines.select("batch_date", bad_line, "entries")))
     is_entry = F.col("position").isNotNull()

@@ -40,20 +40,21 @@ def apply_reloads_incrementally(store: ArticleStore, reloads: DataFrame) -> set[
     pending = PendingReloads.of(reloads)
     store.load(pending.articles, pending.keys)
     if store.report.exists():
+        store.clean.register()
         refresh_report(store, pending)
-    return refresh_months(store, pending)
+    return store.publish_batches(pending.keys)
 
 
 def refresh_months(store: ArticleStore, pending: PendingReloads) -> set[Month]:
-    """Apply reloads to the clean table by rewriting the months they touch; returns those months."""
+    """Apply reloads to the clean table alone, by rewriting the months they touch; returns those."""
     return store.clean.replace_batches(store.enriched(pending.articles), pending.keys)
 
 
 def refresh_report(store: ArticleStore, pending: PendingReloads) -> set[str]:
     """Replace the stored report's days that lose or gain a row; returns those days.
 
-    Call it before ``refresh_months``. The days that lose rows are known only while the table still
-    has those rows, so in this order a run that stops in between can simply be repeated.
+    Call it before the table is refreshed. The days that lose rows are known only while the table
+    still has those rows, so in this order a run that stops in between can simply be repeated.
     """
     columns = ["date_col", "published_at", "source_id"]
     added = dated(with_date_parts(flatten_source(pending.articles))).select(columns)

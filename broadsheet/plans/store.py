@@ -10,10 +10,11 @@ Every folder belongs to one table of one database, so no job on one table can ha
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.arguments import check_name
+from broadsheet.operators.batches import batch_keys, inside
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.sources import files
-from broadsheet.sources.clean_table import CleanTable
+from broadsheet.sources.clean_table import CleanTable, Month
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.report_store import ReportStore
 
@@ -61,3 +62,14 @@ class ArticleStore:
     def publish(self) -> None:
         """Rebuild the clean table from the whole raw zone, registering it if need be."""
         self.clean.rebuild(self.raw.read())
+
+    def publish_batches(self, batches: DataFrame) -> set[Month]:
+        """Carry only ``batches`` from the raw zone to the clean table; returns the months rewritten.
+
+        The cost is that of those months, not of the history. The table must have been current
+        before these batches were loaded; if in doubt, ``publish`` or audit it.
+        """
+        self.clean.register()
+        keys = batch_keys(batches)
+        rows = inside(self.raw.read_dates(files.distinct_values(keys, "batch_date")), keys)
+        return self.clean.replace_batches(rows, keys)

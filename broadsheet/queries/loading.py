@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.arguments import check_date
+from broadsheet.functions.times import start_of
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.report import daily_report
 from broadsheet.plans import compaction, ingest
@@ -35,6 +37,19 @@ INGEST_AND_REPORT_SQL = f"""
     SELECT {sql.REPORT_LINE} AS value FROM ({sql.report(sql.entries(sql.LOADED_CALLS))})"""
 
 
+def ingest_incrementally(spark: SparkSession, data_dir: str, last_run: str = "2024-02-20") -> DataFrame:
+    """The report after two runs, the second of which publishes only what was fetched since the first."""
+    calls = read_table(spark, data_dir, "responses")
+    is_new = F.col("fetched_at") >= start_of(check_date(last_run))
+    store = scratch_store(spark, digests=True)
+    ingest.load_responses(store, calls.filter(~is_new))
+    store.publish()
+    return ingest.ingest_and_report(store, calls.filter(is_new), incremental=True)
+
+
+INGEST_INCREMENTALLY_SQL = INGEST_AND_REPORT_SQL
+
+
 def ingest_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that the response log leaves in the raw zone."""
     store = scratch_store(spark, digests=True)

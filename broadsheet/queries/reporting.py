@@ -169,7 +169,7 @@ RANK_TIMEFRAMES_SQL = f"""
 def peak_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest hour: its count, the report's label, and the hour that was counted."""
     labels = {"timeframe": report.peak_label(), "counted_timeframe": report.peak_label("counted")}
-    return report.peak_hours(_time_counts(spark, data_dir)).withColumns(labels)
+    return report.peak_hours(_time_counts(spark, data_dir)).drop("articles").withColumns(labels)
 
 
 PEAK_HOUR_PER_DAY_SQL = f"""

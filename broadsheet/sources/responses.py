@@ -148,11 +148,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return bad.select("response_id", *BATCH.names, "position", reason, text)
 
 
-def read_response_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode saved bodies, one per ``line`` of the files in ``batch_date=<date>`` folders."""
+def read_response_lines(spark: SparkSession, folder: str, *, whole_files: bool = False) -> DataFrame:
+    """Decode saved bodies, one per ``line`` of the files in ``batch_date=<date>`` folders.
+
+    With ``whole_files``, each file holds one body, which may span lines.
+    """
     schema = record(value=TEXT, batch_date=DATE)
     if files.exists(spark, folder) and not files.partition_values(spark, folder, "batch_date"):
         lines = files.no_rows(spark, schema)
     else:
-        lines = spark.read.schema(schema).text(folder)
+        lines = spark.read.schema(schema).text(folder, wholetext=whole_files)
     return with_envelope(lines.select("batch_date", F.col("value").alias("line")), F.col("line"))

@@ -21,9 +21,11 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": SESSION_ZONE,
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
-        "spark.driver.memory": "4g",
-        # Tests are many short jobs, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
+        # Tests are many short jobs, for which the quick compiler and a small young heap are faster.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m"
+        ),
         "spark.log.level": "OFF",
     }
     # Four threads, and a second attempt for a task that fails.

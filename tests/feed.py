@@ -131,7 +131,9 @@ TITLES = [None, "", "Morning briefing", "Zorvanex rises; ZORVANEX falls", "naïv
 TITLES += [f"{pad}Harbour opens gate number {n}" for n in range(30) for pad in ("", " ")]
 CONTENTS = [None, "", " \r\n ", "日本語 😀", "5% of c++ a_b … [+12 chars]", "x… [+5 chars]\n"]
 CONTENTS += ["… [+1234567890 chars]", "… [+007 chars]", "zorva", "zorvanex " * 400]
-CONTENTS += [f"Story {n}: the same long text that several publishers ran{end}" for n in range(20) for end in ("", " é")]
+CONTENTS += [
+    f"Story {n}: the same long text that several publishers ran{end}" for n in range(20) for end in ("", " é")
+]
 TIMES = ["2024-01-24T10:00:00Z", "2024-01-24 10:30:00.5+02:00", "2024-02-29T23:59:59", None, ""]
 TIMES += ["2024-01-24", "2023-02-29T00:00:00Z", "2024-01-24T24:00:00Z", "1969-12-31T23:59:59Z", "soon"]
 BAD_BODIES = [None, "", " ", "null", "[]", "<html>", '{"articles":null}', '{"articles":{}}']
@@ -145,7 +147,8 @@ def _odd_article(pick: random.Random, article_id: int) -> dict:
     seconds = pick.choice([0, 3_600, 7_200, 7_201, 86_399, 1_800 * pick.randrange(48)])
     time = midnight + timedelta(seconds=seconds, microseconds=pick.choice([0, 0, 0, 1, 999_999]))
     far_off = [None, at("1970-01-01"), at("1969-12-31 23:30:00.5"), time - timedelta(days=7)]
-    link = f"https://{pick.choice(['Wire', 'www.wire', 'post'])}.example{pick.choice('/?#:')}{article_id % 120}"
+    host = pick.choice(["Wire", "www.wire", "post"])
+    link = f"https://{host}.example{pick.choice('/?#:')}{article_id % 120}"
     row = article(
         article_id,
         pick.choice([time] * 16 + far_off),

@@ -76,7 +76,8 @@ def test_a_history_of_dated_folders_is_adopted(spark, command, where, database,
 
     write("old/2021-06-28", "u1", "2021-06-28 09:00")
     write("old/2021-07-01", "u2", "2021-06-30 23:00")
-    assert command("adopt", tmp_path / "old", "tides", *where, "--view", "served") == ["2021-06-28", "2021-06-30"]
+    reported = command("adopt", tmp_path / "old", "tides", *where, "--view", "served")
+    assert reported == ["2021-06-28", "2021-06-30"]
     assert unordered(spark.sql(f"SELECT url, publishedAt, urlToImage FROM {database}.served")) == [
         ("u1", at("2021-06-28 09:00"), "image"),
         ("u2", at("2021-06-30 23:00"), "image"),

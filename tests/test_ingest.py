@@ -77,3 +77,15 @@ def test_search_keeps_each_days_newest_and_empties_days_without_matches(spark, s
     for known, expected in ((archive, ["u2", "u3", "u4"]), (archive.filter("url < 'u4'"), ["u2", "u3"])):
         ingest.load_search(store, known, "tides", "2024-01-05", "2024-01-07", page_size=2)
         assert unordered(store.raw.read().select("url")) == [(url,) for url in expected]
+
+
+def test_an_incremental_run_rewrites_only_its_months_also_in_a_new_session(spark, store):
+    ingest.ingest_and_report(store, feed.table(spark, "responses", CALLS), incremental=True)
+    february = set(Path(store.clean.path, "year=2024", "month=02").glob("*.parquet"))
+    store.clean.unregister()
+
+    later = feed.table(spark, "responses", [response(6, envelope(entry("u6", "2024-03-01T00:00:00Z")))])
+    lines = ingest.ingest_and_report(store, later, incremental=True)
+    assert days(line for (line,) in rows_of(lines)) == [("2024-02-01", "wire", 1), ("2024-03-01", "N/A", 1)]
+    assert unordered(store.clean.partitions()) == [("2024", "02"), ("2024", "03")]
+    assert february and all(path.exists() for path in february)

@@ -68,5 +68,13 @@ def test_saved_files_are_loaded_and_bad_lines_set_aside(spark, tmp_path):
     assert unordered(bad_lines.select("line")) == [("<html>",), (two[:-2],)]
 
 
+def test_a_body_that_spans_lines_is_read_as_a_whole_file(spark, tmp_path):
+    folder = tmp_path / "inbox" / "batch_date=2024-01-05"
+    folder.mkdir(parents=True)
+    (folder / "saved.json").write_text(envelope(entry("u1"), entry("u2")).replace(", ", ",\n"))
+    counts = ingest.load_response_files(spark, str(folder.parent), str(tmp_path / "out"), whole_files=True)
+    assert [row[1:] for row in rows_of(counts)] == [(1, 0, 2, 0)]
+
+
 def test_an_inbox_without_folders_loads_nothing(spark, tmp_path):
     assert ingest.load_response_files(spark, str(tmp_path), str(tmp_path / "out")).count() == 0

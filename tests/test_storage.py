@@ -230,6 +230,7 @@ def test_an_audit_finds_edits_that_keep_the_count_and_repairs_only_their_month(s
     emptied = feed.table(spark, "articles", [WEEK[6], article(9, batch_date="2021-05-01")])
     store.load(feed.table(spark, "articles", [WEEK[6], moved]), batches=emptied)
 
-    assert unordered(audit.repair(store)) == [(*JUNE, 6, 6, True), (*JULY, 2, 2, False), (None, None, 0, 1, False)]
+    findings = unordered(audit.repair(store))
+    assert findings == [(*JUNE, 6, 6, True), (*JULY, 2, 2, False), (None, None, 0, 1, False)]
     assert unordered(audit.compare_zones(store)) == [(*JUNE, 6, 6, True), (*JULY, 2, 2, True)]
     assert june and june <= data_files(store.clean.path)
