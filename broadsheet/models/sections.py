@@ -11,7 +11,8 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.text import article_words
+from broadsheet.functions.text import TEXT_FIELDS, article_words
+from broadsheet.operators.joins import attach
 from broadsheet.session import measured_checkpoint
 
 # A word is learned if this many labelled articles have it. The vocabulary bounds the model's size.
@@ -35,9 +36,9 @@ def _with_words(articles: DataFrame) -> DataFrame:
 
 def train(articles: DataFrame, labels: DataFrame) -> PipelineModel | None:
     """A model of ``section`` from all of ``labels``; None if none of them names an article."""
-    labelled = _with_words(articles.join(labels.select("article_id", "section"), "article_id"))
-    examples = labelled.select("article_id", "section", "words").dropDuplicates(["article_id"])
-    examples, size = measured_checkpoint(examples, rows=F.count("*"))
+    texts = articles.select("article_id", *TEXT_FIELDS)
+    labelled = attach(texts, labels.select("article_id", "section"), ["article_id"]).distinct()
+    examples, size = measured_checkpoint(_with_words(labelled).select("section", "words"), rows=F.count("*"))
     if not size["rows"]:
         return None
     vocabulary = CountVectorizer(

@@ -73,10 +73,11 @@ def _match_by_grams(articles: DataFrame, needles: DataFrame) -> DataFrame:
     """Key each needle by its opening characters, join on those, then test the whole needle."""
     width = F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda w: w <= F.length("needle")))
     keyed = needles.withColumn("_gram", F.left("needle", width))
+    widths_in_use = [row[0] for row in needles.select(width).distinct().dropna().collect()]
     grams = [
         F.coalesce(F.regexp_extract_all(field, F.lit(f"(?s)(?=(.{{{size}}}))"), 1), F.array())
         for field in lowered_fields()
-        for size in GRAM_WIDTHS
+        for size in widths_in_use
     ]
     candidates = (
         articles.select("article_id", F.explode(F.array_distinct(F.concat(*grams))).alias("_gram"))
