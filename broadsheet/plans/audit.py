@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import DIGEST_COLUMNS, MONTH
 from broadsheet.session import checkpoint
-from broadsheet.sources.clean_table import STORED_COLUMNS, in_months, months_of
+from broadsheet.sources.clean_table import STORED_COLUMNS, months_of
 
 # The digests follow from the other columns and are most of the bytes, so they are not read.
 COMPARED = [name for name in STORED_COLUMNS if name not in (*DIGEST_COLUMNS, *MONTH.names)]
@@ -38,5 +38,5 @@ def repair(store: ArticleStore) -> DataFrame:
     """Rewrite the months that are out of sync from the raw zone; returns what was found before."""
     findings = checkpoint(compare_zones(store))
     if stale := months_of(findings.filter(~F.col("in_sync"))):
-        store.clean.replace_months(store.raw.read().filter(in_months(stale)), stale)
+        store.publish_months(stale)
     return findings

@@ -68,10 +68,13 @@ def load_search(
 
 
 def publish_report(store: ArticleStore) -> DataFrame:
-    """Write the clean table's daily report as JSON lines in day order, and return those lines."""
+    """Write the clean table's daily report as JSON lines in day order, and return those lines.
+
+    If the store keeps its report, the table is not read again.
+    """
     path = store.folder("report_json")
-    lines = report.to_json_lines(report.daily_report(store.clean.read()))
-    lines.write.mode("overwrite").text(path)
+    days = store.report.read() if store.report.exists() else report.daily_report(store.clean.read())
+    report.to_json_lines(days).write.mode("overwrite").text(path)
     return store.spark.read.text(path).orderBy("value")
 
 
@@ -86,8 +89,9 @@ def ingest_and_report(
     """Load logged responses, publish the table, and report all its days as JSON lines.
 
     ``phrase`` and ``day`` narrow the log to one search, which must then have a good response.
-    The table is rebuilt from the whole raw zone; an ``incremental`` run rewrites only the months
-    that its batches touch. Running it again changes nothing.
+    The table is rebuilt from the whole raw zone. An ``incremental`` run rewrites only the months
+    that its batches touch, and keeps the report stored so that only their days are computed again.
+    Running it again changes nothing.
     """
     if phrase is not None:
         calls = calls.filter(F.col("phrase") == check_phrase(phrase))
@@ -96,6 +100,8 @@ def ingest_and_report(
     loaded = load_responses(store, calls, require_good=phrase is not None or day is not None)
     if incremental:
         store.publish_batches(loaded)
+        if not store.report.exists():
+            store.store_report()
     else:
         store.publish()
     return publish_report(store)

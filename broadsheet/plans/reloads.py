@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
-from broadsheet.operators.enrich import flatten_source, with_date_parts
-from broadsheet.operators.report import dated, report_rows
+from broadsheet.operators.enrich import enrich
 from broadsheet.plans.store import ArticleStore
 from broadsheet.session import checkpoint
-from broadsheet.sources import files
-from broadsheet.sources.clean_table import Month, in_months
+from broadsheet.sources.clean_table import Month
 
 
 @dataclass(frozen=True)
@@ -39,9 +36,6 @@ def apply_reloads_incrementally(store: ArticleStore, reloads: DataFrame) -> set[
     """Bring raw zone, stored report and clean table up to date, rewriting only what is touched."""
     pending = PendingReloads.of(reloads)
     store.load(pending.articles, pending.keys)
-    if store.report.exists():
-        store.clean.register()
-        refresh_report(store, pending)
     return store.publish_batches(pending.keys)
 
 
@@ -51,17 +45,5 @@ def refresh_months(store: ArticleStore, pending: PendingReloads) -> set[Month]:
 
 
 def refresh_report(store: ArticleStore, pending: PendingReloads) -> set[str]:
-    """Replace the stored report's days that lose or gain a row; returns those days.
-
-    Call it before the table is refreshed. The days that lose rows are known only while the table
-    still has those rows, so in this order a run that stops in between can simply be repeated.
-    """
-    columns = ["date_col", "published_at", "source_id"]
-    added = dated(with_date_parts(flatten_source(pending.articles))).select(columns)
-    removed = dated(store.clean.rows_of_batches(pending.keys)).select(columns)
-    days = files.distinct_values(removed.unionByName(added), "date_col")
-    months = {(day[:4], day[5:7]) for day in days}
-    stored = store.clean.read().filter(in_months(months) & F.col("date_col").isin(sorted(days)))
-    kept = batches.outside(stored, pending.keys).select(columns)
-    store.report.replace_days(report_rows(kept.unionByName(added)), days)
-    return days
+    """Apply reloads to the stored report alone, by replacing the days that lose or gain a row."""
+    return store.refresh_report(enrich(pending.articles), pending.keys)

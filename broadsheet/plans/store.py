@@ -8,13 +8,15 @@ Every folder belongs to one table of one database, so no job on one table can ha
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.arguments import check_name
-from broadsheet.operators.batches import batch_keys, inside
+from broadsheet.operators.batches import batch_keys, inside, outside
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
+from broadsheet.operators.report import dated, report_rows
 from broadsheet.sources import files
-from broadsheet.sources.clean_table import CleanTable, Month
+from broadsheet.sources.clean_table import CleanTable, Month, in_months
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.report_store import ReportStore
 
@@ -23,7 +25,7 @@ class ArticleStore:
     """One table's zones. Creating it checks the names and writes nothing.
 
     With ``digests`` rows are stored with their two running digests, whose size grows with the square
-    of a batch. Without, those columns are null and batches may have any size.
+    of a batch. Without, those columns are null.
     """
 
     def __init__(
@@ -62,6 +64,8 @@ class ArticleStore:
     def publish(self) -> None:
         """Rebuild the clean table from the whole raw zone, registering it if need be."""
         self.clean.rebuild(self.raw.read())
+        if self.report.exists():
+            self.store_report()
 
     def publish_batches(self, batches: DataFrame) -> set[Month]:
         """Carry only ``batches`` from the raw zone to the clean table; returns the months rewritten.
@@ -72,4 +76,33 @@ class ArticleStore:
         self.clean.register()
         keys = batch_keys(batches)
         rows = inside(self.raw.read_dates(files.distinct_values(keys, "batch_date")), keys)
+        if self.report.exists():
+            self.refresh_report(rows, keys)
         return self.clean.replace_batches(rows, keys)
+
+    def publish_months(self, months: set[Month]) -> None:
+        """Rewrite only ``months`` of the clean table from the raw zone."""
+        rows = self.raw.read().filter(in_months(months))
+        if self.report.exists():
+            self.report.replace_months(report_rows(rows), {f"{y}-{m}" for y, m in months if y})
+        self.clean.replace_months(rows, months)
+
+    def store_report(self) -> None:
+        """Store the whole table's report. From then on, every way of publishing keeps it current."""
+        self.report.write(report_rows(self.clean.read()))
+
+    def refresh_report(self, rows: DataFrame, keys: DataFrame) -> set[str]:
+        """Replace the report's days that change if ``rows`` replace the batches in ``keys``.
+
+        Returns those days. It comes before the table is refreshed: the days that lose rows are known
+        only while the table has those rows, so in this order a stopped run can simply be repeated.
+        """
+        columns = ["date_col", "published_at", "source_id"]
+        added = dated(rows).select(columns)
+        removed = dated(self.clean.rows_of_batches(keys)).select(columns)
+        days = files.distinct_values(removed.unionByName(added), "date_col")
+        months = {(day[:4], day[5:7]) for day in days}
+        stored = self.clean.read().filter(in_months(months) & F.col("date_col").isin(sorted(days)))
+        kept = outside(stored, keys).select(columns)
+        self.report.replace_days(report_rows(kept.unionByName(added)), days)
+        return days

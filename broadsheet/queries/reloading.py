@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from broadsheet.operators import batches
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.joins import attach
-from broadsheet.operators.report import report_rows
 from broadsheet.plans import audit, reloads
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.queries import shared_sql as sql
@@ -78,7 +77,7 @@ def refresh_report_after_reloads(spark: SparkSession, data_dir: str) -> DataFram
     """The stored daily report after only the days that the reloads touch were replaced."""
     store = scratch_store(spark)
     store.clean.rebuild(enrich(read_table(spark, data_dir, "articles")))
-    store.report.write(report_rows(store.clean.read()))
+    store.store_report()
     reloads.refresh_report(store, reloads.PendingReloads.of(read_table(spark, data_dir, "reloads")))
     return store.report.read()
 

@@ -23,8 +23,8 @@ class ReportStore:
     path: str
 
     def exists(self) -> bool:
-        """Whether a report was ever stored."""
-        return files.exists(self.spark, self.path)
+        """Whether any month is stored. What a failed first write leaves behind does not count."""
+        return bool(self._months())
 
     def read(self) -> DataFrame:
         """The report in day order."""
@@ -32,7 +32,7 @@ class ReportStore:
 
     def write(self, report: DataFrame) -> None:
         """Replace the whole report."""
-        self.replace_months(report, files.partition_values(self.spark, self.path, FOLDER_KEY))
+        self.replace_months(report, self._months())
 
     def replace_months(self, report: DataFrame, months: Collection[str] = ()) -> None:
         """Replace the months for which ``report`` has rows, and empty the others of ``months``."""
@@ -49,5 +49,8 @@ class ReportStore:
         kept = self._stored().filter(F.col(FOLDER_KEY).isin(months) & ~F.col("date_col").isin(days))
         self.replace_months(report.unionByName(kept.drop(FOLDER_KEY)), months)
 
+    def _months(self) -> set[str]:
+        return files.partition_values(self.spark, self.path, FOLDER_KEY)
+
     def _stored(self) -> DataFrame:
         return files.read_parquet(self.spark, self.path, record(REPORT, year_month=TEXT))

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
-from broadsheet.operators.report import daily_report, report_rows
+from broadsheet.operators.report import daily_report
 from broadsheet.plans import audit, compaction, reloads
 from broadsheet.plans.backfill import Backfill
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
@@ -71,7 +71,7 @@ def test_an_emptied_month_leaves_catalog_and_disk(spark, store, apply):
 
 def test_incremental_reload_touches_only_its_months_and_days(spark, store):
     published(spark, store, WEEK)
-    store.report.write(report_rows(store.clean.read()))
+    store.store_report()
     july = data_files(f"{store.clean.path}/year=2021/month=07")
     last_day = data_files(f"{store.report.path}/year_month=2021-07")
     late = [article(10, "2021-06-28 01:00", content="late"), article(11, "2020-12-31 01:00")]
@@ -90,6 +90,17 @@ def test_incremental_reload_touches_only_its_months_and_days(spark, store):
     assert unordered(store.clean.read()) == refreshed
 
 
+@pytest.mark.parametrize("publish", [ArticleStore.publish, audit.repair])
+def test_a_stored_report_follows_every_way_of_publishing(spark, store, publish):
+    published(spark, store, WEEK)
+    store.store_report()
+    emptied = feed.table(spark, "articles", [WEEK[0], WEEK[6]])
+    store.load(feed.table(spark, "articles", [article(9, None, batch_date="2021-06-28"), WEEK[0]]), emptied)
+    publish(store)
+    totals = rows_of(store.report.read().select("date_col", "articles"))
+    assert totals == [("2021-06-28", 1), ("2021-06-29", 2), ("2021-06-29", 2)]
+
+
 def test_tables_under_one_root_never_harm_each_other(spark, store, tmp_path, database):
     published(spark, store, WEEK)
     before = data_files(store.clean.path)
