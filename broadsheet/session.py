@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A stored digest can take tens of kilobytes, so Spark's usual 4,096 rows at a time would take
+# hundreds of megabytes in every task that reads them.
+SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, *, hive: bool = False
@@ -22,6 +26,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        **SMALL_READ_BATCHES,
     }
     builder = SparkSession.builder.appName("broadsheet").config(map=defaults | dict(settings or {}))
     if master:

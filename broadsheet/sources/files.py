@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.schemas import DIGEST_COLUMNS
-from broadsheet.session import temporary_settings
+from broadsheet.session import SMALL_READ_BATCHES, temporary_settings
 
 # Spark's default timestamp encoding has no statistics, so no reader could skip files by time.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -110,7 +110,7 @@ def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> Non
     """Replace the partitions for which there are ``rows``, which may be read from those partitions."""
     if not keys:
         raise ValueError("only partitions are replaced, never a whole folder")
-    with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+    with temporary_settings(rows.sparkSession, UNSORTED_WRITES | SMALL_READ_BATCHES):
         _write(rows, path, keys, "overwrite")
 
 

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m"
         ),
+        "spark.buffer.pageSize": "1m",
         "spark.log.level": "OFF",
     }
     # Four threads, and a second attempt for a task that fails.
