@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.arguments import Refused
 from broadsheet.operators.report import daily_report, to_json_lines
 from broadsheet.plans import audit, compaction, ingest, reloads
 from broadsheet.plans.backfill import Backfill
@@ -79,6 +80,8 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report a stored table."""
     clean = _store(spark, args).clean
+    if not clean.exists():
+        raise Refused("no_table", clean.path)
     clean.register()
     rows = clean.read_month(*args.month) if args.month else clean.read()
     return to_json_lines(daily_report(rows, args.label))

@@ -100,6 +100,13 @@ def match_searches(
     return mentioning.join(searches, "needle").filter(in_bounds)
 
 
+def within_reach(articles: DataFrame, searches: DataFrame) -> DataFrame:
+    """Apply the widest bound on each side on which all ``searches`` have one, so that files are skipped."""
+    first_day = F.when(F.every(F.isnotnull("from_date")), F.min("from_date"))
+    last_day = F.when(F.every(F.isnotnull("to_date")), F.max("to_date"))
+    return filter_date_range(articles, *searches.agg(first_day, last_day).first())
+
+
 def run_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     """Answer all saved searches in one pass over the archive, newest matches first.
 
@@ -107,7 +114,7 @@ def run_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     asks for a page or a size below 1 gets no rows.
     """
     requests = _paged(searches)
-    matches = match_searches(articles, requests)
+    matches = match_searches(within_reach(articles, requests), requests)
     pages = _requested_pages(matches, requests, result_order(), "published_at")
     return pages.select("search_id", "position", "article_id", "total_results")
 
@@ -125,7 +132,7 @@ def run_searches_by_relevance(articles: DataFrame, searches: DataFrame) -> DataF
         for field in TEXT_FIELDS
     )
     score = F.round(1 - SATURATION / (weight + SATURATION), 6)
-    matches = match_searches(articles, requests).withColumn("score", score)
+    matches = match_searches(within_reach(articles, requests), requests).withColumn("score", score)
     order = [F.desc("score"), *result_order()]
     pages = _requested_pages(matches, requests, order, "published_at", "score")
     return pages.select("search_id", "position", "article_id", "score", "total_results")

@@ -7,6 +7,7 @@ files. Finding out takes one scan of each zone, which shuffles a row per task an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.arguments import Refused
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import DIGEST_COLUMNS, MONTH
 from broadsheet.session import checkpoint
@@ -17,7 +18,12 @@ COMPARED = [name for name in STORED_COLUMNS if name not in (*DIGEST_COLUMNS, *MO
 
 
 def compare_zones(store: ArticleStore) -> DataFrame:
-    """Per month in either zone, both row counts and whether the rows are the same, in any order."""
+    """Per month in either zone, both row counts and whether the rows are the same, in any order.
+
+    A missing raw zone is refused. Taking it for an empty one would let a repair empty the table.
+    """
+    if not store.raw.exists():
+        raise Refused("no_raw_zone", store.raw.path)
     store.clean.register()
     # A hash passes over nulls, so it is also told which values they are.
     row_hash = F.xxhash64(*COMPARED, *map(F.isnull, COMPARED)).cast("decimal(38, 0)")

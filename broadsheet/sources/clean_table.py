@@ -54,6 +54,10 @@ class CleanTable:
         """The table's checked and quoted name in SQL."""
         return f"`{check_name(self.database)}`.`{check_name(self.table)}`"
 
+    def exists(self) -> bool:
+        """Whether the table was ever published, in this session's catalog or not."""
+        return files.exists(self.spark, self.path)
+
     def register(self) -> None:
         """Create the database and the table if they are absent, and sync the partitions.
 

@@ -23,14 +23,17 @@ class RawZone:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether anything was ever loaded."""
+        return files.exists(self.spark, self.path)
+
     def dates(self) -> set[str]:
         """The batch dates that have a folder."""
         return files.partition_values(self.spark, self.path, FOLDER_KEY)
 
     def read(self, schema: StructType = RAW_ROW) -> DataFrame:
         """Every stored row, from folders at any depth and of any name."""
-        roots = [self.path] if files.exists(self.spark, self.path) else []
-        return files.scan_folders(self.spark, roots, schema)
+        return files.scan_folders(self.spark, [self.path] if self.exists() else [], schema)
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The rows of some batch dates; other folders are not even listed."""

@@ -60,6 +60,12 @@ def test_loads_reloads_and_reports(command, data, where):
     assert command("ingest", f"{data}/absent.parquet", *where) == FAILURE
 
 
+@pytest.mark.parametrize("name", ["report", "audit"])
+def test_a_table_that_was_never_stored_is_not_created_by_asking_for_it(command, where, tmp_path, name):
+    assert command(name, *where) == FAILURE
+    assert not list(tmp_path.iterdir())
+
+
 def test_followed_reloads_are_published_by_a_repair(command, data, where):
     command("backfill", f"{data}/articles.parquet", *where, "--no-digests")
     assert command("follow-reloads", f"{data}/reloads.parquet", *where, "--no-digests") == []

@@ -11,7 +11,10 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 # Those that loop, collect, or choose a path by what they find, and so need care without rows.
 DATA_DEPENDENT = [
     "ingest_and_report",
+    "ingest_incrementally",
     "reload_batches",
+    "repair_stale_months",
+    "pending_requests",
     "refresh_changed_months",
     "refresh_report_after_reloads",
     "upsert_articles_by_url",

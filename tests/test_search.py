@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,22 @@ def test_date_bounds_are_whole_utc_days(spark, first_day, last_day, expected):
     assert ids(search.filter_date_range(archive, first_day, last_day)) == expected
 
 
+@pytest.mark.parametrize(
+    ("bounds", "expected"),
+    [
+        ([(5, 5), (7, 7)], [5, 6, 7]),
+        ([(5, None), (7, 7)], [5, 6, 7, 8]),
+        ([(5, None), (None, 7)], [0, 4, 5, 6, 7, 8]),
+        ([], [0, 4, 5, 6, 7, 8]),
+    ],
+)
+def test_only_days_that_some_search_can_reach_are_read(spark, bounds, expected):
+    archive = feed.articles(spark, [article(0, None), *(article(n, f"2024-01-0{n}") for n in range(4, 9))])
+    days = [[n and date(2024, 1, n) for n in pair] for pair in bounds]
+    searches = feed.frame(spark, "from_date date, to_date date", days)
+    assert ids(search.within_reach(archive, searches)) == expected
+
+
 def test_pages_are_newest_first_with_nulls_last(spark):
     rows = [article(1, None), article(2, url=None), article(3), article(4, "2024-01-06")]
     archive = feed.articles(spark, rows)

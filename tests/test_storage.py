@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
+from broadsheet.operators.enrich import enrich
 from broadsheet.operators.report import daily_report
 from broadsheet.plans import audit, compaction, reloads
 from broadsheet.plans.backfill import Backfill
@@ -234,6 +235,13 @@ def test_report_days_are_replaced_beside_their_neighbours_and_emptied_months_go(
     assert totals() == [("2024-03-01", 5)]
 
 
+def test_a_repair_never_empties_a_table_whose_raw_zone_is_missing(spark, store):
+    store.clean.append(enrich(feed.table(spark, "articles", WEEK)))
+    with pytest.raises(Refused, match="no_raw_zone"):
+        audit.repair(store)
+    assert store.clean.read().count() == 8
+
+
 def test_an_audit_finds_edits_that_keep_the_count_and_repairs_only_their_month(spark, store):
     published(spark, store, [*WEEK, article(9, None, batch_date="2021-05-01")])
     june = data_files(f"{store.clean.path}/year=2021/month=06")
