@@ -121,10 +121,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _follow_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply reloads to the raw zone as they arrive; ``audit --repair`` publishes them."""
+    """Apply reloads as they arrive; resumes from its saved progress."""
     store = _store(spark, args)
     schedule = Schedule(f"{store.folder('progress')}/reloads", args.every)
-    BatchReplacer(store).start(read_inbox(spark, args.inbox, "reloads"), schedule).awaitTermination()
+    job = BatchReplacer(store, publish=args.publish)
+    job.start(read_inbox(spark, args.inbox, "reloads"), schedule).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -191,6 +192,7 @@ def _add_store_commands(commands) -> None:
 
     follow = command("follow-reloads", _follow_reloads)
     follow.add_argument("inbox", help="folder in which Parquet files of reloads arrive")
+    follow.add_argument("--publish", action="store_true", help="keep the clean table current too")
     _add_schedule(follow)
 
     report = command("report", _report)

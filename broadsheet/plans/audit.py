@@ -42,6 +42,7 @@ def compare_zones(store: ArticleStore) -> DataFrame:
 
 def repair(store: ArticleStore) -> DataFrame:
     """Rewrite the months that are out of sync from the raw zone; returns what was found before."""
+    store.raw.recover()
     findings = checkpoint(compare_zones(store))
     if stale := months_of(findings.filter(~F.col("in_sync"))):
         store.publish_months(stale)

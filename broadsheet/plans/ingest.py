@@ -1,5 +1,8 @@
 """Load jobs: from logged responses, saved files or a search of the archive to a daily report."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +21,22 @@ from broadsheet.sources import files, responses
 def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> DataFrame:
     """Store the latest good response of each batch, and set aside what cannot be stored.
 
-    A good response with an empty list empties its batch. A failed call changes no batch.
-    Returns the keys of the batches that were replaced.
+    A good response with an empty list empties its batch. A failed call changes no batch, and nor
+    does a response that arrives after a newer one was loaded, so the log may be loaded in parts
+    and in any order. Returns the keys of the batches that were replaced.
     """
-    parsed = scratch_table(responses.parse(responses.deciding_responses(calls)))
+    ledger = store.applied_responses
+    parsed = scratch_table(responses.parse(ledger.compare(responses.deciding_responses(calls))))
     _set_aside(store, responses.rejects(parsed))
-    loaded = parsed.filter(F.col("reason").isNull()).select(*BATCH_KEY).distinct()
-    if require_good and loaded.isEmpty():
+    good = parsed.filter(F.col("reason").isNull())
+    if require_good and good.isEmpty():
         raise Refused("no_good_response", "nothing to load for the phrase and date")
-    articles = responses.accepted_articles(parsed).withColumn("article_id", F.lit(None).cast("long"))
+    current = good.filter(~F.col("outdated"))
+    loaded = current.filter(F.coalesce("position", F.lit(1)) == 1)
+    articles = responses.accepted_articles(current).withColumn("article_id", F.lit(None).cast("long"))
     store.load(articles.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
-    return loaded
+    ledger.add(loaded)
+    return loaded.select(*BATCH_KEY)
 
 
 def read_rejects(store: ArticleStore) -> DataFrame:
@@ -70,12 +78,14 @@ def load_search(
 def publish_report(store: ArticleStore) -> DataFrame:
     """Write the clean table's daily report as JSON lines in day order, and return those lines.
 
-    If the store keeps its report, the table is not read again.
+    Every run writes to a folder of its own, named by its time, so earlier reports stay as they were
+    published. If the store keeps its report, the table is not read again.
     """
-    path = store.folder("report_json")
+    path = f"{store.folder('report_json')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
     days = store.report.read() if store.report.exists() else report.daily_report(store.clean.read())
-    report.to_json_lines(days).write.mode("overwrite").text(path)
-    return store.spark.read.text(path).orderBy("value")
+    report.to_json_lines(days).write.text(path)
+    in_order = [F.get_json_object("value", f"$.{key}") for key in report.REPORT_ORDER]
+    return store.spark.read.text(path).orderBy(in_order)
 
 
 def ingest_and_report(

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
 from broadsheet.operators.enrich import enrich
 from broadsheet.plans.store import ArticleStore
+from broadsheet.schemas import BATCH_KEY
 from broadsheet.session import checkpoint
 from broadsheet.sources.clean_table import Month
 
@@ -25,18 +27,27 @@ class PendingReloads:
         return cls(batches.batch_keys(winners), batches.reload_articles(winners))
 
 
+def load_reloads(store: ArticleStore, reloads: DataFrame) -> DataFrame:
+    """Replace the reloaded batches in the raw zone, but never by an older reload; returns their keys.
+
+    The reload in force is applied again, so that a run that stopped before publishing can be repeated.
+    """
+    offered = store.applied_reloads.compare(batches.winning_reloads(reloads))
+    winners = checkpoint(offered.filter(~F.col("outdated")))
+    store.load(batches.reload_articles(winners), winners)
+    store.applied_reloads.add(winners)
+    return winners.select(*BATCH_KEY)
+
+
 def apply_reloads(store: ArticleStore, reloads: DataFrame) -> None:
     """Replace the reloaded batches in the raw zone, then rebuild the whole clean table from it."""
-    pending = PendingReloads.of(reloads)
-    store.load(pending.articles, pending.keys)
+    load_reloads(store, reloads)
     store.publish()
 
 
 def apply_reloads_incrementally(store: ArticleStore, reloads: DataFrame) -> set[Month]:
     """Bring raw zone, stored report and clean table up to date, rewriting only what is touched."""
-    pending = PendingReloads.of(reloads)
-    store.load(pending.articles, pending.keys)
-    return store.publish_batches(pending.keys)
+    return store.publish_batches(load_reloads(store, reloads))
 
 
 def refresh_months(store: ArticleStore, pending: PendingReloads) -> set[Month]:

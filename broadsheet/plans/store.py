@@ -2,7 +2,7 @@
 
     <root>/<database>/raw_data/<table>/batch=<date>/            enriched batches
     <root>/<database>/clean_data/<table>/year=<y>/month=<m>/    the catalog table's files
-    <root>/<database>/<other zone>/<table>/                     rejects, reports, progress
+    <root>/<database>/<other zone>/<table>/                     rejects, reports, ledgers, progress
 
 Every folder belongs to one table of one database, so no job on one table can harm another.
 """
@@ -17,6 +17,7 @@ from broadsheet.operators.enrich import enrich
 from broadsheet.operators.report import dated, report_rows
 from broadsheet.sources import files
 from broadsheet.sources.clean_table import CleanTable, Month, in_months
+from broadsheet.sources.ledger import Ledger
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.report_store import ReportStore
 
@@ -40,6 +41,8 @@ class ArticleStore:
             spark, self.database, self.table, self.folder("clean_data"), f"{self._home}/managed"
         )
         self.report = ReportStore(spark, self.folder("daily_report"))
+        self.applied_responses = Ledger(spark, self.folder("applied_responses"), "response_id")
+        self.applied_reloads = Ledger(spark, self.folder("applied_reloads"), "reload_id")
 
     def folder(self, zone: str) -> str:
         """This table's folder in ``zone``."""
@@ -63,6 +66,7 @@ class ArticleStore:
 
     def publish(self) -> None:
         """Rebuild the clean table from the whole raw zone, registering it if need be."""
+        self.raw.recover()
         self.clean.rebuild(self.raw.read())
         if self.report.exists():
             self.store_report()
@@ -73,6 +77,7 @@ class ArticleStore:
         The cost is that of those months, not of the history. The table must have been current
         before these batches were loaded; if in doubt, ``publish`` or audit it.
         """
+        self.raw.recover()
         self.clean.register()
         keys = batch_keys(batches)
         rows = inside(self.raw.read_dates(files.distinct_values(keys, "batch_date")), keys)
@@ -82,6 +87,7 @@ class ArticleStore:
 
     def publish_months(self, months: set[Month]) -> None:
         """Rewrite only ``months`` of the clean table from the raw zone."""
+        self.raw.recover()
         rows = self.raw.read().filter(in_months(months))
         if self.report.exists():
             self.report.replace_months(report_rows(rows), {f"{y}-{m}" for y, m in months if y})

@@ -60,8 +60,7 @@ def repair_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     store.load(read_table(spark, data_dir, "articles"))
     store.publish()
-    pending = reloads.PendingReloads.of(read_table(spark, data_dir, "reloads"))
-    store.load(pending.articles, pending.keys)
+    reloads.load_reloads(store, read_table(spark, data_dir, "reloads"))
     findings = audit.repair(store)
     repaired = store.clean.read().groupBy(MONTH.names).agg(F.count("*").alias("rows_after"))
     return attach(findings, repaired, MONTH.names, "left").fillna(0)

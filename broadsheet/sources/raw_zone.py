@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from broadsheet.operators.batches import batch_keys, outside
 from broadsheet.schemas import RAW_ROW
 from broadsheet.sources import files
+from broadsheet.sources.safety_copies import SafetyCopies
 
 # Folders are named batch=<date>. The files keep their own batch_date, so a scan needs no names.
 FOLDER_KEY = "batch"
 
+# Spark's readers pass over folders whose names start with an underscore.
+COPIES_FOLDER = "_safety_copies"
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -43,14 +47,39 @@ class RawZone:
     def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
         """Make ``rows`` the content of ``batches``; one of those without rows is emptied.
 
-        Only the folders of their dates are rewritten, and other batches in them are carried over
-        without a shuffle. Nothing is deduplicated. One writer at a time may change a raw zone.
+        Only the folders of their dates are rewritten. Other batches in them are carried over
+        without a shuffle, by way of a copy, so that a run that dies at any point loses none of
+        them. Nothing is deduplicated. One writer at a time may change a raw zone.
         """
-        rows, touched = rows.select(RAW_ROW.names), set()
-        if stored_dates := self.dates():
-            keys = batch_keys(batches)
-            touched = stored_dates & files.distinct_values(keys, "batch_date")
-            if touched:
-                rows = rows.unionByName(outside(self.read_dates(touched), keys))
-        in_folders = rows.withColumn(FOLDER_KEY, F.col("batch_date"))
+        self.recover()
+        touched, others = self._neighbours(batches)
+        if not touched:
+            return self._write(rows, touched)
+        with self._copies.of(others) as carried:
+            self._write(rows.select(RAW_ROW.names).unionByName(carried), touched)
+
+    def recover(self) -> None:
+        """Put back the batches that a stopped load was carrying over. Its own need a rerun."""
+
+        def put_back(carried: DataFrame) -> None:
+            touched, others = self._neighbours(carried)
+            self._write(carried.unionByName(others), touched)
+
+        self._copies.restore(put_back)
+
+    @property
+    def _copies(self) -> SafetyCopies:
+        return SafetyCopies(self.spark, f"{self.path}/{COPIES_FOLDER}", RAW_ROW)
+
+    def _neighbours(self, batches: DataFrame) -> tuple[set[str], DataFrame]:
+        """The stored dates of ``batches``, and the rows of all other batches on those dates."""
+        stored_dates = self.dates()
+        if not stored_dates:
+            return set(), files.no_rows(self.spark, RAW_ROW)
+        keys = batch_keys(batches)
+        touched = stored_dates & files.distinct_values(keys, "batch_date")
+        return touched, outside(self.read_dates(touched), keys)
+
+    def _write(self, rows: DataFrame, touched: set[str]) -> None:
+        in_folders = rows.select(*RAW_ROW.names, F.col("batch_date").alias(FOLDER_KEY))
         files.replace_partitions(in_folders, self.path, FOLDER_KEY, touched)

@@ -4,27 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from broadsheet.operators.batches import RELOAD_ORDER, reload_articles, winning_reloads
-from broadsheet.operators.ordering import latest
+from broadsheet.operators.batches import reload_articles, winning_reloads
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import BATCH, BATCH_KEY, LONG, TIME, record
+from broadsheet.schemas import BATCH, BATCH_KEY
 from broadsheet.session import checkpoint
-from broadsheet.sources import files
 from broadsheet.streaming.running import Schedule
 
 
 class BatchReplacer:
     """Replaces batches in a store's raw zone, but never by an older or repeated reload.
 
-    A ledger lists the reloads that were applied. It is written after the batches, so a micro-batch
-    that stopped in between is simply applied again.
+    With ``publish``, each micro-batch is also carried to the clean table and the stored report.
+    The ledger of applied reloads is written last, so a micro-batch that stopped before that is
+    simply applied again.
     """
 
-    APPLIED = record(BATCH, fetched_at=TIME, reload_id=LONG)
-
-    def __init__(self, store: ArticleStore):
-        self.store = store
-        self._ledger = store.folder("applied_reloads")
+    def __init__(self, store: ArticleStore, *, publish: bool = False):
+        self.store, self.publish = store, publish
+        self._ledger = store.applied_reloads
 
     def start(self, reloads: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start applying the stream ``reloads``."""
@@ -33,12 +30,12 @@ class BatchReplacer:
 
     def apply(self, reloads: DataFrame) -> None:
         """Apply those of ``reloads`` that are newer than the reload in force for their batch."""
-        version = F.struct(*RELOAD_ORDER)
-        in_force = self._in_force().select(*BATCH_KEY, version.alias("in_force"))
-        offered = winning_reloads(reloads).join(in_force, list(BATCH_KEY), "left")
-        newer = checkpoint(offered.filter(F.isnull("in_force") | (version > F.col("in_force"))))
+        offered = self._ledger.compare(winning_reloads(reloads))
+        newer = checkpoint(offered.filter(~F.col("outdated") & ~F.col("applied")))
         self.store.load(reload_articles(newer), batches=newer)
-        files.append(newer.select(self.APPLIED.names), self._ledger)
+        if self.publish:
+            self.store.publish_batches(newer)
+        self._ledger.add(newer)
 
     def read(self) -> DataFrame:
         """Every batch that is stored or was emptied: its reload in force, and what it holds."""
@@ -48,10 +45,6 @@ class BatchReplacer:
             F.count_distinct("url").alias("urls"),
             F.max("published_at").alias("newest_published_at"),
         )
-        batches = self._in_force().join(contents, list(BATCH_KEY), "full")
+        batches = self._ledger.in_force().join(contents, list(BATCH_KEY), "full")
         columns = [*BATCH.names, "reload_id", "row_count", "urls", "newest_published_at"]
         return batches.select(columns).fillna(0, ["row_count", "urls"])
-
-    def _in_force(self) -> DataFrame:
-        applied = files.read_parquet(self.store.spark, self._ledger, self.APPLIED)
-        return latest(applied, BATCH_KEY, RELOAD_ORDER)

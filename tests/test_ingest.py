@@ -39,8 +39,17 @@ def test_run_stores_reports_sets_aside_and_can_be_repeated(spark, store, tmp_pat
             (3, None, "http_error"),
             (5, None, "malformed"),
         ]
-    written = sorted(Path(store.folder("report_json")).glob("part-*"))
-    assert [line for path in written for line in path.read_text().splitlines()] == lines
+    runs = sorted(Path(store.folder("report_json")).iterdir())
+    assert len(runs) == 2
+    for run in runs:
+        written = sorted(run.glob("part-*"))
+        assert [line for path in written for line in path.read_text().splitlines()] == lines
+
+
+def test_lines_of_tied_sources_are_ordered_by_source_and_not_by_their_json(spark, store):
+    tied = envelope(entry("u1", source_id="a b"), entry("u2", source_id="a"))
+    lines = ingest.ingest_and_report(store, feed.table(spark, "responses", [response(1, tied)]))
+    assert [source for _, source, _ in days(line for (line,) in rows_of(lines))] == ["a", "a b"]
 
 
 def test_a_later_failure_keeps_a_batch_and_a_later_empty_list_removes_it(spark, store):
@@ -50,6 +59,18 @@ def test_a_later_failure_keeps_a_batch_and_a_later_empty_list_removes_it(spark,
         assert store.raw.read().count() == stored
 
 
+@pytest.mark.parametrize(("newest", "stored"), [(envelope(entry("new")), [("new",)]), (envelope(), [])])
+def test_a_late_response_never_replaces_a_newer_one(spark, store, newest, stored):
+    ingest.load_responses(store, feed.table(spark, "responses", [response(3, newest)]))
+    late = [response(1, envelope(entry("old"))), response(2, None, 500), response(4, envelope(), page=2)]
+    for _ in range(2):
+        loaded = ingest.load_responses(store, feed.table(spark, "responses", late), require_good=True)
+        assert rows_of(loaded.select("page")) == [(2,)]
+        assert rows_of(store.raw.read().select("url")) == stored
+    assert rows_of(ingest.read_rejects(store).select("response_id")) == [(2,)]
+    assert unordered(spark.read.parquet(store.applied_responses.path).select("response_id")) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "reason"),
     [

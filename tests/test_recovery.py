@@ -1,4 +1,4 @@
-"""Tasks die halfway, as they do when an executor is lost, and Spark runs them again."""
+"""Tasks die halfway, as they do when an executor is lost, and whole runs die while they commit."""
 
 from pathlib import Path
 
@@ -10,7 +10,11 @@ from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.ordering import with_positions
 from broadsheet.plans import audit
+from broadsheet.plans.store import ArticleStore
+from broadsheet.sources import files
+from broadsheet.sources.raw_zone import COPIES_FOLDER
 from broadsheet.sources.tables import read_table
+from tests import feed
 from tests.compare import rows_of, unordered
 
 
@@ -55,3 +59,41 @@ def test_shared_digests_come_out_the_same(spark, odd_dir, dying):
     columns = ["article_id", "articles_by_source"]
     disturbed = dying(with_running_digests(dying(enriched), columns[1:], share_size=8).select(columns))
     assert unordered(disturbed) == unordered(with_running_digests(enriched).select(columns))
+
+
+def stored_urls(rows: DataFrame) -> list[str]:
+    return sorted(url for (url,) in rows_of(rows.select("url")))
+
+
+@pytest.fixture
+def stopped_load(spark, store, tmp_path, monkeypatch):
+    """A load of one batch that died after its date's folder was gone, and before the new one came."""
+    stored = [feed.article(1), feed.article(2, phrase="moon"), feed.article(3, "2024-01-06")]
+    store.load(feed.table(spark, "articles", stored))
+    store.publish()
+    rows = feed.table(spark, "articles", [feed.article(4)])
+
+    def die_in_commit(*_):
+        Path(store.raw.path, "batch=2024-01-05").rename(tmp_path / "lost")
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(files, "overwrite_partitions", die_in_commit)
+        store.load(rows)
+    assert stored_urls(store.raw.read()) == ["u3"]
+    return rows
+
+
+def test_a_rerun_restores_the_other_batches_of_the_date_once(spark, store, stopped_load):
+    store.load(stopped_load)
+    assert stored_urls(store.raw.read()) == ["u2", "u3", "u4"]
+    store.load(feed.table(spark, "articles", [feed.article(5, phrase="moon")]))
+    store.publish()
+    assert stored_urls(store.clean.read()) == ["u3", "u4", "u5"]
+    assert len(list(Path(store.raw.path, COPIES_FOLDER).iterdir())) == 1
+
+
+@pytest.mark.parametrize("publish", [ArticleStore.publish, audit.repair])
+def test_publishing_after_a_stopped_load_keeps_the_other_batches(store, stopped_load, publish):
+    publish(store)
+    assert stored_urls(store.clean.read()) == ["u2", "u3"]

@@ -17,6 +17,7 @@ from broadsheet.schemas import FEED_TABLES, MONTH, REPORT
 from broadsheet.sources import files
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import read_table
+from broadsheet.streaming.reloads import BatchReplacer
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, at, reload
@@ -70,6 +71,21 @@ def test_an_emptied_month_leaves_catalog_and_disk(spark, store, apply):
     assert not Path(store.clean.path, "year=2021", "month=07").exists()
 
 
+def test_reload_jobs_share_one_ledger_and_never_go_back(spark, store):
+    def fetch(reload_id: int):
+        rows = [article(10 + reload_id, "2021-07-01")]
+        return feed.table(spark, "reloads", [reload(reload_id, "2021-07-01", rows)])
+
+    published(spark, store, WEEK)
+    follower = BatchReplacer(store, publish=True)
+    follower.apply(fetch(2))
+    assert reloads.apply_reloads_incrementally(store, fetch(1)) == set()
+    assert urls(store.clean.read_month(*JULY)) == ["u12"]
+    reloads.apply_reloads(store, fetch(4))
+    follower.apply(fetch(3))
+    assert urls(store.clean.read_month(*JULY)) == urls(store.raw.read_dates(["2021-07-01"])) == ["u14"]
+
+
 def test_incremental_reload_touches_only_its_months_and_days(spark, store):
     published(spark, store, WEEK)
     store.store_report()
