@@ -11,6 +11,7 @@ from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.schemas import FLAG, INT, LONG, TEXT, TIME, record
 from broadsheet.session import checkpoint
 from broadsheet.sources import files
+from broadsheet.sources.safety_copies import SafetyCopies
 
 VALUES = record(title=TEXT, source_id=TEXT, published_at=TIME, content=TEXT)
 SPAN = record(first_fetched_at=TIME, last_fetched_at=TIME)
@@ -76,15 +77,26 @@ class CurrentArticles:
         """Update known links and insert new ones. Nothing is deleted; merging again changes nothing.
 
         A scan of the link column finds the months to rewrite. In those, only the rows of the
-        incoming links are shuffled, unless the links are too many to broadcast.
+        incoming links are shuffled, unless the links are too many to broadcast. The new months are
+        saved before they replace the old, and the next merge finishes one that died in between.
         """
+        copies = SafetyCopies(self.spark, self.path, ROW)
+        copies.restore(lambda saved: self._replace(*self._merged(saved)))
+        rows, months = self._merged(sightings)
+        with copies.of(rows) as saved:
+            self._replace(saved, months)
+
+    def _merged(self, sightings: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The new content of the months that ``sightings`` touch, and those months."""
         incoming = checkpoint(_one_per_link(sightings))
         links = broadcast_if_small(incoming.select("url"))
         known = attach(self._stored(), links, ["url"], "left_semi")
         months = files.distinct_values(known.unionByName(incoming), FOLDER_KEY)
         stored = self._stored().filter(F.col(FOLDER_KEY).isin(sorted(months)))
         merged = _one_per_link(attach(stored, links, ["url"], "left_semi").unionByName(incoming))
-        rows = attach(stored, links, ["url"], "left_anti").unionByName(merged)
+        return attach(stored, links, ["url"], "left_anti").unionByName(merged), months
+
+    def _replace(self, rows: DataFrame, months: set[str]) -> None:
         files.replace_partitions(rows, self.path, FOLDER_KEY, months)
 
     def _stored(self) -> DataFrame:

@@ -22,12 +22,16 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # Digests are long and all different, so dictionaries and statistics for them only cost time.
-PARQUET_OPTIONS = {
+DIGEST_OPTIONS = {
     f"{feature}#{column}": "false"
     for feature in ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
     for column in DIGEST_COLUMNS
 }
 
+# A digest repeats the one before it, often further back than Snappy looks. Zstandard's fastest
+# level finds those repeats, and stores enriched rows in about a quarter of the space.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **DIGEST_OPTIONS}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and its location in there."""

@@ -18,9 +18,6 @@ from broadsheet.sources.safety_copies import SafetyCopies
 # Folders are named batch=<date>. The files keep their own batch_date, so a scan needs no names.
 FOLDER_KEY = "batch"
 
-# Spark's readers pass over folders whose names start with an underscore.
-COPIES_FOLDER = "_safety_copies"
-
 
 @dataclass(frozen=True)
 class RawZone:
@@ -53,10 +50,11 @@ class RawZone:
         """
         self.recover()
         touched, others = self._neighbours(batches)
-        if not touched:
-            return self._write(rows, touched)
-        with self._copies.of(others) as carried:
-            self._write(rows.select(RAW_ROW.names).unionByName(carried), touched)
+        if touched:
+            with self._copies.of(others) as carried:
+                self._write(rows.select(RAW_ROW.names).unionByName(carried), touched)
+        else:
+            self._write(rows, touched)
 
     def recover(self) -> None:
         """Put back the batches that a stopped load was carrying over. Its own need a rerun."""
@@ -69,7 +67,7 @@ class RawZone:
 
     @property
     def _copies(self) -> SafetyCopies:
-        return SafetyCopies(self.spark, f"{self.path}/{COPIES_FOLDER}", RAW_ROW)
+        return SafetyCopies(self.spark, self.path, RAW_ROW)
 
     def _neighbours(self, batches: DataFrame) -> tuple[set[str], DataFrame]:
         """The stored dates of ``batches``, and the rows of all other batches on those dates."""

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from broadsheet.sources import files
 
-COPY_KEY = "copy"
+# Copies lie inside the table. Spark's readers pass over folders that start with an underscore.
+COPIES_FOLDER, COPY_KEY = "_safety_copies", "copy"
 
 # A copy counts from when it is marked as needed until it is marked as restored.
 NEEDED, RESTORED = "_needed", "_restored"
@@ -23,8 +24,10 @@ NEEDED, RESTORED = "_needed", "_restored"
 
 @dataclass(frozen=True)
 class SafetyCopies:
+    """The copies of the table at ``table_path``, which has one writer at a time."""
+
     spark: SparkSession
-    path: str
+    table_path: str
     schema: StructType
 
     @contextmanager
@@ -38,14 +41,15 @@ class SafetyCopies:
 
     def restore(self, put_back: Callable[[DataFrame], None]) -> None:
         """Hand each copy that a stopped run left behind to ``put_back``, until that has succeeded."""
-        for folder in map(self._folder, files.partition_values(self.spark, self.path, COPY_KEY)):
+        names = files.partition_values(self.spark, f"{self.table_path}/{COPIES_FOLDER}", COPY_KEY)
+        for folder in map(self._folder, names):
             needed, restored = (files.exists(self.spark, f"{folder}/{m}") for m in (NEEDED, RESTORED))
             if needed and not restored:
                 put_back(files.read_parquet(self.spark, f"{folder}/rows", self.schema))
                 files.make_folder(self.spark, f"{folder}/{RESTORED}")
 
     def _folder(self, name: str) -> str:
-        return f"{self.path}/{COPY_KEY}={name}"
+        return f"{self.table_path}/{COPIES_FOLDER}/{COPY_KEY}={name}"
 
     def _discard(self, folder: str) -> None:
         """Remove the copy that this run made. Its mark goes first, so that half a copy never counts."""

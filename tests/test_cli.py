@@ -74,6 +74,12 @@ def test_followed_reloads_are_published_by_a_repair(command, data, where):
     assert command("report", *where) == ["2024-03-02", "2024-03-09"]
 
 
+def test_followed_reloads_can_be_published_as_they_arrive(command, data, where):
+    command("backfill", f"{data}/articles.parquet", *where, "--no-digests")
+    assert command("follow-reloads", f"{data}/reloads.parquet", *where, "--no-digests", "--publish") == []
+    assert command("report", *where) == ["2024-03-02", "2024-03-09"]
+
+
 def test_a_history_of_dated_folders_is_adopted(spark, command, where, database, tmp_path):
     def write(folder: str, url: str, published: str) -> None:
         (tmp_path / folder).mkdir(parents=True, exist_ok=True)

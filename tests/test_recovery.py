@@ -1,5 +1,6 @@
 """Tasks die halfway, as they do when an executor is lost, and whole runs die while they commit."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.ordering import with_positions
 from broadsheet.plans import audit
+from broadsheet.plans.current_articles import CurrentArticles, article_sightings
 from broadsheet.plans.store import ArticleStore
 from broadsheet.sources import files
-from broadsheet.sources.raw_zone import COPIES_FOLDER
+from broadsheet.sources.safety_copies import COPIES_FOLDER
 from broadsheet.sources.tables import read_table
 from tests import feed
 from tests.compare import rows_of, unordered
@@ -66,19 +68,30 @@ def stored_urls(rows: DataFrame) -> list[str]:
 
 
 @pytest.fixture
-def stopped_load(spark, store, tmp_path, monkeypatch):
-    """A load of one batch that died after its date's folder was gone, and before the new one came."""
+def dying_in_commit(tmp_path, monkeypatch):
+    """Within it, a write dies after a partition's old folder is gone and before the new one comes."""
+
+    @contextmanager
+    def at_partition(name: str):
+        def die(rows, path, keys):
+            Path(path, name).rename(tmp_path / "lost")
+            raise SystemExit
+
+        with monkeypatch.context() as patch, pytest.raises(SystemExit):
+            patch.setattr(files, "overwrite_partitions", die)
+            yield
+
+    return at_partition
+
+
+@pytest.fixture
+def stopped_load(spark, store, dying_in_commit):
+    """The rows of a load of one batch that died while its date was replaced."""
     stored = [feed.article(1), feed.article(2, phrase="moon"), feed.article(3, "2024-01-06")]
     store.load(feed.table(spark, "articles", stored))
     store.publish()
     rows = feed.table(spark, "articles", [feed.article(4)])
-
-    def die_in_commit(*_):
-        Path(store.raw.path, "batch=2024-01-05").rename(tmp_path / "lost")
-        raise SystemExit
-
-    with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(files, "overwrite_partitions", die_in_commit)
+    with dying_in_commit("batch=2024-01-05"):
         store.load(rows)
     assert stored_urls(store.raw.read()) == ["u3"]
     return rows
@@ -97,3 +110,16 @@ def test_a_rerun_restores_the_other_batches_of_the_date_once(spark, store, stopp
 def test_publishing_after_a_stopped_load_keeps_the_other_batches(store, stopped_load, publish):
     publish(store)
     assert stored_urls(store.clean.read()) == ["u2", "u3"]
+
+
+def test_the_next_merge_finishes_one_that_died(spark, tmp_path, dying_in_commit):
+    table = CurrentArticles(spark, str(tmp_path / "current"))
+
+    def merge(*rows: dict) -> None:
+        table.merge(article_sightings(feed.table(spark, "articles", list(rows))))
+
+    merge(feed.article(1, title="old"), feed.article(2, title="kept"))
+    with dying_in_commit("first_month=2024-04"):
+        merge(feed.article(1, title="new", fetched="2024-04-02"))
+    merge(feed.article(3, fetched="2024-05-01"))
+    assert unordered(table.read().select("url", "title")) == [("u1", "new"), ("u2", "kept"), ("u3", None)]
