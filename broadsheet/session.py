@@ -13,6 +13,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # hundreds of megabytes in every task that reads them.
 SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
 
+# Once a table is written, the shuffles that led to it are of no more use.
+SCRATCH_WRITES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, *, hive: bool = False
@@ -90,5 +93,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a true size for the planner and can be read by column.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, SCRATCH_WRITES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
