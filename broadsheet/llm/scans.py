@@ -1,0 +1,61 @@
+"""Running aggregates over groups of any size."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from broadsheet.operators.joins import attach, broadcast_if_small
+from broadsheet.operators.ordering import SLICE, Order, ordered_slices
+
+
+class Running(NamedTuple):
+    """An aggregate of a ``column``, with the way to ``merge`` two of its partial results."""
+
+    column: str
+    aggregate: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def total(column: str) -> Running:
+    """The sum of a column; 0 over no rows."""
+    return Running(column, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def largest(column: str) -> Running:
+    """The largest value of a column; null over no values."""
+    return Running(column, F.max, F.greatest)
+
+
+def smallest(column: str) -> Running:
+    """The smallest value of a column; null over no values."""
+    return Running(column, F.min, F.least)
+
+
+def over_earlier_rows(rows: DataFrame, group: Sequence[str], order: Order, /, **added: Running) -> DataFrame:
+    """Add aggregates over the rows of the same ``group`` that come before each row in ``order``.
+
+    Rows are range-sorted into slices of equal size, so a large group spans many tasks. Each slice
+    is scanned by itself, and learns about those before it from one summary row per group.
+    ``rows`` is read twice, once to sample the ranges.
+    """
+    sliced = ordered_slices(rows, [*group, *order])
+    before = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(SLICE, *group).orderBy("_seq").rowsBetween(*before)
+    across = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*before)
+    summaries = sliced.groupBy(SLICE, *group).agg(
+        *(running.aggregate(running.column).alias(name) for name, running in added.items())
+    )
+    carried = summaries.select(
+        SLICE,
+        *group,
+        *(running.aggregate(name).over(across).alias(f"_carried_{name}") for name, running in added.items()),
+    )
+    scanned = sliced.withColumns(
+        {name: running.aggregate(running.column).over(inside) for name, running in added.items()}
+    )
+    return attach(scanned, broadcast_if_small(carried), [SLICE, *group]).select(
+        *rows.columns,
+        *(running.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, running in added.items()),
+    )
