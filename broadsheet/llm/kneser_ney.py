@@ -1,156 +1,112 @@
-"""Word bigram models of two classes, with Kneser-Ney smoothing and a backoff that they share.
+"""Language models of two classes, with Kneser-Ney smoothing and a backoff that they share.
 
-For a class, with discount D and n(u, w) documents in which word w follows u:
+Contexts and tokens are 64-bit keys. For a class in which token w follows context u n(u, w) times,
+with the discount D:
 
     P(w | u) = (max(n(u, w) - D, 0) + freed(u) * P(w)) / n(u, *)
     P(w)     = (max(contexts(w) - D, 0) + freed * shared(w)) / contexts(*)
 
-``contexts(w)`` is the number of distinct words that w follows, and ``freed`` is what discounting
-took. ``shared`` is proportional to what both classes gave up for a word. So a rare expression is
-about as likely under either class, and only evidence beyond the discount tells them apart.
-
-Counts up to the discount contribute nothing of their own, so they need not be stored: such words
-are one class of unknown words.
+``contexts(w)`` is the number of distinct contexts that w follows, and ``freed`` is what discounting
+took. ``shared`` is proportional to what both classes together gave up for a token. So a rare
+expression is about as likely under either class, and only evidence beyond the discount tells them
+apart. Counts up to the discount add nothing of their own and need not be stored: such tokens are
+one class of unknown tokens.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.texts import Words, as_bytes, bounded, combine, hashes_of, split_words
-from broadsheet.session import scratch_table
+from broadsheet.llm.texts import combine
 
-DISCOUNT = 2
+DISCOUNT = 3
 LABELS = (0, 1)
-START = np.uint64(0)
-
-QUOTES_AND_DASHES = "“”„‘’«»…–—¿¡"
-PUNCTUATION_TO_SPACE = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
 
 class Models(NamedTuple):
-    """Both models as arrays sorted by hash, with one column per class.
+    """Both models as arrays in the order of ``keys`` or ``pairs``, with one column per class.
 
-    The arrays by word have one more row than ``words``, which is that of unknown words.
+    Each array of values has one more row at its end, for what is unknown.
     """
 
-    words: np.ndarray
-    word_chances: np.ndarray
+    keys: np.ndarray
+    token_chances: np.ndarray
     context_totals: np.ndarray
     context_backoffs: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
 
 
-def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words without punctuation, and a hash of each vocabulary entry in lower case."""
-    plain = pa.array([text.translate(PUNCTUATION_TO_SPACE) for text in as_bytes(texts)], pa.large_binary())
-    words = split_words(plain.cast(pa.large_string()))
-    return words, hashes_of(pc.utf8_trim(pc.utf8_lower(words.vocabulary), QUOTES_AND_DASHES))
-
-
-def _previous(values: np.ndarray, words: Words, at_start) -> np.ndarray:
-    previous = np.roll(values, 1)
-    previous[np.diff(words.owners, prepend=-1) > 0] = at_start
-    return previous
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's bigrams, with the number of its documents of each class that have them."""
-    for batch in batches:
-        for first, texts in bounded(batch["text"]):
-            words, vocabulary = _tokens(texts)
-            hashes = vocabulary[words.codes]
-            contexts = _previous(hashes, words, START)
-            pairs = combine(contexts, hashes)
-            once = np.unique(combine(pairs, words.owners.astype(np.uint64)), return_index=True)[1]
-            _, places, groups = np.unique(pairs[once], return_index=True, return_inverse=True)
-            labels = batch["label"].to_numpy()[first + words.owners[once]]
-            counts = [np.bincount(groups[labels == label], minlength=len(places)) for label in LABELS]
-            keys = [column[once[places]].view(np.int64) for column in (contexts, hashes)]
-            yield pa.record_batch([*keys, *counts], ["context", "word", "n0", "n1"])
+def fit_models(counts: DataFrame, discount: int = DISCOUNT) -> Models:
+    """Both models from one row per ``context`` and ``token``, with its counts ``n0`` and ``n1``.
 
-
-def fit_models(examples: DataFrame, discount: int = DISCOUNT) -> Models:
-    """Count the bigrams of ``examples`` (``text``, ``label`` 0 or 1) and collect the two models.
-
-    A stored entry needs more than ``discount`` occurrences, so the size of the models is bounded by
-    the number of words in the examples, which the caller must bound.
+    ``counts`` is read three times. A stored entry needs more than ``discount`` occurrences, so the
+    models' size is bounded by the sum of the counts, which the caller must bound.
     """
     if discount < 1:
         raise ValueError("discount must be at least 1")
-    partial = examples.select("text", "label").mapInArrow(_count_pairs, "context long, word long, n0 long, n1 long")
-    pairs = scratch_table(partial.groupBy("context", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
 
-    def role(token: str, is_word: bool) -> Column:
-        fields = [F.col(token).alias("token"), F.greatest("n0", "n1").alias("most")]
+    def role(key: str) -> Column:
+        fields = [F.col(key).alias("key"), F.greatest("n0", "n1").alias("most")]
         for label in LABELS:
-            count = F.col(f"n{label}")
+            as_token, as_context = (F.col(f"n{label}") * int(key == name) for name in ("token", "context"))
             fields += [
-                (F.least(count, F.lit(1)) * int(is_word)).alias(f"contexts{label}"),
-                (count * int(not is_word)).alias(f"total{label}"),
-                (F.least(count, F.lit(discount)) * int(not is_word)).alias(f"freed{label}"),
+                F.least(as_token, F.lit(1)).alias(f"contexts{label}"),
+                as_context.alias(f"total{label}"),
+                F.least(as_context, F.lit(discount)).alias(f"freed{label}"),
             ]
         return F.struct(*fields)
 
     sums = [f"{name}{label}" for name in ("contexts", "total", "freed") for label in LABELS]
-    tokens = pairs.select(F.inline(F.array(role("word", True), role("context", False)))).groupBy("token")
-    tokens = tokens.agg(F.max("most").alias("most"), *(F.sum(name).alias(name) for name in sums))
+    keys = counts.select(F.inline(F.array(role("token"), role("context")))).groupBy("key")
+    keys = keys.agg(F.max("most").alias("most"), *(F.sum(name).alias(name) for name in sums))
     return _assemble(
-        tokens.filter(F.greatest("most", "contexts0", "contexts1") > discount).toArrow(),
-        pairs.filter(F.greatest("n0", "n1") > discount).toArrow(),
-        np.array(pairs.agg(*(F.count_if(F.col(f"n{label}") > 0) for label in LABELS)).first(), float),
+        keys.filter(F.greatest("most", "contexts0", "contexts1") > discount).toArrow(),
+        counts.filter(F.greatest("n0", "n1") > discount).select("context", "token", "n0", "n1").toArrow(),
+        np.array(counts.agg(*(F.count_if(F.col(f"n{label}") > 0) for label in LABELS)).first(), float),
         discount,
     )
 
 
-def _assemble(tokens: pa.Table, pairs: pa.Table, distinct_pairs: np.ndarray, discount: int) -> Models:
-    def hashes(table: pa.Table, name: str) -> np.ndarray:
+def _assemble(by_key: pa.Table, by_pair: pa.Table, distinct_pairs: np.ndarray, discount: int) -> Models:
+    def unsigned(table: pa.Table, name: str) -> np.ndarray:
         return table[name].to_numpy().view(np.uint64)
 
-    def by_class(table: pa.Table, name: str, order: np.ndarray) -> np.ndarray:
-        return np.column_stack([table[f"{name}{label}"].to_numpy() for label in LABELS])[order].astype(float)
+    def by_class(table: pa.Table, name: str, keys: np.ndarray) -> np.ndarray:
+        values = np.column_stack([table[f"{name}{label}"].to_numpy() for label in LABELS])
+        return np.vstack([values[np.argsort(keys)], np.zeros(2)])
 
-    words = hashes(tokens, "token")
-    order = np.argsort(words)
-    contexts, totals, freed = (
-        np.vstack([by_class(tokens, name, order), np.zeros(2)]) for name in ("contexts", "total", "freed")
-    )
+    keys = unsigned(by_key, "key")
+    contexts, totals, freed = (by_class(by_key, name, keys) for name in ("contexts", "total", "freed"))
     own = np.maximum(contexts - discount, 0)
     given_up = distinct_pairs - own.sum(axis=0)
     shared = (contexts - own).sum(axis=1)
     shared[-1] = given_up.sum() - shared.sum() + 1
-    shared /= shared.sum()
-    # One pseudo-context gives a class without examples the shared distribution.
-    chances = (own + np.outer(shared, given_up + 1)) / (distinct_pairs + 1)
+    # One made-up context more gives a class without examples the shared distribution.
+    chances = (own + np.outer(shared / shared.sum(), given_up + 1)) / (distinct_pairs + 1)
     backoffs = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0)
-
-    keys = combine(hashes(pairs, "context"), hashes(pairs, "word"))
-    by_key = np.argsort(keys)
-    counts = np.maximum(by_class(pairs, "n", by_key) - discount, 0)
-    return Models(words[order], chances, np.maximum(totals, 1), backoffs, keys[by_key], np.vstack([counts, np.zeros(2)]))
+    pairs = combine(unsigned(by_pair, "context"), unsigned(by_pair, "token"))
+    counts = np.maximum(by_class(by_pair, "n", pairs) - discount, 0)
+    return Models(np.sort(keys), chances, np.maximum(totals, 1), backoffs, np.sort(pairs), counts)
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The row of each wanted hash among the sorted ``known`` ones, or the row after them."""
-    order = np.argsort(wanted)
-    rows = np.empty(len(wanted), np.int64)
-    rows[order] = np.searchsorted(known, wanted[order])
+    """The row of each wanted key among the sorted ``known`` ones, or the row after them."""
+    encoded = pa.array(wanted).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    rows = np.searchsorted(known, distinct)
     is_known = rows < len(known)
-    is_known[is_known] = known[rows[is_known]] == wanted[is_known]
-    return np.where(is_known, rows, len(known))
-
-
-def log_likelihoods(models: Models, texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of ``texts``, and each word's log-likelihood under each class."""
-    words, vocabulary = _tokens(texts)
-    hashes, rows = vocabulary[words.codes], _find(models.words, vocabulary)[words.codes]
-    contexts = _previous(rows, words, _find(models.words, np.array([START]))[0])
-    counts = models.pair_counts[_find(models.pairs, combine(_previous(hashes, words, START), hashes))]
-    chances = counts / models.context_totals[contexts] + models.context_backoffs[contexts] * models.word_chances[rows]
-    return words, np.log(chances)
+    is_known[is_known] = known[rows[is_known]] == distinct[is_known]
+    return np.where(is_known, rows, len(known))[encoded.indices.to_numpy()]
+
+
+def log_chances(models: Models, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The log of each token's chance after its context, with one column per class."""
+    before = _find(models.keys, contexts)
+    counts = models.pair_counts.take(_find(models.pairs, combine(contexts, tokens)), axis=0)
+    alone = models.token_chances.take(_find(models.keys, tokens), axis=0)
+    totals, backoffs = (values.take(before, axis=0) for values in (models.context_totals, models.context_backoffs))
+    return np.log(counts / totals + backoffs * alone)

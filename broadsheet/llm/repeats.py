@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.suffix_sort import BUCKET_SIZE, sorted_buckets, windows
-from broadsheet.llm.texts import as_bytes, combine
+from broadsheet.llm.suffix_sort import BUCKET_SIZE, sorted_buckets
+from broadsheet.llm.texts import as_bytes, combine, windows
 from broadsheet.operators.joins import split_hot
 from broadsheet.session import scratch_table
 

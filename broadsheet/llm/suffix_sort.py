@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from broadsheet.llm.texts import windows
+
 PERIOD = 32
 COVER = np.array([0, 1, 2, 3, 7, 11, 19])
 BUCKET_SIZE = 1 << 14
@@ -21,11 +23,6 @@ SHIFTS = np.argmax(_ON_COVER[:, None, :] & _ON_COVER[None, :, :], axis=2)
 SLOTS = np.searchsorted(COVER, np.arange(PERIOD))
 
 
-def windows(text: bytes, width: int, kind: str | None = None) -> np.ndarray:
-    """A view of the ``width`` bytes at every position, as strings or as the given numpy type."""
-    return np.ndarray(len(text) - width + 1, kind or f"S{width}", text, strides=(1,))
-
-
 def _starts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])
 
