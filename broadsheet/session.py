@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -92,7 +92,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has a true size for the planner and can be read by column.
     """
-    path = new_folder(rows.sparkSession, "table")
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``scratch_table`` whose tables are removed when the block ends."""
+    folder = new_folder(spark, "job")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     with temporary_settings(rows.sparkSession, SCRATCH_WRITES):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
