@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.scans import over_earlier_rows, total
+from broadsheet.operators.scans import over_earlier_rows, total
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import with_positions
 from broadsheet.session import scratch_table

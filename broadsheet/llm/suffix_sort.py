@@ -48,7 +48,9 @@ def sample_ranks(heads: np.ndarray) -> np.ndarray:
         is_start = _starts_of_runs(keys)
         ranks[tied] += _first_of_run(is_start) - _first_of_run(_starts_of_runs(ranks[tied]))
         tied = tied[~(is_start & np.append(is_start[1:], True))]
-        keys = ranks[tied] * (count + 1) + ranks[np.minimum(tied + step, count)]
+        # Of suffixes that end within the step, the shorter comes first.
+        further = np.where(tied + step < count, count + ranks[np.minimum(tied + step, count)], count - tied)
+        keys = ranks[tied] * (2 * count + 1) + further
         order = np.argsort(keys)
         tied, keys, step = tied[order], keys[order], 2 * step
     return ranks

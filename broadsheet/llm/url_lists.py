@@ -13,7 +13,7 @@ third of all captures is spread over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.scans import largest, over_earlier_rows, smallest
+from broadsheet.operators.scans import largest, over_earlier_rows, smallest
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.session import scratch_table
 

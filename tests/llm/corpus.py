@@ -28,7 +28,7 @@ def prose(seed: int, words: int = 120) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (doc_id, text) or (doc_id, text, source), in several partitions, with extra columns."""
-    full = [(row[0], row[1], None, (*row, "web")[2], row[1] and len(row[1])) for row in rows]
+    full = [(row[0], row[1], None, (*row, "web")[2], len(row[1] or "")) for row in rows]
     table = feed.frame(spark, CORPUS_TABLES["documents"], full).repartition(3)
     return table.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
