@@ -156,11 +156,11 @@ LOOSE_KINDS = (
     ),
     Kind(
         "secret",
-        r"""(?:=|": )["' ]{0,3}([^\s"'=,;]{6,})|\b([A-Za-z_-]{0,40}[0-9][A-Za-z0-9_-]{7,}|[A-Z]{20})\b""",
+        r"""(?:=|": )["' ]{0,3}([^\s"'=,;]{6,})|\b([A-Za-z_-]{0,40}[0-9][A-Za-z0-9_-]{7,}|[A-Z][A-Z0-9]{19})\b""",
         _secret_shape,
         _for(lambda span: span.startswith(KEY_PREFIXES)),
         "apikey bearer contraseña key passe passwd password passwort pwd secret token",
-        hint=r'=|": |[0-9][A-Za-z0-9_-]{7}|A[KS]IA[A-Z]{16}',
+        hint=r'=|": |[0-9][A-Za-z0-9_-]{7}|A[KS]IA[A-Z0-9]{16}',
     ),
     Kind(
         "street_address",

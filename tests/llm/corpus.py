@@ -35,8 +35,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def odd_rows(first_id: int = 1_000) -> list[tuple]:
     """Odd texts, a very long one, a repeated row, a negative id and a null id."""
-    rows = list(enumerate([*ODD_TEXTS, prose(-1, 40_000)], first_id))
-    return [*rows, (first_id + 50, prose(-2)), (first_id + 50, prose(-2)), (-7, prose(-3)), (None, prose(-4))]
+    rows = list(enumerate([*ODD_TEXTS, prose(9001, 40_000)], first_id))
+    return [*rows, (first_id + 50, prose(9002)), (first_id + 50, prose(9002)), (-7, prose(9003)), (None, prose(9004))]
 
 
 def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

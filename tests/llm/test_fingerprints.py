@@ -14,8 +14,8 @@ def shingles(text: str | None) -> set[tuple]:
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     rows = odd_rows()
-    both = documents(spark, rows).select("text", fingerprints.sketch("text", scale=1), fingerprints.sketch("text"))
-    found = rows_of(both)
+    sketches = (fingerprints.sketch("text", scale).alias(f"scale_{scale}") for scale in (1, 8))
+    found = rows_of(documents(spark, rows).select("text", *sketches))
     assert len(found) == len(rows)
     for text, everything, scaled in found:
         assert len(everything) == len(shingles(text)) and everything == sorted(set(everything))
