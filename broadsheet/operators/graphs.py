@@ -1,20 +1,17 @@
 """Connected components and PageRank as sequences of joins and aggregations."""
 
-import math
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from broadsheet.operators.joins import attach
-from broadsheet.schemas import record
-from broadsheet.session import checkpoint, measured_checkpoint, scratch_table
+from broadsheet.session import checkpoint, scratch_space, scratch_table
 
-# A block of this many nodes has at most a million edges, and its matrix takes 8 MB.
-BLOCK_SIZE = 1_000
+MAX_PASSES = 200
+REMEMBERED_PASSES = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,32 +24,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Passes are kept as tables: checkpoints would inherit size estimates that multiply in every join.
     """
-    merges = []
-    edges = scratch_table(_simple(edges))
-    for step in count():
-        ends = F.inline(
-            F.array(
-                F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-                F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-            )
+    with scratch_space(edges.sparkSession) as saved:
+        merges = []
+        edges = saved(_simple(edges))
+        for step in count():
+            merges.append(saved(_choose(edges, step)))
+            edges = saved(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+            if edges.isEmpty():
+                break
+        components = merges.pop()
+        while merges:
+            components = _follow(merges.pop(), components)
+        return scratch_table(components)
+
+
+def _choose(edges: DataFrame, step: int) -> DataFrame:
+    """The ``component`` into which each ``node`` merges in one pass."""
+    ends = F.inline(
+        F.array(
+            F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+            F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
         )
-        # Callers link each group to its smallest member, so plain order ends most work at once.
-        first = F.col("other") if step == 0 else F.xxhash64("other", F.lit(step))
-        own = F.col("node") if step == 0 else F.xxhash64("node", F.lit(step))
-        choices = edges.select(ends).select(
-            "node",
-            F.when(first < own, F.col("other")).otherwise(F.col("node")).alias("choice"),
-            F.least(first, own).alias("priority"),
-        )
-        merged = choices.groupBy("node").agg(F.min_by("choice", "priority").alias("component"))
-        merges.append(scratch_table(merged))
-        edges = scratch_table(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.isEmpty():
-            break
-    components = merges.pop()
-    while merges:
-        components = _follow(merges.pop(), components)
-    return components
+    )
+    # Callers link each group to its smallest member, so plain order ends most work at once.
+    first = F.col("other") if step == 0 else F.xxhash64("other", F.lit(step))
+    own = F.col("node") if step == 0 else F.xxhash64("node", F.lit(step))
+    choices = edges.select(ends).select(
+        "node",
+        F.when(first < own, F.col("other")).otherwise(F.col("node")).alias("choice"),
+        F.least(first, own).alias("priority"),
+    )
+    return choices.groupBy("node").agg(F.min_by("choice", "priority").alias("component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -74,50 +76,62 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """The ``score`` of every ``node`` on an edge (``src``, ``dst``, ``weight``); scores sum to 1.
 
     A node passes its score along its edges in proportion to their weight, or evenly to all nodes if
     it has none. The scores are proportional to the solution of ``mass = 1 + damping * inflow``.
 
-    That is solved by block Jacobi iteration. Nodes are hashed into blocks of about ``block_size``.
-    Each pass adds up the flow between blocks with a join, and a task per block settles the flow
-    inside it exactly. Plain power iteration would take some hundred jobs even on a small graph.
-    ``edges`` has one row per pair and is read three times, so checkpoint it if it is costly.
+    Each pass joins the masses to the edges and adds up the inflows. Repeating just that would take
+    some hundred passes. So every node remembers its last few results and how far they moved, and
+    the next pass starts from the blend of them whose moves cancel best (Anderson, 1965). Only sums
+    reach the driver. It is an error if ``max_passes`` are not enough. ``edges`` has one row per pair
+    and is read three times, so checkpoint it if it is costly.
     """
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    masses, totals = measured_checkpoint(ends.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
-    blocks = max(math.ceil(totals["nodes"] / block_size), 1)
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = checkpoint(attach(edges, out_weights, ["src"]).select("src", "dst", share))
-    is_inside = block_of("src") == block_of("dst")
-    inside = shares.filter(is_inside).groupBy(block_of("dst"))
-
-    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(nodes["node"])
-        system = np.eye(len(places))
-        system[places.get_indexer(links["dst"]), places.get_indexer(links["src"])] -= links["share"]
-        return nodes.assign(mass=np.linalg.solve(system, 1 + nodes["inflow"].to_numpy()))
-
-    while True:
-        senders = masses.select(F.col("node").alias("src"), "mass")
-        flows = attach(shares.filter(~is_inside), senders, ["src"]).select(
-            F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("inflow")
-        )
-        known = masses.select("node", F.col("mass").alias("previous"), F.lit(0.0).alias("inflow"))
-        gathered = known.unionByName(flows, allowMissingColumns=True).groupBy("node")
-        nodes = gathered.agg(F.max("previous").alias("previous"), F.sum("inflow").alias("inflow"))
-        by_block = nodes.groupBy(block_of("node")).cogroup(inside)
-        masses, totals = measured_checkpoint(
-            by_block.applyInPandas(settle, record(nodes.schema, mass=DoubleType())),
-            mass=F.sum("mass"),
-            moved=F.sum(F.abs(F.col("mass") - F.col("previous"))),
+    nothing = F.array().cast("array<double>")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    nodes = checkpoint(nodes.withColumns({"mass": F.lit(1.0), "results": nothing, "moves": nothing}))
+    with scratch_space(edges.sparkSession) as saved:
+        return checkpoint(_iterate(nodes, shares, saved, tolerance * (1 - damping), max_passes))
+
+
+def _iterate(
+    nodes: DataFrame, shares: DataFrame, saved: Callable[[DataFrame], DataFrame], tolerance: float, max_passes: int
+) -> DataFrame:
+    products = np.zeros((0, 0))
+    for _ in range(max_passes):
+        sent = attach(shares, nodes.select(F.col("node").alias("src"), "mass"), ["src"])
+        inflows = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("mass") * F.col("share")).alias("inflow"))
+        result = 1 + F.coalesce("inflow", F.lit(0.0))
+        remembered = min(len(products) + 1, REMEMBERED_PASSES)
+        passed = nodes.join(inflows, "node", "left").select(
+            "node",
+            F.slice(F.array_prepend("results", result), 1, remembered).alias("results"),
+            F.slice(F.array_prepend("moves", result - F.col("mass")), 1, remembered).alias("moves"),
         )
-        if blocks == 1 or totals["moved"] < tolerance * totals["mass"]:
-            return masses.select("node", (F.col("mass") / (totals["mass"] or 1)).alias("score"))
+        moves, results = F.col("moves"), F.col("results")
+        observation = Observation()
+        measures = [
+            F.sum(results[0]).alias("mass"),
+            F.sum(F.abs(moves[0])).alias("moved"),
+            *(F.sum(moves[0] * moves[age]).alias(str(age)) for age in range(remembered)),
+        ]
+        passed, sums = saved(passed.observe(observation, *measures)), observation.get
+        if not sums["mass"] or sums["moved"] < tolerance * sums["mass"]:
+            return passed.select("node", (results[0] / (sums["mass"] or 1)).alias("score"))
+        products = np.pad(products[: remembered - 1, : remembered - 1], (1, 0))
+        products[0] = products[:, 0] = [sums[str(age)] for age in range(remembered)]
+        nodes = passed.withColumn("mass", sum(results[age] * w for age, w in enumerate(_blend(products))))
+    raise RuntimeError(f"PageRank did not converge in {max_passes} passes")
+
+
+def _blend(products: np.ndarray) -> list[float]:
+    """The weights, summing to 1, that minimise a blend of vectors with these inner products."""
+    scale = 1 / np.sqrt(np.diag(products))
+    scaled = products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(scaled, scale)
+    return (weights / weights.sum()).tolist()
