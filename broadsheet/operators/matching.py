@@ -5,22 +5,19 @@ both sides in lower case. No character is a wildcard, and a match never spans tw
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import ahocorasick
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import TEXT_FIELDS
-from broadsheet.operators.joins import attach
 
-# Up to this many phrases of this length are compiled into the scan; longer lists are joined.
-INLINE_PHRASES = 256
-INLINE_PHRASE_LENGTH = 1_024
-
-GRAM_WIDTHS = (1, 2, 4, 8)
-
-LOWERED_FIELDS = tuple(f"_lower_{field}" for field in TEXT_FIELDS)
+# The phrases of one automaton take about this many bytes, which bounds each broadcast.
+BLOCK_BYTES = 2 << 20
 
 
 def lowered_fields() -> list[Column]:
@@ -36,54 +33,43 @@ def mentions(needle: Column, fields: Sequence[Column]) -> Column:
 class PhraseMatcher:
     """Matches articles against the lower-cased phrases in the ``needle`` column of ``needles``.
 
-    A short list of needles is tested while the articles are scanned, with no shuffle. A long one
-    is joined to the articles' character grams. Both ways give the same rows.
+    An Aho-Corasick automaton finds all phrases in one pass over a text, however many there are,
+    with no shuffle. The list is measured first and divided by hash into blocks of about
+    ``block_bytes``, each with an automaton of its own.
     """
 
-    def __init__(self, needles: DataFrame, inline_phrases: int = INLINE_PHRASES):
-        self._needles = needles.select("needle").distinct()
-        short = F.when(F.length("needle") <= INLINE_PHRASE_LENGTH, F.col("needle"))
-        listed = [row[0] for row in self._needles.select(short).take(inline_phrases + 1)]
-        self._inline = listed if len(listed) <= inline_phrases and None not in listed else None
+    def __init__(self, needles: DataFrame, block_bytes: int = BLOCK_BYTES):
+        distinct = needles.select("needle").filter(F.length("needle") > 0).distinct()
+        count = (distinct.agg(F.sum(F.octet_length("needle"))).first()[0] or 0) // block_bytes + 1
+        blocks = (distinct.filter(F.pmod(F.xxhash64("needle"), F.lit(count)) == n) for n in range(count))
+        broadcast = needles.sparkSession.sparkContext.broadcast
+        self._blocks = [broadcast([row.needle for row in block.collect()]) for block in blocks]
 
     def matches(self, articles: DataFrame) -> DataFrame:
         """One row per article row and ``needle`` that it mentions."""
-        if self._inline is None:
-            return _match_by_grams(articles, self._needles)
-        return self._explode(articles, self._mentioned())
+        found = (articles.withColumn("_found", _mentioned(block)) for block in self._blocks)
+        # An outer explosion keeps Spark from running the automaton again in a filter of its own.
+        passes = [rows.select(*articles.columns, F.explode_outer("_found").alias("needle")) for rows in found]
+        return reduce(lambda done, more: done.union(more), passes).filter(F.col("needle").isNotNull())
 
     def shortlist(self, articles: DataFrame) -> DataFrame:
-        """At least the rows that mention any needle. It never shuffles, so it suits a stream."""
-        if self._inline is None:
-            return articles
-        return self._explode(articles, F.slice(self._mentioned(), 1, 1)).drop("needle")
-
-    def _mentioned(self) -> Column:
-        fields = [F.col(name) for name in LOWERED_FIELDS]
-        return F.filter(F.lit(self._inline).cast("array<string>"), lambda n: mentions(n, fields))
-
-    @staticmethod
-    def _explode(articles: DataFrame, needles: Column) -> DataFrame:
-        """Fields are lowered in a step of their own, once per row and not once per needle."""
-        lowered = articles.withColumns(dict(zip(LOWERED_FIELDS, lowered_fields())))
-        return lowered.select(*articles.columns, F.explode(needles).alias("needle"))
-
-
-def _match_by_grams(articles: DataFrame, needles: DataFrame) -> DataFrame:
-    """Key each needle by its opening characters, join on those, then test the whole needle."""
-    width = F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda w: w <= F.length("needle")))
-    keyed = needles.withColumn("_gram", F.left("needle", width))
-    widths_in_use = [row[0] for row in needles.select(width).distinct().dropna().collect()]
-    grams = [
-        F.coalesce(F.regexp_extract_all(field, F.lit(f"(?s)(?=(.{{{size}}}))"), 1), F.array())
-        for field in lowered_fields()
-        for size in widths_in_use
-    ]
-    candidates = (
-        articles.select("article_id", F.explode(F.array_distinct(F.concat(*grams))).alias("_gram"))
-        .join(keyed, "_gram")
-        .select("article_id", "needle")
-        .distinct()
-    )
-    paired = attach(articles, candidates, ["article_id"])
-    return paired.filter(mentions(F.col("needle"), lowered_fields()))
+        """The rows that mention any needle. It never shuffles, so it suits a stream."""
+        return articles.filter(reduce(operator.or_, (F.size(_mentioned(block)) > 0 for block in self._blocks)))
+
+
+def _mentioned(needles: Broadcast) -> Column:
+    """Those of the broadcast needles that a row mentions."""
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for needle in needles.value:
+            automaton.add_word(needle, needle)
+        automaton.make_automaton()
+        scan = automaton.iter if needles.value else lambda text: ()
+        for fields in batches:
+            rows = zip(*(field.fill_null("").to_numpy(zero_copy_only=False) for field in fields))
+            found = [list({needle for text in texts for _, needle in scan(text)}) for texts in rows]
+            yield pa.array(found, pa.list_(pa.string()))
+
+    return find(*lowered_fields())

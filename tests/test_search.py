@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
 from broadsheet.operators import matching, search
-from broadsheet.sources.tables import read_articles
+from broadsheet.sources.tables import read_articles, read_table
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article
@@ -75,12 +75,13 @@ def test_pages_are_newest_first_with_nulls_last(spark):
         search.take_page(archive, page=0)
 
 
-@pytest.mark.parametrize("inline_phrases", [matching.INLINE_PHRASES, 0])
-def test_both_ways_of_matching_agree_with_brute_force(spark, odd_dir, inline_phrases):
+@pytest.mark.parametrize(("more", "block_bytes"), [(0, matching.BLOCK_BYTES), (3_000, 20_000)])
+def test_matching_short_and_long_lists_agrees_with_brute_force(spark, odd_dir, more, block_bytes):
     phrases = ["e", "5%", "nex", "😀", "語 😀", "zorvanex", "zorvanex z", "gate number 1", "\r\n", "absent"]
+    phrases += ["zorvanex " * 300, *(f"story {n}: the" for n in range(more))]
     archive = read_articles(spark, odd_dir).select("article_id", "title", "description", "content")
     needles = feed.frame(spark, "needle string", [(phrase,) for phrase in phrases * 2])
-    matcher = matching.PhraseMatcher(needles, inline_phrases)
+    matcher = matching.PhraseMatcher(needles, block_bytes)
     found = matcher.matches(archive)
     assert unordered(matcher.matches(matcher.shortlist(archive))) == unordered(found)
     assert unordered(found.select("article_id", "needle")) == unordered(
@@ -106,3 +107,14 @@ def test_relevance_prefers_titles_repeats_and_short_texts(spark):
     found = rows_of(ranked.orderBy("position").select("article_id", "total_results"))
     assert found == [(4, 4), (3, 4), (2, 4), (1, 4)]
     assert ranked.filter(~F.col("score").between(0, 1)).count() == 0
+
+
+def test_editors_grade_the_most_relevant_matches_above_the_newest(spark, large_sample_dir):
+    archive = read_articles(spark, large_sample_dir)
+    searches = read_table(spark, large_sample_dir, "saved_searches").withColumns({"page": F.lit(1), "page_size": F.lit(20)})
+    grades = read_table(spark, large_sample_dir, "relevance_judgements")
+    newest, relevant = (
+        run(archive, searches).join(grades, ["search_id", "article_id"]).agg(F.avg("grade")).first()[0]
+        for run in (search.run_searches, search.run_searches_by_relevance)
+    )
+    assert relevant > newest + 0.3
