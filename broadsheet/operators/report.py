@@ -1,9 +1,8 @@
 """The daily report: each day's top source, article total and busiest hour.
 
 Articles are first reduced, in the tasks that read them, to counts per source and per published
-time. Every window runs over those counts, so a day with a third of the archive costs no more than
-any other: it has at most 86,400 whole-second times, and each task passes on only its own leaders
-among the sources.
+time. Every window runs over those counts. A day with a third of the archive is shared among tasks
+hour by hour, and each task passes on only its own leaders among the sources.
 
 ``by`` names further columns, such as the phrase, whose values each get a report of their own.
 """
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import source_label
-from broadsheet.functions.times import HOUR, MICROS, add_seconds, date_key, timeframe_label, utc_day
+from broadsheet.functions.times import HOUR, MICROS, add_seconds, date_key, slot_number, timeframe_label, utc_day
 from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import first_rows, top_with_ties
+from broadsheet.operators.scans import over_earlier_rows, total
 
 PREVIEW_LINES = 20
 REPORT_ORDER = ("date_col", "source")
@@ -53,8 +53,7 @@ def count_by_time(articles: DataFrame, by: By = ()) -> DataFrame:
 
 def with_day_total(source_counts: DataFrame) -> DataFrame:
     """Add ``articles``, the whole day's total, to every source of the day."""
-    total = F.sum("num_articles").over(Window.partitionBy("date_col"))
-    return source_counts.withColumn("articles", total)
+    return source_counts.withColumn("articles", F.sum("num_articles").over(Window.partitionBy("date_col")))
 
 
 def with_source_rank(source_counts: DataFrame) -> DataFrame:
@@ -85,22 +84,26 @@ def top_sources(source_counts: DataFrame) -> DataFrame:
 def with_hour_count(time_counts: DataFrame, by: By = ()) -> DataFrame:
     """Add ``hour_count``: the day's articles from an hour before each time up to it, inclusive.
 
-    It is the difference of two running totals, which take one pass. A sliding frame would add up
-    the whole hour again for every row.
+    Each clock hour is counted by itself, with the hour before it carried in. The count is the
+    difference of two running totals, which take one pass. A sliding frame would add up the whole
+    hour again for every row.
     """
-    clock = Window.partitionBy(*by, "date_col").orderBy("_micros")
+    own_hour = slot_number("published_at", HOUR)
+    timed = time_counts.withColumns(
+        {"_micros": F.unix_micros("published_at"), "_hour": F.explode(F.array(own_hour, own_hour + 1))}
+    )
+    clock = Window.partitionBy(*by, "date_col", "_hour").orderBy("_micros")
     too_early = clock.rangeBetween(Window.unboundedPreceding, -HOUR * MICROS - 1)
     articles = F.sum("num_articles")
     in_hour = articles.over(clock) - F.coalesce(articles.over(too_early), F.lit(0))
-    timed = time_counts.withColumn("_micros", F.unix_micros("published_at"))
-    return timed.withColumn("hour_count", in_hour).drop("_micros")
+    return timed.withColumn("hour_count", in_hour).filter(F.col("_hour") == own_hour).drop("_micros", "_hour")
 
 
 def rank_times(time_counts: DataFrame) -> DataFrame:
     """Add ``hour_count`` and ``rnk``: 1 plus the day's articles at busier or earlier times."""
-    busiest_first = Window.partitionBy("date_col").orderBy(F.desc("hour_count"), "published_at")
-    ahead = F.sum("num_articles").over(busiest_first) - F.col("num_articles")
-    return with_hour_count(time_counts).withColumn("rnk", ahead + 1)
+    busiest_first = [F.desc("hour_count"), "published_at"]
+    ahead = over_earlier_rows(with_hour_count(time_counts), ["date_col"], busiest_first, rnk=total("num_articles"))
+    return ahead.withColumn("rnk", F.col("rnk") + 1)
 
 
 def with_trailing_hour(articles: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def join_daily(
 ) -> DataFrame:
     """The report's rows, unordered, from the two kinds of counts.
 
-    Both sides leave their windows partitioned by day, so the join adds no shuffle.
+    Both sides end up partitioned by day, so the join adds no shuffle.
     """
     days = leaders(source_counts, by).join(peak_hours(time_counts, by), [*by, "date_col"])
     return days.select(*by, "date_col", "source", "articles", peak_label(label).alias("timeframe"))
