@@ -24,8 +24,8 @@ def _judged(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def envelopes(calls: DataFrame) -> DataFrame:
-    """The status, claimed total and list length of every good response."""
-    columns = ["response_id", "status", "total_results", "article_count"]
+    """The status, claimed total and list length of every good response. A total beyond 32 bits is null."""
+    columns = ["response_id", "status", F.col("total_results").try_cast("int"), "article_count"]
     return good_responses(calls).select(columns).distinct()
 
 
@@ -89,12 +89,13 @@ def _pages(calls: DataFrame) -> DataFrame:
 def _searches(pages: DataFrame) -> DataFrame:
     """Per search, its pages added up. The claim and the page length are the lowest loaded page's."""
     lowest = F.min_by("loaded", F.when(F.col("loaded").isNotNull(), F.col("page")))
-    claimed = lowest["total_results"].cast("long")
+    claimed, length = lowest["total_results"], F.nullif(lowest["article_count"], F.lit(0))
+    pages_needed = F.call_function("div", claimed, length) + (claimed % length > 0).cast("long")
     return pages.groupBy(*SEARCH_KEY).agg(
         F.count("loaded").alias("pages_loaded"),
         F.coalesce(F.sum("loaded.article_count"), F.lit(0)).alias("articles_loaded"),
         claimed.alias("total_results"),
-        F.ceil(F.try_divide(claimed, lowest["article_count"])).alias("pages_needed"),
+        pages_needed.alias("pages_needed"),
         F.max("page").alias("highest_page"),
         F.max("last_call")["page_size"].alias("page_size"),
     )
@@ -119,13 +120,14 @@ def pending_requests(calls: DataFrame) -> DataFrame:
     searches = _searches(pages)
     page = F.col("page").cast("long")
     last_page = F.greatest("pages_needed", F.col("highest_page").cast("long"), F.lit(1))
+    after_last = F.coalesce(F.try_add(last_page, F.lit(1)), last_page)
 
     def marks(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
         both_ends = F.stack(F.lit(2), opens.cast("long"), F.lit(1), closes, F.lit(-1))
         return rows.select(*SEARCH_KEY, both_ends.alias("at", "sign"))
 
     loaded = pages.filter(F.col("loaded").isNotNull() & (page >= 1))
-    both = marks(searches, F.lit(1), last_page + 1).unionByName(marks(loaded, page + 1, page))
+    both = marks(searches, F.lit(1), after_last).unionByName(marks(loaded, page + 1, page))
     ends = both.groupBy(*SEARCH_KEY, "at").agg(F.sum("sign").alias("sign")).filter(F.col("sign") != 0)
     closes = F.lead("at").over(Window.partitionBy(*SEARCH_KEY).orderBy("at"))
     runs = ends.withColumn("last_page", closes - 1).filter(F.col("sign") > 0)
@@ -153,10 +155,13 @@ def missing_dates(articles: DataFrame) -> DataFrame:
 
 def run_outcomes(runs: DataFrame, calls: DataFrame) -> DataFrame:
     """Whether each logged run ends in SUCCESS or FAILURE, with the first reason that applies."""
-    answers = (
-        _judged(calls, "run_id", "article_count")
-        .groupBy("run_id")
-        .agg(F.every("good").alias("all_good"), F.sum("article_count").alias("articles"))
+    return outcomes_of_runs(runs, _judged(calls, "run_id", "article_count"))
+
+
+def outcomes_of_runs(runs: DataFrame, judged_calls: DataFrame) -> DataFrame:
+    """``run_outcomes`` from one row per call with its ``run_id``, ``good`` and ``article_count``."""
+    answers = judged_calls.groupBy("run_id").agg(
+        F.every("good").alias("all_good"), F.sum("article_count").alias("articles")
     )
     names_fit = [F.col(name).rlike(rf"\A{NAME_PATTERN}\z") for name in ("database_name", "table_name")]
     reason = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.identity import identified
 from broadsheet.functions.text import characters_left_out, clean_text, without_marker
 from broadsheet.functions.times import utc_day
 
@@ -22,7 +23,7 @@ def quality_profile(articles: DataFrame) -> DataFrame:
     faults["no_label"] = faults["no_author"] | faults["no_title"] | faults["no_time"]
     faults["off_date"] = utc_day("published_at") != F.col("batch_date")
     faults["from_future"] = F.col("published_at") > F.col("fetched_at")
-    return articles.groupBy("batch_date").agg(
+    return identified(articles).groupBy("batch_date").agg(
         F.count("*").alias("row_count"),
         (F.count("*") - F.count_distinct("article_id")).alias("repeated_rows"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.identity import identified
 from broadsheet.functions.text import TEXT_FIELDS, fingerprint
 from broadsheet.operators.joins import split_hot
 from broadsheet.operators.ordering import SLICE, ordered_slices
+from broadsheet.operators.scans import largest, over_earlier_rows, total
+from broadsheet.schemas import ORIGIN
 
 FETCH_ORDER = ("fetched_at", "article_id")
 
@@ -20,12 +23,26 @@ def revision_history(articles: DataFrame, task_sightings: int = TASK_SIGHTINGS)
     also when it returns to earlier text. Texts are compared by fingerprint and never shuffled.
     """
     text = fingerprint(*TEXT_FIELDS).alias("text")
-    sightings = articles.filter(F.col("url").isNotNull()).select("url", *FETCH_ORDER, "title", text)
+    sightings = identified(articles).filter(F.col("url").isNotNull()).select("url", *FETCH_ORDER, "title", text)
     ordinary, hot = split_hot(sightings, ["url"], task_sightings)
     history = _history_by_link(ordinary)
     return history if hot is None else history.unionByName(_history_in_slices(hot))
 
 
+def stored_versions(stored: DataFrame) -> DataFrame:
+    """The ``version`` of its link's text, from 1, that each ``article_id`` with a link shows.
+
+    For the rows of a stored table, in the order in which their lists were fetched.
+    """
+    order = ["fetched_at", *ORIGIN.names, "article_id"]
+    sighting = F.struct(*order, fingerprint(*TEXT_FIELDS).alias("text")).alias("sighting")
+    sightings = identified(stored).filter(F.col("url").isNotNull()).select("url", sighting).distinct()
+    compared = over_earlier_rows(sightings, ["url"], ["sighting"], previous=largest("sighting"))
+    starts = (~F.col("sighting.text").eqNullSafe(F.col("previous.text"))).cast("int")
+    counted = over_earlier_rows(compared.select("url", "sighting", starts.alias("starts")), ["url"], ["sighting"], earlier=total("starts"))
+    return counted.select("sighting.article_id", (F.col("earlier") + F.col("starts")).cast("int").alias("version"))
+
+
 def _history_by_link(sightings: DataFrame) -> DataFrame:
     """One shuffle by link serves every step. In fetch order, the copies of a row are neighbours."""
     in_order = Window.partitionBy("url").orderBy(*FETCH_ORDER)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.evaluation import once
+from broadsheet.functions.identity import identified
 from broadsheet.functions.text import clean_text, fingerprint, fold
 from broadsheet.operators.graphs import connected_components, pagerank
 from broadsheet.operators.joins import attach
@@ -25,7 +26,7 @@ def _linking_title() -> Column:
 
 def syndicated_stories(articles: DataFrame) -> DataFrame:
     """Cleaned texts that several publishers ran: who had each first, and until when it spread."""
-    texts = dated(articles).filter(F.col("source_name").isNotNull() & F.col("content").isNotNull())
+    texts = dated(identified(articles)).filter(F.col("source_name").isNotNull() & F.col("content").isNotNull())
     texts = texts.withColumn("text", once(F.trim(clean_text("content"))))
     prints = texts.filter(F.length("text") >= MIN_STORY_LENGTH).select(
         fingerprint("text").alias("story"),
@@ -63,6 +64,7 @@ def story_clusters(articles: DataFrame) -> DataFrame:
 
     Gives every article its story's smallest article id and the story's size.
     """
+    articles = identified(articles)
     long_content = F.when(F.length("content") >= MIN_LINKING_LENGTH, F.col("content"))
     ties = F.array(F.col("url"), _linking_title(), long_content)
     members = articles.select("article_id", F.posexplode(ties).alias("kind", "value"))

@@ -4,11 +4,15 @@ import argparse
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.analytics import quality, revisions, stories
 from broadsheet.arguments import Refused
+from broadsheet.models import sections, topics
 from broadsheet.operators.report import daily_report, to_json_lines
-from broadsheet.plans import audit, compaction, ingest, reloads
+from broadsheet.operators.search import PAGE_SIZE, SORT_KEYS
+from broadsheet.plans import audit, compaction, export, ingest, purge, reloads, replay
 from broadsheet.plans.backfill import Backfill
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.plans.outcome import SUCCESS, attempt
@@ -34,9 +38,27 @@ STREAMS = {
     "unanswered": (responses.UnansweredRuns, ["job_runs", "responses"], []),
 }
 
+# The analyses that run on a published table.
+ANALYSES = {
+    "stories": stories.story_clusters,
+    "syndication": stories.syndicated_stories,
+    "influence": stories.source_influence,
+    "revisions": revisions.revision_history,
+    "versions": revisions.stored_versions,
+    "quality": quality.quality_profile,
+    "topics": topics.discover_topics,
+}
+
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ArticleStore:
-    return ArticleStore(spark, args.root, args.database, args.table, digests=args.digests)
+    return ArticleStore(spark, args.root, args.database, args.table, digests=args.digests, buckets=args.buckets)
+
+
+def _output(result: DataFrame, args: argparse.Namespace) -> DataFrame | None:
+    if args.output:
+        result.write.parquet(args.output)
+        return None
+    return to_json_lines(result.limit(args.lines))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -47,10 +69,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load each day's newest matches in an archive, publish the table and report."""
+    """Load one page of each day's matches in an archive, publish the table and report."""
     archive = read_as(spark, args.archive, "articles")
     store = _store(spark, args)
-    return ingest.search_and_report(store, archive, args.phrase, args.first_day, args.last_day)
+    days, paging = (args.first_day, args.last_day), (args.page_size, args.page, args.sort_by)
+    return ingest.search_and_report(store, archive, args.phrase, *days, *paging)
+
+
+def _load_searches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the page that each saved search asks for, publish the table and report."""
+    archive, searches = read_as(spark, args.archive, "articles"), read_as(spark, args.searches, "saved_searches")
+    store = _store(spark, args)
+    store.publish_batches(ingest.load_saved_searches(store, archive, searches, args.date, args.sort_by))
+    return ingest.publish_report(store)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,11 +111,39 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report a stored table."""
     clean = _store(spark, args).clean
-    if not clean.exists():
-        raise Refused("no_table", clean.path)
-    clean.register()
-    rows = clean.read_month(*args.month) if args.month else clean.read()
-    return to_json_lines(daily_report(rows, args.label))
+    rows = clean.open()
+    return to_json_lines(daily_report(clean.read_month(*args.month) if args.month else rows, args.label))
+
+
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run an analysis over a stored table."""
+    return _output(ANALYSES[args.analysis](_store(spark, args).clean.open()), args)
+
+
+def _predict_sections(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Give every article of a stored table a section by a saved model."""
+    predicted = sections.predict(_store(spark, args).clean.open(), PipelineModel.load(args.model))
+    return _output(predicted.select("article_id", "url", "predicted_section"), args)
+
+
+def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite months of a stored table in place as time-ordered files."""
+    compaction.compact_table(_store(spark, args), args.month and map(tuple, args.month), args.max_files)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write chosen columns of a stored table as JSON lines, replacing the delivery of that name."""
+    columns = [column.partition("=") for column in args.columns]
+    renames = {old: new for old, renamed, new in columns if renamed}
+    export.export_table(_store(spark, args), args.delivery, [old for old, *_ in columns], renames)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase one publisher from a stored table, its digests and its published report."""
+    store = _store(spark, args)
+    store.clean.open()
+    purge.purge_source(store, args.source_id)
+    ingest.publish_report(store)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,10 +158,24 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return to_json_lines(counts.orderBy("batch_date"))
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out a log of runs, each into the database and table that it names."""
+    replay.replay_runs(read_as(spark, args.runs, "job_runs"), read_as(spark, args.responses, "responses"), args.output)
+
+
+def _train_sections(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn sections from all of editors' labels, and save the model."""
+    articles, labels = read_as(spark, args.archive, "articles"), read_as(spark, args.labels, "section_labels")
+    model = sections.train(articles, labels, args.min_articles)
+    if model is None:
+        raise Refused("no_labels", args.labels)
+    model.save(args.model)
+
+
 def _merge_links(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge fetches into a table with one current row per link."""
     sightings = reload_sightings if args.kind == "reloads" else article_sightings
-    CurrentArticles(spark, args.current).merge(sightings(read_as(spark, args.fetches, args.kind)))
+    CurrentArticles(spark, args.current, args.buckets).merge(sightings(read_as(spark, args.fetches, args.kind)))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,11 +203,7 @@ def _follow_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-        return None
-    return to_json_lines(result.limit(args.lines))
+    return _output(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _add_command(commands, name: str, run: Command) -> argparse.ArgumentParser:
@@ -148,6 +217,7 @@ def _add_store_command(commands, name: str, run: Command) -> argparse.ArgumentPa
     parser.add_argument("--root", required=True, help="folder that holds all zones")
     parser.add_argument("--database", required=True)
     parser.add_argument("--table", required=True)
+    parser.add_argument("--buckets", type=int, help="folders per batch date in a new raw zone")
     parser.add_argument(
         "--no-digests",
         dest="digests",
@@ -157,6 +227,11 @@ def _add_store_command(commands, name: str, run: Command) -> argparse.ArgumentPa
     return parser
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--lines", type=int, default=20, help="rows to print without --output")
+
+
 def _add_schedule(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running, such as "1 minute"; else stop once caught up')
 
@@ -175,6 +250,15 @@ def _add_store_commands(commands) -> None:
     search.add_argument("phrase")
     search.add_argument("first_day", help="yyyy-MM-dd")
     search.add_argument("last_day", help="yyyy-MM-dd, included")
+    search.add_argument("--sort-by", choices=SORT_KEYS, default=SORT_KEYS[0])
+    search.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    search.add_argument("--page", type=int, default=1)
+
+    saved = command("load-searches", _load_searches)
+    saved.add_argument("archive", help="Parquet table of articles")
+    saved.add_argument("searches", help="Parquet table of saved searches")
+    saved.add_argument("date", help="the batch date under which the pages are stored, yyyy-MM-dd")
+    saved.add_argument("--sort-by", choices=SORT_KEYS, default=SORT_KEYS[0])
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("archive", help="Parquet table of articles")
@@ -199,6 +283,24 @@ def _add_store_commands(commands) -> None:
     report.add_argument("--month", nargs=2, metavar=("YYYY", "MM"))
     report.add_argument("--label", choices=["following", "counted"], default="following")
 
+    analyse = command("analyse", _analyse)
+    analyse.add_argument("analysis", choices=list(ANALYSES))
+    _add_output(analyse)
+
+    predict = command("predict-sections", _predict_sections)
+    predict.add_argument("model", help="folder that train-sections wrote")
+    _add_output(predict)
+
+    compact = command("compact-table", _compact_table)
+    compact.add_argument("--month", nargs=2, action="append", metavar=("YYYY", "MM"), help="by default all")
+    compact.add_argument("--max-files", type=int, help="files per month")
+
+    deliver = command("export", _export)
+    deliver.add_argument("delivery", help="name of the delivery")
+    deliver.add_argument("columns", nargs="+", metavar="column[=new_name]")
+
+    command("purge", _purge).add_argument("source_id")
+
     check = command("audit", _audit)
     check.add_argument("--repair", action="store_true", help="rewrite the months that differ")
 
@@ -211,7 +313,19 @@ def _add_folder_commands(commands) -> None:
     saved.add_argument("output", help="new folder")
     saved.add_argument("--whole-files", action="store_true", help="each file is one body")
 
+    runs = command("replay", _replay)
+    runs.add_argument("runs", help="Parquet log of runs")
+    runs.add_argument("responses", help="Parquet log of responses")
+    runs.add_argument("output", help="folder of the replayed tables")
+
+    train = command("train-sections", _train_sections)
+    train.add_argument("archive", help="Parquet table of articles")
+    train.add_argument("labels", help="Parquet table of section labels")
+    train.add_argument("model", help="new folder")
+    train.add_argument("--min-articles", type=int, default=sections.MIN_ARTICLES, help="that must have a word")
+
     merge = command("merge-links", _merge_links)
+    merge.add_argument("--buckets", type=int, help="folders per month in a new table")
     merge.add_argument("kind", choices=["articles", "reloads"])
     merge.add_argument("fetches", help="Parquet table of that kind")
     merge.add_argument("current", help="folder of the table; created if absent")
@@ -231,8 +345,7 @@ def _add_folder_commands(commands) -> None:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    query.add_argument("--lines", type=int, default=20, help="rows to print without --output")
+    _add_output(query)
 
 
 def _parser() -> argparse.ArgumentParser:

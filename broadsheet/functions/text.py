@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 KEPT_CHARACTERS = " !\"#$%&'()*+,-./0123456789:;?" + string.ascii_letters
 
 # Java compiles characters that are listed one by one to a table lookup. Ranges become a chain of
-# predicates, which is some twenty times slower when several tasks share a JVM.
+# predicates, which is slower, most of all when many tasks share a JVM.
 UNWANTED_CHARACTERS = f"[^{re.escape(KEPT_CHARACTERS)}]+"
 
 # Shown in reports for articles whose publisher has no id.

@@ -5,19 +5,22 @@ the largest section when labels are few. Training adds up word counts per sectio
 needs no shuffle.
 """
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.identity import identified
 from broadsheet.functions.text import TEXT_FIELDS, article_words
 from broadsheet.operators.joins import attach
 from broadsheet.session import measured_checkpoint
 
-# A word is learned if this many labelled articles have it. The vocabulary bounds the model's size.
-MIN_ARTICLES_PER_WORD = 3
-VOCABULARY_SIZE = 1 << 17
+# Every word is hashed to one of these many features, which bounds the model without dropping any.
+FEATURES = 1 << 18
+
+# A feature counts if this many labelled articles have it.
+MIN_ARTICLES = 3
 
 # The labels of every fifth article id are held out, to measure the model on.
 HOLD_OUT_EVERY = 5
@@ -30,29 +33,26 @@ def split_labels(labels: DataFrame) -> DataFrame:
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    """Every article also gets an empty word, so that the vocabulary is never empty."""
-    return articles.withColumn("words", F.array_union(article_words(), F.array(F.lit(""))))
+    return articles.withColumn("words", article_words())
 
 
-def train(articles: DataFrame, labels: DataFrame) -> PipelineModel | None:
+def train(
+    articles: DataFrame, labels: DataFrame, min_articles: int = MIN_ARTICLES, features: int = FEATURES
+) -> PipelineModel | None:
     """A model of ``section`` from all of ``labels``; None if none of them names an article."""
-    texts = articles.select("article_id", *TEXT_FIELDS)
+    texts = identified(articles).select("article_id", *TEXT_FIELDS)
     labelled = attach(texts, labels.select("article_id", "section"), ["article_id"]).distinct()
     examples, size = measured_checkpoint(_with_words(labelled).select("section", "words"), rows=F.count("*"))
     if not size["rows"]:
         return None
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=min(MIN_ARTICLES_PER_WORD, size["rows"]),
-        vocabSize=VOCABULARY_SIZE,
-    ).fit(examples)
-    indexer = StringIndexer(inputCol="section", outputCol="label", stringOrderType="alphabetAsc")
-    sections = indexer.fit(examples)
-    learner = NaiveBayes(modelType="complement", probabilityCol="")
-    bayes = learner.fit(sections.transform(vocabulary.transform(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections.labels)
-    return PipelineModel([vocabulary, bayes, naming])
+    sections = StringIndexer(inputCol="section", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    stages = [
+        HashingTF(inputCol="words", outputCol="present", numFeatures=features, binary=True),
+        IDF(inputCol="present", outputCol="features", minDocFreq=min_articles),
+        NaiveBayes(modelType="complement", probabilityCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections.labels),
+    ]
+    return Pipeline(stages=stages).fit(sections.transform(examples))
 
 
 def predict(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -71,6 +71,6 @@ def classify(articles: DataFrame, labels: DataFrame, model_path: str) -> DataFra
     model = train(articles, splits.filter(F.col("split") == "train"))
     if model is not None:
         model.save(model_path)
-    predictions = predict(articles, model).select("article_id", "predicted_section").distinct()
+    predictions = predict(identified(articles), model).select("article_id", "predicted_section").distinct()
     marked = predictions.join(splits, "article_id", "left").fillna({"split": "unlabelled"})
     return marked.select("article_id", "split", "predicted_section")

@@ -5,6 +5,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.identity import identified
 from broadsheet.functions.text import article_words
 from broadsheet.operators.joins import attach
 from broadsheet.operators.ordering import first_rows
@@ -13,29 +14,36 @@ from broadsheet.session import checkpoint
 TOPICS = 7
 TERMS_PER_TOPIC = 5
 
-# Words in fewer or more of the articles than these shares say little about a topic.
+# Words in fewer or more of the articles than these shares say little about a topic. The lower share
+# alone bounds the vocabulary, at 500 times the words of an average article, so none is cut by rank.
 RARE_SHARE, COMMON_SHARE = 0.002, 0.2
+ALL_WORDS = 2**31 - 1
 ITERATIONS_PER_SPLIT = 12
 
 
 def discover_topics(
-    articles: DataFrame, topics: int = TOPICS, terms: int = TERMS_PER_TOPIC, seed: int = 0
+    articles: DataFrame,
+    topics: int = TOPICS,
+    terms: int = TERMS_PER_TOPIC,
+    seed: int = 0,
+    shares: tuple[float, float] = (RARE_SHARE, COMMON_SHARE),
 ) -> DataFrame:
     """One row per article id: its ``topic``, from 0, and that topic's ``topic_terms``."""
-    worded = articles.select("article_id", F.array_distinct(article_words()).alias("words"))
+    worded = identified(articles).select("article_id", F.array_distinct(article_words()).alias("words"))
     documents = checkpoint(worded.dropDuplicates(["article_id"]))
-    assigned = checkpoint(assign_topics(documents, topics, seed))
+    assigned = checkpoint(assign_topics(documents, topics, seed, shares))
     named = attach(assigned.drop("words"), F.broadcast(typical_terms(assigned, terms)), ["topic"], "left")
     return named.withColumn("topic_terms", F.coalesce("topic_terms", F.array()))
 
 
-def assign_topics(documents: DataFrame, topics: int, seed: int) -> DataFrame:
+def assign_topics(documents: DataFrame, topics: int, seed: int, shares: tuple[float, float]) -> DataFrame:
     """Add a ``topic`` to rows with ``words``, by clustering their unit-length TF-IDF vectors.
 
     Bisecting k-means splits each cluster from its own centre. Plain k-means starts from single
     articles, which on short texts tends to end with one large cluster and several tiny ones.
     """
-    counting = CountVectorizer(inputCol="words", outputCol="tf", minDF=RARE_SHARE, maxDF=COMMON_SHARE)
+    rare, common = shares
+    counting = CountVectorizer(inputCol="words", outputCol="tf", minDF=rare, maxDF=common, vocabSize=ALL_WORDS)
     vocabulary = None if documents.isEmpty() else counting.fit(documents)
     if vocabulary is None or not vocabulary.vocabulary:
         return documents.withColumn("topic", F.lit(0))

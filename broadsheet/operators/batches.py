@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.identity import RELOAD, entry_id
 from broadsheet.functions.text import TEXT_FIELDS, fingerprint
 from broadsheet.operators import report
 from broadsheet.operators.enrich import flatten_source
@@ -21,12 +22,16 @@ def winning_reloads(reloads: DataFrame) -> DataFrame:
 
 
 def reload_articles(reloads: DataFrame) -> DataFrame:
-    """One row per list entry, with its batch, its reload and its ``place`` in the list from 0."""
-    entries = reloads.select(
-        *BATCH_KEY, *RELOAD_ORDER, F.posexplode("article_list").alias("place", "entry")
-    )
+    """One row per list entry, with its id, its batch, its reload and its ``position`` in the list from 1."""
+    entries = reloads.select(*BATCH_KEY, *RELOAD_ORDER, F.posexplode("article_list").alias("index", "entry"))
+    fetch_id, position = F.col("reload_id"), F.col("index") + 1
     return entries.select(
-        F.lit(None).cast("long").alias("article_id"), *BATCH_KEY, *RELOAD_ORDER, "place", "entry.*"
+        entry_id(RELOAD, fetch_id, position).alias("article_id"),
+        *BATCH_KEY,
+        "fetched_at",
+        fetch_id.alias("fetch_id"),
+        position.alias("position"),
+        "entry.*",
     )
 
 

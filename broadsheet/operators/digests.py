@@ -4,15 +4,16 @@ Cleaning deletes line feeds, ``~`` and ``=``, so a digest splits back into its t
 separator.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import attach, split_hot
+from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import page_number, with_positions
 from broadsheet.schemas import BATCH_KEY, DIGEST_COLUMNS
-from broadsheet.session import checkpoint
+from broadsheet.session import checkpoint, measured_checkpoint
 
 # What stands between two texts in a day's digest and in a source's digest.
 DAY_SEPARATOR = "\n~\n"
@@ -28,16 +29,20 @@ RUNNING_DIGESTS = {
 READING_ORDER = ("published_at", "url", "article_clean")
 PIECE_SIZE = 100
 
-# A batch of this many rows yields about 100 MB of digests. Larger ones are shared among tasks.
+# A task makes about this many bytes of digests. A batch that makes more, or has more rows than a
+# share, is shared among tasks.
+TASK_BYTES = 128 << 20
 SHARE_SIZE = 1_000
+SEPARATOR_BYTES = len(SOURCE_SEPARATOR)
 
 
 def with_running_digests(
     enriched: DataFrame,
     names: Collection[str] = DIGEST_COLUMNS,
     *,
-    by_date: bool = False,
+    folders: Sequence[str] = (),
     share_size: int = SHARE_SIZE,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Give each row the texts of its batch and group that were published no later than itself.
 
@@ -45,28 +50,49 @@ def with_running_digests(
     A group of n rows yields about n²/2 texts by definition, which is why the scope is one batch,
     that is one page of results. For whole days or sources use ``digest_pieces``.
 
-    Batches of ordinary size are shuffled once for all the digests in ``names``. With ``by_date``
-    each task gets a range of batch dates, so that a write by date makes few files.
+    Digests are many times larger than their input, by which Spark would size the tasks. So a first
+    pass estimates each batch's output, and that sets the number of tasks. Batches of ordinary size
+    are shuffled once for all the digests in ``names``. ``folders`` names columns that follow from
+    the batch; each task then gets a range of them, so that a write by those makes few files.
     """
     wanted = [name for name in RUNNING_DIGESTS if name in names]
-    rows, large = split_hot(enriched.drop(*wanted), BATCH_KEY, share_size)
-    rows = rows.repartitionByRange(*BATCH_KEY) if by_date else rows.repartition(*BATCH_KEY)
+    key = [*folders, *BATCH_KEY]
+    rows = enriched.drop(*wanted)
+    batch = F.xxhash64(*BATCH_KEY).alias("_batch")
+    sizes = rows.groupBy(batch).agg(F.count("*").alias("rows"), _text_bytes("content").alias("bytes"))
+    output = F.col("rows") * F.col("bytes") / 2 * len(wanted)
+    is_large = (F.col("rows") > share_size) | (output > task_bytes)
+    measures = {"ordinary": F.sum(F.when(~is_large, output)), "large": F.sum(F.when(is_large, output))}
+    sizes, made = measured_checkpoint(sizes, **measures)
+
+    def tasks(kind: str) -> int:
+        return max(math.ceil((made[kind] or 0) / task_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+
+    large = None
+    if made["large"] is not None:
+        listed, marked = broadcast_if_small(sizes.filter(is_large).select("_batch")), rows.select("*", batch)
+        rows, large = (attach(marked, listed, ["_batch"], how).drop("_batch") for how in ("left_anti", "left_semi"))
+    rows = (rows.repartitionByRange if folders else rows.repartition)(tasks("ordinary"), *key)
     for name in wanted:
-        rows = _digest_in_window(rows, name)
+        rows = _digest_in_window(rows, key, name)
     if large is None:
         return rows
 
     # The numbers that deal rows to shares are saved, so that a retried task deals the same way.
     shared = numbered = checkpoint(large.withColumn("_row", F.monotonically_increasing_id()))
     for name in wanted:
-        shared = _digest_in_shares(shared, numbered, name, share_size)
+        shared = _digest_in_shares(shared, numbered, name, share_size, task_bytes, tasks("large"))
     return rows.unionByName(shared.drop("_row"))
 
 
-def _digest_in_window(rows: DataFrame, name: str) -> DataFrame:
+def _text_bytes(text: str) -> Column:
+    return F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("double") + SEPARATOR_BYTES)
+
+
+def _digest_in_window(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """A group's list of texts is built once, already in order; each row takes the start of it."""
     group, separator = RUNNING_DIGESTS[name]
-    peers = Window.partitionBy(*BATCH_KEY, group)
+    peers = Window.partitionBy(*key, group)
     everything = peers.orderBy(*READING_ORDER).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
@@ -76,30 +102,38 @@ def _digest_in_window(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("_so_far", so_far).withColumn(name, digest).drop("_so_far")
 
 
-def _digest_in_shares(rows: DataFrame, members: DataFrame, name: str, share_size: int) -> DataFrame:
-    """Deal each group's ``rows`` to shares, and send every share a copy of the group's texts.
+def _digest_in_shares(
+    rows: DataFrame, members: DataFrame, name: str, share_size: int, task_bytes: int, tasks: int
+) -> DataFrame:
+    """Deal each group's ``rows`` to shares, and send each share the texts that its rows need.
 
-    Those texts are no larger than the digest of the group's last row. The number of tasks is fixed
-    because adaptive execution would size them by their input, which here is the small side.
+    Those are the texts up to the share's latest row, so they are no larger than that row's own
+    digest. Texts travel in chunks of one published time, and are put together only in the share.
     """
     group, separator = RUNNING_DIGESTS[name]
-    key = F.to_json(F.struct(*BATCH_KEY, group))
-    text = F.when(F.col("article_clean").isNotNull(), F.struct(*READING_ORDER))
-    groups = members.groupBy(key.alias("_group")).agg(
-        F.sort_array(F.collect_list(text)).alias("_texts"),
-        F.ceil(F.count("*") / share_size).alias("_shares"),
-    )
-    share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share")
-    copies = groups.select("_group", "_texts", share)
-
-    sized = attach(rows.withColumn("_group", key), groups.drop("_texts"), ["_group"])
-    dealt = sized.withColumn("_share", F.pmod(F.xxhash64("_row"), F.col("_shares")))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = dealt.repartition(tasks, "_group", "_share").join(copies, ["_group", "_share"])
-    so_far = F.filter(
-        "_texts", lambda t: t.published_at.isNull() | (t.published_at <= F.col("published_at"))
-    )
-    digest = F.array_join(so_far.getField("article_clean"), separator)
+    key = F.to_json(F.struct(*BATCH_KEY, group)).alias("_group")
+    by_size = F.count("*") * _text_bytes("article_clean") / task_bytes
+    shares = F.ceil(F.least(F.greatest(F.count("*") / share_size, by_size), F.count("*")))
+    counts = broadcast_if_small(members.groupBy(key).agg(shares.alias("_shares")))
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        sized = attach(frame.select("*", key), counts, ["_group"])
+        return sized.withColumn("_share", F.pmod(F.xxhash64("_row"), F.col("_shares")))
+
+    def up_to(time: Column, end: str) -> Column:
+        return time.isNull() | (time <= F.col(end))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*READING_ORDER)))["article_clean"]
+    chunks = members.filter(F.col("article_clean").isNotNull()).groupBy(key, "published_at")
+    chunks = chunks.agg(F.array_join(in_order, separator).alias("text"))
+    reach = dealt(members).groupBy("_group", "_share").agg(F.max("published_at").alias("_until"))
+    needed = attach(chunks, reach, ["_group"]).filter(up_to(F.col("published_at"), "_until"))
+    prefixes = needed.repartition(tasks, "_group", "_share").groupBy("_group", "_share")
+    prefixes = prefixes.agg(F.sort_array(F.collect_list(F.struct("published_at", "text"))).alias("_chunks"))
+
+    joined = dealt(rows).repartition(tasks, "_group", "_share").join(prefixes.hint("merge"), ["_group", "_share"], "left")
+    so_far = F.filter("_chunks", lambda chunk: up_to(chunk["published_at"], "published_at"))
+    digest = F.coalesce(F.array_join(so_far["text"], separator), F.lit(""))
     return joined.select(*rows.columns, digest.alias(name))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import braced_label, clean_text
 from broadsheet.functions.times import date_key
 from broadsheet.operators.digests import with_running_digests
-from broadsheet.schemas import DIGEST_COLUMNS
+from broadsheet.schemas import DIGEST_COLUMNS, ORIGIN
 
 
 def flatten_source(articles: DataFrame) -> DataFrame:
@@ -27,10 +27,16 @@ def with_date_parts(articles: DataFrame) -> DataFrame:
 def enrich(articles: DataFrame, *, digests: bool = False) -> DataFrame:
     """Add date keys, label, cleaned text, flat source columns and the two digest columns.
 
-    Without ``digests`` those two are null, nothing is shuffled and the output grows linearly.
+    Without ``digests`` those two are null, nothing is shuffled and the output grows linearly. Rows
+    that do not say which list they came from get nulls for that too.
     """
+    origin = {
+        field.name: (F.col(field.name) if field.name in articles.columns else F.lit(None)).cast(field.dataType)
+        for field in ORIGIN
+    }
     enriched = flatten_source(with_date_parts(articles)).withColumns(
         {
+            **origin,
             "custom_field": braced_label("author", "title", "date_col"),
             "article_clean": clean_text("content"),
             **dict.fromkeys(DIGEST_COLUMNS, F.lit(None).cast("string")),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.arguments import Day, check_date, check_page, check_phrase
+from broadsheet.arguments import Day, Refused, check_date, check_page, check_phrase
 from broadsheet.functions.text import TEXT_FIELDS, is_blank
 from broadsheet.functions.times import start_of, utc_day
 from broadsheet.operators.joins import attach
@@ -12,6 +12,7 @@ from broadsheet.operators.ordering import Order, first_rows, page_number, with_p
 from broadsheet.session import checkpoint
 
 PAGE_SIZE = 100
+SORT_KEYS = ("published_at", "relevance")
 
 # Relevance is BM25F (Robertson, Zaragoza and Taylor, 2004) with the phrase as its only term.
 FIELD_WEIGHTS = {"title": 3.0, "description": 1.5, "content": 1.0}
@@ -42,9 +43,17 @@ def search(
     return filter_phrase(filter_date_range(articles, first_day, last_day), phrase)
 
 
+def check_sort_key(sort_by: str) -> str:
+    """One of the keys by which a search can be ordered."""
+    if sort_by not in SORT_KEYS:
+        raise Refused("bad_sort_key", sort_by)
+    return sort_by
+
+
 def result_order(sort_by: str = "published_at") -> list[Column]:
-    """Highest ``sort_by`` first, then by link and id, so that pages are repeatable."""
-    return [F.desc_nulls_last(sort_by), F.asc_nulls_last("url"), F.asc_nulls_last("article_id")]
+    """Highest ``sort_by`` first, then the newest, then by link and id, so that pages are repeatable."""
+    highest = map(F.desc_nulls_last, dict.fromkeys([sort_by, "published_at"]))
+    return [*highest, F.asc_nulls_last("url"), F.asc_nulls_last("article_id")]
 
 
 def sort_articles(articles: DataFrame, sort_by: str = "published_at") -> DataFrame:
@@ -113,7 +122,7 @@ def run_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     Gives each search's requested page, and ``total_results`` over all its pages. A search that
     asks for a page or a size below 1 gets no rows.
     """
-    requests = _paged(searches)
+    requests = paged_searches(searches)
     matches = match_searches(within_reach(articles, requests), requests)
     pages = _requested_pages(matches, requests, result_order(), "published_at")
     return pages.select("search_id", "position", "article_id", "total_results")
@@ -125,27 +134,31 @@ def run_searches_by_relevance(articles: DataFrame, searches: DataFrame) -> DataF
     A mention counts most in the title, and less in a field that is longer than is usual in the
     archive. Further mentions add less and less, so scores lie between 0 and 1.
     """
-    requests = _paged(searches)
-    usual = articles.agg(*(F.avg(F.length(field)).alias(field) for field in TEXT_FIELDS)).first()
+    requests = paged_searches(searches)
+    matches = match_searches(within_reach(articles, requests), requests)
+    scored = matches.withColumn("score", relevance(articles, F.col("needle")))
+    pages = _requested_pages(scored, requests, result_order("score"), "published_at", "score")
+    return pages.select("search_id", "position", "article_id", "score", "total_results")
+
+
+def relevance(archive: DataFrame, needle: Column) -> Column:
+    """How well a row answers the lower-cased ``needle``, by the usual field lengths of ``archive``."""
+    usual = archive.agg(*(F.avg(F.length(field)).alias(field) for field in TEXT_FIELDS)).first()
     weight = sum(
-        FIELD_WEIGHTS[field] * _mentions_for_length(field, usual[field] or 1.0)
-        for field in TEXT_FIELDS
+        FIELD_WEIGHTS[field] * _mentions_for_length(field, needle, usual[field] or 1.0) for field in TEXT_FIELDS
     )
-    score = F.round(1 - SATURATION / (weight + SATURATION), 6)
-    matches = match_searches(within_reach(articles, requests), requests).withColumn("score", score)
-    order = [F.desc("score"), *result_order()]
-    pages = _requested_pages(matches, requests, order, "published_at", "score")
-    return pages.select("search_id", "position", "article_id", "score", "total_results")
+    return F.round(1 - SATURATION / (weight + SATURATION), 6)
 
 
-def _mentions_for_length(field: str, usual_length: float) -> Column:
+def _mentions_for_length(field: str, needle: Column, usual_length: float) -> Column:
     text = F.lower(field)
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.col("needle")))
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, needle))
     norm = 1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.length(field) / usual_length
-    return F.coalesce(removed / F.octet_length("needle") / norm, F.lit(0.0))
+    return F.coalesce(removed / F.octet_length(needle) / norm, F.lit(0.0))
 
 
-def _paged(searches: DataFrame) -> DataFrame:
+def paged_searches(searches: DataFrame) -> DataFrame:
+    """The usable searches that ask for a page and a size of at least 1."""
     return usable_searches(searches).filter((F.col("wanted_page") > 0) & (F.col("page_size") > 0))
 
 

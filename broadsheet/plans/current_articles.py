@@ -20,7 +20,7 @@ SPAN = record(first_fetched_at=TIME, last_fetched_at=TIME)
 TIE_BREAK = record(from_reload=FLAG, sighting_id=LONG, place=INT)
 
 # Links are filed under the month they were first seen in. Most updates concern recent links, so a
-# merge rewrites few folders.
+# merge rewrites few folders. A month may be divided into buckets by a hash of the link.
 FOLDER_KEY = "first_month"
 ROW = record(record(url=TEXT), VALUES, SPAN, TIE_BREAK, first_month=TEXT)
 
@@ -33,7 +33,7 @@ def article_sightings(articles: DataFrame) -> DataFrame:
 def reload_sightings(reloads: DataFrame) -> DataFrame:
     """The entries of all reloads, superseded ones too, as sightings of their link."""
     entries = reload_articles(reloads)
-    return _sightings(entries, from_reload=True, sighting_id="reload_id", place=F.col("place"))
+    return _sightings(entries, from_reload=True, sighting_id="fetch_id", place=F.col("position"))
 
 
 def _sightings(rows: DataFrame, from_reload: bool, sighting_id: str, place: Column) -> DataFrame:
@@ -64,40 +64,49 @@ def _one_per_link(sightings: DataFrame) -> DataFrame:
 class CurrentArticles:
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
     def read(self) -> DataFrame:
         """Every link with the values of its newest sighting, and when it was first and last seen."""
-        return self._stored().select("url", *VALUES.names, *SPAN.names)
+        return files.read_parquet(self.spark, self.path, ROW).select("url", *VALUES.names, *SPAN.names)
 
     def build(self, sightings: DataFrame) -> None:
         """Create the table from ``sightings``. It must not exist yet; ``merge`` adds to one that does."""
-        files.create(_one_per_link(sightings), self.path, [FOLDER_KEY])
+        bucket = self._bucket()
+        keys = [FOLDER_KEY, *bucket]
+        files.create(files.by_folder(_one_per_link(sightings).withColumns(bucket), *keys), self.path, keys)
 
     def merge(self, sightings: DataFrame) -> None:
         """Update known links and insert new ones. Nothing is deleted; merging again changes nothing.
 
-        A scan of the link column finds the months to rewrite. In those, only the rows of the
-        incoming links are shuffled, unless the links are too many to broadcast. The new months are
-        saved before they replace the old, and the next merge finishes one that died in between.
+        A scan of the link column in the incoming links' buckets finds the folders to rewrite. In
+        those, only the rows of the incoming links are shuffled, unless the links are too many to
+        broadcast. The new folders are saved before they replace the old, and the next merge finishes
+        one that died in between.
         """
         copies = SafetyCopies(self.spark, self.path, ROW)
         copies.restore(lambda saved: self._replace(*self._merged(saved)))
-        rows, months = self._merged(sightings)
+        rows, folders = self._merged(sightings)
         with copies.of(rows) as saved:
-            self._replace(saved, months)
+            self._replace(saved, folders)
 
-    def _merged(self, sightings: DataFrame) -> tuple[DataFrame, set[str]]:
-        """The new content of the months that ``sightings`` touch, and those months."""
-        incoming = checkpoint(_one_per_link(sightings))
+    def _merged(self, sightings: DataFrame) -> tuple[DataFrame, set[files.Folder]]:
+        """The new content of the folders that ``sightings`` touch, and those folders."""
+        bucket = self._bucket()
+        keys = [FOLDER_KEY, *bucket]
+        incoming = checkpoint(_one_per_link(sightings).withColumns(bucket))
         links = broadcast_if_small(incoming.select("url"))
-        known = attach(self._stored(), links, ["url"], "left_semi")
-        months = files.distinct_values(known.unionByName(incoming), FOLDER_KEY)
-        stored = self._stored().filter(F.col(FOLDER_KEY).isin(sorted(months)))
+        stored = files.read_parquet(self.spark, self.path, record(ROW, **dict.fromkeys(bucket, LONG)))
+        for name in bucket:
+            stored = stored.filter(F.col(name).isin(sorted(map(int, files.distinct_values(incoming, name)))))
+        folders = files.folders_of(attach(stored, links, ["url"], "left_semi").unionByName(incoming), keys)
+        stored = stored.filter(F.concat_ws("/", *keys).isin(sorted(map("/".join, folders))))
         merged = _one_per_link(attach(stored, links, ["url"], "left_semi").unionByName(incoming))
-        return attach(stored, links, ["url"], "left_anti").unionByName(merged), months
+        return attach(stored, links, ["url"], "left_anti").select(ROW.names).unionByName(merged), folders
 
-    def _replace(self, rows: DataFrame, months: set[str]) -> None:
-        files.replace_partitions(rows, self.path, FOLDER_KEY, months)
+    def _replace(self, rows: DataFrame, folders: set[files.Folder]) -> None:
+        bucket = self._bucket()
+        files.replace_folders(rows.withColumns(bucket), self.path, [FOLDER_KEY, *bucket], folders)
 
-    def _stored(self) -> DataFrame:
-        return files.read_parquet(self.spark, self.path, ROW)
+    def _bucket(self) -> dict[str, Column]:
+        return files.bucket_columns(files.bucket_count(self.spark, self.path, FOLDER_KEY, self.buckets), "url")

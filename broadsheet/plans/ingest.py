@@ -1,22 +1,21 @@
 """Load jobs: from logged responses, saved files or a search of the archive to a daily report."""
 
-import uuid
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.arguments import Day, Refused, check_date, check_phrase
+from broadsheet.arguments import Day, Refused, check_date, check_page, check_phrase
 from broadsheet.functions.times import utc_day
 from broadsheet.operators import report, search
-from broadsheet.operators.joins import attach
+from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import with_positions
 from broadsheet.plans.outcome import RunResult, attempt
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import ARTICLE, BATCH_KEY, LINEAGE, REJECT, SEARCH_KEY
-from broadsheet.session import checkpoint, scratch_table
+from broadsheet.schemas import ARTICLE, BATCH_KEY, LINEAGE, ORIGIN, REJECT, SEARCH_KEY
+from broadsheet.session import checkpoint, scratch_space
 from broadsheet.sources import files, responses
 
+LOADED_COLUMNS = [*LINEAGE.names, *ORIGIN.names, *ARTICLE.names]
+
 
 def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> DataFrame:
     """Store the latest good response of each batch, and set aside what cannot be stored.
@@ -26,15 +25,16 @@ def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool
     and in any order. Returns the keys of the batches that were replaced.
     """
     ledger = store.applied_responses
-    parsed = scratch_table(responses.parse(ledger.compare(responses.deciding_responses(calls))))
-    _set_aside(store, responses.rejects(parsed))
-    good = parsed.filter(F.col("reason").isNull())
-    if require_good and good.isEmpty():
-        raise Refused("no_good_response", "nothing to load for the phrase and date")
-    current = good.filter(~F.col("outdated"))
-    loaded = current.filter(F.coalesce("position", F.lit(1)) == 1)
-    articles = responses.accepted_articles(current).withColumn("article_id", F.lit(None).cast("long"))
-    store.load(articles.select(*LINEAGE.names, *ARTICLE.names), batches=loaded)
+    with scratch_space(store.spark) as saved:
+        parsed = saved(responses.parse_deliveries(calls))
+        deciding = broadcast_if_small(ledger.compare(responses.deciding_deliveries(parsed)))
+        _set_aside(store, responses.rejects(attach(parsed, deciding, ["delivery"], "left_semi")))
+        good = deciding.filter(F.col("reason").isNull())
+        if require_good and good.isEmpty():
+            raise Refused("no_good_response", "nothing to load for the phrase and date")
+        loaded = good.filter(~F.col("outdated"))
+        articles = responses.accepted_articles(attach(parsed, loaded, ["delivery"], "left_semi"))
+        store.load(articles.select(LOADED_COLUMNS), batches=loaded)
     ledger.add(loaded)
     return loaded.select(*BATCH_KEY)
 
@@ -58,34 +58,61 @@ def load_search(
     first_day: Day,
     last_day: Day,
     page_size: int = search.PAGE_SIZE,
+    page: int = 1,
+    sort_by: str = "published_at",
 ) -> None:
-    """Answer a search from the archive: each day's newest ``page_size`` matches are one batch.
+    """Answer a search from the archive: one ``page`` of each day's matches is one batch.
 
-    A day in the range without matches is emptied, like a batch whose response lists nothing.
+    Matches are ordered by ``published_at``, newest first, or by ``relevance``. A day in the range
+    without that page is emptied, like a batch whose response lists nothing.
     """
     first_day, last_day = check_date(first_day), check_date(last_day)
-    batch = {"phrase": F.lit(phrase), "page": F.lit(1)}
+    check_page(page, page_size)
+    batch = {"phrase": F.lit(phrase), "page": F.lit(page)}
     matches = search.search(archive, phrase, first_day, last_day).withColumns(
-        batch | {"batch_date": utc_day("published_at")}
+        batch | {"batch_date": utc_day("published_at"), "fetch_id": F.lit(None)}
     )
-    kept = search.take_page(matches, 1, page_size, group=("batch_date",))
+    if search.check_sort_key(sort_by) == "relevance":
+        matches = matches.withColumn(sort_by, search.relevance(archive, F.lower(F.lit(phrase))))
+    kept = search.take_page(matches, page, page_size, group=("batch_date",), sort_by=sort_by)
     days = store.spark.range(max((last_day - first_day).days + 1, 0)).withColumns(
         batch | {"batch_date": F.date_add(F.lit(first_day), F.col("id").cast("int"))}
     )
-    store.load(checkpoint(kept.select(*LINEAGE.names, *ARTICLE.names)), batches=days)
+    store.load(checkpoint(kept.select(LOADED_COLUMNS)), batches=days)
+
+
+def load_saved_searches(
+    store: ArticleStore, archive: DataFrame, searches: DataFrame, day: Day, sort_by: str = "published_at"
+) -> DataFrame:
+    """Store the page that each saved search asks for as a batch of ``day``; returns the batches' keys.
+
+    A batch's phrase is ``<search_id>: <phrase>``, so two searches for one phrase never replace each
+    other. Each row has its search as ``fetch_id`` and its rank among all matches as ``position``.
+    """
+    day = check_date(day)
+    by_relevance = search.check_sort_key(sort_by) == "relevance"
+    pages = (search.run_searches_by_relevance if by_relevance else search.run_searches)(archive, searches)
+    pages = broadcast_if_small(pages.select("search_id", "position", "article_id"))
+    batches = search.paged_searches(searches).select(
+        "search_id",
+        F.concat_ws(": ", "search_id", "needle").alias("phrase"),
+        F.lit(day).alias("batch_date"),
+        F.col("wanted_page").cast("int").alias("page"),
+    )
+    found = attach(archive.drop(*BATCH_KEY, *ORIGIN.names), pages, ["article_id"], "left_semi")
+    rows = attach(pages, found.dropDuplicates(["article_id"]), ["article_id"]).join(batches, "search_id")
+    store.load(checkpoint(rows.withColumn("fetch_id", F.col("search_id")).select(LOADED_COLUMNS)), batches)
+    return batches.select(*BATCH_KEY)
 
 
 def publish_report(store: ArticleStore) -> DataFrame:
-    """Write the clean table's daily report as JSON lines in day order, and return those lines.
+    """Replace the table's published report by its current one, as JSON lines in day order; returns those.
 
-    Every run writes to a folder of its own, named by its time, so earlier reports stay as they were
-    published. If the store keeps its report, the table is not read again.
+    If the store keeps its report, the table is not read again.
     """
-    path = f"{store.folder('report_json')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
     days = store.report.read() if store.report.exists() else report.daily_report(store.clean.read())
-    report.to_json_lines(days).write.text(path)
-    in_order = [F.get_json_object("value", f"$.{key}") for key in report.REPORT_ORDER]
-    return store.spark.read.text(path).orderBy(in_order)
+    lines = files.replace_lines(report.to_json_lines(days), store.folder("report_json"), "report", "daily")
+    return lines.orderBy([F.get_json_object("value", f"$.{key}") for key in report.REPORT_ORDER])
 
 
 def ingest_and_report(
@@ -118,10 +145,17 @@ def ingest_and_report(
 
 
 def search_and_report(
-    store: ArticleStore, archive: DataFrame, phrase: str, first_day: Day, last_day: Day
+    store: ArticleStore,
+    archive: DataFrame,
+    phrase: str,
+    first_day: Day,
+    last_day: Day,
+    page_size: int = search.PAGE_SIZE,
+    page: int = 1,
+    sort_by: str = "published_at",
 ) -> DataFrame:
     """Like ``ingest_and_report``, with a search of the archive in place of the service."""
-    load_search(store, archive, phrase, first_day, last_day)
+    load_search(store, archive, phrase, first_day, last_day, page_size, page, sort_by)
     store.publish()
     return publish_report(store)
 
@@ -171,16 +205,18 @@ def load_response_files(
     """
     lines = responses.read_response_lines(spark, inbox, whole_files=whole_files)
     bad_line = F.when(F.col("entries").isNull(), F.col("line")).alias("line")
-    parsed = scratch_table(responses.parse(lines.select("batch_date", bad_line, "entries")))
     is_entry = F.col("position").isNotNull()
-    files.create(parsed.select("batch_date", "line").dropna(subset="line"), f"{folder}/bad_lines")
-    files.create(parsed.filter(is_entry).drop("line", "entry"), f"{folder}/articles")
-    return parsed.groupBy("batch_date").agg(
-        F.count_if(~is_entry | (F.col("position") == 1)).alias("lines"),
-        F.count("line").alias("bad_lines"),
-        F.count("position").alias("articles"),
-        F.count("source.id").alias("with_source_id"),
-    )
+    with scratch_space(spark) as saved:
+        parsed = saved(responses.parse(lines.select("batch_date", bad_line, "entries")))
+        files.create(parsed.select("batch_date", "line").dropna(subset="line"), f"{folder}/bad_lines")
+        files.create(parsed.filter(is_entry).drop("line", "entry"), f"{folder}/articles")
+        counts = parsed.groupBy("batch_date").agg(
+            F.count_if(~is_entry | (F.col("position") == 1)).alias("lines"),
+            F.count("line").alias("bad_lines"),
+            F.count("position").alias("articles"),
+            F.count("source.id").alias("with_source_id"),
+        )
+        return checkpoint(counts)
 
 
 def assemble_searches(calls: DataFrame) -> DataFrame:

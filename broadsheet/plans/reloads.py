@@ -1,32 +1,15 @@
 """Jobs that apply reloads to what is stored: in full, or only where something changes."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
-from broadsheet.operators.enrich import enrich
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import BATCH_KEY
 from broadsheet.session import checkpoint
 from broadsheet.sources.clean_table import Month
 
 
-@dataclass(frozen=True)
-class PendingReloads:
-    """The reloads that win: the ``keys`` of their batches, and the ``articles`` those now hold."""
-
-    keys: DataFrame
-    articles: DataFrame
-
-    @classmethod
-    def of(cls, reloads: DataFrame) -> "PendingReloads":
-        """Choose the winners once, for all the steps that apply them."""
-        winners = checkpoint(batches.winning_reloads(reloads))
-        return cls(batches.batch_keys(winners), batches.reload_articles(winners))
-
-
 def load_reloads(store: ArticleStore, reloads: DataFrame) -> DataFrame:
     """Replace the reloaded batches in the raw zone, but never by an older reload; returns their keys.
 
@@ -48,13 +31,3 @@ def apply_reloads(store: ArticleStore, reloads: DataFrame) -> None:
 def apply_reloads_incrementally(store: ArticleStore, reloads: DataFrame) -> set[Month]:
     """Bring raw zone, stored report and clean table up to date, rewriting only what is touched."""
     return store.publish_batches(load_reloads(store, reloads))
-
-
-def refresh_months(store: ArticleStore, pending: PendingReloads) -> set[Month]:
-    """Apply reloads to the clean table alone, by rewriting the months they touch; returns those."""
-    return store.clean.replace_batches(store.enriched(pending.articles), pending.keys)
-
-
-def refresh_report(store: ArticleStore, pending: PendingReloads) -> set[str]:
-    """Apply reloads to the stored report alone, by replacing the days that lose or gain a row."""
-    return store.refresh_report(enrich(pending.articles), pending.keys)

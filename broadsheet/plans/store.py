@@ -7,11 +7,14 @@
 Every folder belongs to one table of one database, so no job on one table can harm another.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.arguments import check_name
-from broadsheet.operators.batches import batch_keys, inside, outside
+from broadsheet.arguments import Refused, check_name
+from broadsheet.operators.batches import batch_keys, outside
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.report import dated, report_rows
@@ -20,56 +23,95 @@ from broadsheet.sources.clean_table import CleanTable, Month, in_months
 from broadsheet.sources.ledger import Ledger
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.report_store import ReportStore
+from broadsheet.sources.safety_copies import Journal
+
+ALL_MONTHS = "all"
 
 
 class ArticleStore:
     """One table's zones. Creating it checks the names and writes nothing.
 
     With ``digests`` rows are stored with their two running digests, whose size grows with the square
-    of a batch. Without, those columns are null.
+    of a batch. Without, those columns are null. ``buckets`` divides each date of a new raw zone.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str, table: str, *, digests: bool = True
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str,
+        table: str,
+        *,
+        digests: bool = True,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.database, self.table = check_name(database), check_name(table)
         self.digests = digests
         self._home = f"{root.rstrip('/')}/{self.database}"
-        self.raw = RawZone(spark, self.folder("raw_data"))
+        self.raw = RawZone(spark, self.folder("raw_data"), buckets)
         self.clean = CleanTable(
             spark, self.database, self.table, self.folder("clean_data"), f"{self._home}/managed"
         )
         self.report = ReportStore(spark, self.folder("daily_report"))
         self.applied_responses = Ledger(spark, self.folder("applied_responses"), "response_id")
         self.applied_reloads = Ledger(spark, self.folder("applied_reloads"), "reload_id")
+        self._unfinished = Journal(spark, self.folder("unfinished"))
 
     def folder(self, zone: str) -> str:
         """This table's folder in ``zone``."""
         return f"{self._home}/{zone}/{self.table}"
 
     def enriched(self, articles: DataFrame) -> DataFrame:
-        """Enrich rows for storage, clustered by batch date with a single shuffle.
+        """Enrich rows for storage, clustered by their folder in the raw zone with a single shuffle.
 
         The shuffle comes before the digests, which are many times larger than their input.
         """
+        folders = self.raw.folder_columns()
+        filed = articles.withColumns(folders)
         if self.digests:
-            return with_running_digests(enrich(articles), by_date=True)
-        return enrich(files.by_folder(articles, "batch_date"))
+            return with_running_digests(enrich(filed), folders=list(folders)).drop(*folders)
+        return enrich(files.by_folder(filed, *folders)).drop(*folders)
 
     def load(self, articles: DataFrame, batches: DataFrame | None = None) -> None:
         """Enrich ``articles`` and let their batches replace earlier loads in the raw zone.
 
         ``batches`` lists all batches to replace, for when some of them now have no articles.
         """
+        self.check_raw_zone()
         self.raw.replace_batches(self.enriched(articles), articles if batches is None else batches)
 
+    def check_raw_zone(self) -> None:
+        """Refuse a table that has rows but no raw zone. Taking that for empty would empty the table."""
+        if not self.raw.exists() and self.clean.exists() and not self.clean.open().isEmpty():
+            raise Refused("no_raw_zone", self.raw.path)
+
+    def recover(self) -> None:
+        """Finish what stopped runs began: restore the raw zone, then rebuild their months from it."""
+        self.check_raw_zone()
+        self.raw.recover()
+        self.clean.register()
+        self._unfinished.finish(self._redo)
+
+    @contextmanager
+    def rewriting(self, months: set[Month] | None) -> Iterator[None]:
+        """Note ``months``, or None for all, so that ``recover`` rebuilds them if the block fails."""
+        names = [ALL_MONTHS] if months is None else [f"{year or ''}_{month or ''}" for year, month in months]
+
+        def note(folder: str) -> None:
+            for name in names:
+                files.make_folder(self.spark, f"{folder}/month={name}")
+
+        with self._unfinished.entry(note):
+            yield
+
     def publish(self) -> None:
         """Rebuild the clean table from the whole raw zone, registering it if need be."""
+        self.check_raw_zone()
         self.raw.recover()
-        self.clean.rebuild(self.raw.read())
-        if self.report.exists():
-            self.store_report()
+        with self.rewriting(None):
+            self._rebuild()
+        self._unfinished.finish(lambda folder: None)
 
     def publish_batches(self, batches: DataFrame) -> set[Month]:
         """Carry only ``batches`` from the raw zone to the clean table; returns the months rewritten.
@@ -77,31 +119,49 @@ class ArticleStore:
         The cost is that of those months, not of the history. The table must have been current
         before these batches were loaded; if in doubt, ``publish`` or audit it.
         """
-        self.raw.recover()
-        self.clean.register()
+        self.recover()
         keys = batch_keys(batches)
-        rows = inside(self.raw.read_dates(files.distinct_values(keys, "batch_date")), keys)
-        if self.report.exists():
-            self.refresh_report(rows, keys)
-        return self.clean.replace_batches(rows, keys)
+        rows = self.raw.read_batches(keys)
+        months = self.clean.months_touched(rows, keys)
+        with self.rewriting(months):
+            if self.report.exists():
+                self._refresh_report(rows, keys)
+            self.clean.replace_batches(rows, keys, months)
+        return months
 
     def publish_months(self, months: set[Month]) -> None:
         """Rewrite only ``months`` of the clean table from the raw zone."""
-        self.raw.recover()
-        rows = self.raw.read().filter(in_months(months))
-        if self.report.exists():
-            self.report.replace_months(report_rows(rows), {f"{y}-{m}" for y, m in months if y})
-        self.clean.replace_months(rows, months)
+        self.recover()
+        with self.rewriting(months):
+            self._rebuild_months(months)
 
     def store_report(self) -> None:
         """Store the whole table's report. From then on, every way of publishing keeps it current."""
         self.report.write(report_rows(self.clean.read()))
 
-    def refresh_report(self, rows: DataFrame, keys: DataFrame) -> set[str]:
+    def _redo(self, folder: str) -> None:
+        names = files.partition_values(self.spark, folder, "month")
+        if ALL_MONTHS in names:
+            self._rebuild()
+        else:
+            self._rebuild_months({tuple(part or None for part in name.split("_")) for name in names})
+
+    def _rebuild(self) -> None:
+        self.clean.rebuild(self.raw.read())
+        if self.report.exists():
+            self.store_report()
+
+    def _rebuild_months(self, months: set[Month]) -> None:
+        rows = self.raw.read().filter(in_months(months))
+        if self.report.exists():
+            self.report.replace_months(report_rows(rows), {f"{y}-{m}" for y, m in months if y})
+        self.clean.replace_months(rows, months)
+
+    def _refresh_report(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the report's days that change if ``rows`` replace the batches in ``keys``.
 
-        Returns those days. It comes before the table is refreshed: the days that lose rows are known
-        only while the table has those rows, so in this order a stopped run can simply be repeated.
+        It comes before the table is refreshed: the days that lose rows are known only while the
+        table has those rows.
         """
         columns = ["date_col", "published_at", "source_id"]
         added = dated(rows).select(columns)
@@ -111,4 +171,3 @@ class ArticleStore:
         stored = self.clean.read().filter(in_months(months) & F.col("date_col").isin(sorted(days)))
         kept = outside(stored, keys).select(columns)
         self.report.replace_days(report_rows(kept.unionByName(added)), days)
-        return days

@@ -21,6 +21,7 @@ from broadsheet.queries import (
     sources,
     stories,
     trends,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     loading,
     reloading,
+    upkeep,
     fetching,
     searching,
     enrichment,

@@ -1,12 +1,15 @@
 """Queries for the derived columns and digests, and for what the texts lose on the way."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.analytics import quality
 from broadsheet.operators import digests
 from broadsheet.operators.enrich import enrich
+from broadsheet.operators.projection import project
 from broadsheet.queries import shared_sql as sql
-from broadsheet.schemas import DIGEST_COLUMNS
+from broadsheet.schemas import DIGEST_COLUMNS, SERVICE_NAMES
 from broadsheet.sources.tables import read_articles, read_table
 
 DERIVED = ["date_col", "year", "month", "custom_field", "article_clean", "source_id", "source_name"]
@@ -64,12 +67,17 @@ def flatten_source(spark: SparkSession, data_dir: str) -> DataFrame:
 FLATTEN_SOURCE_SQL = _columns_sql("source_id", "source_name")
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row reduced to what the daily report reads; no text leaves the files."""
-    return _enriched(spark, data_dir).select("article_id", "date_col", "source_id", "published_at")
+def project_columns(
+    spark: SparkSession,
+    data_dir: str,
+    keep: Sequence[str] = ("article_id", "date_col", "source_id", "published_at"),
+    renames: Mapping[str, str] = SERVICE_NAMES,
+) -> DataFrame:
+    """Every row's columns in ``keep`` under their new names; no other column leaves the files."""
+    return project(_enriched(spark, data_dir), keep, {old: renames[old] for old in keep if old in renames})
 
 
-PROJECT_COLUMNS_SQL = _columns_sql("date_col", "source_id", "published_at")
+PROJECT_COLUMNS_SQL = _columns_sql("date_col", "source_id", "published_at AS publishedAt")
 
 
 def running_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODE_RESPONSES_SQL = f"""
-    SELECT response_id, document ->> '$.status' AS status, total_results, article_count
+    SELECT response_id, document ->> '$.status' AS status,
+           try_cast(total_results AS INT) AS total_results, article_count
     FROM {sql.GOOD_CALLS}"""
 
 

@@ -1,16 +1,24 @@
 """Queries that learn a model from the archive and apply it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.models import forecast, sections, topics
 from broadsheet.session import new_folder
 from broadsheet.sources.tables import read_articles, read_table
 
+log = logging.getLogger(__name__)
+
+
+def classify_sections(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A section for every article, learned from editors' labels.
 
-def classify_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A section for every article, learned from editors' labels. The model is saved."""
-    labels = read_table(spark, data_dir, "section_labels")
-    return sections.classify(read_articles(spark, data_dir), labels, new_folder(spark, "model"))
+    The model is saved at ``model_path``, or else in a new folder whose path is logged.
+    """
+    model_path = model_path or new_folder(spark, "model")
+    log.info("saving the section model at %s", model_path)
+    return sections.classify(read_articles(spark, data_dir), read_table(spark, data_dir, "section_labels"), model_path)
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:

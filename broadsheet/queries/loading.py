@@ -10,8 +10,8 @@ from broadsheet.operators.report import daily_report
 from broadsheet.plans import compaction, ingest
 from broadsheet.plans.store import ArticleStore
 from broadsheet.queries import shared_sql as sql
-from broadsheet.queries.scratch import TABLE, scratch_database, scratch_store
-from broadsheet.schemas import BATCH, MONTH, PUBLISHED
+from broadsheet.queries.scratch import TABLE, published_store, scratch_database, scratch_store
+from broadsheet.schemas import BATCH, MONTH, PUBLISHED, REPORT
 from broadsheet.session import new_folder
 from broadsheet.sources import files
 from broadsheet.sources.tables import read_table
@@ -21,12 +21,6 @@ def _rows_per_month(rows: DataFrame) -> DataFrame:
     return rows.groupBy(MONTH.names).agg(F.count("*").alias("row_count"))
 
 
-def _clean_store(spark: SparkSession, data_dir: str) -> ArticleStore:
-    store = scratch_store(spark)
-    store.clean.rebuild(enrich(read_table(spark, data_dir, "articles")))
-    return store
-
-
 def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the response log; the daily report as JSON lines."""
     calls = read_table(spark, data_dir, "responses")
@@ -41,7 +35,7 @@ def ingest_incrementally(spark: SparkSession, data_dir: str, last_run: str = "20
     """The report after two runs, the second of which publishes only what was fetched since the first."""
     calls = read_table(spark, data_dir, "responses")
     is_new = F.col("fetched_at") >= start_of(check_date(last_run))
-    store = scratch_store(spark, digests=True)
+    store = scratch_store(spark)
     ingest.load_responses(store, calls.filter(~is_new))
     store.publish()
     return ingest.ingest_and_report(store, calls.filter(is_new), incremental=True)
@@ -52,7 +46,7 @@ INGEST_INCREMENTALLY_SQL = INGEST_AND_REPORT_SQL
 
 def ingest_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that the response log leaves in the raw zone."""
-    store = scratch_store(spark, digests=True)
+    store = scratch_store(spark)
     ingest.load_responses(store, read_table(spark, data_dir, "responses"))
     columns = ["url", "source_id", "published_at", "date_col", "custom_field", "article_clean"]
     return store.raw.read().select(*BATCH.names, *columns)
@@ -70,12 +64,15 @@ def search_and_report(
     phrase: str = "zorvanex",
     first_day: str = "2024-01-01",
     last_day: str = "2024-02-29",
+    page_size: int = 100,
+    page: int = 1,
+    sort_by: str = "published_at",
 ) -> DataFrame:
     """The daily report of a table that is loaded with each day's 100 newest matches of a search."""
-    store = scratch_store(spark, digests=True)
-    ingest.load_search(store, read_table(spark, data_dir, "articles"), phrase, first_day, last_day)
-    store.publish()
-    return daily_report(store.clean.read())
+    store = scratch_store(spark)
+    archive = read_table(spark, data_dir, "articles")
+    lines = ingest.search_and_report(store, archive, phrase, first_day, last_day, page_size, page, sort_by)
+    return lines.select(F.inline(F.array(F.from_json("value", REPORT))))
 
 
 SEARCH_AND_REPORT_SQL = sql.report(f"""(
@@ -102,10 +99,7 @@ LOAD_ALL_PAGES_SQL = f"""
 
 def publish_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered table after the whole archive is enriched, stored and published."""
-    store = scratch_store(spark, digests=True)
-    store.load(read_table(spark, data_dir, "articles"))
-    store.publish()
-    return store.clean.read().select(*PUBLISHED.names, *MONTH.names)
+    return published_store(spark, data_dir).clean.read().select(*PUBLISHED.names, *MONTH.names)
 
 
 PUBLISH_CLEAN_TABLE_SQL = f"""
@@ -146,7 +140,9 @@ def month_report_from_table(
     spark: SparkSession, data_dir: str, year: str = "2024", month: str = "02"
 ) -> DataFrame:
     """One month's daily report, read from that month's partition alone."""
-    return daily_report(_clean_store(spark, data_dir).clean.read_month(year, month))
+    clean = scratch_store(spark).clean
+    clean.rebuild(enrich(read_table(spark, data_dir, "articles")))
+    return daily_report(clean.read_month(year, month))
 
 
 MONTH_REPORT_FROM_TABLE_SQL = sql.report(
@@ -164,8 +160,10 @@ def compact_in_time_order(
 
 
 def layout_for_write(spark: SparkSession, data_dir: str, partitions: int = 60) -> DataFrame:
-    """Each month's rows and time range after a time-ordered write by a set number of tasks."""
-    ranges = compact_in_time_order(spark, data_dir, partitions)
+    """Each month's rows and time range after the published table is laid out in up to that many time-ordered files."""
+    store = published_store(spark, data_dir)
+    compaction.compact_table(store, max_files=partitions)
+    ranges = compaction.file_ranges(spark, store.clean.path)
     return ranges.groupBy(MONTH.names).agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_published_at").alias("first_published_at"),
@@ -194,9 +192,9 @@ WRITE_RAW_BATCH_SQL = """
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month after the enriched archive is appended to an empty clean table."""
-    clean = scratch_store(spark).clean
-    clean.append(enrich(read_table(spark, data_dir, "articles")))
-    return _rows_per_month(clean.read())
+    store = scratch_store(spark)
+    store.clean.append(store.enriched(read_table(spark, data_dir, "articles")))
+    return _rows_per_month(store.clean.read())
 
 
 WRITE_PARTITIONED_SQL = sql.ROWS_PER_MONTH
@@ -204,9 +202,7 @@ WRITE_PARTITIONED_SQL = sql.ROWS_PER_MONTH
 
 def rebuild_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month after the clean table is rebuilt from the raw zone twice: none is doubled."""
-    store = scratch_store(spark)
-    store.load(read_table(spark, data_dir, "articles"))
-    store.publish()
+    store = published_store(spark, data_dir)
     store.publish()
     return _rows_per_month(store.clean.read())
 
@@ -238,12 +234,10 @@ RECOVER_PARTITIONS_SQL = f"SELECT DISTINCT year, month FROM {sql.ARCHIVE}"
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Some columns of the clean table, matched to the files by name; ``id`` and ``name`` are null."""
-    columns = ["article_id", "id", "name", "source_id", "published_at", "url", *MONTH.names]
-    return _clean_store(spark, data_dir).clean.read().select(columns)
+    """The 18 published columns, matched to the files by name in a session that had not seen the table."""
+    clean = published_store(spark, data_dir).clean
+    clean.unregister()
+    return clean.open().select(*PUBLISHED.names, *MONTH.names)
 
 
-SCAN_TABLE_SQL = f"""
-    SELECT article_id, NULL::VARCHAR AS id, NULL::VARCHAR AS name, source_id, published_at, url,
-           year, month
-    FROM {sql.ARCHIVE}"""
+SCAN_TABLE_SQL = PUBLISH_CLEAN_TABLE_SQL

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
-from broadsheet.operators.enrich import enrich
 from broadsheet.operators.joins import attach
 from broadsheet.plans import audit, reloads
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.queries import shared_sql as sql
-from broadsheet.queries.scratch import scratch_store
+from broadsheet.queries.scratch import published_store, scratch_store
 from broadsheet.schemas import BATCH, MONTH
 from broadsheet.session import checkpoint, new_folder
 from broadsheet.sources.clean_table import in_months
@@ -18,7 +17,7 @@ from broadsheet.sources.tables import read_articles, read_table
 
 def reload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the reloads have replaced their batches in the raw zone."""
-    store = scratch_store(spark)
+    store = scratch_store(spark, digests=False)
     store.load(read_table(spark, data_dir, "articles"))
     reloads.apply_reloads(store, read_table(spark, data_dir, "reloads"))
     columns = ["url", "title", "source_id", "published_at", "content"]
@@ -32,15 +31,14 @@ RELOAD_BATCHES_SQL = f"""
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the reloads, and whether it had to be rewritten."""
-    store = scratch_store(spark)
-    store.clean.rebuild(enrich(read_table(spark, data_dir, "articles")))
+    store = published_store(spark, data_dir, digests=False)
 
     def rows_per_month(name: str) -> DataFrame:
         return store.clean.read().groupBy(MONTH.names).agg(F.count("*").alias(name))
 
     before = checkpoint(rows_per_month("rows_before"))
-    pending = reloads.PendingReloads.of(read_table(spark, data_dir, "reloads"))
-    touched = F.coalesce(in_months(reloads.refresh_months(store, pending)), F.lit(False))
+    rewritten = reloads.apply_reloads_incrementally(store, read_table(spark, data_dir, "reloads"))
+    touched = F.coalesce(in_months(rewritten), F.lit(False))
     both = before.unionByName(rows_per_month("rows_after"), allowMissingColumns=True).fillna(0)
     months = both.groupBy(MONTH.names).agg(*(F.sum(n).alias(n) for n in ("rows_before", "rows_after")))
     return months.withColumn("touched", touched)
@@ -57,9 +55,7 @@ REFRESH_CHANGED_MONTHS_SQL = f"""
 
 def repair_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an audit finds when the reloads were loaded but not published, and the repaired counts."""
-    store = scratch_store(spark)
-    store.load(read_table(spark, data_dir, "articles"))
-    store.publish()
+    store = published_store(spark, data_dir, digests=False)
     reloads.load_reloads(store, read_table(spark, data_dir, "reloads"))
     findings = audit.repair(store)
     repaired = store.clean.read().groupBy(MONTH.names).agg(F.count("*").alias("rows_after"))
@@ -74,10 +70,9 @@ REPAIR_STALE_MONTHS_SQL = f"""
 
 def refresh_report_after_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily report after only the days that the reloads touch were replaced."""
-    store = scratch_store(spark)
-    store.clean.rebuild(enrich(read_table(spark, data_dir, "articles")))
+    store = published_store(spark, data_dir, digests=False)
     store.store_report()
-    reloads.refresh_report(store, reloads.PendingReloads.of(read_table(spark, data_dir, "reloads")))
+    reloads.apply_reloads_incrementally(store, read_table(spark, data_dir, "reloads"))
     return store.report.read()
 
 

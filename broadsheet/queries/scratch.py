@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from broadsheet.plans.store import ArticleStore
 from broadsheet.session import new_folder
+from broadsheet.sources.tables import read_table
 
 TABLE = "news"
 
@@ -15,6 +16,14 @@ def scratch_database(spark: SparkSession) -> tuple[str, str]:
     return new_folder(spark, "store"), f"scratch_{uuid.uuid4().hex}"
 
 
-def scratch_store(spark: SparkSession, *, digests: bool = False) -> ArticleStore:
+def scratch_store(spark: SparkSession, *, digests: bool = True) -> ArticleStore:
     """An empty store in a new database."""
     return ArticleStore(spark, *scratch_database(spark), TABLE, digests=digests)
+
+
+def published_store(spark: SparkSession, data_dir: str, *, digests: bool = True) -> ArticleStore:
+    """A new store in which the whole archive is enriched, stored and published."""
+    store = scratch_store(spark, digests=digests)
+    store.load(read_table(spark, data_dir, "articles"))
+    store.publish()
+    return store

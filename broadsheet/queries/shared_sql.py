@@ -50,7 +50,7 @@ CALLS = f"""(
            coalesce(json_type(document, '$.articles') = 'ARRAY', false) AS good,
            CASE WHEN good THEN json_array_length(document, '$.articles')::INT END AS article_count,
            CASE WHEN json_type(document, '$.totalResults') IN ('BIGINT', 'UBIGINT')
-                THEN try_cast(document ->> '$.totalResults' AS INT) END AS total_results
+                THEN try_cast(document ->> '$.totalResults' AS BIGINT) END AS total_results
     FROM (SELECT DISTINCT * FROM responses))"""
 
 GOOD_CALLS = f"(SELECT * FROM {CALLS} WHERE good)"

@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 TEXT, INT, LONG = StringType(), IntegerType(), LongType()
@@ -44,9 +43,9 @@ ARTICLE = record(
 # The two fields of an article that the search service spells differently.
 SERVICE_NAMES = {"published_at": "publishedAt", "url_to_image": "urlToImage"}
 
-# The search service's JSON. List entries stay text until they are exploded, and the total is
-# read untyped, so that one value of the wrong type cannot spoil the rest of a response.
-ENVELOPE_JSON = record(status=TEXT, totalResults=VariantType(), articles=ArrayType(TEXT))
+# The search service's JSON. List entries stay text until they are exploded, and so does the
+# total, so that one value of the wrong type cannot spoil the rest of a response.
+ENVELOPE_JSON = record(status=TEXT, totalResults=TEXT, articles=ArrayType(TEXT))
 ARTICLE_JSON = record(
     title=TEXT,
     source=SOURCE,
@@ -58,13 +57,18 @@ ARTICLE_JSON = record(
     content=TEXT,
 )
 
-# Where a stored row came from. Rows loaded from responses or reloads have no article_id.
+# Where a stored row came from.
 LINEAGE = record(record(article_id=LONG), BATCH, fetched_at=TIME)
 
+# The response, reload or saved search whose list held a row, and its place there from 1. Both are
+# null for rows that were copied from an archive.
+ORIGIN = record(fetch_id=LONG, position=LONG)
+
 DIGEST_COLUMNS = ("articles_by_date", "articles_by_source")
 
 RAW_ROW = record(
     LINEAGE,
+    ORIGIN,
     ARTICLE,
     date_col=TEXT,
     custom_field=TEXT,
@@ -98,7 +102,7 @@ PUBLISHED = record(
     articles_by_source=TEXT,
 )
 MONTH = record(year=TEXT, month=TEXT)
-CLEAN_ROW = record(PUBLISHED, LINEAGE, MONTH)
+CLEAN_ROW = record(PUBLISHED, LINEAGE, ORIGIN, MONTH)
 
 # A response that could not be loaded, or, with a position, one entry of a response.
 REJECT = record(record(response_id=LONG), BATCH, position=INT, reason=TEXT, text=TEXT)

@@ -102,6 +102,22 @@ class CleanTable:
         values = F.str_to_map("partition", F.lit("/"), F.lit("="))
         return listed.select(*(F.nullif(values[k], F.lit(NULL_PARTITION)).alias(k) for k in MONTH.names))
 
+    def months(self) -> set[Month]:
+        """The partitions that the catalog lists."""
+        return {tuple(row) for row in self.partitions().collect()}
+
+    def size_of(self, month: Month) -> int:
+        """The bytes that a partition's files take."""
+        folder = tuple(value or NULL_PARTITION for value in month)
+        return files.size_of(self.spark, files.folder_path(self.path, MONTH.names, folder))
+
+    def open(self) -> DataFrame:
+        """The table, registered first if this session has not seen it. One that is not there is refused."""
+        if not self.exists():
+            raise Refused("no_table", self.path)
+        self.register()
+        return self.read()
+
     def read(self) -> DataFrame:
         """The table, through the catalog."""
         return self.spark.table(self.name)
@@ -122,23 +138,21 @@ class CleanTable:
         The old files are served until the new ones are complete, and no other table is touched.
         """
         self.register()
-        self.replace_months(rows, {tuple(row) for row in self.partitions().collect()})
+        self.replace_months(rows, self.months())
 
     def rows_of_batches(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some batches. Files that hold other batch dates are skipped."""
         dates = [row[0] for row in keys.select("batch_date").distinct().collect()]
         return inside(self.read().filter(F.col("batch_date").isin(dates)), keys)
 
-    def replace_batches(self, rows: DataFrame, keys: DataFrame) -> set[Month]:
-        """Make ``rows`` the content of the batches in ``keys``; returns the months rewritten.
+    def months_touched(self, rows: DataFrame, keys: DataFrame) -> set[Month]:
+        """The months in which the batches in ``keys`` have rows, or get some of ``rows``."""
+        return months_of(self.rows_of_batches(keys).select(MONTH.names).unionByName(rows.select(MONTH.names)))
 
-        Those are the months in which the batches had rows or get rows. Other files stay as they are.
-        """
-        rows = rows.select(STORED_COLUMNS)
-        touched = months_of(self.rows_of_batches(keys).select(STORED_COLUMNS).unionByName(rows))
+    def replace_batches(self, rows: DataFrame, keys: DataFrame, touched: set[Month]) -> None:
+        """Make ``rows`` the content of the batches in ``keys``, by rewriting the ``touched`` months."""
         kept = outside(self.read().filter(in_months(touched)), keys).select(STORED_COLUMNS)
-        self.replace_months(kept.unionByName(rows), touched)
-        return touched
+        self.replace_months(kept.unionByName(rows.select(STORED_COLUMNS)), touched)
 
     def replace_months(self, rows: DataFrame, months: set[Month]) -> None:
         """Replace the months in which ``rows`` lie, and drop the others of ``months``.

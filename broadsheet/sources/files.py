@@ -5,9 +5,10 @@ partition by partition, through Spark's dynamic overwrite, which stages its outp
 when every task has succeeded.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,12 @@ DIGEST_OPTIONS = {
 # level finds those repeats, and stores enriched rows in about a quarter of the space.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **DIGEST_OPTIONS}
 
+BUCKET_PREFIX = "bucket_of_"
+PARTITIONS_PER_BUCKET = 32
+
+# A partition, as the values in the names of its nested folders.
+Folder = tuple[str, ...]
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and its location in there."""
@@ -66,9 +73,48 @@ def partition_values(spark: SparkSession, path: str, key: str) -> set[str]:
     return {name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")}
 
 
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = locate(spark, path)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def folder_path(path: str, keys: Sequence[str], folder: Folder) -> str:
+    """Where a partition lies."""
+    return "/".join([path, *(f"{key}={value}" for key, value in zip(keys, folder, strict=True))])
+
+
+def folders_of(rows: DataFrame, keys: Sequence[str]) -> set[Folder]:
+    """The partitions in which ``rows`` lie. Their values must need no escaping in a folder's name."""
+    return {tuple(row) for row in rows.select(*(F.col(key).cast("string") for key in keys)).distinct().collect()}
+
+
+def bucket_count(spark: SparkSession, path: str, key: str, wanted: int | None) -> int:
+    """Into how many buckets the ``key=value`` folders of a table are divided.
+
+    Folder names say so, which fixes the count with the table's first write. A new table gets the
+    ``wanted`` count, or else one that grows with the session's shuffle partitions.
+    """
+    for value in partition_values(spark, path, key):
+        for name in _file_names(spark, folder_path(path, [key], (value,))):
+            named = re.match(rf"{BUCKET_PREFIX}([0-9]+)=", name)
+            return int(named[1]) if named else 1
+    return wanted or max(int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET, 1)
+
+
+def bucket_columns(count: int, *hashed: str) -> dict[str, Column]:
+    """The partition column that deals rows to ``count`` buckets by name; none for a single bucket."""
+    return {f"{BUCKET_PREFIX}{count}": F.pmod(F.xxhash64(*hashed), F.lit(count))} if count > 1 else {}
+
+
 def distinct_values(rows: DataFrame, key: str) -> set[str]:
     """The values of a calendar column, such as a day or a month, as they appear in folder names."""
-    return {row[0] for row in rows.select(F.col(key).cast("string")).distinct().collect()}
+    return {value for (value,) in folders_of(rows, [key])}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -90,10 +136,13 @@ def scan_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> None:
+def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str, as_text: bool = False) -> None:
     with temporary_settings(rows.sparkSession, PARQUET_SETTINGS):
-        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
-        writer.partitionBy(*keys).parquet(path)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+        if as_text:
+            writer.text(path)
+        else:
+            writer.options(**PARQUET_OPTIONS).parquet(path)
 
 
 def create(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -119,17 +168,35 @@ def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> Non
         _write(rows, path, keys, "overwrite")
 
 
-def replace_partitions(rows: DataFrame, path: str, key: str, touched: Iterable[str]) -> None:
+def replace_folders(rows: DataFrame, path: str, keys: Sequence[str], touched: Iterable[Folder]) -> None:
     """Like ``overwrite_partitions``, but also empty the ``touched`` partitions that get no rows.
 
     Spark alone would leave such a partition as it was, with all its old rows.
     """
     spark = rows.sparkSession
-    stored = partition_values(spark, path, key) & set(touched)
-    emptied = stored - distinct_values(rows, key) if stored else set()
-    overwrite_partitions(rows, path, [key])
-    for value in sorted(emptied):
-        _write(no_rows(spark, rows.drop(key).schema), f"{path}/{key}={value}", (), "overwrite")
+    stored = {folder for folder in touched if exists(spark, folder_path(path, keys, folder))}
+    emptied = stored - folders_of(rows, keys) if stored else set()
+    overwrite_partitions(rows, path, keys)
+    for folder in sorted(emptied):
+        _write(no_rows(spark, rows.drop(*keys).schema), folder_path(path, keys, folder), (), "overwrite")
+
+
+def replace_partitions(rows: DataFrame, path: str, key: str, touched: Iterable[str]) -> None:
+    """``replace_folders`` for a table with one level of folders."""
+    replace_folders(rows, path, [key], [(value,) for value in touched])
+
+
+def replace_lines(lines: DataFrame, path: str, key: str, value: str) -> DataFrame:
+    """Make ``lines`` the text files of one partition, in their order, and return them as read from there."""
+    spark, folder = lines.sparkSession, folder_path(path, [key], (value,))
+    make_folder(spark, folder)
+    before = _file_names(spark, folder)
+    with temporary_settings(spark, UNSORTED_WRITES):
+        _write(lines.withColumn(key, F.lit(value)), path, [key], "overwrite", as_text=True)
+    # Spark names every file anew, so the same names mean that there were no lines to write.
+    if before == _file_names(spark, folder):
+        _write(no_rows(spark, lines.schema), folder, (), "overwrite", as_text=True)
+    return spark.read.text(folder).select("value")
 
 
 def by_folder(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The raw zone: every enriched batch of one table, in one folder per batch date.
 
-It is the source of truth from which the clean table can always be rebuilt.
+It is the source of truth from which the clean table can always be rebuilt. A date's folder may be
+divided into buckets by a hash of phrase and page, so that replacing a batch rewrites one bucket.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.operators.batches import batch_keys, outside
+from broadsheet.operators.batches import batch_keys, inside, outside
 from broadsheet.schemas import RAW_ROW
 from broadsheet.sources import files
 from broadsheet.sources.safety_copies import SafetyCopies
@@ -23,6 +24,7 @@ FOLDER_KEY = "batch"
 class RawZone:
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever loaded."""
@@ -41,20 +43,31 @@ class RawZone:
         folders = [f"{self.path}/{FOLDER_KEY}={day}" for day in sorted(self.dates() & set(dates))]
         return files.scan_folders(self.spark, folders, RAW_ROW)
 
-    def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
+    def read_batches(self, keys: DataFrame) -> DataFrame:
+        """The rows of the batches in ``keys``, from their own folders alone."""
+        return inside(self._read_folders(self._stored_folders(keys)), keys)
+
+    def folder_columns(self) -> dict[str, Column]:
+        """The partition columns of a row or batch, by name."""
+        count = files.bucket_count(self.spark, self.path, FOLDER_KEY, self.buckets)
+        return {FOLDER_KEY: F.col("batch_date")} | files.bucket_columns(count, "phrase", "page")
+
+    def replace_batches(self, rows: DataFrame, batches: DataFrame, *, from_here: bool = False) -> None:
         """Make ``rows`` the content of ``batches``; one of those without rows is emptied.
 
-        Only the folders of their dates are rewritten. Other batches in them are carried over
-        without a shuffle, by way of a copy, so that a run that dies at any point loses none of
-        them. Nothing is deduplicated. One writer at a time may change a raw zone.
+        Only their folders are rewritten. Other batches in them are carried over without a shuffle,
+        by way of a copy, so that a run that dies at any point loses none of them. Rows that were
+        read ``from_here`` go through that copy too. Nothing is deduplicated. One writer at a time
+        may change a raw zone.
         """
         self.recover()
+        rows = rows.select(RAW_ROW.names)
         touched, others = self._neighbours(batches)
-        if touched:
-            with self._copies.of(others) as carried:
-                self._write(rows.select(RAW_ROW.names).unionByName(carried), touched)
-        else:
+        if not touched:
             self._write(rows, touched)
+            return
+        with self._copies.of(rows.unionByName(others) if from_here else others) as carried:
+            self._write(carried if from_here else rows.unionByName(carried), touched)
 
     def recover(self) -> None:
         """Put back the batches that a stopped load was carrying over. Its own need a rerun."""
@@ -69,15 +82,23 @@ class RawZone:
     def _copies(self) -> SafetyCopies:
         return SafetyCopies(self.spark, self.path, RAW_ROW)
 
-    def _neighbours(self, batches: DataFrame) -> tuple[set[str], DataFrame]:
-        """The stored dates of ``batches``, and the rows of all other batches on those dates."""
-        stored_dates = self.dates()
-        if not stored_dates:
+    def _stored_folders(self, keys: DataFrame) -> set[files.Folder]:
+        columns = self.folder_columns()
+        wanted = files.folders_of(keys.withColumns(columns), list(columns))
+        return {f for f in wanted if files.exists(self.spark, files.folder_path(self.path, list(columns), f))}
+
+    def _read_folders(self, folders: set[files.Folder]) -> DataFrame:
+        names = list(self.folder_columns())
+        return files.scan_folders(self.spark, [files.folder_path(self.path, names, f) for f in sorted(folders)], RAW_ROW)
+
+    def _neighbours(self, batches: DataFrame) -> tuple[set[files.Folder], DataFrame]:
+        """The stored folders of ``batches``, and the rows of all other batches in those."""
+        if not self.dates():
             return set(), files.no_rows(self.spark, RAW_ROW)
         keys = batch_keys(batches)
-        touched = stored_dates & files.distinct_values(keys, "batch_date")
-        return touched, outside(self.read_dates(touched), keys)
+        touched = self._stored_folders(keys)
+        return touched, outside(self._read_folders(touched), keys)
 
-    def _write(self, rows: DataFrame, touched: set[str]) -> None:
-        in_folders = rows.select(*RAW_ROW.names, F.col("batch_date").alias(FOLDER_KEY))
-        files.replace_partitions(in_folders, self.path, FOLDER_KEY, touched)
+    def _write(self, rows: DataFrame, touched: set[files.Folder]) -> None:
+        columns = self.folder_columns()
+        files.replace_folders(rows.withColumns(columns), self.path, list(columns), touched)

@@ -24,7 +24,7 @@ class ReportStore:
 
     def exists(self) -> bool:
         """Whether any month is stored. What a failed first write leaves behind does not count."""
-        return bool(self._months())
+        return bool(self.months())
 
     def read(self) -> DataFrame:
         """The report in day order."""
@@ -32,10 +32,11 @@ class ReportStore:
 
     def write(self, report: DataFrame) -> None:
         """Replace the whole report."""
-        self.replace_months(report, self._months())
+        self.replace_months(report, self.months())
 
     def replace_months(self, report: DataFrame, months: Collection[str] = ()) -> None:
         """Replace the months for which ``report`` has rows, and empty the others of ``months``."""
+        months = self.months() & set(months)
         rows = files.by_folder(report.withColumn(FOLDER_KEY, F.substring("date_col", 1, 7)), FOLDER_KEY)
         files.replace_partitions(checkpoint(rows) if months else rows, self.path, FOLDER_KEY, months)
 
@@ -49,7 +50,8 @@ class ReportStore:
         kept = self._stored().filter(F.col(FOLDER_KEY).isin(months) & ~F.col("date_col").isin(days))
         self.replace_months(report.unionByName(kept.drop(FOLDER_KEY)), months)
 
-    def _months(self) -> set[str]:
+    def months(self) -> set[str]:
+        """The months, as yyyy-MM, that have a folder."""
         return files.partition_values(self.spark, self.path, FOLDER_KEY)
 
     def _stored(self) -> DataFrame:

@@ -4,11 +4,14 @@ A response is good if its code is 2xx and its body is one JSON object with an ``
 The body's own ``status`` is reported but decides nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from broadsheet.functions.evaluation import once
+from broadsheet.functions.identity import RESPONSE, entry_id
 from broadsheet.functions.times import parse_published_at
 from broadsheet.operators.ordering import latest
 from broadsheet.schemas import ARTICLE_JSON, BATCH, BATCH_KEY, DATE, ENVELOPE_JSON, TEXT, record
@@ -37,20 +40,31 @@ def with_envelope(rows: DataFrame, body: Column) -> DataFrame:
     ``entries`` is null unless the body is exactly one object with an ``articles`` list.
     """
     # Spark ignores whatever follows the first JSON value. So the body is read as the first of two
-    # list items, and is whole only if the parser arrives at the second.
-    wrapped = F.concat(F.lit('{"_values":['), body, F.lit(',{"status":"_end"}]}'))
+    # list items, and is whole only if the parser arrives at the second. That one is marked with the
+    # body's own digest, which the body cannot contain.
+    marker = F.md5(body)
+    wrapped = F.concat(F.lit('{"_values":['), body, F.lit(',{"status":"'), marker, F.lit('"}]}'))
     parsed = F.from_json(wrapped, record(_values=ArrayType(ENVELOPE_JSON), _corrupt=TEXT), STRICT_JSON)
     decoded = rows.withColumn("_parsed", once(parsed)).select(*rows.columns, "_parsed.*")
     envelope, end = F.get("_values", 0), F.get("_values", 1)
-    is_whole = F.col("_corrupt").isNull() & (F.size("_values") == 2) & (end["status"] == "_end")
-    total = envelope["totalResults"]
-    is_integer = F.schema_of_variant(total) == "BIGINT"
-    return decoded.select(
-        *rows.columns,
+    is_whole = F.col("_corrupt").isNull() & (F.size("_values") == 2) & (end["status"] == marker)
+    outcome = F.struct(
         envelope["status"].alias("status"),
-        F.when(is_integer, F.try_variant_get(total, "$", "int")).alias("total_results"),
+        _integer_total(body, envelope["totalResults"]).alias("total_results"),
         F.when(is_whole, envelope["articles"]).alias("entries"),
     )
+    return decoded.select(*rows.columns, F.inline(F.array(outcome)))
+
+
+def _integer_total(body: Column, total: Column) -> Column:
+    """The total if it is a JSON integer of up to 64 bits.
+
+    As text, 7 and "7" look alike. The body is asked again only if it could hold the quoted form.
+    """
+    may_be_quoted = body.contains(F.concat(F.lit('"'), total, F.lit('"')))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.totalResults", "variant"))
+    is_quoted = F.when(may_be_quoted, kind.eqNullSafe("STRING")).otherwise(False)
+    return F.when(total.rlike(r"\A-?[0-9]+\z") & ~is_quoted, total.try_cast("long"))
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -85,12 +99,22 @@ def loaded_responses(responses: DataFrame) -> DataFrame:
     return latest(good, BATCH_KEY, RESPONSE_ORDER)
 
 
-def deciding_responses(responses: DataFrame) -> DataFrame:
-    """All that a load acts on, from one decoding: ``loaded_responses`` and each bad response once."""
-    decoded = without_good_bodies(decode(responses))
+def parse_deliveries(responses: DataFrame) -> DataFrame:
+    """``parse`` for logged calls. ``delivery`` tells copies of a call apart once the result is saved."""
+    numbered = responses.withColumn("delivery", F.monotonically_increasing_id())
+    return parse(without_good_bodies(decode(numbered)))
+
+
+def deciding_deliveries(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The deliveries that a load acts on: each batch's latest good response, and each bad one once.
+
+    Only keys are shuffled. Batches are told apart by the columns in ``scope`` too.
+    """
     bad_id = F.when(F.col("reason").isNotNull(), F.col("response_id")).alias("_bad_id")
-    calls = decoded.select(*BATCH_KEY, bad_id, *RESPONSE_ORDER, "reason", "body", "entries")
-    return latest(calls, [*BATCH_KEY, "_bad_id"], RESPONSE_ORDER).drop("_bad_id")
+    keys = [*scope, *BATCH_KEY]
+    calls = parsed.filter(F.coalesce("position", F.lit(1)) == 1)
+    heads = calls.select(*keys, bad_id, *RESPONSE_ORDER, "delivery", "reason")
+    return latest(heads, [*keys, "_bad_id"], [*RESPONSE_ORDER, "delivery"]).drop("_bad_id")
 
 
 def without_good_bodies(decoded: DataFrame) -> DataFrame:
@@ -136,8 +160,12 @@ def parse(decoded: DataFrame) -> DataFrame:
 
 
 def accepted_articles(parsed: DataFrame) -> DataFrame:
-    """The ``parsed`` entries that can be stored."""
-    return parsed.filter(F.col("position").isNotNull() & ~F.col("rejected"))
+    """The ``parsed`` entries that can be stored, each with its ``article_id`` and ``fetch_id``."""
+    accepted = parsed.filter(F.col("position").isNotNull() & ~F.col("rejected"))
+    fetch_id = F.col("response_id")
+    return accepted.withColumns(
+        {"article_id": entry_id(RESPONSE, fetch_id, F.col("position")), "fetch_id": fetch_id}
+    )
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

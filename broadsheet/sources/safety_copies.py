@@ -1,8 +1,8 @@
-"""Copies of stored rows, kept for as long as the folders that hold them are being replaced.
+"""What lets the next run finish a replacement of folders that was stopped.
 
 Spark replaces a partition by deleting its folder and moving the new one in. If the application
-dies between the two, the rows that were only to be carried over exist nowhere else. A copy taken
-beforehand lets the next run put them back.
+dies between the two, the rows that were only to be carried over are gone from the table. So a run
+first leaves a copy of them, or a note of what to rebuild, and takes that away when it is done.
 """
 
 import uuid
@@ -16,43 +16,67 @@ from pyspark.sql.types import StructType
 from broadsheet.sources import files
 
 # Copies lie inside the table. Spark's readers pass over folders that start with an underscore.
-COPIES_FOLDER, COPY_KEY = "_safety_copies", "copy"
+COPIES_FOLDER, ENTRY_KEY = "_safety_copies", "copy"
 
-# A copy counts from when it is marked as needed until it is marked as restored.
+# An entry counts from when it is marked as needed until it is marked as restored.
 NEEDED, RESTORED = "_needed", "_restored"
 
 
 @dataclass(frozen=True)
-class SafetyCopies:
-    """The copies of the table at ``table_path``, which has one writer at a time."""
+class Journal:
+    """Folders under ``path`` that each describe work under way, for one writer at a time."""
 
     spark: SparkSession
-    table_path: str
-    schema: StructType
+    path: str
 
     @contextmanager
-    def of(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Copy ``rows`` and yield them as read from the copy, which stays only if the block fails."""
+    def entry(self, fill: Callable[[str], object]) -> Iterator[str]:
+        """Let ``fill`` write a new entry, and yield its folder, which stays only if the block fails."""
         folder = self._folder(uuid.uuid4().hex)
-        copy = files.create(rows.select(self.schema.names), f"{folder}/rows")
+        fill(folder)
         files.make_folder(self.spark, f"{folder}/{NEEDED}")
-        yield copy
+        yield folder
         self._discard(folder)
 
-    def restore(self, put_back: Callable[[DataFrame], None]) -> None:
-        """Hand each copy that a stopped run left behind to ``put_back``, until that has succeeded."""
-        names = files.partition_values(self.spark, f"{self.table_path}/{COPIES_FOLDER}", COPY_KEY)
-        for folder in map(self._folder, names):
+    def finish(self, redo: Callable[[str], object]) -> None:
+        """Hand each entry that a stopped run left behind to ``redo``, until that has succeeded."""
+        for folder in map(self._folder, files.partition_values(self.spark, self.path, ENTRY_KEY)):
             needed, restored = (files.exists(self.spark, f"{folder}/{m}") for m in (NEEDED, RESTORED))
             if needed and not restored:
-                put_back(files.read_parquet(self.spark, f"{folder}/rows", self.schema))
+                redo(folder)
                 files.make_folder(self.spark, f"{folder}/{RESTORED}")
 
     def _folder(self, name: str) -> str:
-        return f"{self.table_path}/{COPIES_FOLDER}/{COPY_KEY}={name}"
+        return f"{self.path}/{ENTRY_KEY}={name}"
 
     def _discard(self, folder: str) -> None:
-        """Remove the copy that this run made. Its mark goes first, so that half a copy never counts."""
+        """Remove the entry that this run made. Its mark goes first, so that half an entry never counts."""
         for made in (f"{folder}/{NEEDED}", folder):
             file_system, location = files.locate(self.spark, made)
             file_system.delete(location, True)
+
+
+@dataclass(frozen=True)
+class SafetyCopies:
+    """A journal of copied rows for the table at ``table_path``."""
+
+    spark: SparkSession
+    table_path: str
+    schema: StructType
+
+    @contextmanager
+    def of(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Copy ``rows`` and yield them as read from the copy, which stays only if the block fails."""
+        with self._journal.entry(lambda new: files.create(rows.select(self.schema.names), f"{new}/rows")) as folder:
+            yield self._rows(folder)
+
+    def restore(self, put_back: Callable[[DataFrame], None]) -> None:
+        """Hand each copy that a stopped run left behind to ``put_back``, until that has succeeded."""
+        self._journal.finish(lambda folder: put_back(self._rows(folder)))
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.table_path}/{COPIES_FOLDER}")
+
+    def _rows(self, folder: str) -> DataFrame:
+        return files.read_parquet(self.spark, f"{folder}/rows", self.schema)

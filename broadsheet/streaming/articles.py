@@ -1,5 +1,7 @@
 """Jobs that follow arriving articles."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,15 +28,15 @@ from broadsheet.streaming.running import (
 class LiveReport:
     """Keeps the daily report current, correcting past days when late articles come in.
 
-    Counts add up, so each micro-batch stores its own counts per source and per published time. The
-    months that it touches are then reported anew from the stored counts, not from articles.
+    Counts add up, so each micro-batch stores its own counts per source and per published time, filed
+    by month. The days that it touches are then reported anew from the stored counts of those days.
     """
 
-    COUNTS = record(date_col=TEXT, source_id=TEXT, published_at=TIME, num_articles=LONG)
+    COUNTS = record(date_col=TEXT, source_id=TEXT, published_at=TIME, num_articles=LONG, year_month=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._counts = RunningResult(spark, f"{folder}/counts", self.COUNTS, self._add_up)
+        self._counts = RunningResult(spark, f"{folder}/counts", self.COUNTS, self._add_up, partitions=["year_month"])
         self._report = ReportStore(spark, f"{folder}/report")
 
     def start(self, articles: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -46,22 +48,32 @@ class LiveReport:
         """The report as of the last micro-batch, in day order."""
         return self._report.read()
 
+    def counts_for(self, days: Collection[str]) -> DataFrame:
+        """The stored counts from which ``days`` are reported; no other month is read.
+
+        A month that the report lacks is taken whole, since a stopped run may have lost it.
+        """
+        months = {day[:7] for day in days}
+        month, lacking = F.col("year_month"), months - self._report.months()
+        wanted = F.col("date_col").isin(sorted(days)) | month.isin(sorted(lacking))
+        return self._counts.read().filter(month.isin(sorted(months)) & wanted)
+
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("date_col", "source_id", "published_at")
+        totals = counts.groupBy("year_month", "date_col", "source_id", "published_at")
         return totals.agg(F.sum("num_articles").alias("num_articles"))
 
     def _update(self, articles: DataFrame, micro_batch: int) -> None:
         by_source, by_time = report.count_by_day_source(articles), report.count_by_time(articles)
-        month = F.substring("date_col", 1, 7)
+        counts = by_source.unionByName(by_time, allowMissingColumns=True)
         counts, touched = measured_checkpoint(
-            by_source.unionByName(by_time, allowMissingColumns=True), months=F.collect_set(month)
+            counts.withColumn("year_month", F.substring("date_col", 1, 7)), days=F.collect_set("date_col")
         )
         self._counts.write(counts, micro_batch)
 
-        totals = self._counts.read().filter(month.isin(touched["months"]))
+        totals = self.counts_for(touched["days"])
         is_time = F.col("published_at").isNotNull()
-        self._report.replace_months(report.join_daily(totals.filter(~is_time), totals.filter(is_time)))
+        self._report.replace_days(report.join_daily(totals.filter(~is_time), totals.filter(is_time)), touched["days"])
 
 
 class SlidingHourCounts:

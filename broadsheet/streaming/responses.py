@@ -8,16 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.functions.times import MICROS, MINUTE, slot_number
 from broadsheet.operators.enrich import enrich
-from broadsheet.schemas import DIGEST_COLUMNS, FLAG, INT, LONG, MONTH, RAW_ROW, REJECT, TEXT, TIME, record
-from broadsheet.session import checkpoint
+from broadsheet.schemas import DIGEST_COLUMNS, FLAG, INT, LONG, MONTH, ORIGIN, RAW_ROW, REJECT, TEXT, TIME, record
+from broadsheet.session import scratch_space
 from broadsheet.sources import responses
-from broadsheet.streaming.running import (
-    MicroBatchTable,
-    RunningResult,
-    Schedule,
-    first_arrivals,
-    last_update,
-)
+from broadsheet.streaming.running import MicroBatchTable, RunningResult, Schedule, last_update
 
 
 class ResponseLoader:
@@ -29,7 +23,7 @@ class ResponseLoader:
 
     ROW = record(
         record(response_id=LONG, position=INT),
-        [field for field in RAW_ROW if field.name not in ("article_id", *DIGEST_COLUMNS)],
+        [field for field in RAW_ROW if field.name not in (*ORIGIN.names, *DIGEST_COLUMNS)],
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,8 +32,8 @@ class ResponseLoader:
         self._rejects = MicroBatchTable(spark, f"{folder}/rejected", REJECT)
 
     def start(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start loading the stream ``calls``."""
-        writer = first_arrivals(calls, ["response_id"]).writeStream.foreachBatch(self._load)
+        """Start loading the stream ``calls``. Bodies are shuffled once, and state holds only ids."""
+        writer = calls.dropDuplicates(["response_id"]).writeStream.foreachBatch(self._load)
         return schedule.start(self.spark, writer)
 
     def read(self) -> DataFrame:
@@ -51,9 +45,11 @@ class ResponseLoader:
         return self._rejects.read()
 
     def _load(self, calls: DataFrame, micro_batch: int) -> None:
-        parsed = checkpoint(responses.parse(responses.without_good_bodies(responses.decode(calls))))
-        self._articles.write(enrich(responses.accepted_articles(parsed)), micro_batch)
-        self._rejects.write(responses.rejects(parsed), micro_batch)
+        with scratch_space(self.spark) as saved:
+            parsed = saved(responses.parse(responses.without_good_bodies(responses.decode(calls))))
+            articles = enrich(responses.accepted_articles(parsed))
+            self._articles.write(articles.withColumn("position", F.col("position").cast("int")), micro_batch)
+            self._rejects.write(responses.rejects(parsed), micro_batch)
 
 
 class UnansweredRuns:

@@ -101,6 +101,7 @@ class RunningResult:
     Micro-batches are filed in generations of ``span``, each of which opens with the folded result
     of the one before. Only the newest generation is ever read, so reads cost the same however long
     the job has run, and older generations may expire. ``fold`` sees each row's ``micro_batch``.
+    A filter on ``partitions``, which must be among its keys, skips all other folders.
     """
 
     spark: SparkSession
@@ -108,6 +109,7 @@ class RunningResult:
     schema: StructType
     fold: Callable[[DataFrame], DataFrame]
     span: int = GENERATION_SPAN
+    partitions: Sequence[str] = ()
 
     def write(self, changes: DataFrame, micro_batch: int) -> None:
         """Store one micro-batch's changes. A replay overwrites them, so they count once."""
@@ -115,12 +117,14 @@ class RunningResult:
         if generation and not step:
             numbered = changes.select(self.schema.names).withColumn(MICRO_BATCH, F.lit(micro_batch))
             changes = self.fold(self._changes(generation - 1).unionByName(numbered))
-        MicroBatchTable(self.spark, self._folder(generation), self.schema).write(changes, micro_batch)
+        table = MicroBatchTable(self.spark, self._folder(generation), self.schema, self.partitions)
+        table.write(changes, micro_batch)
 
     def read(self) -> DataFrame:
         """The result as of the last micro-batch that was stored."""
         newest = max(map(int, files.partition_values(self.spark, self.path, GENERATION)), default=0)
-        if newest and not files.partition_values(self.spark, self._folder(newest), MICRO_BATCH):
+        outermost = (*self.partitions, MICRO_BATCH)[0]
+        if newest and not files.partition_values(self.spark, self._folder(newest), outermost):
             newest -= 1
         return self.fold(self._changes(newest)).select(self.schema.names)
 

@@ -49,3 +49,13 @@ def test_a_flood_of_copies_is_digested_by_several_tasks(spark):
     tasks = rows_of(found.groupBy(F.spark_partition_id(), F.length("articles_by_date")).count())
     assert {length for _, length, _ in tasks} == {400 * 4 - 3}
     assert sum(rows for *_, rows in tasks) == 400 and max(rows for *_, rows in tasks) < 200
+
+
+def test_a_small_batch_of_long_texts_is_shared_by_its_bytes(spark):
+    rows = [feed.article(n, f"2024-01-05 12:{n:02}", content=chr(97 + n % 26) * 3_000) for n in range(60)]
+    enriched = enrich(feed.table(spark, "articles", rows))
+    found = digests.with_running_digests(enriched, task_bytes=500_000)
+    made = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).agg(F.sum(F.length("articles_by_date"))))]
+    assert len(made) > 8 and max(made) < sum(made) / 4
+    columns = ["article_id", "articles_by_date", "articles_by_source"]
+    assert unordered(found.select(columns)) == unordered(digests.with_running_digests(enriched).select(columns))

@@ -2,11 +2,14 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from broadsheet.arguments import Refused
 from broadsheet.plans import ingest
 from broadsheet.plans.outcome import FAILURE, SUCCESS
+from broadsheet.session import shared_folder
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, entry, envelope, response
@@ -40,7 +43,7 @@ def test_run_stores_reports_sets_aside_and_can_be_repeated(spark, store, tmp_pat
             (5, None, "malformed"),
         ]
     runs = sorted(Path(store.folder("report_json")).iterdir())
-    assert len(runs) == 2
+    assert len(runs) == 1
     for run in runs:
         written = sorted(run.glob("part-*"))
         assert [line for path in written for line in path.read_text().splitlines()] == lines
@@ -110,3 +113,29 @@ def test_an_incremental_run_rewrites_only_its_months_also_in_a_new_session(spark
     assert days(line for (line,) in rows_of(lines)) == [("2024-02-01", "wire", 1), ("2024-03-01", "N/A", 1)]
     assert unordered(store.clean.partitions()) == [("2024", "02"), ("2024", "03")]
     assert february and all(path.exists() for path in february)
+
+
+def test_search_takes_sort_key_page_and_size(spark, store):
+    texts = ["tides tides tides", "tides and a great many other words", "tides tides", "nothing"]
+    archive = feed.articles(spark, [article(i, f"2024-01-05 0{i}:00", title=t) for i, t in enumerate(texts, 1)])
+    with pytest.raises(Refused, match="bad_sort_key"):
+        ingest.search_and_report(store, archive, "tides", "2024-01-05", "2024-01-05", sort_by="title")
+    assert not store.raw.exists()
+    for page, sort_by in ((2, "relevance"), (3, "published_at")):
+        ingest.search_and_report(store, archive, "Tides", "2024-01-05", "2024-01-05", 1, page, sort_by)
+    assert unordered(store.clean.read().select("page", "position", "url")) == [(2, 2, "u3"), (3, 3, "u1")]
+
+
+def test_a_saved_search_loaded_again_replaces_only_its_own_batch(spark, store):
+    archive = feed.articles(spark, [article(i, f"2024-01-0{i}", title="Tides") for i in (1, 2, 3)] * 2)
+    searches = feed.table(spark, "saved_searches", [{"search_id": i, "phrase": "tides", "page_size": 2} for i in (1, 2)])
+    ingest.load_saved_searches(store, archive, searches, "2024-02-01")
+    ingest.load_saved_searches(store, archive.filter("article_id = 1"), searches.filter("search_id = 2"), "2024-02-01")
+    assert unordered(store.raw.read().select("fetch_id", "position", "article_id")) == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
+
+
+def test_a_load_leaves_no_scratch_table_behind(spark, store):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    ingest.ingest_and_report(store, feed.table(spark, "responses", CALLS))
+    assert set(shared.rglob("*.parquet")) == before

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.ordering import with_positions
-from broadsheet.plans import audit
+from broadsheet.operators.report import daily_report
+from broadsheet.plans import audit, compaction, ingest, purge
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings
 from broadsheet.plans.store import ArticleStore
 from broadsheet.sources import files
@@ -73,7 +74,11 @@ def dying_in_commit(tmp_path, monkeypatch):
 
     @contextmanager
     def at_partition(name: str):
+        overwrite = files.overwrite_partitions
+
         def die(rows, path, keys):
+            if not Path(path, name).exists():
+                return overwrite(rows, path, keys)
             Path(path, name).rename(tmp_path / "lost")
             raise SystemExit
 
@@ -123,3 +128,37 @@ def test_the_next_merge_finishes_one_that_died(spark, tmp_path, dying_in_commit)
         merge(feed.article(1, title="new", fetched="2024-04-02"))
     merge(feed.article(3, fetched="2024-05-01"))
     assert unordered(table.read().select("url", "title")) == [("u1", "new"), ("u2", "kept"), ("u3", None)]
+
+
+def call(spark, response_id: int, *times: str, **fields) -> DataFrame:
+    entries = [feed.entry(f"u{response_id}-{n}", f"2024-{time}T12:00:00Z") for n, time in enumerate(times)]
+    return feed.table(spark, "responses", [feed.response(response_id, feed.envelope(*entries), **fields)])
+
+
+@pytest.mark.parametrize("lost", ["year=2024/month=01", "year_month=2024-01"])
+def test_an_incremental_rerun_after_a_death_in_the_swap_equals_a_full_rebuild(spark, store, dying_in_commit, lost):
+    ingest.ingest_and_report(store, call(spark, 1, "01-05", "01-06", "01-06", "02-01"), incremental=True)
+    later = call(spark, 2, "01-05", "01-07", phrase="moon")
+    with dying_in_commit(lost):
+        ingest.ingest_and_report(store, later, incremental=True)
+    assert ingest.ingest_and_report(store, later, incremental=True).count() == 4
+    assert stored_urls(store.clean.read()) == stored_urls(store.raw.read()) and store.raw.read().count() == 6
+    assert rows_of(store.report.read()) == rows_of(daily_report(store.raw.read()))
+
+
+@pytest.mark.parametrize("stopped", [ArticleStore.publish, compaction.compact_table])
+def test_a_compaction_makes_good_a_stopped_rewrite(spark, store, dying_in_commit, stopped):
+    ingest.ingest_and_report(store, call(spark, 1, "01-05", "02-01"))
+    with dying_in_commit("year=2024/month=01"):
+        stopped(store)
+    compaction.compact_table(store)
+    assert stored_urls(store.clean.read()) == ["u1-0", "u1-1"]
+
+
+def test_a_stopped_purge_loses_no_other_row(spark, store, dying_in_commit):
+    store.load(feed.table(spark, "articles", [feed.article(1, source_id="gone"), feed.article(2)]))
+    store.publish()
+    with dying_in_commit("batch=2024-01-05"):
+        purge.purge_source(store, "gone")
+    purge.purge_source(store, "gone")
+    assert stored_urls(store.clean.read()) == stored_urls(store.raw.read()) == ["u2"]

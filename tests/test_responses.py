@@ -1,7 +1,6 @@
 """Decoding of responses. The broken bodies here are made up for the tests."""
 
-import pytest
-
+from broadsheet.analytics import fetches
 from broadsheet.plans import ingest
 from broadsheet.sources import responses
 from tests import feed
@@ -22,12 +21,23 @@ def test_only_one_whole_object_with_a_list_is_good(spark):
     assert reasons == dict.fromkeys(bad, "malformed") | dict.fromkeys(good)
 
 
-@pytest.mark.parametrize(
-    ("total", "expected"), [(7, 7), (-7, -7), ("7", None), (7.5, None), (2**31, None), ([7], None)]
-)
-def test_a_total_of_the_wrong_kind_is_null_and_spoils_nothing(spark, total, expected):
-    decoded = decode(spark, response(1, envelope(entry("u1"), total=total)))
-    assert rows_of(decoded.select("total_results", "article_count")) == [(expected, 1)]
+def test_a_body_cannot_forge_its_own_end(spark):
+    forged = '{"articles":[{"url":"x"}]},{"status":"_end"}]} junk'
+    assert rows_of(decode(spark, response(1, forged)).select("reason", "article_count")) == [("malformed", None)]
+
+
+def test_a_total_of_the_wrong_kind_is_null_and_spoils_nothing(spark):
+    totals = {"7": 7, "-7": -7, '"7"': None, "7.5": None, "7.0": None, "2147483648": None, "[7]": None}
+    totals |= {'{"a":1,"a":2}': None, "null": None, "9" * 30: None, '7,"other":"7"': 7}
+    calls = [response(i, f'{{"totalResults":{total},"articles":[{{}}]}}') for i, total in enumerate(totals)]
+    found = fetches.envelopes(feed.table(spark, "responses", calls)).orderBy("response_id")
+    assert rows_of(found.select("total_results", "article_count")) == [(total, 1) for total in totals.values()]
+
+
+def test_a_claim_beyond_32_bits_counts_for_completeness(spark):
+    calls = feed.table(spark, "responses", [response(1, envelope(entry("u1"), entry("u2"), total=3_000_000_001))])
+    assert rows_of(fetches.completeness(calls).select("total_results", "pages_needed")) == [(3_000_000_001, 1_500_000_001)]
+    assert rows_of(fetches.pending_requests(calls).select("first_page", "last_page")) == [(2, 1_500_000_001)]
 
 
 def test_one_bad_entry_never_affects_another(spark):

@@ -251,10 +251,11 @@ def test_report_days_are_replaced_beside_their_neighbours_and_emptied_months_go(
     assert totals() == [("2024-03-01", 5)]
 
 
-def test_a_repair_never_empties_a_table_whose_raw_zone_is_missing(spark, store):
+@pytest.mark.parametrize("job", [audit.repair, ArticleStore.publish, lambda s: s.publish_months({JUNE})])
+def test_no_job_empties_a_table_whose_raw_zone_is_missing(spark, store, job):
     store.clean.append(enrich(feed.table(spark, "articles", WEEK)))
     with pytest.raises(Refused, match="no_raw_zone"):
-        audit.repair(store)
+        job(store)
     assert store.clean.read().count() == 8
 
 
@@ -269,3 +270,50 @@ def test_an_audit_finds_edits_that_keep_the_count_and_repairs_only_their_month(s
     assert findings == [(*JUNE, 6, 6, True), (*JULY, 2, 2, False), (None, None, 0, 1, False)]
     assert unordered(audit.compare_zones(store)) == [(*JUNE, 6, 6, True), (*JULY, 2, 2, True)]
     assert june and june <= data_files(store.clean.path)
+
+
+def test_backfills_of_one_date_under_one_name_keep_all_their_rows(spark, store, monkeypatch):
+    def archive(phrase: str, *ids: int):
+        return feed.table(spark, "articles", [article(i, phrase=phrase) for i in ids])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "publish", lambda: 1 / 0)
+        Backfill(store, "adopted").run(archive("tides", 1, 2))
+    Backfill(store, "adopted").run(archive("moon", 3, 4))
+    assert urls(store.clean.read()) == ["u1", "u2", "u3", "u4"]
+    store.load(archive("moon", 5))
+    Backfill(store, "adopted").run(archive("moon", 3, 4))
+    assert urls(store.clean.read()) == ["u1", "u2", "u3", "u4"]
+
+
+def test_two_sets_of_reloads_in_turn_add_up_and_survive_a_rebuild(spark, store):
+    published(spark, store, [article(1), article(2, phrase="moon")])
+    store.store_report()
+    for reload_id, phrase in ((1, "tides"), (2, "moon")):
+        rows = [article(10 * reload_id + n) for n in range(4)]
+        reloads.apply_reloads_incrementally(store, feed.table(spark, "reloads", [reload(reload_id, "2024-01-05", rows, phrase=phrase)]))
+    assert rows_of(store.report.read().select("articles")) == [(8,)]
+    store.publish()
+    assert rows_of(store.report.read().select("articles")) == [(8,)] and store.clean.read().count() == 8
+
+
+@pytest.mark.parametrize("digests", [True, False])
+def test_a_reload_rewrites_one_bucket_of_its_date(spark, tmp_path, database, digests):
+    rows = [article(n, phrase=f"phrase {n}") for n in range(40)]
+    first = published(spark, ArticleStore(spark, str(tmp_path), database, "news", digests=digests, buckets=8), rows)
+    before = data_files(first.raw.path)
+    later = ArticleStore(spark, str(tmp_path), database, "news", digests=digests)
+    pending = [reload(1, "2024-01-05", [article(50)], phrase="phrase 7")]
+    reloads.apply_reloads_incrementally(later, feed.table(spark, "reloads", pending))
+    assert len({path.parent for path in before}) == 8
+    assert len({path.parent for path in before ^ data_files(later.raw.path)}) == 1
+    assert urls(later.clean.read()) == urls(later.raw.read()) == sorted(f"u{n}" for n in {*range(40), 50} - {7})
+
+
+def test_a_merge_rewrites_one_bucket_of_its_month(spark, tmp_path):
+    path = str(tmp_path / "current")
+    CurrentArticles(spark, path, buckets=8).build(article_sightings(feed.table(spark, "articles", list(map(article, range(40))))))
+    before, table = data_files(path), CurrentArticles(spark, path)
+    table.merge(article_sightings(feed.table(spark, "articles", [article(7, title="new", fetched="2024-05-01")])))
+    assert len({file.parent for file in before}) == 8 and len({file.parent for file in before ^ data_files(path)}) == 1
+    assert table.read().count() == 40 and rows_of(table.read().select("url", "title").dropna()) == [("u7", "new")]
