@@ -1,5 +1,6 @@
 """Each job gets its input in several deliveries, and is stopped and restarted in between."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.schemas import LONG, TEXT, record
+from broadsheet.session import temporary_settings
 from broadsheet.streaming import articles, reloads, responses
 from broadsheet.streaming.running import RunningResult, Schedule, read_inbox
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, at, entry, envelope, reload, response, run, utc
+from tests.plans import planned
 
 
 class Inbox:
@@ -58,6 +61,19 @@ def test_late_articles_correct_a_past_day(spark, inbox, output):
     ]
 
 
+def test_the_live_report_reads_only_touched_days_and_heals_a_lost_month(spark, inbox, output, tmp_path):
+    job = articles.LiveReport(spark, output)
+    inbox.deliver(job.start, articles=[article(1), article(2, "2024-01-09"), article(3, "2024-02-01")])
+    counts = job.counts_for(["2024-01-09"])
+    assert {day for (day,) in rows_of(counts.select("date_col"))} == {"2024-01-09"}
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        assert re.search(r"PartitionFilters: \[[^\]]*year_month#\d+ = 2024-01.*EqualTo\(date_col,2024-01-09", planned(counts))
+
+    Path(output, "report", "year_month=2024-01").rename(tmp_path / "lost")
+    inbox.deliver(job.start, articles=[article(4, "2024-01-09")])
+    assert rows_of(job.read().select("date_col", "articles")) == [("2024-01-05", 1), ("2024-01-09", 2), ("2024-02-01", 1)]
+
+
 def test_sliding_windows_cross_midnight_and_take_late_rows(spark, inbox, output):
     job = articles.SlidingHourCounts(spark, output)
     inbox.deliver(job.start, articles=[article(1, "2024-01-06 00:15"), article(2, None)])
