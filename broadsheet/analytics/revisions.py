@@ -39,7 +39,9 @@ def stored_versions(stored: DataFrame) -> DataFrame:
     sightings = identified(stored).filter(F.col("url").isNotNull()).select("url", sighting).distinct()
     compared = over_earlier_rows(sightings, ["url"], ["sighting"], previous=largest("sighting"))
     starts = (~F.col("sighting.text").eqNullSafe(F.col("previous.text"))).cast("int")
-    counted = over_earlier_rows(compared.select("url", "sighting", starts.alias("starts")), ["url"], ["sighting"], earlier=total("starts"))
+    counted = over_earlier_rows(
+        compared.select("url", "sighting", starts.alias("starts")), ["url"], ["sighting"], earlier=total("starts")
+    )
     return counted.select("sighting.article_id", (F.col("earlier") + F.col("starts")).cast("int").alias("version"))
 
 

@@ -131,7 +131,9 @@ def _digest_in_shares(
     prefixes = needed.repartition(tasks, "_group", "_share").groupBy("_group", "_share")
     prefixes = prefixes.agg(F.sort_array(F.collect_list(F.struct("published_at", "text"))).alias("_chunks"))
 
-    joined = dealt(rows).repartition(tasks, "_group", "_share").join(prefixes.hint("merge"), ["_group", "_share"], "left")
+    joined = dealt(rows).repartition(tasks, "_group", "_share").join(
+        prefixes.hint("merge"), ["_group", "_share"], "left"
+    )
     so_far = F.filter("_chunks", lambda chunk: up_to(chunk["published_at"], "published_at"))
     digest = F.coalesce(F.array_join(so_far["text"], separator), F.lit(""))
     return joined.select(*rows.columns, digest.alias(name))

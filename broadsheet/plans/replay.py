@@ -45,13 +45,17 @@ def replay_runs(runs: DataFrame, calls: DataFrame, folder: str) -> None:
         files.replace_partitions(files.by_folder(set_aside, "kind"), f"{folder}/set_aside", "kind", ["runs", "entries"])
 
         path = f"{folder}/articles"
-        stored = [
-            (database, table)
-            for database in files.partition_values(spark, path, TABLE_KEY[0])
-            for table in files.partition_values(spark, files.folder_path(path, TABLE_KEY[:1], (database,)), TABLE_KEY[1])
-        ]
         articles = enrich(files.by_folder(responses.accepted_articles(loaded), *TABLE_KEY))
-        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, stored)
+        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, _stored_tables(spark, path))
+
+
+def _stored_tables(spark: SparkSession, path: str) -> list[files.Folder]:
+    outer, inner = TABLE_KEY
+    return [
+        (database, table)
+        for database in files.partition_values(spark, path, outer)
+        for table in files.partition_values(spark, f"{path}/{outer}={database}", inner)
+    ]
 
 
 def read_replayed(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ EXPORT_NAMES = {"date_col": "date", "source_id": "source", **SERVICE_NAMES}
 
 def compact_published_table(spark: SparkSession, data_dir: str, max_files: int = 60) -> DataFrame:
     """Every row's file and place in it, after a table of one file per batch date is compacted."""
-    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}):
+    task_per_file = {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+    with temporary_settings(spark, task_per_file):
         store = published_store(spark, data_dir)
     compaction.compact_table(store, max_files=max_files)
     return store.clean.read().select(
@@ -98,7 +99,9 @@ def replay_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "replayed")
     replay.replay_runs(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "responses"), folder)
     return replay.read_replayed(spark, folder).groupBy(*replay.TABLE_KEY, *MONTH.names).agg(
-        F.count("*").alias("row_count"), F.count_distinct(*BATCH_KEY).alias("batches"), F.count_distinct("url").alias("urls")
+        F.count("*").alias("row_count"),
+        F.count_distinct(*BATCH_KEY).alias("batches"),
+        F.count_distinct("url").alias("urls"),
     )
 
 

@@ -89,7 +89,9 @@ class RawZone:
 
     def _read_folders(self, folders: set[files.Folder]) -> DataFrame:
         names = list(self.folder_columns())
-        return files.scan_folders(self.spark, [files.folder_path(self.path, names, f) for f in sorted(folders)], RAW_ROW)
+        return files.scan_folders(
+            self.spark, [files.folder_path(self.path, names, f) for f in sorted(folders)], RAW_ROW
+        )
 
     def _neighbours(self, batches: DataFrame) -> tuple[set[files.Folder], DataFrame]:
         """The stored folders of ``batches``, and the rows of all other batches in those."""

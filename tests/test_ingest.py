@@ -128,7 +128,9 @@ def test_search_takes_sort_key_page_and_size(spark, store):
 
 def test_a_saved_search_loaded_again_replaces_only_its_own_batch(spark, store):
     archive = feed.articles(spark, [article(i, f"2024-01-0{i}", title="Tides") for i in (1, 2, 3)] * 2)
-    searches = feed.table(spark, "saved_searches", [{"search_id": i, "phrase": "tides", "page_size": 2} for i in (1, 2)])
+    searches = feed.table(
+        spark, "saved_searches", [{"search_id": i, "phrase": "tides", "page_size": 2} for i in (1, 2)]
+    )
     ingest.load_saved_searches(store, archive, searches, "2024-02-01")
     ingest.load_saved_searches(store, archive.filter("article_id = 1"), searches.filter("search_id = 2"), "2024-02-01")
     assert unordered(store.raw.read().select("fetch_id", "position", "article_id")) == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]

@@ -36,7 +36,9 @@ def test_a_total_of_the_wrong_kind_is_null_and_spoils_nothing(spark):
 
 def test_a_claim_beyond_32_bits_counts_for_completeness(spark):
     calls = feed.table(spark, "responses", [response(1, envelope(entry("u1"), entry("u2"), total=3_000_000_001))])
-    assert rows_of(fetches.completeness(calls).select("total_results", "pages_needed")) == [(3_000_000_001, 1_500_000_001)]
+    assert rows_of(
+        fetches.completeness(calls).select("total_results", "pages_needed")
+    ) == [(3_000_000_001, 1_500_000_001)]
     assert rows_of(fetches.pending_requests(calls).select("first_page", "last_page")) == [(2, 1_500_000_001)]
 
 

@@ -111,7 +111,9 @@ def test_relevance_prefers_titles_repeats_and_short_texts(spark):
 
 def test_editors_grade_the_most_relevant_matches_above_the_newest(spark, large_sample_dir):
     archive = read_articles(spark, large_sample_dir)
-    searches = read_table(spark, large_sample_dir, "saved_searches").withColumns({"page": F.lit(1), "page_size": F.lit(20)})
+    searches = read_table(spark, large_sample_dir, "saved_searches").withColumns(
+        {"page": F.lit(1), "page_size": F.lit(20)}
+    )
     grades = read_table(spark, large_sample_dir, "relevance_judgements")
     newest, relevant = (
         run(archive, searches).join(grades, ["search_id", "article_id"]).agg(F.avg("grade")).first()[0]

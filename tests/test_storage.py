@@ -291,7 +291,9 @@ def test_two_sets_of_reloads_in_turn_add_up_and_survive_a_rebuild(spark, store):
     store.store_report()
     for reload_id, phrase in ((1, "tides"), (2, "moon")):
         rows = [article(10 * reload_id + n) for n in range(4)]
-        reloads.apply_reloads_incrementally(store, feed.table(spark, "reloads", [reload(reload_id, "2024-01-05", rows, phrase=phrase)]))
+        reloads.apply_reloads_incrementally(
+            store, feed.table(spark, "reloads", [reload(reload_id, "2024-01-05", rows, phrase=phrase)])
+        )
     assert rows_of(store.report.read().select("articles")) == [(8,)]
     store.publish()
     assert rows_of(store.report.read().select("articles")) == [(8,)] and store.clean.read().count() == 8
@@ -312,7 +314,9 @@ def test_a_reload_rewrites_one_bucket_of_its_date(spark, tmp_path, database, dig
 
 def test_a_merge_rewrites_one_bucket_of_its_month(spark, tmp_path):
     path = str(tmp_path / "current")
-    CurrentArticles(spark, path, buckets=8).build(article_sightings(feed.table(spark, "articles", list(map(article, range(40))))))
+    CurrentArticles(spark, path, buckets=8).build(
+        article_sightings(feed.table(spark, "articles", list(map(article, range(40)))))
+    )
     before, table = data_files(path), CurrentArticles(spark, path)
     table.merge(article_sightings(feed.table(spark, "articles", [article(7, title="new", fetched="2024-05-01")])))
     assert len({file.parent for file in before}) == 8 and len({file.parent for file in before ^ data_files(path)}) == 1

@@ -67,11 +67,14 @@ def test_the_live_report_reads_only_touched_days_and_heals_a_lost_month(spark, i
     counts = job.counts_for(["2024-01-09"])
     assert {day for (day,) in rows_of(counts.select("date_col"))} == {"2024-01-09"}
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
-        assert re.search(r"PartitionFilters: \[[^\]]*year_month#\d+ = 2024-01.*EqualTo\(date_col,2024-01-09", planned(counts))
+        plan = planned(counts)
+    assert re.search(r"PartitionFilters: \[[^\]]*year_month#\d+ = 2024-01.*EqualTo\(date_col,2024-01-09", plan)
 
     Path(output, "report", "year_month=2024-01").rename(tmp_path / "lost")
     inbox.deliver(job.start, articles=[article(4, "2024-01-09")])
-    assert rows_of(job.read().select("date_col", "articles")) == [("2024-01-05", 1), ("2024-01-09", 2), ("2024-02-01", 1)]
+    assert rows_of(job.read().select("date_col", "articles")) == [
+        ("2024-01-05", 1), ("2024-01-09", 2), ("2024-02-01", 1)
+    ]
 
 
 def test_sliding_windows_cross_midnight_and_take_late_rows(spark, inbox, output):

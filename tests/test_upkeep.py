@@ -81,7 +81,9 @@ def test_a_purge_leaves_no_trace_and_touches_nothing_else(spark, store):
         assert unordered(zone.read().select("article_id", "articles_by_date")) == [(2, "kept"), (3, ""), (5, "")]
     assert store.clean.months() == {("2024", "01"), ("2024", "02"), ("2024", "04")}
     after = data_files(store.raw.path) | data_files(store.clean.path)
-    assert purge.purge_source(store, "gone") == set() and after == data_files(store.raw.path) | data_files(store.clean.path)
+    assert purge.purge_source(store, "gone") == set() and after == data_files(store.raw.path) | data_files(
+        store.clean.path
+    )
 
 
 def test_minted_ids_differ_whatever_the_fetch_id(spark):
@@ -99,11 +101,15 @@ def test_analyses_of_the_catalog_table_after_an_ingest_and_a_reload(spark, store
     ingest.ingest_and_report(store, feed.table(spark, "responses", [response(1, first)]))
     before = unordered(store.clean.read().select("position", "article_id"))
     edited = [article(1, title="Edited"), article(9, title="Other")]
-    reloads.apply_reloads_incrementally(store, feed.table(spark, "reloads", [feed.reload(1, "2024-01-05", edited, page=2)]))
+    reloads.apply_reloads_incrementally(
+        store, feed.table(spark, "reloads", [feed.reload(1, "2024-01-05", edited, page=2)])
+    )
     table = spark.table(f"{database}.news")
     assert unordered(table.filter("page = 1").select("position", "article_id")) == before
 
-    analysed = table.join(stories.story_clusters(table), "article_id").join(revisions.stored_versions(table), "article_id", "left")
+    analysed = table.join(stories.story_clusters(table), "article_id").join(
+        revisions.stored_versions(table), "article_id", "left"
+    )
     assert unordered(analysed.select("page", "position", "story_size", "version")) == [
         (1, 1, 3, 1),
         (1, 3, 3, 1),
@@ -117,9 +123,13 @@ def test_analyses_of_the_catalog_table_after_an_ingest_and_a_reload(spark, store
 
     where = ["--root", str(tmp_path / "root"), "--database", database, "--table", "news"]
     archive = [article(n, title=title) for n, title in enumerate([HEADLINE, "Other edited"] * 3)]
-    feed.write(tmp_path, {"articles": archive, "section_labels": [{"article_id": n, "section": "ab"[n % 2]} for n in range(6)]})
+    feed.write(
+        tmp_path, {"articles": archive, "section_labels": [{"article_id": n, "section": "ab"[n % 2]} for n in range(6)]}
+    )
     model = str(tmp_path / "model")
-    assert cli.main(["train-sections", str(tmp_path / "articles.parquet"), str(tmp_path / "section_labels.parquet"), model], spark) == 0
+    assert cli.main(
+        ["train-sections", str(tmp_path / "articles.parquet"), str(tmp_path / "section_labels.parquet"), model], spark
+    ) == 0
 
     def printed(*command: str) -> list[dict]:
         capsys.readouterr()
@@ -129,12 +139,16 @@ def test_analyses_of_the_catalog_table_after_an_ingest_and_a_reload(spark, store
     assert len({row["article_id"] for row in printed("analyse", "topics")}) == 5
     sections = {(row["url"], row["predicted_section"]) for row in printed("predict-sections", model) if "url" in row}
     assert sections == {("u1", "a"), ("u3", "a"), ("u1", "b"), ("u9", "b")}
-    assert printed("compact-table", "--month", "2024", "01") == printed("export", "all", "url=link") == printed("purge", "x") == []
+    assert printed(
+        "compact-table", "--month", "2024", "01"
+    ) == printed("export", "all", "url=link") == printed("purge", "x") == []
 
 
 def test_versions_count_every_change_of_a_hot_link(spark, tmp_path):
     titles = ["a", "a", None, None, "b", "a"] * 10
-    calls = [response(n, envelope(entry("hot", title=title), entry(f"u{n}")), page=n + 1) for n, title in enumerate(titles)]
+    calls = [
+        response(n, envelope(entry("hot", title=title), entry(f"u{n}")), page=n + 1) for n, title in enumerate(titles)
+    ]
     found = upkeep.ingest_and_analyse(spark, feed.write(tmp_path, {"responses": calls * 2}))
     versions = [1 + sum(a != b for a, b in zip(titles[:n], titles[1:])) for n in range(len(titles))]
     expected = [row for n, version in enumerate(versions) for row in ((n, 1, 60, version), (n, 2, 1, 1))]
@@ -144,11 +158,17 @@ def test_versions_count_every_change_of_a_hot_link(spark, tmp_path):
 def test_a_replay_keeps_tables_apart_and_can_be_repeated(spark, tmp_path):
     names = [("Desk", "News"), ("desk", "news"), ("007", "news"), ("../up", "news"), ("desk", "news")]
     runs = [feed.run(n, "2024-04-01", database_name=d, table_name=t) for n, (d, t) in enumerate(names)]
-    calls = [response(n, envelope(entry(f"u{n}"), entry("late", "soon"))) for n in range(6)] + [response(9, None, 500, run_id=4)]
+    calls = [
+        response(n, envelope(entry(f"u{n}"), entry("late", "soon"))) for n in range(6)
+    ] + [response(9, None, 500, run_id=4)]
     for _ in range(2):
-        replay.replay_runs(feed.table(spark, "job_runs", runs), feed.table(spark, "responses", calls * 2), str(tmp_path))
+        replay.replay_runs(
+            feed.table(spark, "job_runs", runs), feed.table(spark, "responses", calls * 2), str(tmp_path)
+        )
         stored = replay.read_replayed(spark, str(tmp_path))
-        assert unordered(stored.select("database_name", "table_name", "url")) == [("007", "news", "u2"), ("desk", "news", "u1")]
+        assert unordered(
+            stored.select("database_name", "table_name", "url")
+        ) == [("007", "news", "u2"), ("desk", "news", "u1")]
         assert unordered(replay.read_set_aside(spark, str(tmp_path)).select("run_id", "response_id", "reason")) == [
             (3, None, "bad_name"),
             (4, None, "bad_response"),

@@ -82,7 +82,9 @@ def test_missing_dates_lie_between_a_phrases_first_and_last(spark):
 
 
 def test_differences_compare_sets_of_texts_per_link(spark):
-    stored = [article(1), article(2, title=""), article(3, title="a"), article(3, title="b"), article(4), article(5, url=None)]
+    stored = [
+        article(1), article(2, title=""), article(3, title="a"), article(3, title="b"), article(4), article(5, url=None)
+    ]
     listed = [article(1), article(1), article(2), article(3, title="a"), article(6), article(7, url=None)]
     pending = [reload(1, JAN_5, []), reload(2, JAN_5, listed), reload(3, JAN_5, None), reload(4, JAN_5, [], page=2)]
     check(
@@ -93,13 +95,22 @@ def test_differences_compare_sets_of_texts_per_link(spark):
 
 
 def test_only_days_whose_figures_change_are_restated(spark):
-    stored = [article(1, source_id="wire"), article(2, "2024-01-06", batch_date=JAN_5), article(3, "2024-01-07", batch_date=JAN_5)]
+    stored = [
+        article(1, source_id="wire"),
+        article(2, "2024-01-06", batch_date=JAN_5),
+        article(3, "2024-01-07", batch_date=JAN_5),
+    ]
     listed = [article(1, source_id="post"), article(4, source_id="A"), article(9, "2024-01-06", title="edited")]
     noon = at("2024-01-05 12:00")
     check(
-        batches.report_restatements(feed.articles(spark, stored), feed.table(spark, "reloads", [reload(1, JAN_5, listed)])),
+        batches.report_restatements(
+            feed.articles(spark, stored), feed.table(spark, "reloads", [reload(1, JAN_5, listed)])
+        ),
         "date_col articles_before articles_after sources_before sources_after peak_before peak_after",
-        [("2024-01-05", 1, 2, ["wire"], ["A", "post"], noon, noon), ("2024-01-07", 1, 0, ["N/A"], [], at("2024-01-07"), None)],
+        [
+            ("2024-01-05", 1, 2, ["wire"], ["A", "post"], noon, noon),
+            ("2024-01-07", 1, 0, ["N/A"], [], at("2024-01-07"), None),
+        ],
     )
 
 
@@ -121,7 +132,9 @@ def test_a_syndicated_story_needs_fifty_clean_characters_and_two_publishers(spar
 
 
 def test_rollup_counts_distinct_values_over_each_whole_period(spark):
-    rows = [article(1, source_id="a"), article(1, source_id="a"), article(1, "2024-02-01", phrase="moon"), article(2, None)]
+    rows = [
+        article(1, source_id="a"), article(1, source_id="a"), article(1, "2024-02-01", phrase="moon"), article(2, None)
+    ]
     rows += [article(3, "2024-02-01", source_id="A", url=None)]
     check(
         volume.rollup(feed.articles(spark, rows)),
@@ -139,7 +152,9 @@ def test_rollup_counts_distinct_values_over_each_whole_period(spark):
 
 def test_trending_terms_rise_against_the_calendar_day_before(spark):
     titles = {"04": ["flat"] * 3 + ["Up"], "05": ["flat up2UP Été"] * 3 + ["rare", "rare"], "07": ["flat"] * 3}
-    rows = [article(10 * int(day) + n, f"2024-01-{day}", title=t) for day, own in titles.items() for n, t in enumerate(own)]
+    rows = [
+        article(10 * int(day) + n, f"2024-01-{day}", title=t) for day, own in titles.items() for n, t in enumerate(own)
+    ]
     check(
         phrases.trending_terms(feed.articles(spark, rows * 2)),
         "date_col position term articles previous rise",
@@ -155,11 +170,17 @@ def test_trending_terms_rise_against_the_calendar_day_before(spark):
 def test_a_spike_is_three_times_the_mean_of_the_seven_days_before(spark):
     counts = {"01": 28, "08": 12, "15": 9, "23": 10}
     rows = [article(1, f"2024-01-{day}") for day, count in counts.items() for _ in range(count)]
-    check(phrases.volume_spikes(feed.articles(spark, rows)), "date_col articles previous_week ratio", [("2024-01-08", 12, 28, 3.0)])
+    check(
+        phrases.volume_spikes(feed.articles(spark, rows)),
+        "date_col articles previous_week ratio",
+        [("2024-01-08", 12, 28, 3.0)],
+    )
 
 
 def test_share_of_voice_counts_links_in_weeks_from_monday(spark):
-    rows = [article(1, "2024-01-07 23:59"), article(1, "2024-01-08"), article(2, "2024-01-14"), article(3, "2024-01-22")]
+    rows = [
+        article(1, "2024-01-07 23:59"), article(1, "2024-01-08"), article(2, "2024-01-14"), article(3, "2024-01-22")
+    ]
     rows += [article(1, "2024-01-08", phrase="moon"), article(4, "2024-01-08", phrase="moon", url=None)]
     check(
         phrases.share_of_voice(feed.articles(spark, rows * 2)),
@@ -185,7 +206,10 @@ def test_the_current_name_is_the_last_seen_and_then_the_first_by_code_point(spar
 
 @pytest.fixture(scope="module")
 def listed(spark):
-    rows = [{"source_id": "wire", "domain": "Wire.example", "country": "de"}, {"source_id": "also", "domain": "wire.example"}]
+    rows = [
+        {"source_id": "wire", "domain": "Wire.example", "country": "de"},
+        {"source_id": "also", "domain": "wire.example"},
+    ]
     return feed.table(spark, "publishers", rows)
 
 
@@ -240,7 +264,11 @@ def test_the_week_runs_from_monday_in_utc(spark):
 def test_authors_are_split_folded_and_ranked_by_links(spark):
     bylines = [" ANN ,, ann,Bo", "Ann, HTTPS://a.example", "Cy, Bo", "Ann"]
     rows = [article(n, author=byline, url=None if n == 3 else f"u{n}") for n, byline in enumerate(bylines)]
-    check(publishers.top_authors(feed.articles(spark, rows * 2), places=2), "author urls rnk", [("ann", 2, 1), ("bo", 2, 1)])
+    check(
+        publishers.top_authors(feed.articles(spark, rows * 2), places=2),
+        "author urls rnk",
+        [("ann", 2, 1), ("bo", 2, 1)],
+    )
 
 
 def test_the_quality_profile_tells_empty_from_missing(spark):
@@ -248,7 +276,8 @@ def test_the_quality_profile_tells_empty_from_missing(spark):
     rows = [article(1, **whole)] * 2 + [article(2, None, url=None), article(3, "2024-04-02", batch_date=JAN_5, **whole)]
     check(
         quality.quality_profile(feed.articles(spark, rows)),
-        "row_count repeated_rows no_source_id no_author no_title no_url no_content no_time no_label off_date from_future",
+        "row_count repeated_rows no_source_id no_author no_title no_url no_content no_time no_label "
+        "off_date from_future",
         [(4, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1)],
     )
 
