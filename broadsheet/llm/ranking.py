@@ -10,7 +10,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.labelled import sample_labels
@@ -20,7 +20,7 @@ from broadsheet.session import scratch_table
 
 MAX_PER_CLASS = 20_000
 MAX_PAIRS = 60_000
-ROUNDS = 8
+ROUNDS = 16
 CUTOFF = 0.3
 
 # Features are piecewise linear, with a bend at each of these quantiles of the paired documents.
@@ -58,19 +58,17 @@ def describe(documents: DataFrame) -> DataFrame:
 
 
 def pairs_from_labels(sample: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Preference pairs (``winner``, ``loser``) from a bounded sample with labels 1 and 0.
+    """Preference pairs (``winner``, ``loser``) from documents with the labels 1 and 0.
 
-    In each of the ``rounds``, the winners are shuffled and dealt out to the losers in turn.
+    In each of the ``rounds`` the documents are hashed to as many seats as the smaller class has
+    members. At each seat one document of either label, again chosen by hash, makes a pair.
     """
-    losers = sample.filter(F.col("label") == 0).count()
+    seats = min(sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
     repeated = sample.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
-    shuffled = Window.partitionBy("round", "label").orderBy(F.xxhash64("round", "doc_id"), "doc_id")
-    seated = repeated.withColumn("seat", F.row_number().over(shuffled) % max(losers, 1))
-    winning, losing = (
-        seated.filter(F.col("label") == label).select("round", "seat", F.col("doc_id").alias(name))
-        for label, name in ((1, "winner"), (0, "loser"))
-    )
-    return winning.join(losing, ["round", "seat"]).select("winner", "loser")
+    lot = F.xxhash64("round", "doc_id")
+    winner, loser = (F.min_by("doc_id", F.when(F.col("label") == label, lot)) for label in (1, 0))
+    seated = repeated.groupBy("round", F.pmod(lot, F.lit(max(seats, 1))))
+    return seated.agg(winner.alias("winner"), loser.alias("loser")).select("winner", "loser").dropna()
 
 
 def fit_ranker(described: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
@@ -78,8 +76,8 @@ def fit_ranker(described: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIR
 
     Pairs that name an unknown document are ignored. Without pairs, all strengths are 0.
     """
-    chosen = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
-    ids = chosen.toArrow().drop_null()
+    chosen = pairs.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    ids = chosen.toArrow()
     wanted = described.sparkSession.createDataFrame(ids, chosen.schema)
     wanted = wanted.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     found = described.join(F.broadcast(wanted), "doc_id", "left_semi")

@@ -35,7 +35,9 @@ MAIL_PROVIDERS = ("gmail.", "googlemail.", "gmx.", "hotmail.", "icloud.", "outlo
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 STREET_WORDS = frozenset("avenue ave boulevard blvd court drive lane place road rd square st street way".split())
 # Words after which a number or a code is usually not about a person.
-HARMLESS_CUES = frozenset("build checksum commit hash invoice isbn md5 order serial sha sha1 sha256 sku version".split())
+HARMLESS_CUES = frozenset(
+    "build checksum commit hash invoice isbn md5 order serial sha sha1 sha256 sku version".split()
+)
 
 LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]+"

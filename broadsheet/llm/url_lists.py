@@ -105,7 +105,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     holds = F.col("rule").isNotNull() & F.coalesce(F.col("at") < F.col("rule.valid_to"), F.lit(True))
     matched = in_force.filter(F.col("url").isNotNull() & holds).groupBy("url", F.col("at").alias("fetched_at"))
-    shown = F.struct(*(F.col("rule")[name].alias(name) for name in ("target", "action", "category", "valid_from", "valid_to")))
+    shown = F.struct("rule.target", "rule.action", "rule.category", "rule.valid_from", "rule.valid_to")
     verdicts = matched.agg(F.max_by(shown, F.struct("rule.labels", "rule.segments")).alias("rule"))
     packed = captures.drop("blocked", "rule").select(F.struct("*").alias("capture"), "url", "fetched_at")
     blocked = F.col("rule.action").eqNullSafe("block")

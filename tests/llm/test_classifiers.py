@@ -22,7 +22,9 @@ def insulting(seed: int, endings=("", "s", "ish", "ing")) -> str:
 
 def test_smoothed_chances_follow_the_formula_and_sum_to_one(spark):
     pick, discount = random.Random(1), 2
-    counts = [Counter((pick.randrange(8), 100 + int(pick.expovariate(rate))) for _ in range(300)) for rate in (0.3, 0.15)]
+    counts = [
+        Counter((pick.randrange(8), 100 + int(pick.expovariate(rate))) for _ in range(300)) for rate in (0.3, 0.15)
+    ]
     rows = [(*pair, counts[0][pair], counts[1][pair]) for pair in counts[0] | counts[1]]
     models = kneser_ney.fit_models(feed.frame(spark, toxicity.COUNTS, rows), discount)
     tokens = np.array([*(key for key in models.keys if key >= 100), 999], np.uint64)
@@ -70,7 +72,10 @@ def test_without_labels_nothing_is_dropped(spark, rows):
 def test_strength_follows_preferences_and_the_weakest_share_goes(spark):
     pick = random.Random(5)
     noise = {n: pick.random() for n in range(200)}
-    rows = [(n, " ".join(word + "#" * (place < 120 * noise[n]) for place, word in enumerate(prose(n).split()))) for n in noise]
+    rows = [
+        (n, " ".join(word + "#" * (place < 120 * noise[n]) for place, word in enumerate(prose(n).split())))
+        for n in noise
+    ]
     pairs = [tuple(sorted(pick.sample(range(150), 2), key=noise.get)) for _ in range(1_500)] + [(None, 1), (1, 777)]
     given = documents(spark, rows + odd_rows())
     ranked = ranking.rank_by_preferences(given, feed.frame(spark, "winner long, loser long", pairs), drop_share=0.25)
@@ -83,7 +88,9 @@ def test_strength_follows_preferences_and_the_weakest_share_goes(spark):
 
 @pytest.mark.parametrize(("query", "column"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_held_out_accuracy(spark, large_sample_dir, query, column):
-    judged = query(spark, large_sample_dir).filter("held_out").join(read_corpus(spark, large_sample_dir, "labels"), "doc_id")
+    judged = query(spark, large_sample_dir).filter("held_out").join(
+        read_corpus(spark, large_sample_dir, "labels"), "doc_id"
+    )
     outcomes = Counter(rows_of(judged.select(column, "predicted")))
     for label in (0, 1):
         assert outcomes[label, label] > 0.88 * (outcomes[label, 0] + outcomes[label, 1])

@@ -32,7 +32,9 @@ def test_measures_equal_brute_force(spark):
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_given_credit(spark):
     pages = {f"fine{n}": (30, 2 + n % 4) for n in range(30)} | {"spam": (4, 36), "small": (1, 2), None: (1, 30)}
-    texts = [(prose(n) if n < good else "short", host) for host, (good, bad) in pages.items() for n in range(good + bad)]
+    texts = [
+        (prose(n) if n < good else "short", host) for host, (good, bad) in pages.items() for n in range(good + bad)
+    ]
     judged = host_rules.apply_host_rules(documents(spark, [(n, *row) for n, row in enumerate(texts)]))
     kept = dict(rows_of(judged.filter("kept").groupBy("host").count()))
     assert kept == {host: good for host, (good, _) in pages.items() if host != "spam"}
@@ -42,7 +44,9 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     pick = random.Random(2)
     drawn = [(pick.randint(5, 200), pick.betavariate(2, 8)) for _ in range(3_000)]
     hosts = [(size, sum(pick.random() < rate for _ in range(size))) for size, rate in drawn]
-    assert host_rules.beta_prior(feed.frame(spark, "documents long, failures long", hosts)) == pytest.approx((2, 8), rel=0.1)
+    assert host_rules.beta_prior(
+        feed.frame(spark, "documents long, failures long", hosts)
+    ) == pytest.approx((2, 8), rel=0.1)
 
 
 def test_no_documents(spark):
