@@ -136,6 +136,7 @@ FEED_TABLES = {
         has_key=FLAG,
     ),
     "section_labels": record(article_id=LONG, section=TEXT),
+    "relevance_judgements": record(judgement_id=LONG, search_id=LONG, article_id=LONG, grade=INT),
     "publishers": record(
         source_id=TEXT, name=TEXT, domain=TEXT, category=TEXT, language=TEXT, country=TEXT
     ),
