@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.suffix_sort import BUCKET_SIZE, sorted_buckets
 from broadsheet.llm.texts import as_bytes, combine, windows
 from broadsheet.operators.joins import split_hot
-from broadsheet.session import scratch_table
+from broadsheet.session import scratch_space, scratch_table
 
 MIN_LENGTH = 100
 ANCHOR_BYTES = 32
@@ -209,9 +209,10 @@ def remove_repeats(
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     named = texts.filter(F.col("doc_id").isNotNull())
     suspects = scratch_table(_suspects(named, min_length))
-    passages = scratch_table(_cut_out(named, suspects, min_length))
-    distinct = scratch_table(_earliest(passages, "anchor", "passage"))
-    firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size))
+    with scratch_space(documents.sparkSession) as saved:
+        passages = saved(_cut_out(named, suspects, min_length))
+        distinct = saved(_earliest(passages, "anchor", "passage"))
+        firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size))
     marks = [
         runs.select("doc_id", F.array("start", "windows", F.lit(is_first)).alias("mark"))
         for is_first, runs in enumerate((suspects, firsts))
