@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,10 @@ ID_TYPE = np.dtype("<u4")
 PIECES = "piece int, start long, length long, ids binary"
 
 CACHED_CHUNKS = 600_000
-CHUNKS_PER_CALL = 10_000
+CHUNKS_PER_CALL = 5_000
+
+# A plain byte-level tokenizer starts a new token at these when they follow a letter.
+BREAKS = " \n,."
 
 
 def default_tokenizer() -> str:
@@ -30,16 +34,16 @@ def default_tokenizer() -> str:
 class Encoder:
     """Encodes texts exactly as a ``tokenizers`` definition does, without added special tokens.
 
-    A plain byte-level tokenizer never merges across a space that touches a visible character.
-    Texts are cut there, and each distinct chunk is encoded once and remembered, which is several
-    times faster. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the end of a word. Texts are cut there, and each
+    distinct chunk is encoded once and remembered, which is several times faster. Any other tokenizer
+    is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._can_cut = _splits_at_spaces(json.loads(definition))
+        self._can_cut = _splits_at_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -48,23 +52,26 @@ class Encoder:
             return self._encode(texts.to_pylist())
         chunks, firsts = _chunks(as_bytes(texts))
         encoded = chunks.dictionary_encode()
-        distinct = as_bytes(encoded.dictionary).tolist()
+        distinct = as_bytes(encoded.dictionary)
         if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        for first in range(0, len(new), CHUNKS_PER_CALL):
-            part = new[first : first + CHUNKS_PER_CALL]
-            self._known.update(zip(part, self._encode([chunk.decode() for chunk in part])))
-        ids = pa.array([self._known[chunk] for chunk in distinct], pa.large_binary()).take(encoded.indices)
-        by_text = pa.LargeListArray.from_arrays(firsts, ids)
+            self._known = dict(islice(self._known.items(), CACHED_CHUNKS // 2))
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(ids, None))
+        for part in np.array_split(new, len(new) // CHUNKS_PER_CALL + 1):
+            ids[part] = np.fromiter(self._encode(list(map(bytes.decode, distinct[part]))), object, len(part))
+        self._known.update(zip(distinct[new], ids[new]))
+        by_text = pa.LargeListArray.from_arrays(firsts, pa.array(ids, pa.large_binary()).take(encoded.indices))
         return as_bytes(pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))).tolist()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        data = ids.values.to_numpy().astype(ID_TYPE).tobytes()
+        ends = (ids.offsets.to_numpy() * ID_TYPE.itemsize).tolist()
+        return [data[start:end] for start, end in zip(ends, ends[1:])]
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
     return (
@@ -72,17 +79,23 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        and not any(set(t["content"]) & set(BREAKS) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
     )
 
 
 def _chunks(texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible ASCII character, and each one's first chunk."""
+    """The texts cut wherever a token certainly ends, and the index of each one's first chunk."""
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
+    is_visible = (data > 0x20) & (data < 0x7F)
+    # No character of two bytes from U+00C0 on is white space.
+    ends_visible = is_visible | np.append(False, (data[:-1] >= 0xC3) & (data[:-1] < 0xE0))[: len(data)]
+    is_letter, is_newline = (data | 0x20) - np.uint8(ord("a")) < 26, data == ord("\n")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | is_newline[1:])
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[2:-1] |= ends_visible[:-2] & is_newline[1:-1] & is_visible[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
@@ -100,13 +113,16 @@ def token_pieces(
     Repeated rows and rows without a ``doc_id`` each give their own pieces.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        shared = documents.sparkSession.sparkContext.broadcast({"definition": file.read()})
     ending = np.array([end_id], ID_TYPE).tobytes()
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(definition.value)
+        # A Python worker keeps its copy of a broadcast between tasks, and with it the encoder's memory.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for first, texts in bounded(batch["text"]):
                 pieces = []
