@@ -97,6 +97,7 @@ class Kind(NamedTuple):
     admits: Callable[[str], bool] = bool
 
 
+MAIL_CUES = "contact correo courriel email kontakt mail write"
 PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 BASE_KINDS = (
@@ -105,7 +106,7 @@ BASE_KINDS = (
         r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
         _for(bool),
         _for(lambda span: span.partition("@")[2].lower().startswith(MAIL_PROVIDERS)),
-        "contact correo courriel email kontakt mail write",
+        MAIL_CUES,
     ),
     Kind(
         "ip",
@@ -135,6 +136,14 @@ BASE_KINDS = (
     ),
 )
 LOOSE_KINDS = (
+    Kind(
+        "masked_email",
+        r"\b[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]+(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]+)+",
+        _for(bool),
+        _abstain,
+        MAIL_CUES,
+        hint=r"[\[(]at[\])]",
+    ),
     Kind(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
