@@ -301,15 +301,15 @@ def test_two_sets_of_reloads_in_turn_add_up_and_survive_a_rebuild(spark, store):
 
 @pytest.mark.parametrize("digests", [True, False])
 def test_a_reload_rewrites_one_bucket_of_its_date(spark, tmp_path, database, digests):
-    rows = [article(n, phrase=f"phrase {n}") for n in range(40)]
+    rows = [article(n, phrase=f"phrase {n}") for n in range(100)]
     first = published(spark, ArticleStore(spark, str(tmp_path), database, "news", digests=digests, buckets=8), rows)
     before = data_files(first.raw.path)
     later = ArticleStore(spark, str(tmp_path), database, "news", digests=digests)
-    pending = [reload(1, "2024-01-05", [article(50)], phrase="phrase 7")]
+    pending = [reload(1, "2024-01-05", [article(500)], phrase="phrase 7")]
     reloads.apply_reloads_incrementally(later, feed.table(spark, "reloads", pending))
     assert len({path.parent for path in before}) == 8
     assert len({path.parent for path in before ^ data_files(later.raw.path)}) == 1
-    assert urls(later.clean.read()) == urls(later.raw.read()) == sorted(f"u{n}" for n in {*range(40), 50} - {7})
+    assert urls(later.clean.read()) == urls(later.raw.read()) == sorted(f"u{n}" for n in {*range(100), 500} - {7})
 
 
 def test_a_merge_rewrites_one_bucket_of_its_month(spark, tmp_path):
