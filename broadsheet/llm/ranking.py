@@ -20,7 +20,7 @@ from broadsheet.session import scratch_table
 
 MAX_PER_CLASS = 20_000
 MAX_PAIRS = 60_000
-ROUNDS = 16
+DRAWS = 16
 CUTOFF = 0.3
 
 # Features are piecewise linear, with a bend at each of these quantiles of the paired documents.
@@ -57,17 +57,17 @@ def describe(documents: DataFrame) -> DataFrame:
     return scratch_table(counted.select("doc_id", F.array(F.log1p("n_words"), *rates).alias("features")))
 
 
-def pairs_from_labels(sample: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def pairs_from_labels(sample: DataFrame, draws: int = DRAWS) -> DataFrame:
     """Preference pairs (``winner``, ``loser``) from documents with the labels 1 and 0.
 
-    In each of the ``rounds`` the documents are hashed to as many seats as the smaller class has
+    In each of the ``draws`` the documents are hashed to as many seats as the smaller class has
     members. At each seat one document of either label, again chosen by hash, makes a pair.
     """
     seats = min(sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
-    repeated = sample.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
-    lot = F.xxhash64("round", "doc_id")
+    repeated = sample.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    lot = F.xxhash64("draw", "doc_id")
     winner, loser = (F.min_by("doc_id", F.when(F.col("label") == label, lot)) for label in (1, 0))
-    seated = repeated.groupBy("round", F.pmod(lot, F.lit(max(seats, 1))))
+    seated = repeated.groupBy("draw", F.pmod(lot, F.lit(max(seats, 1))))
     return seated.agg(winner.alias("winner"), loser.alias("loser")).select("winner", "loser").dropna()
 
 
