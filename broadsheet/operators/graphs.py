@@ -86,7 +86,7 @@ def pagerank(
     Each pass joins the masses to the edges and adds up the inflows. Repeating just that would take
     some hundred passes. So every node remembers its last few results and how far they moved, and
     the next pass starts from the blend of them whose moves cancel best (Anderson, 1965). Only sums
-    reach the driver. It is an error if ``max_passes`` are not enough. ``edges`` has one row per pair
+    are collected. It is an error if ``max_passes`` are not enough. ``edges`` has one row per pair
     and is read three times, so checkpoint it if it is costly.
     """
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("total"))

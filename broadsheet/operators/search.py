@@ -142,8 +142,12 @@ def run_searches_by_relevance(articles: DataFrame, searches: DataFrame) -> DataF
 
 
 def relevance(archive: DataFrame, needle: Column) -> Column:
-    """How well a row answers the lower-cased ``needle``, by the usual field lengths of ``archive``."""
-    usual = archive.agg(*(F.avg(F.length(field)).alias(field) for field in TEXT_FIELDS)).first()
+    """How well a row answers the lower-cased ``needle``, by the usual field lengths of ``archive``.
+
+    Those are means over its distinct articles, so that copies change no score.
+    """
+    lengths = archive.select("article_id", *(F.length(field).alias(field) for field in TEXT_FIELDS)).distinct()
+    usual = lengths.agg(*(F.avg(field).alias(field) for field in TEXT_FIELDS)).first()
     weight = sum(
         FIELD_WEIGHTS[field] * _mentions_for_length(field, needle, usual[field] or 1.0) for field in TEXT_FIELDS
     )

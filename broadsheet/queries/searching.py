@@ -112,7 +112,8 @@ def search_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _WEIGHTED_MENTIONS = " + ".join(
     f"""{weight}::DOUBLE * coalesce((len(string_split(lower({field}), lower(s.phrase))) - 1)
-        / (0.25 + 0.75 * length({field}) / (SELECT nullif(avg(length({field})), 0) FROM articles)), 0)"""
+        / (0.25 + 0.75 * length({field}) / (
+            SELECT nullif(avg(length({field})), 0) FROM (SELECT DISTINCT article_id, {field} FROM articles))), 0)"""
     for field, weight in search.FIELD_WEIGHTS.items()
 )
 

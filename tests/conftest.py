@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m"
         ),
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.log.level": "OFF",
     }
     # Four threads, and a second attempt for a task that fails.

@@ -126,3 +126,12 @@ def test_folder_commands(spark, command, data, tmp_path):
 )
 def test_streaming_jobs_catch_up_and_stop(command, data, tmp_path, job, field, expected):
     assert command("follow", job, data, tmp_path, field=field) == expected
+
+
+def test_searches_take_their_order_and_page_and_runs_are_replayed(spark, command, data, where, tmp_path):
+    archive, searches = f"{data}/articles.parquet", f"{data}/saved_searches.parquet"
+    assert command("compact-table", *where) == command("export", "all", "url", *where) == FAILURE
+    assert command("search", archive, "tides", "2024-03-01", "2024-03-02", "--page", 2, *where) == []
+    assert command("load-searches", archive, searches, "2024-04-01", "--sort-by", "relevance", *where) == ["2024-03-01"]
+    assert command("replay", f"{data}/job_runs.parquet", f"{data}/responses.parquet", tmp_path / "replayed") == []
+    assert unordered(spark.read.parquet(str(tmp_path / "replayed" / "articles")).select("url")) == [("u1",)]
