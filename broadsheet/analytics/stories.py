@@ -4,7 +4,7 @@ Articles are grouped by SHA-256 fingerprints of their whole texts, so texts are
 a group is always tied to one member rather than paired up.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.evaluation import once
@@ -94,9 +94,8 @@ def pickups(articles: DataFrame) -> DataFrame:
     titled = sourced.withColumn("title", _linking_title()).filter(F.col("title").isNotNull())
     runs = titled.groupBy(fingerprint("title").alias("headline"), F.col("source_id").alias("src"))
     firsts = runs.agg(F.min(F.struct("published_at", "article_id")).alias("first"))
-    # The window holds one row per source id, however often a headline was run.
-    origin = F.min_by("src", "first").over(Window.partitionBy("headline"))
-    followers = firsts.withColumn("dst", origin).filter(F.col("src") != F.col("dst"))
+    origins = firsts.groupBy("headline").agg(F.min_by("src", "first").alias("dst"))
+    followers = attach(firsts, origins, ["headline"]).filter(F.col("src") != F.col("dst"))
     return followers.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 

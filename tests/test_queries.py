@@ -23,6 +23,10 @@ DATA_DEPENDENT = [
     "paginate_articles",
     "volume_rollup",
     "story_clusters",
+    "export_articles",
+    "purge_publisher",
+    "load_saved_searches",
+    "replay_job_runs",
 ]
 
 
