@@ -137,14 +137,17 @@ PENDING_REQUESTS_SQL = f"""
         SELECT phrase, batch_date, greatest(any_value(pages_needed), max(page), 1) AS wanted,
                last(page_size ORDER BY fetched_at, response_id) AS page_size
         FROM responses JOIN ({FETCH_COMPLETENESS_SQL}) USING (phrase, batch_date) GROUP BY ALL),
-    lacking AS (
-        SELECT *, page - row_number() OVER (PARTITION BY phrase, batch_date ORDER BY page) AS run
-        FROM (SELECT *, unnest(range(1, wanted + 1)) AS page FROM searches)
-        ANTI JOIN {sql.GOOD_CALLS} USING (phrase, batch_date, page))
-    SELECT phrase, batch_date, min(page) AS first_page, max(page) AS last_page,
+    fences AS (
+        SELECT phrase, batch_date, page::BIGINT AS page FROM {sql.GOOD_CALLS} WHERE page >= 1
+        UNION SELECT phrase, batch_date, unnest([0, wanted + 1]) FROM searches),
+    gaps AS (
+        SELECT phrase, batch_date, page + 1 AS first_page,
+               lead(page) OVER (PARTITION BY phrase, batch_date ORDER BY page) - 1 AS last_page
+        FROM fences)
+    SELECT phrase, batch_date, first_page, last_page,
            concat('q=', url_encode(phrase), '&from=', batch_date, '&to=', batch_date,
-                  '&sortBy=publishedAt&pageSize=', page_size, '&page=', min(page)) AS request
-    FROM lacking GROUP BY phrase, batch_date, page_size, run"""
+                  '&sortBy=publishedAt&pageSize=', page_size, '&page=', first_page) AS request
+    FROM gaps JOIN searches USING (phrase, batch_date) WHERE first_page <= last_page"""
 
 
 def missing_batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
