@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from broadsheet.llm.texts import as_bytes, text_function
 from broadsheet.operators.graphs import connected_components
 from broadsheet.operators.joins import attach
-from broadsheet.session import scratch_table
+from broadsheet.session import scratch_space, scratch_table
 
 BITS = 64
 SEED = 42
@@ -53,10 +53,15 @@ def _masks(bits: range, flips: int) -> list[int]:
     return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
-def _variants(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+def _flips(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     listed = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
-    flipped = fingerprints.select("fingerprint", F.explode(listed).alias("mask"))
-    return flipped.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
+    return fingerprints.select(F.explode(listed).alias("mask"), "fingerprint")
+
+
+def _by_variant(flips: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle on the ``variant``. It travels as its mask and fingerprint, which compress far better."""
+    variant = F.col("fingerprint").bitwiseXOR(F.col("mask"))
+    return flips.repartition(tasks, variant).select(variant.alias("variant"), "fingerprint")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -74,16 +79,15 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         raise ValueError("max_distance must be from 0 to 5: the balls grow too large beyond that")
     half = max_distance // 2
     ball = [mask for flips in range(half + 1) for mask in _masks(range(BITS), flips)]
-    variants = inner = _variants(fingerprints, ball)
+    flips = inner = _flips(fingerprints, ball)
     if max_distance % 2:
         shell = _masks(range(BITS // 2), half + 1) + _masks(range(BITS // 2, BITS), half + 1)
-        variants = inner.union(_variants(fingerprints.filter(F.bit_count("fingerprint") % 2 == 0), shell))
+        flips = inner.union(_flips(fingerprints.filter(F.bit_count("fingerprint") % 2 == 0), shell))
 
-    origin = F.col("variant").bitwiseXOR(F.col("mask"))
     tasks = fingerprints.count() * len(ball) // HUBS_PER_TASK + 1
-    hubs = inner.repartition(tasks, "variant").groupBy("variant").agg(F.min(origin).alias("hub"))
-    met = variants.repartition(tasks, "variant").join(hubs.hint("shuffle_hash"), "variant")
-    pairs = met.select(F.least(origin, "hub").alias("a"), F.greatest(origin, "hub").alias("b"))
+    hubs = _by_variant(inner, tasks).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
+    met = _by_variant(flips, tasks).join(hubs.hint("shuffle_hash"), "variant")
+    pairs = met.select(F.least("fingerprint", "hub").alias("a"), F.greatest("fingerprint", "hub").alias("b"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return pairs.filter(distance.between(1, max_distance)).distinct()
 
@@ -98,16 +102,18 @@ def near_duplicate_groups(
     gives an empty result.
     """
     hashed = scratch_table(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = scratch_table(distinct.repartition(hashed.sparkSession.sparkContext.defaultParallelism))
-    components = connected_components(near_links(distinct, max_distance))
-    linked = attach(components.withColumnRenamed("node", "fingerprint"), distinct, ["fingerprint"])
-    linked = scratch_table(linked)
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = attach(linked, names, ["component"]).select("fingerprint", "component_id")
-    groups = attach(distinct, named, ["fingerprint"], "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    with scratch_space(documents.sparkSession) as saved:
+        distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+        # Each row is about to become hundreds, so the files are not left to be sized by their bytes.
+        distinct = saved(distinct.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        components = connected_components(near_links(distinct, max_distance))
+        linked = saved(attach(components.withColumnRenamed("node", "fingerprint"), distinct, ["fingerprint"]))
+        names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        named = attach(linked, names, ["component"]).select("fingerprint", "component_id")
+        groups = attach(distinct, named, ["fingerprint"], "left")
+        groups = scratch_table(
+            groups.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+        )
     return attach(hashed, groups, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 

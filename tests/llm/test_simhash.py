@@ -8,6 +8,7 @@ from broadsheet.llm import simhash
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.plans import planned
 
 
 def signed(value: int) -> int:
@@ -46,6 +47,11 @@ def test_links_connect_exactly_what_all_pairs_would(spark, max_distance):
     assert set(links) <= set(close) and components(values, links) == components(values, close)
 
 
+def test_variants_are_shuffled_once_on_each_side(spark):
+    plan = planned(simhash.near_links(feed.frame(spark, "fingerprint long", [(1,), (2,)])))
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "hashpartitioning(variant" not in plan
+
+
 @pytest.fixture(scope="module")
 def rows():
     long_text = prose(1, 1_500)
