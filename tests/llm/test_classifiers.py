@@ -88,9 +88,8 @@ def test_strength_follows_preferences_and_the_weakest_share_goes(spark):
 
 @pytest.mark.parametrize(("query", "column"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_held_out_accuracy(spark, large_sample_dir, query, column):
-    judged = query(spark, large_sample_dir).filter("held_out").join(
-        read_corpus(spark, large_sample_dir, "labels"), "doc_id"
-    )
+    truth = read_corpus(spark, large_sample_dir, "labels")
+    judged = query(spark, large_sample_dir).filter("held_out").join(truth, "doc_id")
     outcomes = Counter(rows_of(judged.select(column, "predicted")))
     for label in (0, 1):
         assert outcomes[label, label] > 0.88 * (outcomes[label, 0] + outcomes[label, 1])
