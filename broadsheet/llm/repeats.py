@@ -191,6 +191,39 @@ def _removed_spans(marks: np.ndarray, min_length: int) -> np.ndarray:
     return np.column_stack([np.append(lows[:1], lows[1:][apart]), np.append(highs[:-1][apart], highs[-1:])])
 
 
+def _as_binary(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
+def _marks(texts: DataFrame, min_length: int, max_passages: int, bucket_size: int) -> DataFrame:
+    """For each ``doc_id`` with a suspect passage, the ``marks`` of ``_removed_spans`` in one flat list."""
+    if not ANCHOR_BYTES <= min_length < 1 << (PLACE_BITS - 1):
+        raise ValueError(f"min_length must be at least {ANCHOR_BYTES} and below {1 << (PLACE_BITS - 1)}")
+    named = texts.filter(F.col("doc_id").isNotNull())
+    suspects = scratch_table(_suspects(named, min_length))
+    with scratch_space(texts.sparkSession) as saved:
+        passages = saved(_cut_out(named, suspects, min_length))
+        distinct = saved(_earliest(passages, "anchor", "passage"))
+        firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size))
+    marks = [
+        runs.select("doc_id", F.array("start", "windows", F.lit(is_first)).alias("mark"))
+        for is_first, runs in enumerate((suspects, firsts))
+    ]
+    return marks[0].union(marks[1]).groupBy("doc_id").agg(F.flatten(F.collect_list("mark")).alias("marks"))
+
+
+def _outside(text: bytes, spans: list[list[int]]) -> bytes:
+    edges = [0, *(edge for pair in spans for edge in pair), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
+def _character_edge(text: bytes, at: int, step: int) -> int:
+    """The nearest offset from ``at``, in the direction of ``step``, that is not inside a UTF-8 character."""
+    while 0 < at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
 def remove_repeats(
     documents: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -204,20 +237,8 @@ def remove_repeats(
     result. Rows with a null ``doc_id`` have no place in the order, so they come back unchanged. An
     empty table gives an empty result.
     """
-    if not ANCHOR_BYTES <= min_length < 1 << (PLACE_BITS - 1):
-        raise ValueError(f"min_length must be at least {ANCHOR_BYTES} and below {1 << (PLACE_BITS - 1)}")
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    named = texts.filter(F.col("doc_id").isNotNull())
-    suspects = scratch_table(_suspects(named, min_length))
-    with scratch_space(documents.sparkSession) as saved:
-        passages = saved(_cut_out(named, suspects, min_length))
-        distinct = saved(_earliest(passages, "anchor", "passage"))
-        firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size))
-    marks = [
-        runs.select("doc_id", F.array("start", "windows", F.lit(is_first)).alias("mark"))
-        for is_first, runs in enumerate((suspects, firsts))
-    ]
-    by_document = marks[0].union(marks[1]).groupBy("doc_id").agg(F.flatten(F.collect_list("mark")).alias("marks"))
+    texts = _as_binary(documents)
+    by_document = _marks(texts, min_length, max_passages, bucket_size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -225,11 +246,35 @@ def remove_repeats(
             sizes, kept, removed = [], [], []
             for text, own in zip(as_bytes(batch["text"]), batch["marks"].to_numpy(zero_copy_only=False)):
                 spans = [] if own is None else _removed_spans(own.reshape(-1, 3), min_length).tolist()
-                edges = [0, *(edge for pair in spans for edge in pair), len(text)]
                 sizes.append(len(text))
-                kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+                kept.append(_outside(text, spans))
                 removed.append(list(map(tuple, spans)))
             columns = [pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))]
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "kept", "removed"])
 
     return texts.join(by_document, "doc_id", "left").mapInArrow(cut, RESULT)
+
+
+def drop_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """All rows and columns, with the spans of ``remove_repeats`` cut from ``text``.
+
+    A character that a span covers only in part stays whole, so the text is still valid. A null
+    text stays null, and a later copy of a long text becomes empty. Other odd input is treated as in
+    ``remove_repeats``.
+    """
+
+    def shorten(text: bytes | None, marks: np.ndarray | None) -> bytes | None:
+        if text is None or marks is None:
+            return text
+        spans = _removed_spans(marks.reshape(-1, 3), min_length).tolist()
+        whole = [[_character_edge(text, start, 1), _character_edge(text, end, -1)] for start, end in spans]
+        return _outside(text, whole)
+
+    @F.arrow_udf("binary")
+    def shortened(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        return pa.array(list(map(shorten, as_bytes(texts), marks.to_numpy(zero_copy_only=False))), pa.binary())
+
+    by_document = _marks(_as_binary(documents), min_length, MAX_PASSAGES_PER_ANCHOR, BUCKET_SIZE)
+    marked = documents.select("doc_id", F.struct("*").alias("document")).join(by_document, "doc_id", "left")
+    text = shortened("document.text", "marks").cast("string")
+    return marked.select(F.col("document").withField("text", text).alias("document")).select("document.*")

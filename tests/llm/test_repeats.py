@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from broadsheet.llm import repeats, suffix_sort
 from tests.compare import rows_of, unordered
@@ -67,5 +68,17 @@ def test_a_repeat_is_found_across_the_edge_of_a_very_long_texts_chunks(spark):
     assert {doc_id: spans for doc_id, *_, spans in found} == {1: [], 2: [(edge - 400, edge + 300)]}
 
 
+def test_dropping_repeats_keeps_divided_characters_and_all_columns(spark):
+    # "ä" and "Ĥ" end in the same byte, and "é" and "ü" start with the same one.
+    passage = prose(1, 40)
+    rows = [(1, f"ä{passage}é"), (2, f"Ĥ{passage}ü"), (3, f"ä{passage}é"), (4, None), (5, ""), (None, passage)]
+    given = documents(spark, [*rows, rows[1]]).withColumn("marks", F.lit("extra"))
+    kept = repeats.drop_repeats(given)
+    assert kept.columns == given.columns and kept.filter("marks = 'extra'").count() == 7
+    expected = [rows[0], (2, "Ĥü"), (2, "Ĥü"), (3, ""), *rows[3:]]
+    assert unordered(kept.select("doc_id", "text")) == unordered(expected)
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
+    assert repeats.drop_repeats(documents(spark, [])).collect() == []

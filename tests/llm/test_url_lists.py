@@ -16,12 +16,9 @@ def day(number: int | None):
 
 
 def judge(spark, captures, entries):
-    return url_lists.judge_captures(
-        feed.frame(spark, CAPTURES, [(url, day(time), "extra", 7) for url, time in captures]),
-        feed.frame(
-            spark, ENTRIES, [(target, action, "why", day(start), day(end)) for target, action, start, end in entries]
-        ),
-    )
+    fetched = [(url, day(time), "extra", 7) for url, time in captures]
+    listed = [(target, action, "why", day(start), day(end)) for target, action, start, end in entries]
+    return url_lists.judge_captures(feed.frame(spark, CAPTURES, fetched), feed.frame(spark, ENTRIES, listed))
 
 
 def test_edges_of_intervals_hosts_and_paths(spark):
