@@ -1,12 +1,24 @@
 """Ready-made runs of the corpus operators over a folder of tables: functions of ``(spark, data_dir)``.
 
-Each returns one row per document or piece, with digests in place of texts and token ids.
+Each returns one row per document, piece or vector, with digests in place of texts and token ids.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm import host_rules, mixing, packing, personal_data, ranking, repeats, simhash, tokens, toxicity
+from broadsheet.llm import (
+    clustering,
+    host_rules,
+    mixing,
+    packing,
+    personal_data,
+    pieces,
+    ranking,
+    repeats,
+    simhash,
+    tokens,
+    toxicity,
+)
 from broadsheet.llm.labelled import is_held_out, training_labels
 from broadsheet.llm.span_labelers import BASE_KINDS
 from broadsheet.llm.tables import read_corpus
@@ -96,3 +108,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id that it reaches in steps of up to three bits."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _list_digest(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster among eight after ten rounds of k-means, with distances and inertias."""
+    found = clustering.cluster_vectors(clustering.fixed_point(read_corpus(spark, data_dir, "embeddings")))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        _list_digest("centroid").alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, counted and digested, and a digest of the text that they decode to."""
+    return pieces.decode_documents(pieces.encode_documents(read_corpus(spark, data_dir))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _list_digest("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -8,6 +8,8 @@ CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<double>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 

@@ -14,7 +14,7 @@ SYLLABLES = "ka lo mi ne su ta ri vo pe du an el or ü é".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key size epoch score sketch fingerprint label place document host kept start length ids spans rule "
-    "weight target features evidence _slice _seq _origin"
+    "weight target features evidence _slice _seq _origin vector cluster distance cells norm count step words"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two Words", "😀 語 語 İ \x00 \x1c", "a" * 3_000, "ha " * 2_000]
@@ -29,8 +29,11 @@ def prose(seed: int, words: int = 120) -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (doc_id, text) or (doc_id, text, source), in several partitions, with extra columns."""
     full = [(row[0], row[1], None, (*row, "web")[2], len(row[1] or "")) for row in rows]
-    table = feed.frame(spark, CORPUS_TABLES["documents"], full).repartition(3)
-    return table.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return with_extra_columns(feed.frame(spark, CORPUS_TABLES["documents"], full))
+
+
+def with_extra_columns(table: DataFrame) -> DataFrame:
+    return table.repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def odd_rows(first_id: int = 1_000) -> list[tuple]:
