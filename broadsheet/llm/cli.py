@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
 from broadsheet.llm import (
+    clustering,
     fingerprints,
     host_rules,
     mixing,
     packing,
     personal_data,
+    piece_model,
+    pieces,
+    prefix_trie,
     ranking,
     repeats,
     simhash,
@@ -91,6 +95,27 @@ def _rank(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
     return ranking.rank_by_preferences(documents, documents.sparkSession.read.parquet(args.pairs), args.drop_share)
 
 
+def _cluster(embeddings: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Give every vec_id the k-means cluster of its embedding."""
+    vectors = clustering.fixed_point(embeddings, args.dimensions, args.scale)
+    return clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.seed).assignments
+
+
+def _encode(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Turn every text into SentencePiece ids."""
+    return pieces.encode_documents(documents, args.model)
+
+
+def _decode(encoded: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Turn SentencePiece ids back into texts."""
+    return pieces.decode_documents(encoded, args.model).drop("ids")
+
+
+def _trie(turns: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """List the openings of conversations, with the words that sharing each would save."""
+    return prefix_trie.build_trie(turns).nodes
+
+
 def source_weight(argument: str) -> tuple[str, float]:
     """The two parts of ``source=weight``. The source may itself hold an equals sign."""
     source, weight = argument.rsplit("=", 1)
@@ -131,6 +156,18 @@ def _parser() -> argparse.ArgumentParser:
     urls.add_argument("--entries", required=True, help="Parquet table of dated block and allow entries")
     rank = command("rank", _rank, drop_share=0.1)
     rank.add_argument("--pairs", required=True, help="Parquet table of winner and loser ids")
+    command(
+        "cluster",
+        _cluster,
+        dimensions=clustering.DIMENSIONS,
+        scale=clustering.SCALE,
+        clusters=clustering.CLUSTERS,
+        rounds=clustering.ROUNDS,
+        seed=clustering.SEED,
+    )
+    for coding in (command("encode", _encode), command("decode", _decode)):
+        coding.add_argument("--model", help=f"SentencePiece file; default: $TOKENIZER_DIR/{piece_model.DEFAULT_MODEL}")
+    command("trie", _trie)
     return parser
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 BATCH_BYTES = 2 << 20
+WORD = r"[^\x20\x09-\x0D]+"
 
 # The two multipliers of the SplitMix64 finaliser.
 SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -35,6 +36,11 @@ class Words(NamedTuple):
         return np.bincount(self.owners, values, len(self.counts))
 
 
+def count_words(text: Column | str) -> Column:
+    """The number of words in a text, 0 for null. It needs no Python."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of ``texts``. Work on a word is done once, on the batch's vocabulary."""
     pieces = pc.ascii_split_whitespace(texts)
