@@ -108,7 +108,7 @@ def _encode(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _decode(encoded: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Turn SentencePiece ids back into texts."""
-    return pieces.decode_documents(encoded, args.model).drop("ids")
+    return pieces.decode_documents(encoded, args.model)
 
 
 def _trie(turns: DataFrame, args: argparse.Namespace) -> DataFrame:

@@ -18,97 +18,113 @@ to U+FFFD, as does each byte that is not part of a character. Repeated rows and
 import math
 import re
 import struct
-from collections.abc import Callable, Hashable
+from collections.abc import Iterator
 from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.evaluation import once
 from broadsheet.llm.piece_model import SPACE_MARK, PieceModel, read_model
-from broadsheet.llm.texts import text_function
+from broadsheet.llm.texts import as_bytes, bounded
 
-REMEMBERED = 400_000
-REPLACEMENT = "�"
+# What a worker remembers between batches. Longer words are too rare to be worth their memory.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 1_000_000
+LONGEST_REMEMBERED = 24
 
-WORD = re.compile(" *[^ ]+| +")
+ID_TYPE = np.dtype("<i4")
+REPLACEMENT = "�"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 # One step on a piece's way from its characters: the first and the last symbol, and the next merge's score.
 Step = tuple[str, str, float]
 
 
-class _Memo(dict):
-    """Computes what it lacks. When full it keeps its older half, which has most of the frequent keys."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key: Hashable):
-        if len(self) >= REMEMBERED:
-            older = list(islice(self.items(), REMEMBERED // 2))
-            self.clear()
-            self.update(older)
-        value = self[key] = self._compute(key)
-        return value
-
-
 class Encoder:
     """Turns texts into ids, inside a task."""
 
-    # Longer words are too rare to be worth their memory.
-    LONGEST_REMEMBERED = 40
-
     def __init__(self, model: PieceModel):
         self._model = model
+        self._packed = {piece: struct.pack("<i", number) for piece, number in model.ids.items()}
+        self._histories: dict[str, list[Step]] = {}
+        self._words: dict[bytes, bytes] = {}
+        # For each piece, whether it fits after the pieces that it has met.
+        self._fits, self._pairs = {piece: {} for piece in model.scores if len(piece) > 1}, 0
         self._automaton = ahocorasick.Automaton()
-        for piece in model.scores:
-            if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
+        for piece, fits in self._fits.items():
+            self._automaton.add_word(piece, (piece, len(piece) - 1, fits))
         self._automaton.make_automaton()
-        self._packed = {piece: struct.pack("<i", number) for piece, number in model.ids.items()}
-        self._steps = _Memo(self._history)
-        self._fits = _Memo(self._compatible)
-        self._words = _Memo(self._packed_ids)
         # Unless a piece has a space after another character, every word starts the table afresh.
         self._by_word = not any(" " in piece.lstrip(" ") for piece in model.scores)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without begin or end ids."""
-        text = (" " + text if text and self._model.adds_space else text).replace(SPACE_MARK, " ")
-        words = WORD.findall(text) if self._by_word else [text]
-        if max(map(len, words), default=0) <= self.LONGEST_REMEMBERED:
-            packed = map(self._words.__getitem__, words)
-        else:
-            packed = (self._words[w] if len(w) <= self.LONGEST_REMEMBERED else self._packed_ids(w) for w in words)
-        return np.frombuffer(b"".join(packed), "<i4")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without begin or end ids. Each distinct word is encoded once."""
+        words, firsts = self._cut(texts)
+        distinct = words.dictionary_encode()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words = dict(islice(self._words.items(), REMEMBERED_WORDS // 2))
+        known = self._words.get
+        packed = [known(word) or self._encode_word(word) for word in as_bytes(distinct.dictionary)]
+        ends = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
+        by_word = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), ID_TYPE)).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values)
 
     def prefix_table(self, text: str) -> list[str]:
         """The last piece of each prefix of ``text``, by the prefix's length.
 
         Exactly one piece fits at each position. So if no longer one does, it is the character itself.
         """
-        last, fits, filled = ["", *text], self._fits, -1
-        for at, piece in self._automaton.iter(text) if self._automaton else ():
-            if at != filled and fits[last[at + 1 - len(piece)], piece]:
-                last[at + 1], filled = piece, at
+        last, filled = ["", *text], -1
+        for at, (piece, back, fits) in self._automaton.iter(text) if self._fits else ():
+            if at != filled:
+                before = last[at - back]
+                if fits[before] if before in fits else self._test(before, piece):
+                    last[at + 1], filled = piece, at
         return last
 
-    def _packed_ids(self, text: str) -> bytes:
-        last, at, backwards = self.prefix_table(text), len(text), []
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words with the spaces before them, and the index of each text's first word."""
+        lead = b" " * self._model.adds_space
+        spaced = [lead + text if text else b"" for text in as_bytes(pc.replace_substring(texts, SPACE_MARK, " "))]
+        joined, bounds = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+        is_space, is_cut = np.frombuffer(joined, np.uint8) == ord(" "), np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        last, backwards = self.prefix_table(word.decode()), []
+        at = len(last) - 1
         while at:
             piece = last[at]
             backwards.append(self._packed.get(piece) or self._packed_bytes(piece))
             at -= len(piece)
-        return b"".join(reversed(backwards))
+        ids = b"".join(reversed(backwards))
+        if len(word) <= LONGEST_REMEMBERED:
+            self._words[word] = ids
+        return ids
 
     def _packed_bytes(self, character: str) -> bytes:
         spelled = character.replace(" ", SPACE_MARK).encode()
         return b"".join(struct.pack("<i", self._model.byte_ids[value]) for value in spelled)
 
+    def _test(self, before: str, piece: str) -> bool:
+        self._pairs += 1
+        if self._pairs % REMEMBERED_PAIRS == 0:
+            for memory in (self._histories, *self._fits.values()):
+                memory.clear()
+        self._histories.update({each: self._history(each) for each in (before, piece) if each not in self._histories})
+        lefts, rights = self._histories[before], self._histories[piece]
+        fits = self._fits[piece][before] = bool(rights) and (not before or self._compatible(lefts, rights))
+        return fits
+
     def _history(self, piece: str) -> list[Step]:
         """How merging makes a piece of its characters. There are no steps if it ends in other pieces."""
         symbols, steps = list(piece), []
@@ -121,11 +137,8 @@ class Encoder:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [*steps, (piece, piece, -math.inf)]
 
-    def _compatible(self, pair: tuple[str, str]) -> bool:
-        """Replay both pieces' histories side by side: no merge across their border may ever be the best."""
-        lefts, rights = self._steps[pair[0]], self._steps[pair[1]]
-        if not pair[0] or not rights:
-            return bool(rights)
+    def _compatible(self, lefts: list[Step], rights: list[Step]) -> bool:
+        """Replay two pieces' histories side by side: no merge across their border may ever be the best."""
         score_of, i, j = self._model.scores.get, 0, 0
         while True:
             (_, before, left), (after, _, right) = lefts[i], rights[j]
@@ -148,8 +161,13 @@ class Decoder:
         self._is_control = self._surfaces == b""
         self._after_added_space = {n for piece, n in model.ids.items() if model.adds_space and piece[0] == " "}
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``. Control pieces have none, and the space that encoding added is taken off."""
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids. Control pieces have none, and the space that encoding added is taken off."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([self._text(ids[start:end]) for start, end in pairwise([0, *ends])], pa.string())
+
+    def _text(self, ids: np.ndarray) -> str:
         stray = len(self._surfaces) - 1
         ids = np.where((ids < 0) | (ids > stray), stray, ids)
         is_control = self._is_control[ids]
@@ -166,51 +184,42 @@ def _as_text(data: bytes) -> str:
         return STRAY_BYTE.sub(REPLACEMENT, data.decode(errors="surrogateescape"))
 
 
-class PieceTokenizer:
-    """Column functions for the model at ``path``, which is read on the driver and broadcast once."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self._shared = spark.sparkContext.broadcast({"model": tuple(read_model(path))})
+def _share_model(rows: DataFrame, path: str | None) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast({"model": tuple(read_model(path))})
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a text, as an array."""
-        encoder = self._in_worker(Encoder)
 
-        def encode_texts(texts: pa.Array) -> list[np.ndarray]:
-            return list(map(encoder().encode, texts.to_numpy(zero_copy_only=False)))
+def _in_worker(shared: Broadcast, kind: type):
+    """A worker keeps a broadcast value between tasks, and with it what is built from the model."""
+    if kind.__name__ not in shared.value:
+        shared.value[kind.__name__] = kind(PieceModel(*shared.value["model"]))
+    return shared.value[kind.__name__]
 
-        return text_function(encode_texts, "array<int>")(text)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text for which an array of ids stands."""
-        decoder = self._in_worker(Decoder)
+def encode_documents(documents: DataFrame, path: str | None = None, *, round_trip: bool = False) -> DataFrame:
+    """Each row's ``doc_id``, and the ``ids`` of its ``text`` under the model at ``path``.
 
-        @F.arrow_udf("string")
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            flat, decode = lists.flatten().fill_null(-1).to_numpy(), decoder().decode
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            return pa.array([decode(flat[start:end]) for start, end in pairwise([0, *ends])], pa.string())
+    ``round_trip`` adds the text ``decoded`` from those ids, without the second worker that
+    ``decode_documents`` would take.
+    """
+    shared = _share_model(documents, path)
 
-        return decode_ids(ids)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in bounded(batch["text"]):
+                ids = _in_worker(shared, Encoder).encode(texts)
+                rows = pa.record_batch([batch["doc_id"].slice(first, len(texts)), ids], ["doc_id", "ids"])
+                yield rows.append_column("decoded", _in_worker(shared, Decoder).decode(ids)) if round_trip else rows
 
-    def _in_worker(self, kind: type) -> Callable:
-        """A worker keeps a broadcast value between tasks, and with it what is built from the model."""
-        shared = self._shared
+    schema = "doc_id long, ids array<int>" + ", decoded string" * round_trip
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
-        def built():
-            if kind.__name__ not in shared.value:
-                shared.value[kind.__name__] = kind(PieceModel(*shared.value["model"]))
-            return shared.value[kind.__name__]
 
-        return built
-
-
-def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and the ``ids`` of its ``text``."""
-    return documents.select("doc_id", PieceTokenizer(documents.sparkSession, path).encode("text").alias("ids"))
+def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
+    """Each row's ``doc_id``, and the ``text`` for which its ``ids`` stand under the model at ``path``."""
+    shared = _share_model(encoded, path)
 
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return _in_worker(shared, Decoder).decode(lists)
 
-def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, with the ``text`` for which they stand."""
-    listed = encoded.select("doc_id", once(F.col("ids")).alias("ids"))
-    return listed.withColumn("text", PieceTokenizer(encoded.sparkSession, path).decode("ids"))
+    return encoded.select("doc_id", decode("ids").alias("text"))

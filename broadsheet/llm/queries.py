@@ -130,9 +130,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, counted and digested, and a digest of the text that they decode to."""
-    return pieces.decode_documents(pieces.encode_documents(read_corpus(spark, data_dir))).select(
+    return pieces.encode_documents(read_corpus(spark, data_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _list_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

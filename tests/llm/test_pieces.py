@@ -2,7 +2,7 @@ import hashlib
 import os
 import struct
 
-import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -21,17 +21,22 @@ ENCODER, DECODER = pieces.Encoder(MODEL), pieces.Decoder(MODEL)
 
 PARTS = [*" ▁\n\t\0é😀語=-.0�", "  ", " " * 15, "the", "ing", "aa", "<s>", "<unk>", "<0x41>", "====", "ст"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.sampled_from(sorted(MODEL.ids)) | st.text(max_size=3), max_size=20)
+IDS = st.integers(0, 31_999) | st.integers(0, 262) | st.sampled_from([1, 2, 35, 198, 172, 28705])
+
+
+def encode(texts: list[str], encoder: pieces.Encoder = ENCODER) -> list[list[int]]:
+    return encoder.encode(pa.array(texts, pa.string())).to_pylist()
 
 
 @settings(deadline=None, database=None, max_examples=1_000)
 @given(TEXTS.map("".join))
 def test_ids_equal_the_librarys(text):
-    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text)
+    assert encode([text]) == [LIBRARY.encode(text)]
 
 
 def test_runs_whose_merges_tie_and_every_piece_alone():
     texts = [sign * count + end for sign in " =-a" for count in range(70) for end in ("", "x")] + list(MODEL.ids)
-    assert [ENCODER.encode(text).tolist() for text in texts] == LIBRARY.encode(texts)
+    assert encode(texts) == LIBRARY.encode(texts)
 
 
 def test_the_table_holds_the_last_piece_of_every_prefix():
@@ -41,9 +46,9 @@ def test_the_table_holds_the_last_piece_of_every_prefix():
 
 
 @settings(deadline=None, database=None, max_examples=1_000)
-@given(st.lists(st.integers(0, 31_999) | st.integers(0, 262) | st.sampled_from([1, 2, 35, 198, 172, 28705]), max_size=8))
+@given(st.lists(IDS, max_size=8))
 def test_any_ids_decode_as_in_the_library(ids):
-    assert DECODER.decode(np.array(ids, int)) == LIBRARY.decode(ids)
+    assert DECODER.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids)]
 
 
 def field(number: int, value: bytes) -> bytes:
@@ -68,7 +73,7 @@ def test_vocabularies_with_ties_gaps_and_pieces_across_words(tmp_path_factory, s
     path = tmp_path_factory.mktemp("model") / "made_up.model"
     path.write_bytes(model_file(scores))
     encoder, library = pieces.Encoder(piece_model.read_model(str(path))), SentencePieceProcessor(model_file=str(path))
-    assert [encoder.encode(text).tolist() for text in texts] == [library.encode(text) for text in texts]
+    assert encode(texts, encoder) == [library.encode(text) for text in texts]
 
 
 def test_a_model_of_another_type_is_refused(tmp_path):
@@ -78,15 +83,16 @@ def test_a_model_of_another_type_is_refused(tmp_path):
 
 
 def test_a_full_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED", 8)
-    text = odd_rows()[-1][1]
-    assert pieces.Encoder(MODEL).encode(text).tolist() == LIBRARY.encode(text)
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 8)
+    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 8)
+    text, encoder = odd_rows()[-1][1], pieces.Encoder(MODEL)
+    assert encode([text], encoder) == encode([text], encoder) == [LIBRARY.encode(text)]
 
 
 def round_trip(doc_id: int | None, text: str | None) -> tuple:
     ids = LIBRARY.encode(text or "")
-    digests = (hashlib.sha256(spelled.encode()).hexdigest() for spelled in (",".join(map(str, ids)), LIBRARY.decode(ids)))
-    return doc_id, len(ids), *digests
+    digested = ",".join(map(str, ids)), LIBRARY.decode(ids)
+    return doc_id, len(ids), *(hashlib.sha256(spelled.encode()).hexdigest() for spelled in digested)
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
@@ -98,7 +104,7 @@ def test_the_query_equals_the_library(spark, tmp_path, rows):
 def test_a_whole_corpus_is_encoded_once_and_without_a_shuffle(spark, sample_dir):
     rows = pq.read_table(os.path.join(sample_dir, "documents.parquet"), columns=["doc_id", "text"]).to_pylist()
     found = queries.piece_round_trip(spark, sample_dir)
-    assert "Exchange" not in planned(found) and planned(found).count("over_texts(") == 1
+    assert "Exchange" not in planned(found) and planned(found).count("MapInArrow") == 1
     assert unordered(found) == unordered([round_trip(**row) for row in rows])
 
 
