@@ -1,96 +1,86 @@
-"""Language models of two classes, with Kneser-Ney smoothing and a backoff that they share.
+"""Language models of two classes, with Kneser-Ney smoothing and backoff counts that they share.
 
-Contexts and tokens are 64-bit keys. For a class in which token w follows context u n(u, w) times,
-with the discount D:
+At every order, a class discounts its count n(u, w) of token w after context u, and hands what it
+frees to a model of the counts s(u, w) that both classes gave up. That one discounts again, and
+backs off to the class's next lower order:
 
-    P(w | u) = (max(n(u, w) - D, 0) + freed(u) * P(w)) / n(u, *)
-    P(w)     = (max(contexts(w) - D, 0) + freed * shared(w)) / contexts(*)
+    P(w | u)      = (n(u, w) - d(u, w) + freed(u) * shared(w | u)) / n(u, *)
+    shared(w | u) = (max(s(u, w) - D, 0) + freed(u) * lower(w)) / s(u, *)
 
-``contexts(w)`` is the number of distinct contexts that w follows, and ``freed`` is what discounting
-took. ``shared`` is proportional to what both classes together gave up for a token. So a rare
-expression is about as likely under either class, and only evidence beyond the discount tells them
-apart. Counts up to the discount add nothing of their own and need not be stored: such tokens are
-one class of unknown tokens.
+The discount d is the absolute D, plus ``TOLERANCE`` times the count that the other class's rate
+would explain, and at most the count itself. So an expression that is rare, or that both classes
+use about as much, is predicted from the shared counts alone and is equally likely under both.
+Without that, a chance difference in the classes' mix of languages would outweigh every real sign.
+Pairs with no more than D occurrences in all add nothing of their own, and need not be stored.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.texts import combine
 
 DISCOUNT = 3
+TOLERANCE = 2
 LABELS = (0, 1)
 
+# Contexts and tokens are 64-bit keys. Several orders can share one table if their contexts differ.
+COUNTS = "context long, token long, n0 long, n1 long"
+
 
 class Models(NamedTuple):
-    """Both models as arrays in the order of ``keys`` or ``pairs``, with one column per class.
+    """Both models as arrays in the order of ``pairs`` or ``contexts``, with one column per class.
 
     Each array of values has one more row at its end, for what is unknown.
     """
 
-    keys: np.ndarray
-    token_chances: np.ndarray
-    context_totals: np.ndarray
-    context_backoffs: np.ndarray
     pairs: np.ndarray
-    pair_counts: np.ndarray
+    pair_chances: np.ndarray
+    contexts: np.ndarray
+    backoffs: np.ndarray
 
 
-def fit_models(counts: DataFrame, discount: int = DISCOUNT) -> Models:
+def fit_models(counts: DataFrame, discount: float = DISCOUNT) -> Models:
     """Both models from one row per ``context`` and ``token``, with its counts ``n0`` and ``n1``.
 
-    ``counts`` is read three times. A stored entry needs more than ``discount`` occurrences, so the
-    models' size is bounded by the sum of the counts, which the caller must bound.
+    ``counts`` is read twice. A stored pair needs more than ``discount`` occurrences, so the models'
+    size is bounded by the sum of the counts, which the caller must bound.
     """
     if discount < 1:
         raise ValueError("discount must be at least 1")
-
-    def role(key: str) -> Column:
-        fields = [F.col(key).alias("key"), F.greatest("n0", "n1").alias("most")]
-        for label in LABELS:
-            as_token, as_context = (F.col(f"n{label}") * int(key == name) for name in ("token", "context"))
-            fields += [
-                F.least(as_token, F.lit(1)).alias(f"contexts{label}"),
-                as_context.alias(f"total{label}"),
-                F.least(as_context, F.lit(discount)).alias(f"freed{label}"),
-            ]
-        return F.struct(*fields)
-
-    sums = [f"{name}{label}" for name in ("contexts", "total", "freed") for label in LABELS]
-    keys = counts.select(F.inline(F.array(role("token"), role("context")))).groupBy("key")
-    keys = keys.agg(F.max("most").alias("most"), *(F.sum(name).alias(name) for name in sums))
-    return _assemble(
-        keys.filter(F.greatest("most", "contexts0", "contexts1") > discount).toArrow(),
-        counts.filter(F.greatest("n0", "n1") > discount).select("context", "token", "n0", "n1").toArrow(),
-        np.array(counts.agg(*(F.count_if(F.col(f"n{label}") > 0) for label in LABELS)).first(), float),
-        discount,
+    is_stored = F.col("n0") + F.col("n1") > discount
+    totals = counts.groupBy("context").agg(
+        *(F.sum(f"n{label}").alias(f"n{label}") for label in LABELS), F.bool_or(is_stored).alias("is_stored")
     )
+    by_pair = counts.filter(is_stored).toArrow().sort_by([("context", "ascending"), ("token", "ascending")])
+    return _smooth(by_pair, totals.filter("is_stored").toArrow().sort_by("context"), discount)
+
+
+def _smooth(by_pair: pa.Table, by_context: pa.Table, discount: float) -> Models:
+    counts, totals = (np.column_stack([t[f"n{label}"].to_numpy() for label in LABELS]) for t in (by_pair, by_context))
+    contexts, before = by_context["context"].to_numpy(), by_pair["context"].to_numpy()
+    rows = np.searchsorted(contexts, before)
+
+    def per_context(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values, len(contexts))
 
+    others_rates = ((counts + 1) / (totals[rows] + 1))[:, ::-1]
+    given_up = np.minimum(counts, discount + TOLERANCE * totals[rows] * others_rates)
+    own = (counts - given_up) / np.maximum(totals[rows], 1)
+    freed = 1 - np.column_stack([per_context(column) for column in own.T])
+    shared = (given_up.sum(axis=1) - discount) / (freed * totals).sum(axis=1)[rows]
 
-def _assemble(by_key: pa.Table, by_pair: pa.Table, distinct_pairs: np.ndarray, discount: int) -> Models:
-    def unsigned(table: pa.Table, name: str) -> np.ndarray:
-        return table[name].to_numpy().view(np.uint64)
+    pairs = _pair_keys(before, by_pair["token"].to_numpy())
+    chances = (own + freed[rows] * shared[:, None])[np.argsort(pairs)]
+    backoffs = freed * (1 - per_context(shared))[:, None]
+    return Models(np.sort(pairs), np.vstack([chances, [0, 0]]), contexts, np.vstack([backoffs, [1, 1]]))
 
-    def by_class(table: pa.Table, name: str, keys: np.ndarray) -> np.ndarray:
-        values = np.column_stack([table[f"{name}{label}"].to_numpy() for label in LABELS])
-        return np.vstack([values[np.argsort(keys)], np.zeros(2)])
 
-    keys = unsigned(by_key, "key")
-    contexts, totals, freed = (by_class(by_key, name, keys) for name in ("contexts", "total", "freed"))
-    own = np.maximum(contexts - discount, 0)
-    given_up = distinct_pairs - own.sum(axis=0)
-    shared = (contexts - own).sum(axis=1)
-    shared[-1] = given_up.sum() - shared.sum() + 1
-    # One made-up context more gives a class without examples the shared distribution.
-    chances = (own + np.outer(shared / shared.sum(), given_up + 1)) / (distinct_pairs + 1)
-    backoffs = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0)
-    pairs = combine(unsigned(by_pair, "context"), unsigned(by_pair, "token"))
-    counts = np.maximum(by_class(by_pair, "n", pairs) - discount, 0)
-    return Models(np.sort(keys), chances, np.maximum(totals, 1), backoffs, np.sort(pairs), counts)
+def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return combine(contexts.view(np.uint64), tokens.view(np.uint64))
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -103,10 +93,7 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(is_known, rows, len(known))[encoded.indices.to_numpy()]
 
 
-def log_chances(models: Models, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The log of each token's chance after its context, with one column per class."""
-    before = _find(models.keys, contexts)
-    counts = models.pair_counts.take(_find(models.pairs, combine(contexts, tokens)), axis=0)
-    alone = models.token_chances.take(_find(models.keys, tokens), axis=0)
-    totals, backoffs = (values.take(before, axis=0) for values in (models.context_totals, models.context_backoffs))
-    return np.log(counts / totals + backoffs * alone)
+def chances(models: Models, contexts: np.ndarray, tokens: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    """Each token's chance after its context, given its chance at the ``lower`` order; one column per class."""
+    own = models.pair_chances.take(_find(models.pairs, _pair_keys(contexts, tokens)), axis=0)
+    return own + models.backoffs.take(_find(models.contexts, contexts), axis=0) * lower

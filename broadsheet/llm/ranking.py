@@ -151,9 +151,9 @@ def rank_by_labels(
     """Like ``rank_by_preferences``, with pairs and quantile taken from ``labels`` (``doc_id``, ``label``).
 
     Learning uses at most ``max_per_class`` documents of each label. Null and empty texts are scored
-    as texts without words. Repeated rows and rows with a null ``doc_id`` are each scored. Without
-    documents of both labels all strengths tie, and everything is kept. An empty table gives an
-    empty result.
+    as texts without words, and a text of any length is measured whole. Repeated rows and rows with
+    a null ``doc_id`` are each scored. Without documents of both labels all strengths tie, and
+    everything is kept. An empty table gives an empty result.
     """
     described = describe(documents)
     sample = scratch_table(sample_labels(labels, described, max_per_class))

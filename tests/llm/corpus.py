@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,5 +47,13 @@ def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return feed.frame(spark, "doc_id long, label int", list(rows))
 
 
+def write_corpus(spark: SparkSession, folder: Path, rows: Iterable[tuple], known: Iterable[tuple] = ()) -> str:
+    """Write documents, and labels from (doc_id, label) that stand for both quality and toxicity."""
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    both = [(doc_id, label, label) for doc_id, label in known]
+    feed.frame(spark, CORPUS_TABLES["labels"], both).write.parquet(str(folder / "labels.parquet"))
+    return str(folder)
+
+
 def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]

@@ -1,7 +1,9 @@
 """The toxicity and quality models. The insults and the junk are made up for the tests."""
 
 import random
-from collections import Counter
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from broadsheet.llm import kneser_ney, queries, ranking, toxicity
 from broadsheet.llm.tables import read_corpus
 from tests import feed
 from tests.compare import rows_of
-from tests.llm.corpus import documents, labels, odd_rows, prose
+from tests.llm.corpus import documents, labels, odd_rows, prose, write_corpus
 
 
 def insulting(seed: int, endings=("", "s", "ish", "ing")) -> str:
@@ -20,24 +22,66 @@ def insulting(seed: int, endings=("", "s", "ish", "ing")) -> str:
     return " ".join(words)
 
 
-def test_smoothed_chances_follow_the_formula_and_sum_to_one(spark):
-    pick, discount = random.Random(1), 2
-    counts = [
-        Counter((pick.randrange(8), 100 + int(pick.expovariate(rate))) for _ in range(300)) for rate in (0.3, 0.15)
+def plain_chance(counts: list[Counter], label: int, token: object, lower: float) -> float:
+    """The formula itself, given each class's counts of the tokens after one context."""
+    totals = [own.total() for own in counts]
+    given_up = [
+        Counter({w: min(n, 3 + 2 * totals[c] * (counts[1 - c][w] + 1) / (totals[1 - c] + 1)) for w, n in own.items()})
+        for c, own in enumerate(counts)
     ]
-    rows = [(*pair, counts[0][pair], counts[1][pair]) for pair in counts[0] | counts[1]]
-    models = kneser_ney.fit_models(feed.frame(spark, toxicity.COUNTS, rows), discount)
-    tokens = np.array([*(key for key in models.keys if key >= 100), 999], np.uint64)
+    pooled = given_up[0] + given_up[1]
+    if pooled:
+        lower = (max(pooled[token] - 3, 0) + sum(min(n, 3) for n in pooled.values()) * lower) / pooled.total()
+    if not totals[label]:
+        return lower
+    return (counts[label][token] - given_up[label][token] + given_up[label].total() * lower) / totals[label]
 
-    def chances(context: int) -> np.ndarray:
-        return np.exp(kneser_ney.log_chances(models, np.full(len(tokens), context, np.uint64), tokens))
 
-    assert chances(77).sum(axis=0) == pytest.approx([1, 1]) and chances(3).sum(axis=0) == pytest.approx([1, 1])
-    for label, own in enumerate(counts):
-        seen = [n for (context, _), n in own.items() if context == 3]
-        kept = np.array([max(own[3, token] - discount, 0) for token in tokens.tolist()])
-        freed = sum(min(n, discount) for n in seen)
-        assert chances(3)[:, label] == pytest.approx((kept + freed * chances(77)[:, label]) / sum(seen))
+def test_smoothed_chances_follow_the_formula_and_sum_to_one(spark):
+    pick, tokens = random.Random(1), np.arange(100, 160)
+    counts = {
+        context: [Counter(100 + int(pick.expovariate(rate)) % 60 for _ in range(n)) for rate, n in zip((1, 0.2), sizes)]
+        for context, sizes in {-3: (900, 200), 4: (0, 40), 5: (2, 1), 6: (0, 0)}.items()
+    }
+    rows = [(context, w, own[0][w], own[1][w]) for context, own in counts.items() for w in own[0] | own[1]]
+    models = kneser_ney.fit_models(feed.frame(spark, kneser_ney.COUNTS, rows))
+    for context, own in counts.items():
+        found = kneser_ney.chances(models, np.full(len(tokens), context), tokens, 1 / 60)
+        assert found.sum(axis=0) == pytest.approx([1, 1])
+        assert found == pytest.approx(np.array([[plain_chance(own, c, w, 1 / 60) for c in (0, 1)] for w in tokens]))
+
+
+def plain_log_likelihoods(taught: list[tuple], texts: list[str]) -> list[list[float]]:
+    def steps(text: str) -> list[tuple[str, str]]:
+        words = re.findall(r"\w+", text.lower())
+        return list(zip(["", *(word[:5] for word in words)], words))
+
+    after, alone, endings = (defaultdict(lambda: [Counter(), Counter()]) for _ in range(3))
+    seen = Counter((label, *step) for text, label in taught for step in set(steps(text)))
+    for (label, before, word), count in seen.items():
+        alone[None][label][word[:5]] += word[:5] not in after[before][label]
+        after[before][label][word[:5]] += count
+        endings[word[:5]][label][word] += 1
+
+    def chance(label: int, before: str, word: str) -> float:
+        stem = plain_chance(after[before], label, word[:5], plain_chance(alone[None], label, word[:5], 2**-20))
+        return stem * plain_chance(endings[word[:5]], label, word, 2**-20)
+
+    return [[np.mean([np.log(chance(label, *step)) for step in steps(text)]) for label in (1, 0)] for text in texts]
+
+
+def test_the_score_is_a_rising_curve_over_a_plain_models_ratio_per_word(spark):
+    given = documents(spark, [(n, insulting(n) if n % 3 == 0 else prose(n, 60)) for n in range(90)])
+    known = labels(spark, [(n, int(n % 3 == 0)) for n in range(90)])
+    model = toxicity.fit_toxicity(given, known)
+    taught = rows_of(toxicity._examples(given, known, 100, 10**6).filter("NOT calibrates").select("text", "label"))
+
+    texts = ["Zwibbles, GROBNAX!", "unheard of", f"{prose(500, 20)} grobnaxed", prose(501, 20)]
+    found = np.array(sorted(rows_of(toxicity.score_toxicity(documents(spark, enumerate(texts)), model))))
+    expected = np.array(plain_log_likelihoods(taught, texts))
+    logits = model.intercept + model.slope * np.arcsinh(100 * (expected[:, 0] - expected[:, 1]))
+    assert found[:, 2:] == pytest.approx(expected) and model.slope > 0
+    assert found[:, 1] == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
 def test_unseen_toxic_documents_and_unseen_inflections_go_and_the_rest_stay(spark):
@@ -86,10 +130,41 @@ def test_strength_follows_preferences_and_the_weakest_share_goes(spark):
     assert np.corrcoef(np.array(unseen).T)[0, 1] < -0.95
 
 
+def test_strengths_maximise_the_penalised_likelihood_of_the_pairs(spark):
+    pick = random.Random(6)
+    rows = [(n, prose(n, pick.randrange(5, 90)) + " #" * pick.randrange(9)) for n in range(40)]
+    pairs = [tuple(pick.sample(range(40), 2)) for _ in range(150)]
+    described, preferences = ranking.describe(documents(spark, rows)), feed.frame(spark, "winner long, loser long", pairs)
+    features, lows, highs, weights = ranking.fit_ranker(described, preferences)
+    heights = {
+        doc_id: np.array([min(max((own[n] - low) / (high - low), 0), 1) for n, low, high in zip(features, lows, highs)])
+        for doc_id, own in rows_of(described.select("doc_id", "features"))
+    }
+    gaps = [heights[winner] - heights[loser] for winner, loser in pairs]
+    assert sum(gap / (1 + np.exp(gap @ weights)) for gap in gaps) == pytest.approx(weights, abs=1e-5)
+
+    ranked = sorted(rows_of(ranking.rank_by_preferences(documents(spark, rows), preferences, drop_share=0.25)))
+    strengths = np.array([heights[n] @ weights for n in range(40)])
+    odds = 0.3 / 0.7 * np.exp(strengths - np.sort(strengths)[9])
+    assert np.array([row[1:3] for row in ranked]) == pytest.approx(np.column_stack([strengths, odds / (1 + odds)]))
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_held_out_labels_change_no_score(spark, tmp_path, query):
+    rows = [(n, insulting(n) if n % 4 == 0 else prose(n)) for n in range(120)]
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(120)]
+    results = []
+    for flipped in (False, True):
+        known = [(n, int((n % 4 == 0) != (flipped and held_out[n]))) for n in range(120)]
+        results.append(sorted(rows_of(query(spark, write_corpus(spark, tmp_path / str(flipped), rows, known)))))
+    assert np.array(results[0]) == pytest.approx(np.array(results[1]), abs=1e-9)
+    assert [row[1] for row in results[0]] == held_out and {row[3] for row in results[0]} == {0, 1}
+
+
 @pytest.mark.parametrize(("query", "column"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_held_out_accuracy(spark, large_sample_dir, query, column):
     truth = read_corpus(spark, large_sample_dir, "labels")
     judged = query(spark, large_sample_dir).filter("held_out").join(truth, "doc_id")
     outcomes = Counter(rows_of(judged.select(column, "predicted")))
     for label in (0, 1):
-        assert outcomes[label, label] > 0.88 * (outcomes[label, 0] + outcomes[label, 1])
+        assert outcomes[label, label] > 0.9 * (outcomes[label, 0] + outcomes[label, 1])
