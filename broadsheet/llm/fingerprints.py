@@ -24,9 +24,8 @@ LARGEST_HASH = 2**63 - 1
 def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The ascending, distinct hashes of a text's word shingles that lie in the lowest 1/``scale``.
 
-    Case is ignored. A text with fewer words than a shingle is one shingle. If no hash is low
-    enough, the lowest one is kept, so that short texts do not all look alike. A null text, or one
-    without words, has an empty sketch. A text of any length is sketched whole.
+    Case is ignored. A text with fewer words than a shingle is one shingle. A null text, or one
+    without words, has an empty sketch, and so may a short one. A text of any length is sketched whole.
     """
     if scale < 1 or shingle_words < 1:
         raise ValueError("scale and shingle_words must be at least 1")
@@ -49,8 +48,7 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _lowest(hashes: np.ndarray, scale: int) -> np.ndarray:
-    low = hashes[hashes <= LARGEST_HASH // scale]
-    return np.unique(low) if len(low) else np.sort(hashes)[:1]
+    return np.unique(hashes[hashes <= LARGEST_HASH // scale])
 
 
 def sketch_documents(documents: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -61,10 +59,9 @@ def sketch_documents(documents: DataFrame, scale: int = SCALE, shingle_words: in
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of ``part``'s shingles that occur in ``whole``, from their sketches.
 
-    An empty sketch is contained in another empty one, and in nothing else.
+    It is null for an empty ``part``, which gives no estimate. Sketch short texts at a smaller scale.
     """
-    shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def as_text(hashes: Column) -> Column:

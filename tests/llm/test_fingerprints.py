@@ -19,18 +19,35 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     assert len(found) == len(rows)
     for text, everything, scaled in found:
         assert len(everything) == len(shingles(text)) and everything == sorted(set(everything))
-        assert scaled == ([value for value in everything if value < 2**60] or everything[:1])
+        assert scaled == [value for value in everything if value < 2**60]
 
 
 def test_containment_finds_a_short_text_in_a_long_one(spark):
     part, rest = prose(1, 800), prose(2, 30_000)
     half = part[: len(part) // 2]
     pairs = [(part, f"{rest} {part}"), (f"{rest} {part}", part), (part, f"{half} {rest}"), (part, rest)]
-    pairs += [(None, ""), ("", part), ("Two words", "two  WORDS"), ("two words", "other words")]
+    pairs += [(None, ""), ("", part)]
     table = feed.frame(spark, "a string, b string", pairs)
     found = rows_of(table.select(fingerprints.containment(fingerprints.sketch("a"), fingerprints.sketch("b"))))
     exact = [len(shingles(a) & shingles(b)) / len(shingles(a)) for a, b in pairs[:4]]
-    assert [value for (value,) in found] == pytest.approx([*exact, 1, 0, 1, 0], abs=0.1)
+    assert [value for (value,) in found] == pytest.approx([*exact, None, None], abs=0.1)
+
+
+def test_containment_is_exact_when_every_hash_is_kept(spark):
+    words = words_of(prose(3, 200))
+    pairs = [(" ".join(words[:size]), " ".join(words[20:])) for size in (5, 24, 25, 60, 200)]
+    pairs += [("Two words", "two  WORDS"), ("two words", "other words")]
+    table = feed.frame(spark, "a string, b string", pairs)
+    found = rows_of(table.select(fingerprints.containment(fingerprints.sketch("a", 1), fingerprints.sketch("b", 1))))
+    assert found == [(len(shingles(a) & shingles(b)) / len(shingles(a)),) for a, b in pairs]
+
+
+def test_the_sketch_of_every_excerpt_is_part_of_its_documents(spark):
+    words = words_of(prose(4, 120))
+    excerpts = [(" ".join(words[start:end]),) for end in range(120, 4, -1) for start in range(end - 4)]
+    sketched = feed.frame(spark, "text string", excerpts).select(fingerprints.sketch("text"))
+    whole, *parts = (set(hashes) for (hashes,) in rows_of(sketched))
+    assert whole and set() in parts and all(part <= whole for part in parts)
 
 
 def test_merged_sketches_contain_their_parts_and_nothing_else(spark):
