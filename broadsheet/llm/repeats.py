@@ -11,22 +11,26 @@ One array over a corpus would take many times its size, so suffixes are first de
 2. An anchor that occurs once proves that its windows are unique. Only the others are suspects.
 3. Suspect passages are cut from their texts, and of identical ones only the earliest goes on.
 4. Passages with the same anchor meet in one block, whose suffixes are sorted bucket by bucket with
-   a difference cover. That tells which windows are first occurrences.
+   a difference cover. That tells which windows are first occurrences. An anchor with too many
+   passages is sorted as several blocks, and their first windows are dealt again by longer anchors.
 5. The suspect windows that are no first occurrence are removed from their documents.
 
 Hashes only decide where bytes are compared, so the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.text import fingerprint
 from broadsheet.llm.suffix_sort import BUCKET_SIZE, sorted_buckets
 from broadsheet.llm.texts import as_bytes, combine, windows
-from broadsheet.operators.joins import split_hot
+from broadsheet.operators.joins import attach, broadcast_if_small, split_hot
 from broadsheet.session import scratch_space, scratch_table
 
 MIN_LENGTH = 100
@@ -37,16 +41,22 @@ MAX_PASSAGES_PER_ANCHOR = 4096
 PLACE_BITS = 20
 
 RUNS = "doc_id long, start int, windows int"
+PASSAGES = "anchor long, passage binary, doc_id long, start int"
 RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start long, end long>>"
 
 
-def _passages(text: bytes, min_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The anchor, start and number of windows of the passages of a text."""
-    reach, stride = min_length - ANCHOR_BYTES + 1, (1 << PLACE_BITS) - min_length
+def _passages(text: bytes, min_length: int, level: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The anchor, start and number of windows of the passages of a text.
+
+    With each ``level``, anchors are hashed anew and are twice as long, up to the whole window.
+    """
+    width = min(ANCHOR_BYTES << level, min_length)
+    reach, stride = min_length - width + 1, (1 << PLACE_BITS) - min_length
     for offset in range(0, len(text) - min_length + 1, stride):
-        hashes = windows(text[offset : offset + stride + min_length - 1], 8, "<u8").copy()
-        for width in (8, 16):
-            hashes = combine(hashes[:-width], hashes[width:])
+        hashes, hashed = windows(text[offset : offset + stride + min_length - 1], 8, "<u8") ^ np.uint64(level), 8
+        while hashed < width:
+            step = min(hashed, width - hashed)
+            hashes, hashed = combine(hashes[:-step], hashes[step:]), hashed + step
         lowest = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
         covered = 1
         while covered < reach:
@@ -123,7 +133,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_windows(block: pa.RecordBatch, min_length: int, bucket_size: int) -> pa.RecordBatch:
-    """The runs of windows in a block that start no earlier elsewhere in it."""
+    """The runs of windows in a block that start no earlier elsewhere in it, each at an ``offset`` in a ``passage``."""
     block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     passages = as_bytes(block["passage"])
     sizes = np.fromiter(map(len, passages), np.int64, len(passages))
@@ -148,31 +158,56 @@ def _first_windows(block: pa.RecordBatch, min_length: int, bucket_size: int) ->
     owners, offsets = owners[is_first], offsets[is_first]
     opens = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(offsets, prepend=-1) != 1))
     starts = block["start"].to_numpy()[owners[opens]] + offsets[opens]
-    columns = [starts.astype(np.int32), np.diff(opens, append=len(owners)).astype(np.int32)]
-    return pa.record_batch([block["doc_id"].take(owners[opens]), *columns], ["doc_id", "start", "windows"])
+    columns = [starts.astype(np.int32), np.diff(opens, append=len(owners)).astype(np.int32), offsets[opens]]
+    ids, holders = (block[name].take(owners[opens]) for name in ("doc_id", "passage"))
+    return pa.record_batch([ids, *columns, holders], ["doc_id", "start", "windows", "offset", "passage"])
+
+
+def _anchored_again(runs: pa.RecordBatch, min_length: int, level: int) -> pa.RecordBatch:
+    """The ``runs`` of ``_first_windows`` as passages with the anchors of ``level``."""
+    passages = []
+    for doc_id, start, size, offset, holder in zip(*(column.to_pylist() for column in runs.columns)):
+        text = holder[offset : offset + size + min_length - 1]
+        for found in _passages(text, min_length, level):
+            passages += [
+                (anchor, text[at : at + length + min_length - 1], doc_id, start + at)
+                for anchor, at, length in zip(*(column.tolist() for column in found))
+            ]
+    kinds = {"anchor": pa.int64(), "passage": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()}
+    return pa.RecordBatch.from_struct_array(pa.array(passages, pa.struct(kinds)))
 
 
-def _first_occurrences(passages: DataFrame, min_length: int, max_passages: int, bucket_size: int) -> DataFrame:
-    """The runs of windows that are first occurrences, among distinct passages.
+def _sort_blocks(passages: DataFrame, min_length: int, bucket_size: int, next_level: int | None = None) -> DataFrame:
+    """The first windows of each anchor's block: as runs, or as passages for a ``next_level``."""
 
-    A common phrase can anchor more passages than fit in a block. Their windows are taken apart and
-    grouped by their own bytes, which leaves one row for each, however often it occurs.
-    """
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            runs = _first_windows(block, min_length, bucket_size)
+            yield _anchored_again(runs, min_length, next_level) if next_level else runs.select([0, 1, 2])
 
-    def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_first_windows(block, min_length, bucket_size) for block in _blocks(batches))
+    blocks = passages.repartition("anchor").sortWithinPartitions("anchor")
+    return blocks.mapInArrow(sort, PASSAGES if next_level else RUNS)
 
-    ordinary, crowded = split_hot(passages, ["anchor"], max_passages)
-    firsts = ordinary.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_blocks, RUNS)
-    if crowded is None:
-        return firsts
-    offsets = F.explode(F.sequence(F.lit(0), F.greatest(F.length("passage") - min_length, F.lit(0))))
-    single = crowded.withColumn("offset", offsets).select(
-        F.substring("passage", F.col("offset") + 1, min_length).alias("window"),
-        "doc_id",
-        (F.col("start") + F.col("offset")).alias("start"),
-    )
-    return firsts.union(_earliest(single, "window").select("doc_id", "start", F.lit(1).alias("windows")))
+
+def _first_occurrences(
+    passages: DataFrame, min_length: int, max_passages: int, bucket_size: int, saved: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The runs of windows that are first occurrences, among distinct passages.
+
+    A common phrase can anchor more passages than fit in a block. Those are dealt to several blocks,
+    each of which leaves one of every window. What is left meets again under longer anchors, in
+    smaller crowds, until every anchor fits.
+    """
+    firsts = []
+    for level in count(1):
+        ordinary, crowded = split_hot(passages, ["anchor"], max_passages)
+        firsts.append(_sort_blocks(ordinary, min_length, bucket_size))
+        if crowded is None:
+            return reduce(lambda done, more: done.union(more), firsts)
+        shares = crowded.groupBy("anchor").agg(F.ceil(F.count("*") / max_passages).alias("shares"))
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("shares")))
+        dealt = attach(crowded, broadcast_if_small(shares), ["anchor"]).withColumn("anchor", block).drop("shares")
+        passages = saved(_sort_blocks(dealt, min_length, bucket_size, level))
 
 
 def _removed_spans(marks: np.ndarray, min_length: int) -> np.ndarray:
@@ -191,25 +226,36 @@ def _removed_spans(marks: np.ndarray, min_length: int) -> np.ndarray:
     return np.column_stack([np.append(lows[:1], lows[1:][apart]), np.append(highs[:-1][apart], highs[-1:])])
 
 
-def _as_binary(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+def _as_binary(documents: DataFrame, *carried: Column) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` as bytes, and as ``owner`` the id under which it is compared, if any."""
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    rows = documents.select(F.col("doc_id").cast("long"), text, *carried)
+    single, repeated = split_hot(rows, ["doc_id"], 1)
+    owned = single.withColumn("owner", F.col("doc_id"))
+    if repeated is None:
+        return owned
+    leading = broadcast_if_small(repeated.groupBy("doc_id").agg(F.min(fingerprint("text")).alias("leading")))
+    owner = F.when(fingerprint("text") == F.col("leading"), F.col("doc_id"))
+    return owned.union(attach(repeated, leading, ["doc_id"]).select(*rows.columns, owner))
 
 
 def _marks(texts: DataFrame, min_length: int, max_passages: int, bucket_size: int) -> DataFrame:
-    """For each ``doc_id`` with a suspect passage, the ``marks`` of ``_removed_spans`` in one flat list."""
+    """For each ``owner`` of a suspect passage, the ``marks`` of ``_removed_spans`` in one flat list."""
+    if max_passages < 2:
+        raise ValueError("max_passages must be at least 2")
     if not ANCHOR_BYTES <= min_length < 1 << (PLACE_BITS - 1):
         raise ValueError(f"min_length must be at least {ANCHOR_BYTES} and below {1 << (PLACE_BITS - 1)}")
-    named = texts.filter(F.col("doc_id").isNotNull())
+    named = texts.select(F.col("owner").alias("doc_id"), "text").dropna(subset="doc_id")
     suspects = scratch_table(_suspects(named, min_length))
     with scratch_space(texts.sparkSession) as saved:
         passages = saved(_cut_out(named, suspects, min_length))
         distinct = saved(_earliest(passages, "anchor", "passage"))
-        firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size))
+        firsts = scratch_table(_first_occurrences(distinct, min_length, max_passages, bucket_size, saved))
     marks = [
-        runs.select("doc_id", F.array("start", "windows", F.lit(is_first)).alias("mark"))
+        runs.select(F.col("doc_id").alias("owner"), F.array("start", "windows", F.lit(is_first)).alias("mark"))
         for is_first, runs in enumerate((suspects, firsts))
     ]
-    return marks[0].union(marks[1]).groupBy("doc_id").agg(F.flatten(F.collect_list("mark")).alias("marks"))
+    return marks[0].union(marks[1]).groupBy("owner").agg(F.flatten(F.collect_list("mark")).alias("marks"))
 
 
 def _outside(text: bytes, spans: list[list[int]]) -> bytes:
@@ -233,9 +279,10 @@ def remove_repeats(
     """Each row's ``doc_id``, ``n_bytes``, the bytes ``kept``, and the maximal spans ``removed``.
 
     Offsets count UTF-8 bytes, and a cut may fall inside a character. Null and empty texts give no
-    bytes. Rows that share a ``doc_id`` must be copies: they are one document, and each gets its
-    result. Rows with a null ``doc_id`` have no place in the order, so they come back unchanged. An
-    empty table gives an empty result.
+    bytes, and a text of any length is searched whole. Copies of a row are one document, and each
+    gets its result. Of different texts under one ``doc_id``, that with the smallest SHA-256 is the
+    document. The others, like rows with a null ``doc_id``, have no place in the order and come back
+    unchanged. An empty table gives an empty result.
     """
     texts = _as_binary(documents)
     by_document = _marks(texts, min_length, max_passages, bucket_size)
@@ -252,7 +299,7 @@ def remove_repeats(
             columns = [pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))]
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "kept", "removed"])
 
-    return texts.join(by_document, "doc_id", "left").mapInArrow(cut, RESULT)
+    return texts.join(by_document, "owner", "left").drop("owner").mapInArrow(cut, RESULT)
 
 
 def drop_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -274,7 +321,7 @@ def drop_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFram
     def shortened(texts: pa.Array, marks: pa.Array) -> pa.Array:
         return pa.array(list(map(shorten, as_bytes(texts), marks.to_numpy(zero_copy_only=False))), pa.binary())
 
-    by_document = _marks(_as_binary(documents), min_length, MAX_PASSAGES_PER_ANCHOR, BUCKET_SIZE)
-    marked = documents.select("doc_id", F.struct("*").alias("document")).join(by_document, "doc_id", "left")
+    texts = _as_binary(documents, F.struct("*").alias("document"))
+    marked = texts.join(_marks(texts, min_length, MAX_PASSAGES_PER_ANCHOR, BUCKET_SIZE), "owner", "left")
     text = shortened("document.text", "marks").cast("string")
     return marked.select(F.col("document").withField("text", text).alias("document")).select("document.*")

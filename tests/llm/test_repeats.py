@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -61,6 +62,27 @@ def test_removal_equals_brute_force(spark, rows, options):
     assert unordered(found) == unordered(brute_force(rows, options.get("min_length", 100)))
 
 
+def test_crowds_of_any_size_end_in_blocks_that_fit(spark, monkeypatch):
+    stock, levels, sort_blocks = prose(5, 22), [], repeats._sort_blocks
+    rows = [(n, f"{prose(n, 6)}{stock[n % 7 :]}{prose(n + 1_000, 6)}") for n in range(10, 150)]
+
+    def recording(passages, min_length, bucket_size, next_level=None):
+        levels.append(next_level)
+        assert passages.groupBy("anchor").count().filter("count > 16").isEmpty()
+        return sort_blocks(passages, min_length, bucket_size, next_level)
+
+    monkeypatch.setattr(repeats, "_sort_blocks", recording)
+    found = repeats.remove_repeats(documents(spark, rows), max_passages=4)
+    assert unordered(found) == unordered(brute_force(rows, 100)) and 2 in levels
+
+
+def test_of_different_texts_under_one_id_only_one_is_compared(spark):
+    texts = sorted([prose(1), "other " + prose(1)], key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [(1, prose(1)), (2, texts[0]), (2, texts[0])]
+    found = repeats.remove_repeats(documents(spark, [*rows, (2, texts[1])]))
+    assert unordered(found) == unordered([*brute_force(rows, 100), (2, len(texts[1].encode()), texts[1].encode(), [])])
+
+
 def test_a_repeat_is_found_across_the_edge_of_a_very_long_texts_chunks(spark):
     noise = random.Random(1).randbytes(600_000).hex()
     edge = 1 << repeats.PLACE_BITS
