@@ -3,6 +3,7 @@
 import numpy as np
 
 MAX_STEPS = 60
+SPARSE_STEPS = 400
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -37,3 +38,26 @@ def fit_logistic(
         if np.abs(step).max() < 1e-7:
             break
     return weights
+
+
+def fit_sparse_logistic(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: float = 1.0
+) -> dict[int, float]:
+    """Like ``fit_logistic``, for examples that are each a row of the ids of their features.
+
+    There are too many features for Newton steps, so it takes accelerated gradient steps, each
+    feature's scaled by a bound on its curvature. Returns the weights by id.
+    """
+    ids, places = np.unique(features, return_inverse=True)
+    places, width = places.reshape(features.shape), features.shape[1]
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.repeat(values, width), len(ids))
+
+    curvature = width * per_feature(counts) / 4 + ridge
+    weights = ahead = np.zeros(len(ids))
+    for step in range(SPARSE_STEPS):
+        gradient = per_feature(counts * (sigmoid(ahead[places].sum(axis=1)) - targets)) + ridge * ahead
+        weights, before = ahead - gradient / curvature, weights
+        ahead = weights + step / (step + 3) * (weights - before)
+    return dict(zip(ids.tolist(), weights.tolist()))

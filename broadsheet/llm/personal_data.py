@@ -1,15 +1,17 @@
 """Find and redact personal data by weak supervision (after Ratner and others, 2016).
 
-Regex, gazetteer and context labelers vote on every candidate span of the corpus. Spark counts the
-combinations of kind, votes and traits, of which there is a small, fixed number. From those counts
-expectation-maximisation estimates how reliable each labeler is, and the resulting soft labels train
-a span classifier. Base spans always stay; the classifier decides on all others.
+Regex, gazetteer and context labelers vote on every candidate span of the corpus. From the counts of
+all combinations of votes, expectation-maximisation estimates how reliable each labeler is. The
+resulting soft labels train a span classifier that sees no vote, only the span's shape and the words
+around it. So it learns cues that are on no list, and finds spans that every labeler missed.
+Base spans always stay. For all others, the evidence of votes and classifier is added up.
 
 Odd input: null and empty texts have no spans, and a null text stays null when redacted. Texts of
 any length are searched whole. Repeated rows and rows with a null ``doc_id`` are each returned. An
 empty table gives an empty result.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -17,36 +19,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.logistic import fit_logistic, sigmoid
-from broadsheet.llm.span_labelers import BASE_KINDS, KINDS, LABELERS, TRAITS, Candidate, candidates
+from broadsheet.llm.logistic import fit_sparse_logistic, sigmoid
+from broadsheet.llm.span_labelers import BASE_KINDS, FEATURES, KINDS, LABELERS, Candidate, candidates
 from broadsheet.llm.texts import text_function
+from broadsheet.operators.ordering import first_rows
+from broadsheet.session import scratch_space
 
 # Before any evidence, a labeler is taken to have been right in 16 of 20 votes.
 PRIOR_RIGHT, PRIOR_VOTES = 16.0, 20.0
 MAX_EM_STEPS = 500
-RIDGE = 0.01
+MAX_EXAMPLES = 1_000
+RIDGE = 1.0
 THRESHOLD = 0.6
 
+# A candidate without a vote is probably harmless, so it trains as this much of a harmless one.
+SILENT_WEIGHT = 0.1
+
+# A missed span costs more than a needless one, so the classifier takes at most this much off the votes' log-odds.
+MAX_DOUBT = 0.25
+
 SPANS = "array<struct<kind string, start long, end long, base boolean>>"
-PATTERN_WIDTH = 1 + len(LABELERS) + len(TRAITS)
+EXAMPLES = "array<struct<kind int, votes array<int>, features array<long>>>"
 
 
 class SpanModel(NamedTuple):
-    """The estimated share of right votes of each labeler, and the classifier's weights."""
+    """The estimated share of right votes of each labeler, and the classifier's weights by feature."""
 
     reliabilities: dict[str, float]
-    weights: np.ndarray
-
-
-def _pattern(candidate: Candidate) -> list[int]:
-    return [candidate.kind, *candidate.votes, *map(int, candidate.traits)]
+    weights: dict[int, float]
 
-
-def _features(patterns: np.ndarray) -> np.ndarray:
-    """Votes, which mean the same for all kinds, and then votes and traits apart for each kind."""
-    kinds, votes = np.eye(len(KINDS))[patterns[:, 0]], patterns[:, 1 : 1 + len(LABELERS)]
-    own = kinds[:, :, None] * patterns[:, None, 1:]
-    return np.hstack([votes, 0.2 * own.reshape(len(patterns), len(KINDS) * (PATTERN_WIDTH - 1))])
+    def chance(self, candidate: Candidate) -> float:
+        """How likely a candidate is to be personal data."""
+        shares = self.reliabilities.values()
+        voted = sum(vote * math.log(right / (1 - right)) for vote, right in zip(candidate.votes, shares))
+        learned = sum(self.weights.get(feature, 0.0) for feature in candidate.features)
+        return sigmoid(voted + max(learned, -MAX_DOUBT))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,29 +75,41 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     return reliabilities, chances
 
 
-def fit_span_model(documents: DataFrame) -> SpanModel:
-    """Learn from the votes on all candidate spans of all ``documents``; no labels are needed."""
+def fit_span_model(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
+    """Learn from the candidate spans of ``documents``; no labels are needed.
+
+    Equal candidates count once, so that copies and boilerplate decide nothing. Reliabilities come
+    from all of them. The classifier is fitted on a hash sample of at most ``max_examples`` for each
+    kind and combination of votes, which bounds the model that tasks carry.
+    """
+
+    def examples_of(texts: pa.Array) -> list[list[tuple]]:
+        return [[(span.kind, span.votes, span.features) for span in found] for found in candidates(texts)]
 
-    def patterns_of(texts: pa.Array) -> list[list[list[int]]]:
-        return [[_pattern(candidate) for candidate in found] for found in candidates(texts)]
+    listed = documents.select(text_function(examples_of, EXAMPLES)("text").alias("examples"))
+    with scratch_space(documents.sparkSession) as saved:
+        examples = saved(listed.select(F.inline_outer("examples")).dropna().distinct())
+        counted = sorted(examples.groupBy("kind", "votes").count().collect())
+        loose, by_hash = examples.filter(F.col("kind") >= len(BASE_KINDS)), [F.xxhash64("features"), "features"]
+        sample = sorted(first_rows(loose, by_hash, max_examples, ["kind", "votes"]).collect())
 
-    listed = documents.select(text_function(patterns_of, "array<array<int>>")("text").alias("patterns"))
-    counted = sorted(listed.select(F.explode_outer("patterns")).groupBy("col").count().dropna().collect())
-    patterns = np.array([pattern for pattern, _ in counted], int).reshape(-1, PATTERN_WIDTH)
-    counts = np.array([count for _, count in counted], float)
-    votes = patterns[:, 1 : 1 + len(LABELERS)]
+    votes = np.array([row.votes for row in counted], int).reshape(-1, len(LABELERS))
+    counts = np.array([row["count"] for row in counted], float)
     reliabilities, chances = estimate_reliabilities(votes, counts)
-    weights = fit_logistic(_features(patterns), chances, counts, RIDGE)
+    is_voted = votes.any(axis=1)
+    stands_for = np.maximum(counts / max_examples, 1) * np.where(is_voted, 1, SILENT_WEIGHT)
+    numbers = {(row.kind, *row.votes): number for number, row in enumerate(counted)}
+    groups = np.array([numbers[row.kind, *row.votes] for row in sample], int)
+    features = np.array([row.features for row in sample], int).reshape(-1, len(FEATURES))
+    weights = fit_sparse_logistic(features, (chances * is_voted)[groups], stands_for[groups], RIDGE)
     return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights)
 
 
-def _accepted(texts: pa.Array, weights: np.ndarray, threshold: float) -> list[list[Candidate]]:
-    found = candidates(texts)
-    patterns = np.array([_pattern(c) for own in found for c in own], int).reshape(-1, PATTERN_WIDTH)
-    distinct, places = np.unique(patterns, axis=0, return_inverse=True)
-    is_personal = (distinct[:, 0] < len(BASE_KINDS)) | (sigmoid(_features(distinct) @ weights) > threshold)
-    verdicts = iter(is_personal[places.ravel()].tolist())
-    return [[candidate for candidate in own if next(verdicts)] for own in found]
+def _accepted(texts: pa.Array, model: SpanModel, threshold: float) -> list[list[Candidate]]:
+    return [
+        [span for span in found if span.kind < len(BASE_KINDS) or model.chance(span) > threshold]
+        for found in candidates(texts)
+    ]
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -99,7 +118,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, threshold: float
     def spans(texts: pa.Array) -> list[list[tuple]]:
         return [
             [(KINDS[span.kind].name, span.start, span.end, span.kind < len(BASE_KINDS)) for span in own]
-            for own in _accepted(texts, model.weights, threshold)
+            for own in _accepted(texts, model, threshold)
         ]
 
     return documents.select("doc_id", text_function(spans, SPANS)("text").alias("spans"))
@@ -117,7 +136,7 @@ def redacted(text: str, model: SpanModel, threshold: float = THRESHOLD) -> Colum
         return "".join(parts) + original[done:]
 
     def changed(texts: pa.Array) -> list[str | None]:
-        found = _accepted(texts, model.weights, threshold)
+        found = _accepted(texts, model, threshold)
         return [replace(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]
 
     return F.coalesce(text_function(changed, "string")(text), F.col(text))

@@ -61,6 +61,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind.name) for kind in BASE_KINDS),
         F.sha2(spelled(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.size(F.filter("spans", lambda span: ~span["base"])).cast("long").alias("n_added"),
     )
 
 

@@ -2,12 +2,14 @@
 
 Base spans are e-mail addresses, IPv4 addresses, card numbers and international phone numbers that
 pass their format's test. Looser patterns propose further spans, which may well be harmless. A vote
-is 1 (personal), -1 (harmless) or 0 (no opinion).
+is 1 (personal), -1 (harmless) or 0 (no opinion). A list that lacks a span has no opinion of it.
 """
 
 import re
 import string
+import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,8 @@ import pyarrow.compute as pc
 LABELERS = ("regex", "gazetteer", "context")
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3
+LONGEST_NAME = 5
+SHAPE_CHARS = 12
 
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = frozenset(
@@ -34,6 +38,16 @@ GIVEN_NAMES = frozenset(
 MAIL_PROVIDERS = ("gmail.", "googlemail.", "gmx.", "hotmail.", "icloud.", "outlook.", "proton.", "yahoo.")
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 STREET_WORDS = frozenset("avenue ave boulevard blvd court drive lane place road rd square st street way".split())
+# Capitalised words that make a run a title, a place or an organisation, not a person's name.
+NOT_NAMES = STREET_WORDS | frozenset(
+    """
+    a an and the this that all der die das le la les el los
+    agreement college commons company copyright foundation inc institute licence license licensed ltd
+    policy public rights software terms university version
+    """.split()
+)
+# What stands in examples where a secret would.
+PLACEHOLDERS = frozenset("changeme default example hidden optional password redacted required secret string".split())
 # Words after which a number or a code is usually not about a person.
 HARMLESS_CUES = frozenset(
     "build checksum commit hash invoice isbn md5 order serial sha sha1 sha256 sku version".split()
@@ -78,7 +92,16 @@ def _abstain(span: str) -> int:
 def _secret_shape(span: str) -> int:
     if re.fullmatch("A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk[-_][A-Za-z0-9_-]{20,}", span):
         return 1
-    return 0 if re.search("[A-Za-z]", span) and re.search("[0-9]", span) else -1
+    return -int(len(set(span)) < 3 or span.startswith(("$", "<", "{", "%", "/", "http")))
+
+
+def _known_secret(span: str) -> int:
+    return span.startswith(KEY_PREFIXES) - (span.lower() in PLACEHOLDERS)
+
+
+def _known_name(span: str) -> int:
+    words = re.split("[ -]", span.lower())
+    return -1 if not NOT_NAMES.isdisjoint(words) else int(words[0] in GIVEN_NAMES)
 
 
 class Kind(NamedTuple):
@@ -99,6 +122,7 @@ class Kind(NamedTuple):
 
 MAIL_CUES = "contact correo courriel email kontakt mail write"
 PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+NAME_CUES = "dear dr frau herr madame miss monsieur mr mrs ms name patient prof señor señora signed"
 
 BASE_KINDS = (
     Kind(
@@ -167,11 +191,11 @@ LOOSE_KINDS = (
     ),
     Kind(
         "secret",
-        r"""(?:=|": )["' ]{0,3}([^\s"'=,;]{6,})|\b([A-Za-z_-]{0,40}[0-9][A-Za-z0-9_-]{7,}|[A-Z][A-Z0-9]{19})\b""",
+        r"""(?:=|: )["' ]{0,3}([^\s"'=,;]{6,})|\b([A-Za-z_-]{0,40}[0-9][A-Za-z0-9_-]{7,}|[A-Z][A-Z0-9]{19})\b""",
         _secret_shape,
-        _for(lambda span: span.startswith(KEY_PREFIXES)),
+        _known_secret,
         "apikey bearer contraseña key passe passwd password passwort pwd secret token",
-        hint=r'=|": |[0-9][A-Za-z0-9_-]{7}|A[KS]IA[A-Z0-9]{16}',
+        hint="=|: |[0-9][A-Za-z0-9_-]{7}|A[KS]IA[A-Z0-9]{16}",
     ),
     Kind(
         "street_address",
@@ -182,26 +206,35 @@ LOOSE_KINDS = (
     ),
     Kind(
         "name",
-        rf"(?:{CAPITALISED} )*({CAPITALISED} {CAPITALISED})",
-        lambda span: -int(len(set(span.split())) == 1),
-        _for_or_against(lambda span: span.partition(" ")[0].lower() in GIVEN_NAMES),
-        "dear dr frau herr madame miss monsieur mr mrs ms name patient prof señor señora signed",
-        hint=f"{CAPITALISED} {CAPITALISED}",
+        f"{CAPITALISED}(?:[ -]{CAPITALISED})++",
+        lambda span: -int(len(set(span.split())) < len(span.split()) or span.count(" ") >= LONGEST_NAME),
+        _known_name,
+        NAME_CUES,
+        hint=f"{CAPITALISED}[ -]{CAPITALISED}",
     ),
 )
 KINDS = BASE_KINDS + LOOSE_KINDS
 
-TRAITS = ("long", "has_digit", "mixed_case", "has_separator", "starts_line", "follows_sign")
+# A span's own words are no feature: a classifier would learn the gazetteers by heart from them.
+FEATURES = ("shape", "length", "sign_before", "word_before", "second_before", "sign_after", "word_after")
 
 
 class Candidate(NamedTuple):
-    """A span in code points, end exclusive, with the index of its kind, its votes and its ``TRAITS``."""
+    """A span in code points, end exclusive, with the index of its kind, its votes and its hashed ``FEATURES``."""
 
     kind: int
     start: int
     end: int
     votes: tuple[int, ...]
-    traits: tuple[bool, ...]
+    features: tuple[int, ...]
+
+
+def _name_offset(run: str) -> int:
+    """Where a name would start in a run of capitalised words: after its titles, or at a known given name."""
+    words = run.lower().split(" ")[:-1]
+    after_titles = [place + 1 for place, word in enumerate(words) if word in NAME_CUES.split()]
+    given = [place for place, word in enumerate(words) if word.partition("-")[0] in GIVEN_NAMES]
+    return sum(len(word) + 1 for word in words[: (after_titles[-1:] or given or [0])[0]])
 
 
 def _spans(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
@@ -215,23 +248,30 @@ def _spans(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
                 free = start + 1
                 continue
             free = end
+        elif kind.name == "name":
+            start += _name_offset(match[0])
         if kind.admits(text[start:end]):
             yield start, end
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _shape(span: str) -> str:
+    """The classes of a span's characters, a run of one class written once: ``Xx Xx`` for most names."""
+    classes = ("X" if sign.isupper() else "x" if sign.isalpha() else "9" if sign.isdigit() else sign for sign in span)
+    return "".join(name for name, _ in islice(groupby(classes), SHAPE_CHARS))
+
+
 def _judge(number: int, text: str, start: int, end: int) -> Candidate:
     kind, span, before = KINDS[number], text[start:end], text[max(start - CONTEXT_CHARS, 0) : start]
-    near = set(re.findall(r"[^\W_]+", before.lower())[-CONTEXT_WORDS:])
-    context = (not near.isdisjoint(kind.cues.split())) - (not near.isdisjoint(HARMLESS_CUES))
-    traits = (
-        len(span) >= 16,
-        bool(re.search("[0-9]", span)),
-        span not in (span.lower(), span.upper()),
-        not span.isalnum(),
-        before[-1:] in ("", "\n"),
-        before.rstrip("\"' ").endswith(("=", ":")),
-    )
-    return Candidate(number, start, end, (kind.regex(span), kind.gazetteer(span), context), traits)
+    near, after = ["", "", *_words(before)[-CONTEXT_WORDS:]], text[end : end + CONTEXT_CHARS]
+    context = (not set(near).isdisjoint(kind.cues.split())) - (not HARMLESS_CUES.isdisjoint(near))
+    opening, closing = (sign.strip(string.ascii_letters) for sign in (before.rstrip("\"' ")[-1:], after[:1]))
+    values = (_shape(span), len(span).bit_length(), opening, near[-1], near[-2], closing, _words(after)[:1])
+    features = (zlib.crc32(f"{number} {name} {value}".encode()) for name, value in zip(FEATURES, values))
+    return Candidate(number, start, end, (kind.regex(span), kind.gazetteer(span), context), tuple(features))
 
 
 def candidates(texts: pa.Array) -> list[list[Candidate]]:
