@@ -7,9 +7,9 @@ the whole source for as many epochs as fit, and cuts the last one.
 The plan is one row per source, so applying it shuffles no text.
 
 Odd input: a null source is a source of its own. Null, empty and blank texts have size 0 and are
-never taken. Repeated rows each count; they share a key, and if the cut falls on them they share
-the remaining words evenly, rounded down. A null ``doc_id`` is a key like any other. An empty table
-gives an empty result.
+never taken. A text of any length counts whole, and only the one on a budget's edge is cut. Repeated
+rows each count; they share a key, and if the cut falls on them they share the remaining words
+evenly, rounded down. A null ``doc_id`` is a key like any other. An empty table gives an empty result.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from broadsheet.llm.texts import as_bytes, text_function
 from broadsheet.operators.graphs import connected_components
-from broadsheet.operators.joins import attach
+from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.session import scratch_space, scratch_table
 
 BITS = 64
@@ -97,9 +97,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that it reaches.
 
-    Texts without words link like any other. Repeated rows are each returned. A null ``doc_id``
-    never names a group, so a group of such rows alone has a null ``component_id``. An empty table
-    gives an empty result.
+    A text of any length is hashed whole, and texts without words link like any other. Repeated rows
+    are each returned. A null ``doc_id`` never names a group, so a group of such rows alone has a
+    null ``component_id``. An empty table gives an empty result.
     """
     hashed = scratch_table(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     with scratch_space(documents.sparkSession) as saved:
@@ -125,11 +125,16 @@ def drop_near_duplicates(
     Rows that share a ``doc_id`` are one document, and the first by text stays. Rows without a
     ``doc_id`` cannot be told apart by the result, so they are not compared, and all stay.
     """
-    has_id = F.col("doc_id").isNotNull()
-    named = documents.filter(has_id)
-    groups = near_duplicate_groups(named, shingle_words, max_distance)
-    firsts = scratch_table(groups.select(F.col("component_id").alias("doc_id")).distinct())
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    packed = named.select("doc_id", F.struct("*").alias("document")).withColumn("place", place)
-    kept = packed.filter(F.col("place") == 1).join(firsts, "doc_id", "left_semi")
-    return kept.select("document.*").union(documents.filter(~has_id))
+    groups = near_duplicate_groups(documents.dropna(subset="doc_id"), shingle_words, max_distance)
+    ids = groups.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+    )
+    # An id that stays and has one row is not listed, and only the rows of repeated ids are ranked.
+    exceptions = broadcast_if_small(ids.filter(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
+    packed = documents.select("doc_id", F.struct("*").alias("document"))
+    kept = packed.join(exceptions, "doc_id", "left_anti")
+    if not exceptions.filter("stays").isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
+        repeated = packed.join(exceptions.filter("stays"), "doc_id", "left_semi").withColumn("place", place)
+        kept = kept.union(repeated.filter(F.col("place") == 1).drop("place"))
+    return kept.select("document.*")
