@@ -78,3 +78,17 @@ def test_an_existing_output_and_a_missing_input_are_failures(spark, stored, tmp_
     assert main(["sketch", str(tmp_path / "missing"), str(tmp_path / "new")], spark) == 1
     assert capsys.readouterr().out.split() == ["FAILURE", "FAILURE"]
     assert rows_of(spark.read.parquet(given).select("text")) == [("some words",)]
+
+
+def test_encoding_decoding_clustering_and_the_trie(spark, stored, run):
+    folder, _ = run("encode", stored("texts", documents(spark, [(1, "two  words 😀")])))
+    assert rows_of(run("decode", folder)[1]) == [(1, "two  words 😀")]
+
+    points = feed.frame(spark, "vec_id long, embedding array<float>", [(1, [0, 0]), (2, [0, 2]), (3, [50, 50])])
+    _, clustered = run("cluster", stored("points", points), "--dimensions", "2", "--scale", "1", "--clusters", "2")
+    assert sorted(rows_of(clustered.select("vec_id", "distance"))) == [(1, 1), (2, 1), (3, 0)]
+
+    # The turns are made up.
+    turns = feed.frame(spark, "conv_id int, turn int, role string, text string", [(n, 0, "user", "a b") for n in (1, 2)])
+    _, nodes = run("trie", stored("turns", turns))
+    assert sorted(rows_of(nodes.select("depth", "n_convs", "saved_tokens"))) == [(0, 2, 2), (1, 2, 2)]
