@@ -1,5 +1,7 @@
 """Search the archive as the remote service would: by phrase and dates, newest first, in pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from broadsheet.functions.text import TEXT_FIELDS, is_blank
 from broadsheet.functions.times import start_of, utc_day
 from broadsheet.operators.joins import attach
 from broadsheet.operators.matching import PhraseMatcher, lowered_fields, mentions
-from broadsheet.operators.ordering import Order, first_rows, page_number, with_positions
+from broadsheet.operators.ordering import PUSHED_LIMIT, first_rows, page_number, with_positions
+from broadsheet.operators.selection import rows_between
 from broadsheet.session import checkpoint
 
 PAGE_SIZE = 100
@@ -56,6 +59,14 @@ def result_order(sort_by: str = "published_at") -> list[Column]:
     return [*highest, F.asc_nulls_last("url"), F.asc_nulls_last("article_id")]
 
 
+def result_key(sort_by: str = "published_at") -> Column:
+    """One value that ascends in ``result_order``, so that rows can be compared with a bound."""
+    highest = {sort_by: F.col(sort_by)} | {"published_at": F.unix_micros("published_at")}
+    values = [*(-value for value in highest.values()), F.col("url"), F.col("article_id")]
+    fields = [part for value in values for part in (value.isNull(), value)]
+    return F.struct(*(field.alias(f"field_{number}") for number, field in enumerate(fields)))
+
+
 def sort_articles(articles: DataFrame, sort_by: str = "published_at") -> DataFrame:
     """All rows in result order."""
     return articles.orderBy(result_order(sort_by))
@@ -79,8 +90,17 @@ def take_page(
 ) -> DataFrame:
     """One page of the result order, of all rows or of each ``group``, with ``position``."""
     check_page(page, page_size)
-    leading = first_rows(articles, result_order(sort_by), page * page_size, group)
-    return leading.filter(F.col("position") > (page - 1) * page_size)
+    return _page_ending_at(articles, F.lit(page * page_size), F.lit(page_size), page * page_size, group, sort_by)
+
+
+def _page_ending_at(
+    rows: DataFrame, last: Column, size: Column, deepest: int, group: Sequence[str], sort_by: str
+) -> DataFrame:
+    """Near the top, each task keeps its own first rows. Further down, the page's bounds are selected."""
+    if deepest > PUSHED_LIMIT:
+        return rows_between(rows, result_key(sort_by), last - size + 1, last, group)
+    leading = first_rows(rows, result_order(sort_by), deepest, group)
+    return leading.filter(F.col("position").between(last - size + 1, last))
 
 
 def usable_searches(searches: DataFrame) -> DataFrame:
@@ -104,9 +124,13 @@ def match_searches(
     same searches to reuse it over many calls.
     """
     mentioning = (matcher or PhraseMatcher(searches)).matches(articles)
+    return mentioning.join(searches, "needle").filter(in_bounds())
+
+
+def in_bounds() -> Column:
+    """Whether an article's day lies within the dates of the search beside it."""
     day, first_day, last_day = utc_day("published_at"), F.col("from_date"), F.col("to_date")
-    in_bounds = (first_day.isNull() | (day >= first_day)) & (last_day.isNull() | (day <= last_day))
-    return mentioning.join(searches, "needle").filter(in_bounds)
+    return (first_day.isNull() | (day >= first_day)) & (last_day.isNull() | (day <= last_day))
 
 
 def within_reach(articles: DataFrame, searches: DataFrame) -> DataFrame:
@@ -124,7 +148,7 @@ def run_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     """
     requests = paged_searches(searches)
     matches = match_searches(within_reach(articles, requests), requests)
-    pages = _requested_pages(matches, requests, result_order(), "published_at")
+    pages = _requested_pages(matches, requests, "published_at")
     return pages.select("search_id", "position", "article_id", "total_results")
 
 
@@ -137,7 +161,7 @@ def run_searches_by_relevance(articles: DataFrame, searches: DataFrame) -> DataF
     requests = paged_searches(searches)
     matches = match_searches(within_reach(articles, requests), requests)
     scored = matches.withColumn("score", relevance(articles, F.col("needle")))
-    pages = _requested_pages(scored, requests, result_order("score"), "published_at", "score")
+    pages = _requested_pages(scored, requests, "score")
     return pages.select("search_id", "position", "article_id", "score", "total_results")
 
 
@@ -166,12 +190,11 @@ def paged_searches(searches: DataFrame) -> DataFrame:
     return usable_searches(searches).filter((F.col("wanted_page") > 0) & (F.col("page_size") > 0))
 
 
-def _requested_pages(
-    matches: DataFrame, requests: DataFrame, order: Order, *sort_columns: str
-) -> DataFrame:
-    hits = checkpoint(matches.select("search_id", "article_id", "url", *sort_columns).distinct())
+def _requested_pages(matches: DataFrame, requests: DataFrame, sort_by: str) -> DataFrame:
+    columns = dict.fromkeys(["search_id", "article_id", "url", "published_at", sort_by])
+    hits = checkpoint(matches.select(*columns).distinct())
     totals = hits.groupBy("search_id").agg(F.count("*").alias("total_results"))
     wanted = requests.select("search_id", "page_size", "wanted_page").join(totals, "search_id")
-    depth = requests.agg(F.max(F.col("wanted_page") * F.col("page_size"))).first()[0] or 0
-    leading = attach(first_rows(hits, order, depth, ["search_id"]), wanted, ["search_id"])
-    return leading.filter(page_number("position", F.col("page_size")) == F.col("wanted_page"))
+    size, last = F.col("page_size"), F.col("wanted_page") * F.col("page_size")
+    deepest = requests.agg(F.max(last)).first()[0] or 0
+    return _page_ending_at(attach(hits, wanted, ["search_id"]), last, size, deepest, ["search_id"], sort_by)

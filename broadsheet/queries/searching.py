@@ -74,6 +74,17 @@ PAGINATE_SQL = f"""
     FROM articles QUALIFY position <= 100"""
 
 
+def select_deep_page(spark: SparkSession, data_dir: str, page: int = 25, page_size: int = 100) -> DataFrame:
+    """One page from deep in the whole archive, newest first. Only the rows around it are sorted."""
+    articles = read_articles(spark, data_dir).select(RESULT_COLUMNS)
+    return search.take_page(articles, page, page_size)
+
+
+SELECT_DEEP_PAGE_SQL = f"""
+    SELECT *, row_number() OVER (ORDER BY {sql.RESULT_ORDER}) AS position FROM ({_RESULTS})
+    QUALIFY position BETWEEN 2401 AND 2500"""
+
+
 def paginate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's position and page when the whole archive is served newest first."""
     articles = read_articles(spark, data_dir).select("article_id", "published_at", "url").distinct()
