@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.analytics import fetches, sketches
+from broadsheet.analytics import fetches, schema_drift, sketches
 from broadsheet.operators.enrich import flatten_source
 from broadsheet.plans.ingest import split_responses
 from broadsheet.queries import shared_sql as sql
@@ -190,3 +190,8 @@ RUN_OUTCOMES_SQL = f"""
 def approx_fetch_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after publication each source's articles are fetched, as estimated quantiles."""
     return sketches.fetch_lag_quantiles(read_articles(spark, data_dir))
+
+
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path and type in the logged responses, how often and when it came, and whether it is declared."""
+    return schema_drift.field_census(read_table(spark, data_dir, "responses"))
