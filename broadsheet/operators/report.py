@@ -1,8 +1,9 @@
 """The daily report: each day's top source, article total and busiest hour.
 
 Articles are first reduced, in the tasks that read them, to counts per source and per published
-time. Every window runs over those counts. A day with a third of the archive is shared among tasks
-hour by hour, and each task passes on only its own leaders among the sources.
+time. Every window runs over those counts. However many articles a day has, it has only 86,400 whole
+seconds. One that is crowded with finer times is cut into ranges that span tasks, even within an hour.
+Among the sources, each task passes on only its own leaders.
 
 ``by`` names further columns, such as the phrase, whose values each get a report of their own.
 """
@@ -14,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import source_label
-from broadsheet.functions.times import HOUR, MICROS, add_seconds, date_key, slot_number, timeframe_label, utc_day
+from broadsheet.functions.times import HOUR, MICROS, add_seconds, date_key, timeframe_label, utc_day
 from broadsheet.operators.joins import attach
-from broadsheet.operators.ordering import first_rows, top_with_ties
+from broadsheet.operators.ordering import first_rows, top_with_ties, with_standing
 from broadsheet.operators.scans import over_earlier_rows, total
+from broadsheet.session import checkpoint
+
+# A day with more distinct times than this between its whole seconds is too much for one task.
+MAX_FINE_TIMES = 500_000
 
 PREVIEW_LINES = 20
 REPORT_ORDER = ("date_col", "source")
@@ -51,21 +56,29 @@ def count_by_time(articles: DataFrame, by: By = ()) -> DataFrame:
     return counts.select(*by, date_col, "published_at", "num_articles")
 
 
+def report_counts(articles: DataFrame, by: By = ()) -> DataFrame:
+    """Both kinds of counts in one table. Those of several sets of articles can simply be put together."""
+    return count_by_day_source(articles, by).unionByName(count_by_time(articles, by), allowMissingColumns=True)
+
+
+def _standing(source_counts: DataFrame) -> DataFrame:
+    return with_standing(source_counts, ["date_col"], "num_articles").withColumnRenamed("group_total", "articles")
+
+
 def with_day_total(source_counts: DataFrame) -> DataFrame:
     """Add ``articles``, the whole day's total, to every source of the day."""
-    return source_counts.withColumn("articles", F.sum("num_articles").over(Window.partitionBy("date_col")))
+    return _standing(source_counts).drop("rnk")
 
 
 def with_source_rank(source_counts: DataFrame) -> DataFrame:
     """Add ``rnk`` by descending count within the day. Ties share a rank and leave gaps."""
-    busiest_first = Window.partitionBy("date_col").orderBy(F.desc("num_articles"))
-    return source_counts.withColumn("rnk", F.rank().over(busiest_first))
+    return _standing(source_counts).drop("articles")
 
 
 def league_table(articles: DataFrame) -> DataFrame:
     """Every source of every day with its count, its rank and the day's total."""
-    ranked = with_source_rank(with_day_total(count_by_day_source(articles)))
     source = source_label("source_id").alias("source")
+    ranked = _standing(count_by_day_source(articles))
     return ranked.select("date_col", "source_id", source, "num_articles", "rnk", "articles")
 
 
@@ -81,29 +94,61 @@ def top_sources(source_counts: DataFrame) -> DataFrame:
     return leaders(source_counts).join(totals, "date_col")
 
 
-def with_hour_count(time_counts: DataFrame, by: By = ()) -> DataFrame:
-    """Add ``hour_count``: the day's articles from an hour before each time up to it, inclusive.
+def _apart_from_crowds(time_counts: DataFrame, max_fine_times: int) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of ordinary days, and those of crowded ones or None. Whole seconds never leave the scan."""
+    fine = time_counts.filter(F.unix_micros("published_at") % MICROS != 0).groupBy("date_col").count()
+    days = [day for day, times in fine.collect() if times > max_fine_times]
+    if not days:
+        return time_counts, None
+    is_crowded = F.col("date_col").isin(days)
+    return time_counts.filter(~is_crowded), checkpoint(time_counts.filter(is_crowded))
 
-    Each clock hour is counted by itself, with the hour before it carried in. The count is the
-    difference of two running totals, which take one pass. A sliding frame would add up the whole
-    hour again for every row.
-    """
-    own_hour = slot_number("published_at", HOUR)
-    timed = time_counts.withColumns(
-        {"_micros": F.unix_micros("published_at"), "_hour": F.explode(F.array(own_hour, own_hour + 1))}
-    )
-    clock = Window.partitionBy(*by, "date_col", "_hour").orderBy("_micros")
+
+def _hours_in_window(time_counts: DataFrame, by: By) -> DataFrame:
+    clock = Window.partitionBy(*by, "date_col").orderBy("_micros")
     too_early = clock.rangeBetween(Window.unboundedPreceding, -HOUR * MICROS - 1)
     articles = F.sum("num_articles")
     in_hour = articles.over(clock) - F.coalesce(articles.over(too_early), F.lit(0))
-    return timed.withColumn("hour_count", in_hour).filter(F.col("_hour") == own_hour).drop("_micros", "_hour")
+    timed = time_counts.withColumn("_micros", F.unix_micros("published_at"))
+    return timed.select(*time_counts.columns, in_hour.alias("hour_count"))
+
+
+def _hours_in_slices(time_counts: DataFrame, by: By) -> DataFrame:
+    """Each time takes its place in the day twice: where its hour ends, and, without weight, where that starts."""
+    is_end, articles = F.col("_is_end"), F.col("num_articles")
+    edges = time_counts.withColumn("_is_end", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_micros": F.unix_micros("published_at") - F.when(is_end, 0).otherwise(HOUR * MICROS),
+            "_weight": F.when(is_end, articles),
+        }
+    )
+    summed = over_earlier_rows(edges, [*by, "date_col"], ["_micros", "_is_end"], _before=total("_weight"))
+    signed = F.when(is_end, F.col("_before") + articles).otherwise(-F.col("_before"))
+    return summed.groupBy(time_counts.columns).agg(F.sum(signed).alias("hour_count"))
+
+
+def with_hour_count(time_counts: DataFrame, by: By = (), max_fine_times: int = MAX_FINE_TIMES) -> DataFrame:
+    """Add ``hour_count``: the day's articles from an hour before each time up to it, inclusive.
+
+    The count is the difference of two running totals, which take one pass. A sliding frame would add
+    up the whole hour again for every row.
+    """
+    ordinary, crowded = _apart_from_crowds(time_counts, max_fine_times)
+    counted = _hours_in_window(ordinary, by)
+    return counted if crowded is None else counted.unionByName(_hours_in_slices(crowded, by))
 
 
-def rank_times(time_counts: DataFrame) -> DataFrame:
+def rank_times(time_counts: DataFrame, max_fine_times: int = MAX_FINE_TIMES) -> DataFrame:
     """Add ``hour_count`` and ``rnk``: 1 plus the day's articles at busier or earlier times."""
+    ordinary, crowded = _apart_from_crowds(time_counts, max_fine_times)
     busiest_first = [F.desc("hour_count"), "published_at"]
-    ahead = over_earlier_rows(with_hour_count(time_counts), ["date_col"], busiest_first, rnk=total("num_articles"))
-    return ahead.withColumn("rnk", F.col("rnk") + 1)
+    so_far = F.sum("num_articles").over(Window.partitionBy("date_col").orderBy(busiest_first))
+    ranked = _hours_in_window(ordinary, ()).withColumn("rnk", so_far - F.col("num_articles") + 1)
+    if crowded is None:
+        return ranked
+    counted = checkpoint(_hours_in_slices(crowded, ()))
+    ahead = over_earlier_rows(counted, ["date_col"], busiest_first, rnk=total("num_articles"))
+    return ranked.unionByName(ahead.withColumn("rnk", F.col("rnk") + 1))
 
 
 def with_trailing_hour(articles: DataFrame) -> DataFrame:
@@ -152,6 +197,13 @@ def report_rows(articles: DataFrame, by: By = (), label: Label = "following") ->
     return join_daily(count_by_day_source(articles, by), count_by_time(articles, by), by, label)
 
 
+def report_of_counts(counts: DataFrame, label: Label = "following") -> DataFrame:
+    """``report_rows`` for the articles that any number of ``report_counts`` stand for together."""
+    is_time, articles = F.col("published_at").isNotNull(), F.sum("num_articles").alias("num_articles")
+    by_source = counts.filter(~is_time).groupBy("date_col", "source_id").agg(articles)
+    return join_daily(by_source, counts.filter(is_time).groupBy("date_col", "published_at").agg(articles), label=label)
+
+
 def sort_report(report: DataFrame) -> DataFrame:
     """Order report rows by day, then source."""
     return report.orderBy(*REPORT_ORDER)

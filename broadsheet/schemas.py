@@ -28,6 +28,15 @@ SEARCH_KEY = ("batch_date", "phrase")
 BATCH_KEY = (*SEARCH_KEY, "page")
 BATCH = record(phrase=TEXT, batch_date=DATE, page=INT)
 
+# In a table of saved searches, two requests for one page of a phrase are two batches. This tells them apart.
+REQUEST_ID = "request_id"
+
+
+def batch_key(columns: list[str]) -> list[str]:
+    """Those of a table's ``columns`` that tell its batches apart."""
+    return [*BATCH_KEY, REQUEST_ID] if REQUEST_ID in columns else list(BATCH_KEY)
+
+
 SOURCE = record(id=TEXT, name=TEXT)
 ARTICLE = record(
     title=TEXT,
@@ -64,12 +73,13 @@ LINEAGE = record(record(article_id=LONG), BATCH, fetched_at=TIME)
 # null for rows that were copied from an archive.
 ORIGIN = record(fetch_id=LONG, position=LONG)
 
+# All that a load needs of a row. The other stored columns are derived from these.
+LOADED_ROW = record(LINEAGE, ORIGIN, ARTICLE)
+
 DIGEST_COLUMNS = ("articles_by_date", "articles_by_source")
 
 RAW_ROW = record(
-    LINEAGE,
-    ORIGIN,
-    ARTICLE,
+    LOADED_ROW,
     date_col=TEXT,
     custom_field=TEXT,
     year=TEXT,
@@ -109,6 +119,9 @@ REJECT = record(record(response_id=LONG), BATCH, position=INT, reason=TEXT, text
 
 REPORT = record(date_col=TEXT, source=TEXT, articles=LONG, timeframe=TEXT)
 
+# What a report is made from. A row counts either a published time or, without one, a day's source.
+REPORT_COUNTS = record(date_col=TEXT, source_id=TEXT, published_at=TIME, num_articles=LONG)
+
 FEED_TABLES = {
     "articles": record(LINEAGE, ARTICLE),
     "responses": record(

@@ -12,7 +12,7 @@ from broadsheet.operators import report
 from broadsheet.operators.enrich import flatten_source
 from broadsheet.operators.matching import PhraseMatcher
 from broadsheet.operators.search import match_searches, usable_searches
-from broadsheet.schemas import LONG, TEXT, TIME, record
+from broadsheet.schemas import LONG, REPORT_COUNTS, TEXT, TIME, record
 from broadsheet.session import checkpoint, measured_checkpoint
 from broadsheet.sources import files
 from broadsheet.sources.report_store import ReportStore
@@ -32,7 +32,7 @@ class LiveReport:
     by month. The days that it touches are then reported anew from the stored counts of those days.
     """
 
-    COUNTS = record(date_col=TEXT, source_id=TEXT, published_at=TIME, num_articles=LONG, year_month=TEXT)
+    COUNTS = record(REPORT_COUNTS, year_month=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,11 +64,8 @@ class LiveReport:
         return totals.agg(F.sum("num_articles").alias("num_articles"))
 
     def _update(self, articles: DataFrame, micro_batch: int) -> None:
-        by_source, by_time = report.count_by_day_source(articles), report.count_by_time(articles)
-        counts = by_source.unionByName(by_time, allowMissingColumns=True)
-        counts, touched = measured_checkpoint(
-            counts.withColumn("year_month", F.substring("date_col", 1, 7)), days=F.collect_set("date_col")
-        )
+        counts = report.report_counts(articles).withColumn("year_month", F.substring("date_col", 1, 7))
+        counts, touched = measured_checkpoint(counts, days=F.collect_set("date_col"))
         self._counts.write(counts, micro_batch)
 
         totals = self.counts_for(touched["days"])

@@ -1,8 +1,11 @@
 """Jobs that follow the log of calls to the search service."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +17,19 @@ from broadsheet.sources import responses
 from broadsheet.streaming.running import MicroBatchTable, RunningResult, Schedule, last_update
 
 
+def first_in_task(id_column: str) -> Column:
+    """Whether a task meets a row's id for the first time. Of a flood of copies, each task then shuffles one."""
+
+    @F.arrow_udf("boolean")
+    def is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first_places, places = {}, count()
+        for ids in batches:
+            rows = zip(ids.to_pylist(), places)
+            yield pa.array([first_places.setdefault(value, place) == place for value, place in rows], pa.bool_())
+
+    return is_first(id_column)
+
+
 class ResponseLoader:
     """Appends the enriched articles of each response exactly once, by year and month.
 
@@ -33,7 +49,8 @@ class ResponseLoader:
 
     def start(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start loading the stream ``calls``. Bodies are shuffled once, and state holds only ids."""
-        writer = calls.dropDuplicates(["response_id"]).writeStream.foreachBatch(self._load)
+        unseen = calls.filter(first_in_task("response_id")).dropDuplicates(["response_id"])
+        writer = unseen.writeStream.foreachBatch(self._load)
         return schedule.start(self.spark, writer)
 
     def read(self) -> DataFrame:

@@ -193,3 +193,10 @@ def test_a_running_result_reads_only_its_newest_generation(spark, tmp_path):
     # As if the job had died before the next generation's first write was complete.
     (tmp_path / "generation=3").mkdir()
     assert dict(rows_of(result.read())) == {"a": 7, "b": 1, None: 5}
+
+
+def test_of_a_flood_of_one_response_each_task_shuffles_one_copy(spark):
+    flood = spark.range(90_000, numPartitions=3).select(F.when(F.col("id") % 1_000 == 1, F.col("id")).otherwise(0))
+    kept = flood.toDF("response_id").filter(responses.first_in_task("response_id"))
+    assert sorted(rows_of(kept)) == [(0,)] * 3 + [(n,) for n in range(1, 90_000, 1_000)]
+    assert "Exchange" not in planned(kept)
