@@ -1,8 +1,10 @@
-"""Choose and rename columns for readers who name them differently."""
+"""Choose, rename and compare columns."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructField, StructType
 
 from broadsheet.arguments import Refused
 
@@ -19,3 +21,25 @@ def project(rows: DataFrame, keep: Sequence[str], renames: Mapping[str, str] | N
     if not names or not all(names) or len({name.lower() for name in names}) < len(names):
         raise Refused("bad_column_names", names)
     return rows.select(*keep).toDF(*names)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order. Those that ``rows`` lack are null."""
+    given = {name.lower() for name in rows.columns}
+    return rows.select(
+        *((F.col(f.name) if f.name.lower() in given else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema)
+    )
+
+
+def new_columns(stored: StructType, offered: StructType) -> StructType:
+    """Those of the ``offered`` columns that are not ``stored``, by name in any case. A changed type is refused.
+
+    A column of untyped nulls fits any stored one, and is never new.
+    """
+    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    typed = [field for field in offered.toNullable() if field.dataType != NullType()]
+    for field in typed:
+        kind = field.dataType.simpleString()
+        if types.get(field.name.lower(), kind) != kind:
+            raise Refused("changed_type", f"{field.name} is stored as {types[field.name.lower()]}, not as {kind}")
+    return StructType([StructField(f.name.lower(), f.dataType) for f in typed if f.name.lower() not in types])
