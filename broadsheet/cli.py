@@ -2,24 +2,30 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.analytics import quality, revisions, stories
 from broadsheet.arguments import Refused
 from broadsheet.models import sections, topics
-from broadsheet.operators.report import daily_report, to_json_lines
-from broadsheet.operators.search import PAGE_SIZE, SORT_KEYS
-from broadsheet.plans import audit, compaction, export, ingest, purge, reloads, replay
+from broadsheet.operators.report import sort_report, to_json_lines
+from broadsheet.operators.search import PAGE_SIZE, SORT_KEYS, sort_articles
+from broadsheet.plans import archiving, audit, compaction, evolution, export, ingest, purge, reloads, replay
 from broadsheet.plans.backfill import Backfill
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
+from broadsheet.plans.lookups import MAX_FILES, LookupCopy
 from broadsheet.plans.outcome import SUCCESS, attempt
 from broadsheet.plans.store import ArticleStore
 from broadsheet.queries import all_queries
+from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.session import build_session
 from broadsheet.sources.dated_folders import read_dated_folders
+from broadsheet.sources.raw_zone import BUCKET_BYTES
+from broadsheet.sources.segmented_table import SEGMENT_BYTES
 from broadsheet.sources.tables import read_as, read_table, table_path
 from broadsheet.streaming import articles, responses
 from broadsheet.streaming.reloads import BatchReplacer
@@ -51,7 +57,9 @@ ANALYSES = {
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ArticleStore:
-    return ArticleStore(spark, args.root, args.database, args.table, digests=args.digests, buckets=args.buckets)
+    sizes = {"buckets": args.buckets, "bucket_bytes": args.bucket_mb << 20, "segment_bytes": args.segment_mb << 20}
+    segmented = args.segmented or getattr(args, "incremental", False)
+    return ArticleStore(spark, args.root, args.database, args.table, digests=args.digests, segmented=segmented, **sizes)
 
 
 def _output(result: DataFrame, args: argparse.Namespace) -> DataFrame | None:
@@ -110,9 +118,75 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report a stored table."""
-    clean = _store(spark, args).clean
-    rows = clean.open()
-    return to_json_lines(daily_report(clean.read_month(*args.month) if args.month else rows, args.label))
+    store = _store(spark, args)
+    rows, days = store.clean.open(), None
+    if args.month:
+        rows, days = store.clean.read_month(*args.month), F.substring("date_col", 1, 7) == "-".join(args.month)
+    return to_json_lines(sort_report(store.report_rows(rows, days, args.label)))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild a stored table from its raw zone while it is in use, and report."""
+    store = _store(spark, args)
+    if not store.raw.exists():
+        raise Refused("no_raw_zone", store.raw.path)
+    store.publish()
+    return ingest.publish_report(store)
+
+
+def _load_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load decoded articles with all their columns, add the new ones to the table, and report."""
+    store = _store(spark, args)
+    evolution.load_with_new_columns(store, spark.read.option("mergeSchema", "true").parquet(args.articles))
+    return ingest.publish_report(store)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the batches before a date out of a stored table; its report still covers them."""
+    store = _store(spark, args)
+    archiving.archive_batches(store, args.before)
+    return to_json_lines(archiving.whereabouts(store).orderBy("date_col"))
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the search index of a stored table; later loads keep it current."""
+    store = _store(spark, args)
+    store.clean.open()
+    store.search_index.build()
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Find all stored articles that mention a phrase, through the search index."""
+    found = _store(spark, args).search_index.find(args.phrase, args.first_day, args.last_day)
+    return _output(sort_articles(found.drop(*DIGEST_COLUMNS)), args)
+
+
+def _lay_out(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the copy of a stored table that serves lookups by source, time and link."""
+    LookupCopy(_store(spark, args)).write(args.max_files, args.month and map(tuple, args.month))
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Read the rows of a source, a time range or a link from the lookup copy."""
+    copy = LookupCopy(_store(spark, args))
+    if args.time:
+        found = copy.by_time(*args.time)
+    else:
+        found = copy.by_source(args.source) if args.url is None else copy.by_url(args.url)
+    return _output(found, args)
+
+
+def _store_digests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a table's running digests as offsets; later loads keep them current."""
+    store = _store(spark, args)
+    store.clean.open()
+    store.store_digests()
+
+
+def _digests(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Rebuild both running digests of some articles from their stored offsets."""
+    chosen = spark.range(1).select(F.explode(F.lit(args.article_ids).cast("array<long>")).alias("article_id"))
+    return _output(_store(spark, args).compact_digests.digests(chosen).orderBy("article_id"), args)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -128,7 +202,8 @@ def _predict_sections(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite months of a stored table in place as time-ordered files."""
-    compaction.compact_table(_store(spark, args), args.month and map(tuple, args.month), args.max_files)
+    months = args.month and map(tuple, args.month)
+    compaction.compact_table(_store(spark, args), months, args.max_files, in_use=args.in_use)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,7 +292,10 @@ def _add_store_command(commands, name: str, run: Command) -> argparse.ArgumentPa
     parser.add_argument("--root", required=True, help="folder that holds all zones")
     parser.add_argument("--database", required=True)
     parser.add_argument("--table", required=True)
-    parser.add_argument("--buckets", type=int, help="folders per batch date in a new raw zone")
+    parser.add_argument("--buckets", type=int, help="the fewest buckets with which a new batch date starts")
+    parser.add_argument("--bucket-mb", type=int, default=BUCKET_BYTES >> 20, help="at which a raw bucket is split")
+    parser.add_argument("--segmented", action="store_true", help="lay a new table out for incremental loads")
+    parser.add_argument("--segment-mb", type=int, default=SEGMENT_BYTES >> 20, help="to which a segment is filled")
     parser.add_argument(
         "--no-digests",
         dest="digests",
@@ -243,7 +321,7 @@ def _add_store_commands(commands) -> None:
     load.add_argument("responses", help="Parquet log of responses")
     load.add_argument("--phrase", help="load only this phrase")
     load.add_argument("--date", help="load only this batch date, yyyy-MM-dd")
-    load.add_argument("--incremental", action="store_true", help="rewrite only the touched months")
+    load.add_argument("--incremental", action="store_true", help="publish only these batches; implies --segmented")
 
     search = command("search", _search)
     search.add_argument("archive", help="Parquet table of articles")
@@ -294,6 +372,7 @@ def _add_store_commands(commands) -> None:
     compact = command("compact-table", _compact_table)
     compact.add_argument("--month", nargs=2, action="append", metavar=("YYYY", "MM"), help="by default all")
     compact.add_argument("--max-files", type=int, help="files per month")
+    compact.add_argument("--in-use", action="store_true", help="switch readers over, and keep the old files")
 
     deliver = command("export", _export)
     deliver.add_argument("delivery", help="name of the delivery")
@@ -305,6 +384,37 @@ def _add_store_commands(commands) -> None:
     check.add_argument("--repair", action="store_true", help="rewrite the months that differ")
 
 
+def _add_upkeep_commands(commands) -> None:
+    command = partial(_add_store_command, commands)
+
+    command("publish", _publish)
+    command("load-articles", _load_articles).add_argument("articles", help="Parquet table of articles")
+    command("archive", _archive).add_argument("before", help="the first batch date that stays, yyyy-MM-dd")
+    command("index", _index)
+
+    find = command("find", _find)
+    find.add_argument("phrase")
+    find.add_argument("--first-day", help="yyyy-MM-dd")
+    find.add_argument("--last-day", help="yyyy-MM-dd, included")
+    _add_output(find)
+
+    lay_out = command("lay-out", _lay_out)
+    lay_out.add_argument("--month", nargs=2, action="append", metavar=("YYYY", "MM"), help="by default all")
+    lay_out.add_argument("--max-files", type=int, default=MAX_FILES, help="files per month")
+
+    look_up = command("look-up", _look_up)
+    key = look_up.add_mutually_exclusive_group(required=True)
+    key.add_argument("--source", help="a source id")
+    key.add_argument("--time", nargs=2, type=datetime.fromisoformat, metavar=("FROM", "BEFORE"), help="ISO times")
+    key.add_argument("--url")
+    _add_output(look_up)
+
+    command("store-digests", _store_digests)
+    digests = command("digests", _digests)
+    digests.add_argument("article_ids", nargs="+", type=int)
+    _add_output(digests)
+
+
 def _add_folder_commands(commands) -> None:
     command = partial(_add_command, commands)
 
@@ -353,6 +463,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--hive", action="store_true", help="register tables in the Hive metastore")
     commands = parser.add_subparsers(required=True, metavar="command")
     _add_store_commands(commands)
+    _add_upkeep_commands(commands)
     _add_folder_commands(commands)
     return parser
 

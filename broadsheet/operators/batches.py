@@ -9,7 +9,7 @@ from broadsheet.operators import report
 from broadsheet.operators.enrich import flatten_source
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import latest
-from broadsheet.schemas import BATCH_KEY
+from broadsheet.schemas import BATCH_KEY, REQUEST_ID, batch_key
 from broadsheet.session import checkpoint
 
 RELOAD_ORDER = ("fetched_at", "reload_id")
@@ -37,17 +37,23 @@ def reload_articles(reloads: DataFrame) -> DataFrame:
 
 def batch_keys(batches: DataFrame) -> DataFrame:
     """The distinct keys of ``batches``, computed once and ready to be joined to stored rows."""
-    return broadcast_if_small(batches.select(*BATCH_KEY).distinct())
+    return broadcast_if_small(batches.select(batch_key(batches.columns)).distinct())
 
 
 def inside(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that belong to one of the batches in ``keys``."""
-    return attach(rows, keys, BATCH_KEY, "left_semi")
+    return _matched(rows, keys, "left_semi")
 
 
 def outside(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that belong to none of the batches in ``keys``."""
-    return attach(rows, keys, BATCH_KEY, "left_anti")
+    return _matched(rows, keys, "left_anti")
+
+
+def _matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if REQUEST_ID in rows.columns and REQUEST_ID not in keys.columns:
+        keys = keys.withColumn(REQUEST_ID, F.lit(None).cast("long"))
+    return attach(rows, keys, batch_key(rows.columns), how)
 
 
 def reload_differences(articles: DataFrame, reloads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import page_number, with_positions
-from broadsheet.schemas import BATCH_KEY, DIGEST_COLUMNS
+from broadsheet.schemas import DIGEST_COLUMNS, batch_key
 from broadsheet.session import checkpoint, measured_checkpoint
 
 # What stands between two texts in a day's digest and in a source's digest.
@@ -56,9 +56,9 @@ def with_running_digests(
     the batch; each task then gets a range of them, so that a write by those makes few files.
     """
     wanted = [name for name in RUNNING_DIGESTS if name in names]
-    key = [*folders, *BATCH_KEY]
+    key = [*folders, *batch_key(enriched.columns)]
     rows = enriched.drop(*wanted)
-    batch = F.xxhash64(*BATCH_KEY).alias("_batch")
+    batch = F.xxhash64(*batch_key(rows.columns)).alias("_batch")
     sizes = rows.groupBy(batch).agg(F.count("*").alias("rows"), _text_bytes("content").alias("bytes"))
     output = F.col("rows") * F.col("bytes") / 2 * len(wanted)
     is_large = (F.col("rows") > share_size) | (output > task_bytes)
@@ -111,7 +111,7 @@ def _digest_in_shares(
     digest. Texts travel in chunks of one published time, and are put together only in the share.
     """
     group, separator = RUNNING_DIGESTS[name]
-    key = F.to_json(F.struct(*BATCH_KEY, group)).alias("_group")
+    key = F.to_json(F.struct(*batch_key(rows.columns), group)).alias("_group")
     by_size = F.count("*") * _text_bytes("article_clean") / task_bytes
     shares = F.ceil(F.least(F.greatest(F.count("*") / share_size, by_size), F.count("*")))
     counts = broadcast_if_small(members.groupBy(key).agg(shares.alias("_shares")))

@@ -11,10 +11,7 @@ from broadsheet.arguments import Refused
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import DIGEST_COLUMNS, MONTH
 from broadsheet.session import checkpoint
-from broadsheet.sources.clean_table import STORED_COLUMNS, months_of
-
-# The digests follow from the other columns and are most of the bytes, so they are not read.
-COMPARED = [name for name in STORED_COLUMNS if name not in (*DIGEST_COLUMNS, *MONTH.names)]
+from broadsheet.sources.clean_table import months_of
 
 
 def compare_zones(store: ArticleStore) -> DataFrame:
@@ -25,8 +22,11 @@ def compare_zones(store: ArticleStore) -> DataFrame:
     if not store.raw.exists():
         raise Refused("no_raw_zone", store.raw.path)
     store.clean.register()
+    # The digests follow from the other columns and are most of the bytes, so they are not read.
+    shared = set(store.raw.schema.names) & set(store.clean.read().columns)
+    compared = sorted(shared - {*DIGEST_COLUMNS, *MONTH.names})
     # A hash passes over nulls, so it is also told which values they are.
-    row_hash = F.xxhash64(*COMPARED, *map(F.isnull, COMPARED)).cast("decimal(38, 0)")
+    row_hash = F.xxhash64(*compared, *map(F.isnull, compared)).cast("decimal(38, 0)")
     raw, clean = (
         rows.select(*MONTH.names, row_hash.alias("hash"), F.lit(sign).alias("sign"))
         for rows, sign in ((store.raw.read(), 1), (store.clean.read(), -1))

@@ -10,12 +10,10 @@ from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.ordering import with_positions
 from broadsheet.plans.outcome import RunResult, attempt
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import ARTICLE, BATCH_KEY, LINEAGE, ORIGIN, REJECT, SEARCH_KEY
+from broadsheet.schemas import ARTICLE, BATCH_KEY, LOADED_ROW, LONG, ORIGIN, REJECT, REQUEST_ID, SEARCH_KEY, record
 from broadsheet.session import checkpoint, scratch_space
 from broadsheet.sources import files, responses
 
-LOADED_COLUMNS = [*LINEAGE.names, *ORIGIN.names, *ARTICLE.names]
-
 
 def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool = False) -> DataFrame:
     """Store the latest good response of each batch, and set aside what cannot be stored.
@@ -34,7 +32,7 @@ def load_responses(store: ArticleStore, calls: DataFrame, *, require_good: bool
             raise Refused("no_good_response", "nothing to load for the phrase and date")
         loaded = good.filter(~F.col("outdated"))
         articles = responses.accepted_articles(attach(parsed, loaded, ["delivery"], "left_semi"))
-        store.load(articles.select(LOADED_COLUMNS), batches=loaded)
+        store.load(articles.select(LOADED_ROW.names), batches=loaded)
     ledger.add(loaded)
     return loaded.select(*BATCH_KEY)
 
@@ -78,7 +76,7 @@ def load_search(
     days = store.spark.range(max((last_day - first_day).days + 1, 0)).withColumns(
         batch | {"batch_date": F.date_add(F.lit(first_day), F.col("id").cast("int"))}
     )
-    store.load(checkpoint(kept.select(LOADED_COLUMNS)), batches=days)
+    store.load(checkpoint(kept.select(LOADED_ROW.names)), batches=days)
 
 
 def load_saved_searches(
@@ -86,8 +84,8 @@ def load_saved_searches(
 ) -> DataFrame:
     """Store the page that each saved search asks for as a batch of ``day``; returns the batches' keys.
 
-    A batch's phrase is ``<search_id>: <phrase>``, so two searches for one phrase never replace each
-    other. Each row has its search as ``fetch_id`` and its rank among all matches as ``position``.
+    The table gains ``request_id``, the search's id, as a further part of the batch key, so two searches
+    for one phrase never replace each other. A row's ``position`` is its rank among all matches.
     """
     day = check_date(day)
     by_relevance = search.check_sort_key(sort_by) == "relevance"
@@ -95,14 +93,18 @@ def load_saved_searches(
     pages = broadcast_if_small(pages.select("search_id", "position", "article_id"))
     batches = search.paged_searches(searches).select(
         "search_id",
-        F.concat_ws(": ", "search_id", "needle").alias("phrase"),
+        F.col("search_id").alias(REQUEST_ID),
+        F.col("needle").alias("phrase"),
         F.lit(day).alias("batch_date"),
         F.col("wanted_page").cast("int").alias("page"),
     )
-    found = attach(archive.drop(*BATCH_KEY, *ORIGIN.names), pages, ["article_id"], "left_semi")
+    found = attach(archive.drop(*BATCH_KEY, REQUEST_ID, *ORIGIN.names), pages, ["article_id"], "left_semi")
     rows = attach(pages, found.dropDuplicates(["article_id"]), ["article_id"]).join(batches, "search_id")
-    store.load(checkpoint(rows.withColumn("fetch_id", F.col("search_id")).select(LOADED_COLUMNS)), batches)
-    return batches.select(*BATCH_KEY)
+    rows = checkpoint(rows.withColumn("fetch_id", F.col("search_id")).select(*LOADED_ROW.names, REQUEST_ID))
+    store.check_raw_zone()
+    store.clean.add_columns(record(**{REQUEST_ID: LONG}))
+    store.load(rows, batches)
+    return batches.select(*BATCH_KEY, REQUEST_ID)
 
 
 def publish_report(store: ArticleStore) -> DataFrame:
@@ -110,7 +112,7 @@ def publish_report(store: ArticleStore) -> DataFrame:
 
     If the store keeps its report, the table is not read again.
     """
-    days = store.report.read() if store.report.exists() else report.daily_report(store.clean.read())
+    days = store.report.read() if store.report.exists() else report.sort_report(store.report_rows(store.clean.read()))
     lines = files.replace_lines(report.to_json_lines(days), store.folder("report_json"), "report", "daily")
     return lines.orderBy([F.get_json_object("value", f"$.{key}") for key in report.REPORT_ORDER])
 
@@ -126,8 +128,8 @@ def ingest_and_report(
     """Load logged responses, publish the table, and report all its days as JSON lines.
 
     ``phrase`` and ``day`` narrow the log to one search, which must then have a good response.
-    The table is rebuilt from the whole raw zone. An ``incremental`` run rewrites only the months
-    that its batches touch, and keeps the report stored so that only their days are computed again.
+    The table is rebuilt from the whole raw zone. An ``incremental`` run publishes only its own
+    batches, and keeps the report stored so that only their days are computed again.
     Running it again changes nothing.
     """
     if phrase is not None:

@@ -1,28 +1,72 @@
 """Erase a publisher from a stored table, and its texts from the running digests of other articles."""
 
+import logging
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.operators.batches import batch_keys
-from broadsheet.plans.ingest import LOADED_COLUMNS
+from broadsheet.operators.batches import batch_keys, outside
 from broadsheet.plans.store import ArticleStore
+from broadsheet.schemas import DIGEST_COLUMNS
+from broadsheet.sources import files
 from broadsheet.sources.clean_table import Month, months_of
+from broadsheet.sources.raw_zone import RawZone
+
+# Zones that are made from a table or from its input, and that a purge does not change.
+DERIVED_ZONES = ("rejected", "exports", "lookups", "search_index", "digests")
+
+_log = logging.getLogger(__name__)
 
 
 def purge_source(store: ArticleStore, source_id: str) -> set[Month]:
-    """Erase all rows with exactly this ``source_id`` from both zones; returns the months rewritten.
+    """Erase all rows with exactly this ``source_id`` from both zones and the archive; returns the months rewritten.
 
     Batches that held such a row are enriched again without it, and other folders of the raw zone
     are not touched. A text appears only in digests of its own day or source, so of the clean table
-    only the months of erased rows change. The raw zone goes first, so no rebuild brings a row back,
-    and a stopped purge can be run again.
+    only the months of erased rows change. Former versions of months, and copies that stopped runs
+    left behind, lose those batches too. The raw zone goes first, so no rebuild brings a row back,
+    and a stopped purge can be run again. What it cannot reach is named in the log.
     """
     store.recover()
-    is_erased = F.col("source_id").eqNullSafe(source_id)
-    batches = batch_keys(store.raw.read().filter(is_erased))
+    raw, is_erased = store.raw, F.col("source_id").eqNullSafe(source_id)
+    batches = batch_keys(raw.read().filter(is_erased))
     if not batches.isEmpty():
-        remaining = store.raw.read_batches(batches).filter(~is_erased).select(LOADED_COLUMNS)
-        store.raw.replace_batches(store.enriched(remaining), batches, from_here=True)
+        remaining = raw.read_batches(batches).filter(~is_erased).drop(*DIGEST_COLUMNS)
+        raw.replace_batches(store.enriched(remaining), batches, from_here=True)
+    _purge_copies(raw, is_erased)
+    if store.archive.zone.exists():
+        _purge_archive(store, source_id)
     months = months_of(store.clean.read().filter(is_erased))
     if months:
-        store.publish_months(months)
+        store.publish_months(months, in_place=True)
+    store.clean.forget(is_erased)
+    for folder in unreached(store):
+        _log.warning("%s was not purged, and may still hold texts of %s", folder, source_id)
     return months
+
+
+def unreached(store: ArticleStore) -> list[str]:
+    """The table's folders that a purge leaves alone: derived zones, and what killed writes had staged."""
+    derived = [folder for folder in map(store.folder, DERIVED_ZONES) if files.holds_data(store.spark, folder)]
+    written = [*store.clean.roots(), *(path for zone in (store.raw, store.archive.zone) for path in zone.roots())]
+    return derived + [folder for path in written for folder in files.abandoned_writes(store.spark, path)]
+
+
+def _purge_copies(zone: RawZone, is_erased: Column) -> None:
+    for name, rows in zone.copies.left_behind().items():
+        batches = batch_keys(rows.filter(is_erased))
+        if not batches.isEmpty():
+            zone.copies.revise(name, outside(rows, batches))
+
+
+def _purge_archive(store: ArticleStore, source_id: str) -> None:
+    archive, is_erased = store.archive, F.col("source.id").eqNullSafe(source_id)
+    archive.zone.recover()
+    batches = batch_keys(archive.zone.read().filter(is_erased))
+    archive.replace_batches(archive.zone.read_batches(batches).filter(~is_erased), batches, from_here=True)
+    _purge_copies(archive.zone, is_erased)
+    # A purge that stopped before it summarised has left the source in the counts alone.
+    if stale := archive.dates_with(source_id):
+        archive.summarise(stale)
+    if store.report.exists():
+        store.store_report()

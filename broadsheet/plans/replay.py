@@ -46,16 +46,7 @@ def replay_runs(runs: DataFrame, calls: DataFrame, folder: str) -> None:
 
         path = f"{folder}/articles"
         articles = enrich(files.by_folder(responses.accepted_articles(loaded), *TABLE_KEY))
-        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, _stored_tables(spark, path))
-
-
-def _stored_tables(spark: SparkSession, path: str) -> list[files.Folder]:
-    outer, inner = TABLE_KEY
-    return [
-        (database, table)
-        for database in files.partition_values(spark, path, outer)
-        for table in files.partition_values(spark, f"{path}/{outer}={database}", inner)
-    ]
+        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, files.partition_folders(spark, path, TABLE_KEY))
 
 
 def read_replayed(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
     <root>/<database>/raw_data/<table>/batch=<date>/            enriched batches
     <root>/<database>/clean_data/<table>/year=<y>/month=<m>/    the catalog table's files
-    <root>/<database>/<other zone>/<table>/                     rejects, reports, ledgers, progress
+    <root>/<database>/<other zone>/<table>/                     archive, indexes, rejects, reports, ledgers
 
 Every folder belongs to one table of one database, so no job on one table can harm another.
 """
@@ -10,20 +10,28 @@ Every folder belongs to one table of one database, so no job on one table can ha
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.arguments import Refused, check_name
+from broadsheet.operators import report
 from broadsheet.operators.batches import batch_keys, outside
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
-from broadsheet.operators.report import dated, report_rows
+from broadsheet.operators.projection import conform
+from broadsheet.schemas import CLEAN_ROW, LOADED_ROW, RAW_ROW, record
 from broadsheet.sources import files
-from broadsheet.sources.clean_table import CleanTable, Month, in_months
+from broadsheet.sources.archive import Archive
+from broadsheet.sources.buckets import Directory
+from broadsheet.sources.clean_table import CleanTable, Month, in_months, months_of
+from broadsheet.sources.digest_store import DigestStore
 from broadsheet.sources.ledger import Ledger
-from broadsheet.sources.raw_zone import RawZone
+from broadsheet.sources.raw_zone import BUCKET_BYTES, RawZone
 from broadsheet.sources.report_store import ReportStore
 from broadsheet.sources.safety_copies import Journal
+from broadsheet.sources.search_index import SearchIndex
+from broadsheet.sources.segmented_table import SEGMENT_BYTES, SegmentedTable
 
 ALL_MONTHS = "all"
 
@@ -32,7 +40,9 @@ class ArticleStore:
     """One table's zones. Creating it checks the names and writes nothing.
 
     With ``digests`` rows are stored with their two running digests, whose size grows with the square
-    of a batch. Without, those columns are null. ``buckets`` divides each date of a new raw zone.
+    of a batch. Without, those columns are null. A new clean table gets the declared ``columns``, and
+    is ``segmented`` if it is meant for incremental loads; an existing one keeps its layout. The sizes
+    bound what replacing a batch rewrites in either zone.
     """
 
     def __init__(
@@ -43,31 +53,58 @@ class ArticleStore:
         table: str,
         *,
         digests: bool = True,
+        segmented: bool = False,
+        columns: StructType = CLEAN_ROW,
         buckets: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+        segment_bytes: int = SEGMENT_BYTES,
     ):
+        if min(bucket_bytes, segment_bytes) < 1:
+            raise Refused("bad_size", (bucket_bytes, segment_bytes))
         self.spark = spark
         self.database, self.table = check_name(database), check_name(table)
         self.digests = digests
         self._home = f"{root.rstrip('/')}/{self.database}"
-        self.raw = RawZone(spark, self.folder("raw_data"), buckets)
-        self.clean = CleanTable(
-            spark, self.database, self.table, self.folder("clean_data"), f"{self._home}/managed"
-        )
+        self._bucketing = {"buckets": buckets, "bucket_bytes": bucket_bytes}
+        identity = (spark, self.database, self.table, self.folder("clean_data"), f"{self._home}/managed", columns)
+        self.clean, index = CleanTable(*identity), self.folder("batch_index")
+        if files.exists(spark, index) or (segmented and not self.clean.exists()):
+            self.clean = SegmentedTable(*identity, index_path=index, segment_bytes=segment_bytes)
         self.report = ReportStore(spark, self.folder("daily_report"))
         self.applied_responses = Ledger(spark, self.folder("applied_responses"), "response_id")
         self.applied_reloads = Ledger(spark, self.folder("applied_reloads"), "reload_id")
         self._unfinished = Journal(spark, self.folder("unfinished"))
 
+    @property
+    def raw(self) -> RawZone:
+        """The enriched batches, with all columns that the table has gained, so that a rebuild keeps those."""
+        return RawZone(self.spark, self.folder("raw_data"), schema=self._widened(RAW_ROW), **self._bucketing)
+
+    @property
+    def archive(self) -> Archive:
+        """The batches that have left both zones."""
+        return Archive(self.spark, self.folder("archive"), self._widened(LOADED_ROW))
+
+    @property
+    def search_index(self) -> SearchIndex:
+        """The index of the raw zone's texts. Once it is built, every load keeps it current."""
+        return SearchIndex(self.spark, self.folder("search_index"), self.raw)
+
+    @property
+    def compact_digests(self) -> DigestStore:
+        """The running digests as offsets. Once they are stored, every load keeps them current."""
+        return DigestStore(self.spark, self.folder("digests"))
+
     def folder(self, zone: str) -> str:
         """This table's folder in ``zone``."""
         return f"{self._home}/{zone}/{self.table}"
 
-    def enriched(self, articles: DataFrame) -> DataFrame:
+    def enriched(self, articles: DataFrame, directory: Directory | None = None) -> DataFrame:
         """Enrich rows for storage, clustered by their folder in the raw zone with a single shuffle.
 
         The shuffle comes before the digests, which are many times larger than their input.
         """
-        folders = self.raw.folder_columns()
+        folders = (directory or self.raw.directory_of(articles)).columns()
         filed = articles.withColumns(folders)
         if self.digests:
             return with_running_digests(enrich(filed), folders=list(folders)).drop(*folders)
@@ -76,10 +113,20 @@ class ArticleStore:
     def load(self, articles: DataFrame, batches: DataFrame | None = None) -> None:
         """Enrich ``articles`` and let their batches replace earlier loads in the raw zone.
 
-        ``batches`` lists all batches to replace, for when some of them now have no articles.
+        ``batches`` lists all batches to replace, for when some of them now have no articles. Those of
+        archived dates are replaced in the archive.
         """
         self.check_raw_zone()
-        self.raw.replace_batches(self.enriched(articles), articles if batches is None else batches)
+        raw, archive, batches = self.raw, self.archive, articles if batches is None else batches
+        if self.compact_digests.zone.exists():
+            self.compact_digests.write(articles, batches)
+        if archive.cutoff():
+            is_old = archive.covers()
+            archive.replace_batches(articles.filter(is_old), batches.filter(is_old))
+            articles, batches = articles.filter(~is_old), batches.filter(~is_old)
+        if self.search_index.exists():
+            self.search_index.add(conform(articles, LOADED_ROW))
+        raw.replace_batches(self.enriched(articles, raw.make_room(articles)), batches)
 
     def check_raw_zone(self) -> None:
         """Refuse a table that has rows but no raw zone. Taking that for empty would empty the table."""
@@ -88,8 +135,7 @@ class ArticleStore:
 
     def recover(self) -> None:
         """Finish what stopped runs began: restore the raw zone, then rebuild their months from it."""
-        self.check_raw_zone()
-        self.raw.recover()
+        self._restore_raw_zone()
         self.clean.register()
         self._unfinished.finish(self._redo)
 
@@ -106,38 +152,65 @@ class ArticleStore:
             yield
 
     def publish(self) -> None:
-        """Rebuild the clean table from the whole raw zone, registering it if need be."""
-        self.check_raw_zone()
-        self.raw.recover()
+        """Rebuild the clean table from the whole raw zone, registering it if need be. It can stay in use."""
+        self._restore_raw_zone()
         with self.rewriting(None):
             self._rebuild()
         self._unfinished.finish(lambda folder: None)
 
     def publish_batches(self, batches: DataFrame) -> set[Month]:
-        """Carry only ``batches`` from the raw zone to the clean table; returns the months rewritten.
+        """Carry only ``batches`` from the raw zone to the clean table; returns the months that changed.
 
-        The cost is that of those months, not of the history. The table must have been current
-        before these batches were loaded; if in doubt, ``publish`` or audit it.
+        New batches are appended, and for the others the partitions that hold them are rewritten. The
+        table must have been current before they were loaded; if in doubt, ``publish`` or audit it.
         """
         self.recover()
         keys = batch_keys(batches)
-        rows = self.raw.read_batches(keys)
-        months = self.clean.months_touched(rows, keys)
+        rows, holders = self.raw.read_batches(keys), self.clean.holders(keys)
+        months = months_of(rows) | {partition[:2] for partition in holders}
         with self.rewriting(months):
             if self.report.exists():
                 self._refresh_report(rows, keys)
-            self.clean.replace_batches(rows, keys, months)
+            self.clean.replace_batches(rows, keys, holders)
+        # Which days an archived batch had before it was replaced is no longer known.
+        if self.report.exists() and not keys.filter(self.archive.covers()).isEmpty():
+            self.store_report()
         return months
 
-    def publish_months(self, months: set[Month]) -> None:
+    def publish_months(self, months: set[Month], *, in_place: bool = False) -> None:
         """Rewrite only ``months`` of the clean table from the raw zone."""
         self.recover()
         with self.rewriting(months):
-            self._rebuild_months(months)
+            self._rebuild_months(months, in_place)
+
+    def report_rows(self, rows: DataFrame, days: Column | None = None, label: report.Label = "following") -> DataFrame:
+        """The report, in no order, on the table's ``rows`` together with the archived ones of the same ``days``."""
+        archive = self.archive
+        if not archive.cutoff():
+            return report.report_rows(rows, label=label)
+        archived = archive.counts() if days is None else archive.counts().filter(days)
+        counts = report.report_counts(rows.filter(~archive.covers())).unionByName(archived)
+        return report.report_of_counts(counts, label)
 
     def store_report(self) -> None:
         """Store the whole table's report. From then on, every way of publishing keeps it current."""
-        self.report.write(report_rows(self.clean.read()))
+        self.report.write(self.report_rows(self.clean.read()))
+
+    def store_digests(self) -> None:
+        """Store the compact digests of all batches in the raw zone, which suits batches too large for ``digests``."""
+        self._restore_raw_zone()
+        self.compact_digests.write(self.raw.read())
+
+    def _widened(self, schema: StructType) -> StructType:
+        return record(schema, [field for field in self.clean.added_columns() if field.name not in schema.names])
+
+    def _restore_raw_zone(self) -> None:
+        self.check_raw_zone()
+        raw, archive = self.raw, self.archive
+        raw.recover()
+        if cutoff := archive.cutoff():
+            archive.zone.recover()
+            raw.empty_dates(day for day in raw.dates() if day < cutoff.isoformat())
 
     def _redo(self, folder: str) -> None:
         names = files.partition_values(self.spark, folder, "month")
@@ -151,11 +224,11 @@ class ArticleStore:
         if self.report.exists():
             self.store_report()
 
-    def _rebuild_months(self, months: set[Month]) -> None:
-        rows = self.raw.read().filter(in_months(months))
+    def _rebuild_months(self, months: set[Month], in_place: bool = False) -> None:
+        rows, names = self.raw.read().filter(in_months(months)), {f"{y}-{m}" for y, m in months if y}
         if self.report.exists():
-            self.report.replace_months(report_rows(rows), {f"{y}-{m}" for y, m in months if y})
-        self.clean.replace_months(rows, months)
+            self.report.replace_months(self.report_rows(rows, F.substring("date_col", 1, 7).isin(names)), names)
+        self.clean.replace_months(rows, months, in_place=in_place)
 
     def _refresh_report(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the report's days that change if ``rows`` replace the batches in ``keys``.
@@ -163,11 +236,10 @@ class ArticleStore:
         It comes before the table is refreshed: the days that lose rows are known only while the
         table has those rows.
         """
-        columns = ["date_col", "published_at", "source_id"]
-        added = dated(rows).select(columns)
-        removed = dated(self.clean.rows_of_batches(keys)).select(columns)
+        columns = ["batch_date", "date_col", "published_at", "source_id"]
+        added = report.dated(rows).select(columns)
+        removed = report.dated(self.clean.rows_of_batches(keys)).select(columns)
         days = files.distinct_values(removed.unionByName(added), "date_col")
-        months = {(day[:4], day[5:7]) for day in days}
-        stored = self.clean.read().filter(in_months(months) & F.col("date_col").isin(sorted(days)))
-        kept = outside(stored, keys).select(columns)
-        self.report.replace_days(report_rows(kept.unionByName(added)), days)
+        months, is_touched = {(day[:4], day[5:7]) for day in days}, F.col("date_col").isin(sorted(days))
+        kept = outside(self.clean.read().filter(in_months(months) & is_touched), keys).select(columns)
+        self.report.replace_days(self.report_rows(kept.unionByName(added), is_touched), days)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.queries import (
     enrichment,
     fetching,
+    indexing,
     learning,
     loading,
     reloading,
@@ -30,6 +31,7 @@ _MODULES = (
     loading,
     reloading,
     upkeep,
+    indexing,
     fetching,
     searching,
     enrichment,

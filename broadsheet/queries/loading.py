@@ -7,13 +7,14 @@ from broadsheet.arguments import check_date
 from broadsheet.functions.times import start_of
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.report import daily_report
-from broadsheet.plans import compaction, ingest
+from broadsheet.plans import compaction, ingest, reloads
 from broadsheet.plans.store import ArticleStore
 from broadsheet.queries import shared_sql as sql
 from broadsheet.queries.scratch import TABLE, published_store, scratch_database, scratch_store
 from broadsheet.schemas import BATCH, MONTH, PUBLISHED, REPORT
 from broadsheet.session import new_folder
 from broadsheet.sources import files
+from broadsheet.sources.buckets import stored_bytes
 from broadsheet.sources.tables import read_table
 
 
@@ -35,7 +36,7 @@ def ingest_incrementally(spark: SparkSession, data_dir: str, last_run: str = "20
     """The report after two runs, the second of which publishes only what was fetched since the first."""
     calls = read_table(spark, data_dir, "responses")
     is_new = F.col("fetched_at") >= start_of(check_date(last_run))
-    store = scratch_store(spark)
+    store = scratch_store(spark, segmented=True)
     ingest.load_responses(store, calls.filter(~is_new))
     store.publish()
     return ingest.ingest_and_report(store, calls.filter(is_new), incremental=True)
@@ -190,6 +191,23 @@ WRITE_RAW_BATCH_SQL = """
     SELECT phrase, batch_date, page, count(*) AS row_count FROM articles GROUP BY ALL"""
 
 
+def split_raw_buckets(spark: SparkSession, data_dir: str, largest_date_buckets: int = 8) -> DataFrame:
+    """Rows per batch after first pages, later pages and reloads have come in turn, and filled buckets were split.
+
+    Buckets are sized so that the archive's largest date needs about that many.
+    """
+    articles = read_table(spark, data_dir, "articles")
+    largest = articles.groupBy("batch_date").agg(F.sum(stored_bytes()).alias("bytes")).agg(F.max("bytes")).first()[0]
+    store = scratch_store(spark, digests=False, bucket_bytes=(largest or 0) // largest_date_buckets + 1)
+    store.load(articles.filter(F.col("page") == 1))
+    store.load(articles.filter(F.col("page") != 1))
+    reloads.load_reloads(store, read_table(spark, data_dir, "reloads"))
+    return store.raw.read().groupBy(BATCH.names).agg(F.count("*").alias("row_count"))
+
+
+SPLIT_RAW_BUCKETS_SQL = f"SELECT phrase, batch_date, page, count(*) AS row_count FROM {sql.RELOADED} GROUP BY ALL"
+
+
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month after the enriched archive is appended to an empty clean table."""
     store = scratch_store(spark)

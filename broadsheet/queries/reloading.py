@@ -11,7 +11,9 @@ from broadsheet.queries import shared_sql as sql
 from broadsheet.queries.scratch import published_store, scratch_store
 from broadsheet.schemas import BATCH, MONTH
 from broadsheet.session import checkpoint, new_folder
+from broadsheet.sources.buckets import stored_bytes
 from broadsheet.sources.clean_table import in_months
+from broadsheet.sources.segmented_table import SEGMENT_BYTES
 from broadsheet.sources.tables import read_articles, read_table
 
 
@@ -29,6 +31,18 @@ RELOAD_BATCHES_SQL = f"""
     FROM {sql.RELOADED}"""
 
 
+def replace_indexed_batches(spark: SparkSession, data_dir: str, segments: int = 16) -> DataFrame:
+    """A table of about that many segments, after the reloads have rewritten only those that held their batches."""
+    articles = read_table(spark, data_dir, "articles")
+    segment_bytes = min((articles.agg(F.sum(stored_bytes())).first()[0] or 0) // segments + 1, SEGMENT_BYTES)
+    store = published_store(spark, data_dir, digests=False, segmented=True, segment_bytes=segment_bytes)
+    reloads.apply_reloads_incrementally(store, read_table(spark, data_dir, "reloads"))
+    return store.clean.read().select(*BATCH.names, "url", "title", "source_id", "published_at", "content")
+
+
+REPLACE_INDEXED_BATCHES_SQL = RELOAD_BATCHES_SQL
+
+
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the reloads, and whether it had to be rewritten."""
     store = published_store(spark, data_dir, digests=False)

@@ -16,14 +16,14 @@ def scratch_database(spark: SparkSession) -> tuple[str, str]:
     return new_folder(spark, "store"), f"scratch_{uuid.uuid4().hex}"
 
 
-def scratch_store(spark: SparkSession, *, digests: bool = True) -> ArticleStore:
+def scratch_store(spark: SparkSession, **settings) -> ArticleStore:
     """An empty store in a new database."""
-    return ArticleStore(spark, *scratch_database(spark), TABLE, digests=digests)
+    return ArticleStore(spark, *scratch_database(spark), TABLE, **settings)
 
 
-def published_store(spark: SparkSession, data_dir: str, *, digests: bool = True) -> ArticleStore:
+def published_store(spark: SparkSession, data_dir: str, **settings) -> ArticleStore:
     """A new store in which the whole archive is enriched, stored and published."""
-    store = scratch_store(spark, digests=digests)
+    store = scratch_store(spark, **settings)
     store.load(read_table(spark, data_dir, "articles"))
     store.publish()
     return store

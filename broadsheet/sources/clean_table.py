@@ -1,27 +1,42 @@
-"""The clean table: an external catalog table over Parquet files partitioned by year and month."""
+"""The clean table: an external catalog table over Parquet files partitioned by year and month.
+
+A partition has two places: its usual folder, and one of the same name under ``_standby``. To replace
+it, the new rows are written to the place that is not in use, and the catalog is then pointed there.
+So wherever a job stops, readers see each partition wholly old or wholly new, and a query that is
+under way can finish, because the old files stay until the next replacement takes their place.
+Which place is in use is recorded beside the files, for sessions that register the table later.
+"""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.arguments import Refused, check_name
-from broadsheet.operators.batches import inside, outside
-from broadsheet.schemas import CLEAN_ROW, MONTH, PUBLISHED, SERVICE_NAMES
+from broadsheet.operators.batches import batch_keys, inside, outside
+from broadsheet.operators.projection import new_columns
+from broadsheet.schemas import CLEAN_ROW, MONTH, PUBLISHED, SERVICE_NAMES, TEXT, record
 from broadsheet.sources import files
+from broadsheet.sources.state import State
 
 # (yyyy, MM). Rows without a published time form the partition (None, None).
 Month = tuple[str | None, str | None]
 
+# The values of a table's partition columns, of which the first two are a month.
+Partition = tuple[str | None, ...]
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-STORED_COLUMNS = [name for name in CLEAN_ROW.names if name not in ("id", "name")]
+STANDBY_FOLDER = "_standby"
+NEVER_STORED = ("id", "name")
 
 
 def months_of(rows: DataFrame) -> set[Month]:
-    """The partitions in which ``rows`` lie."""
+    """The months in which ``rows`` lie."""
     return {tuple(row) for row in rows.select(MONTH.names).distinct().collect()}
 
 
@@ -37,17 +52,33 @@ def in_months(months: Iterable[Month]) -> Column:
     return reduce(operator.or_, tests, F.lit(False))
 
 
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def folder_of(partition: Partition) -> files.Folder:
+    """A partition's values as its folders are named."""
+    return tuple(value or NULL_PARTITION for value in partition)
+
+
+def stored_partitions(spark: SparkSession, path: str, keys: Sequence[str]) -> set[Partition]:
+    """The partitions that have a folder under ``path``."""
+    folders = files.partition_folders(spark, path, keys)
+    return {tuple(None if value == NULL_PARTITION else value for value in folder) for folder in folders}
 
 
 @dataclass(frozen=True)
 class CleanTable:
+    """The table has the ``declared`` columns, and those that loads have added since."""
+
+    KEYS: ClassVar[tuple[str, ...]] = tuple(MONTH.names)
+
     spark: SparkSession
     database: str
     table: str
     path: str
     database_path: str
+    declared: StructType = CLEAN_ROW
 
     @property
     def name(self) -> str:
@@ -58,25 +89,31 @@ class CleanTable:
         """Whether the table was ever published, in this session's catalog or not."""
         return files.exists(self.spark, self.path)
 
+    def roots(self) -> list[str]:
+        """The paths to which the table's rows are written."""
+        return [self._root(False), self._root(True)]
+
     def register(self) -> None:
-        """Create the database and the table if they are absent, and sync the partitions.
+        """Create the database and the table if they are absent, and sync columns and partitions.
 
-        A table of this name over other files is refused, so that no job can overwrite those.
+        A table that was registered with fewer columns gains the others. One of this name over other
+        files is refused, so that no job can overwrite those, and so is one with another column type.
         """
-        name, sql = self.name, self.spark.sql
+        name, sql, schema = self.name, self.spark.sql, self.schema()
         location = files.qualified(self.spark, self.path)
         if self.spark.catalog.tableExists(name):
             details = {row[0]: row[1] for row in sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
             elsewhere = details.get("Location")
             if not elsewhere or files.qualified(self.spark, elsewhere) != location:
                 raise Refused("table_conflict", f"{name} exists and is not stored at {location}")
+            if lacking := new_columns(self.read().schema, schema):
+                sql(f"ALTER TABLE {name} ADD COLUMNS ({lacking.toDDL()})")
         else:
             home = _literal(files.qualified(self.spark, self.database_path))
             sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(self.database)}` LOCATION {home}")
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_ROW)
             sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-                f"PARTITIONED BY (year, month) LOCATION {_literal(location)}"
+                f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.KEYS)}) LOCATION {_literal(location)}"
             )
         files.make_folder(self.spark, self.path)
         self.sync_partitions()
@@ -85,6 +122,26 @@ class CleanTable:
         """Take the table out of the catalog. Its files stay, and ``register`` brings it back."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def schema(self) -> StructType:
+        """All columns that the table should have."""
+        keys = {key: TEXT for key in self.KEYS if key not in self.declared.names}
+        return record(self.declared, self.added_columns(), **keys)
+
+    def added_columns(self) -> StructType:
+        """The columns that the table has beyond the declared ones."""
+        return StructType.fromJson({"fields": self._state.read().get("columns", [])})
+
+    def add_columns(self, offered: StructType) -> list[str]:
+        """Give the table those of the ``offered`` columns that it lacks; returns their names.
+
+        No stored file is rewritten: its rows read as null there. A changed type is refused first.
+        """
+        new = new_columns(self.schema(), offered)
+        if new:
+            self._state.update(columns=record(self.added_columns(), new).jsonValue()["fields"])
+            self.register()
+        return new.names
+
     def create_service_view(self, view: str) -> None:
         """Add a view, if absent, that shows the published columns under the service's own names."""
         names = [*PUBLISHED.names, *MONTH.names]
@@ -94,22 +151,27 @@ class CleanTable:
 
     def sync_partitions(self) -> None:
         """Add the folders that the catalog lacks, and drop the partitions whose folder is gone."""
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        away = self._on_standby()
+        if away:
+            # A repair would add the usual folders of these too, and some catalogs let that replace their place.
+            missing = stored_partitions(self.spark, self.path, self.KEYS) - self._listed()
+            located = (f"{self._spec(p)} LOCATION {self._location(p, away)}" for p in missing | away)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(located)}")
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name} {'DROP' if away else 'SYNC'} PARTITIONS")
 
     def partitions(self) -> DataFrame:
-        """The ``year`` and ``month`` of every partition that the catalog lists."""
+        """The values of every partition that the catalog lists."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
         values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        return listed.select(*(F.nullif(values[k], F.lit(NULL_PARTITION)).alias(k) for k in MONTH.names))
+        return listed.select(*(F.nullif(values[key], F.lit(NULL_PARTITION)).alias(key) for key in self.KEYS))
 
     def months(self) -> set[Month]:
-        """The partitions that the catalog lists."""
-        return {tuple(row) for row in self.partitions().collect()}
+        """The months that the catalog lists."""
+        return {partition[:2] for partition in self._listed()}
 
-    def size_of(self, month: Month) -> int:
+    def size_of(self, partition: Partition) -> int:
         """The bytes that a partition's files take."""
-        folder = tuple(value or NULL_PARTITION for value in month)
-        return files.size_of(self.spark, files.folder_path(self.path, MONTH.names, folder))
+        return files.size_of(self.spark, self._place(partition, partition in self._on_standby()))
 
     def open(self) -> DataFrame:
         """The table, registered first if this session has not seen it. One that is not there is refused."""
@@ -123,51 +185,133 @@ class CleanTable:
         return self.spark.table(self.name)
 
     def read_month(self, year: str, month: str) -> DataFrame:
-        """One partition; no file of another month is listed or read."""
+        """One month; no file of another is listed or read."""
         return self.read().filter(in_months([(year, month)]))
 
+    def rows_of_batches(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some batches. Files that hold other batch dates are skipped."""
+        dates = [row[0] for row in keys.select("batch_date").distinct().collect()]
+        return inside(self.read().filter(F.col("batch_date").isin(dates)), keys)
+
+    def holders(self, keys: DataFrame) -> set[Partition]:
+        """The partitions in which the batches in ``keys`` have rows."""
+        return self._partitions_of(self.rows_of_batches(keys))
+
     def append(self, rows: DataFrame) -> None:
         """Add enriched rows to the table."""
         self.register()
-        files.append(rows.select(STORED_COLUMNS), self.path, MONTH.names)
-        self.sync_partitions()
+        self._append(self._placed(rows))
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Make enriched ``rows`` the whole table.
-
-        The old files are served until the new ones are complete, and no other table is touched.
-        """
+        """Make enriched ``rows`` the whole table, while it is in use. No other table is touched."""
         self.register()
-        self.replace_months(rows, self.months())
+        self._replace(self._placed(rows), self._listed())
 
-    def rows_of_batches(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some batches. Files that hold other batch dates are skipped."""
-        dates = [row[0] for row in keys.select("batch_date").distinct().collect()]
-        return inside(self.read().filter(F.col("batch_date").isin(dates)), keys)
+    def replace_months(self, rows: DataFrame, months: set[Month], *, in_place: bool = False) -> None:
+        """Replace the months in which ``rows`` lie, and drop the others of ``months``.
 
-    def months_touched(self, rows: DataFrame, keys: DataFrame) -> set[Month]:
-        """The months in which the batches in ``keys`` have rows, or get some of ``rows``."""
-        return months_of(self.rows_of_batches(keys).select(MONTH.names).unionByName(rows.select(MONTH.names)))
+        Rows arrive by batch date, hence nearly by month, so they need no shuffle and no sort. Months
+        that are replaced ``in_place`` leave no old files, but readers can miss them for a moment.
+        """
+        self._replace(self._placed(rows), {p for p in self._listed() if p[:2] in months}, in_place)
 
-    def replace_batches(self, rows: DataFrame, keys: DataFrame, touched: set[Month]) -> None:
-        """Make ``rows`` the content of the batches in ``keys``, by rewriting the ``touched`` months."""
-        kept = outside(self.read().filter(in_months(touched)), keys).select(STORED_COLUMNS)
-        self.replace_months(kept.unionByName(rows.select(STORED_COLUMNS)), touched)
+    def replace_batches(self, rows: DataFrame, keys: DataFrame, holders: set[Partition]) -> None:
+        """Make ``rows`` the content of the batches in ``keys``.
 
-    def replace_months(self, rows: DataFrame, months: set[Month]) -> None:
-        """Replace the months in which ``rows`` lie, and drop the others of ``months``.
-
-        Rows arrive by batch date, hence nearly by month, so they need no shuffle and no sort.
+        Only their present ``holders`` are rewritten. Rows for any other partition are appended.
         """
-        emptied = months - months_of(rows) if months else set()
-        files.overwrite_partitions(rows.select(STORED_COLUMNS), self.path, MONTH.names)
+        rows, is_held = self._placed(rows), self._within(holders)
+        if holders:
+            kept = self._stored(outside(self.read().filter(is_held), keys))
+            self._replace(kept.unionByName(rows.filter(is_held), allowMissingColumns=True), holders)
+        self._append(rows.filter(~is_held.eqNullSafe(True)))
+
+    def forget(self, is_erased: Column) -> None:
+        """Take every batch with an erased row out of the former versions of partitions."""
+        away, listed, reader = self._on_standby(), self._listed(), self.spark.read.schema(self.read().schema)
+        for standby, idle in ((False, listed & away), (True, listed - away)):
+            paths = [path for p in idle if files.holds_data(self.spark, path := self._place(p, standby))]
+            if not paths:
+                continue
+            former = reader.option("basePath", self._root(standby)).parquet(*paths).drop(*NEVER_STORED)
+            if holders := self._partitions_of(former.filter(is_erased)):
+                kept = outside(former.filter(self._within(holders)), batch_keys(former.filter(is_erased)))
+                named = kept.fillna(NULL_PARTITION, self.KEYS)
+                files.replace_folders(named, self._root(standby), self.KEYS, map(folder_of, holders))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Enriched rows as they are written, with all partition columns."""
+        return self._stored(rows)
+
+    def _within(self, partitions: set[Partition]) -> Column:
+        return in_months(partitions)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select([n for n in self.read().columns if n in rows.columns and n not in NEVER_STORED])
+
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        return {tuple(row) for row in rows.select(*self.KEYS).distinct().collect()}
+
+    def _listed(self) -> set[Partition]:
+        return {tuple(row) for row in self.partitions().collect()}
+
+    def _append(self, rows: DataFrame) -> None:
+        self._write(files.append, rows, self._on_standby())
+        self.sync_partitions()
+
+    def _replace(self, rows: DataFrame, replaced: set[Partition], in_place: bool = False) -> None:
+        listed, away = self._listed(), self._on_standby()
+        filled = self._partitions_of(rows) if listed else set()
+        moving = set() if in_place else filled & listed
+        # A stopped run may have recorded a switch that it never made; no reader may be left where we write.
+        self._point(filled & listed, away)
+        self._write(files.overwrite_partitions, rows, (away ^ moving) & filled)
+        if moving:
+            self._state.update(standby=list(away ^ moving))
+            self._point(moving, away ^ moving)
+        self._drop(replaced - filled)
         self.sync_partitions()
-        for year, month in emptied:
-            self._drop_partition(year, month)
-
-    def _drop_partition(self, year: str | None, month: str | None) -> None:
-        """Overwrite it with no rows first: dropping alone would leave an external table's files."""
-        partition = f"PARTITION (year = {_literal(year)}, month = {_literal(month)})"
-        nulls = ", ".join("NULL" for name in CLEAN_ROW.names if name not in MONTH.names)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def _write(self, write: Callable, rows: DataFrame, away: set[Partition]) -> None:
+        if away:
+            write(rows.filter(self._within(away)), self._root(True), self.KEYS)
+            rows = rows.filter(~self._within(away).eqNullSafe(True))
+        write(rows, self._root(False), self.KEYS)
+
+    def _point(self, partitions: set[Partition], away: set[Partition]) -> None:
+        for partition in sorted(partitions, key=folder_of):
+            location = self._location(partition, away)
+            self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {location}")
+
+    def _drop(self, partitions: set[Partition]) -> None:
+        """Readers are pointed away first. The rows are then replaced by none, or a sync would bring them back."""
+        if not partitions:
+            return
+        away, nulls = self._on_standby(), ", ".join("NULL" for name in self.read().columns if name not in self.KEYS)
+        nowhere = _literal(files.qualified(self.spark, f"{self.path}/_no_rows"))
+        for spec in map(self._spec, partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {nowhere}")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        files.empty_partitions(self.spark, self._root(True), self.KEYS, map(folder_of, partitions))
+        if away & partitions:
+            self._state.update(standby=list(away - partitions))
+
+    @property
+    def _state(self) -> State:
+        return State(self.spark, f"{self.path}/_state")
+
+    def _on_standby(self) -> set[Partition]:
+        return set(map(tuple, self._state.read().get("standby", [])))
+
+    def _root(self, standby: bool) -> str:
+        return f"{self.path}/{STANDBY_FOLDER}" if standby else self.path
+
+    def _place(self, partition: Partition, standby: bool) -> str:
+        return files.folder_path(self._root(standby), self.KEYS, folder_of(partition))
+
+    def _location(self, partition: Partition, away: set[Partition]) -> str:
+        return _literal(files.qualified(self.spark, self._place(partition, partition in away)))
+
+    def _spec(self, partition: Partition) -> str:
+        return f"PARTITION ({', '.join(f'{k} = {_literal(v)}' for k, v in zip(self.KEYS, folder_of(partition)))})"

@@ -6,7 +6,7 @@ when every task has succeeded.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ DIGEST_OPTIONS = {
 # level finds those repeats, and stores enriched rows in about a quarter of the space.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **DIGEST_OPTIONS}
 
+# How the names start that Spark's readers pass over, and those under which its writers stage output.
+HIDDEN_PREFIXES = ("_", ".")
+STAGING_PREFIXES = ("_temporary", ".spark-staging-")
+
 BUCKET_PREFIX = "bucket_of_"
 PARTITIONS_PER_BUCKET = 32
 
@@ -73,11 +77,41 @@ def partition_values(spark: SparkSession, path: str, key: str) -> set[str]:
     return {name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")}
 
 
+def partition_folders(spark: SparkSession, path: str, keys: Sequence[str]) -> set[Folder]:
+    """The partitions that have a folder under ``path``."""
+    if not keys:
+        return {()}
+    outer = {value: folder_path(path, keys[:1], (value,)) for value in partition_values(spark, path, keys[0])}
+    return {(value, *inner) for value, folder in outer.items() for inner in partition_folders(spark, folder, keys[1:])}
+
+
 def _file_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, but for those that readers pass over."""
+    return [name for name in _file_names(spark, path) if not name.startswith(HIDDEN_PREFIXES)]
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a reader of ``path`` would find any file. It looks no further than the first."""
+    file_system, location = locate(spark, path)
+
+    def has_file(folder) -> bool:
+        visible = (s for s in file_system.listStatus(folder) if not s.getPath().getName().startswith(HIDDEN_PREFIXES))
+        return any(status.isFile() or has_file(status.getPath()) for status in visible)
+
+    return file_system.exists(location) and has_file(location)
+
+
+def abandoned_writes(spark: SparkSession, path: str) -> list[str]:
+    """The folders in which writes to ``path`` had staged their output when their application was killed."""
+    names = _file_names(spark, path) if exists(spark, path) else []
+    return [f"{path}/{name}" for name in names if name.startswith(STAGING_PREFIXES)]
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of all files under ``path``."""
     file_system, location = locate(spark, path)
@@ -136,13 +170,13 @@ def scan_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str, as_text: bool = False) -> None:
+def _write(rows: DataFrame, path: str, keys: Sequence[str], mode: str, as_text: bool = False, **options: str) -> None:
     with temporary_settings(rows.sparkSession, PARQUET_SETTINGS):
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
         if as_text:
             writer.text(path)
         else:
-            writer.options(**PARQUET_OPTIONS).parquet(path)
+            writer.options(**PARQUET_OPTIONS, **options).parquet(path)
 
 
 def create(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -154,18 +188,20 @@ def create(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def append(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+def append(rows: DataFrame, path: str, keys: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
     """Add ``rows`` to a folder that is partitioned by ``keys``."""
     with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
-        _write(rows, path, keys, "append")
+        _write(rows, path, keys, "append", **options or {})
 
 
-def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def overwrite_partitions(
+    rows: DataFrame, path: str, keys: Sequence[str], options: Mapping[str, str] | None = None
+) -> None:
     """Replace the partitions for which there are ``rows``, which may be read from those partitions."""
     if not keys:
         raise ValueError("only partitions are replaced, never a whole folder")
     with temporary_settings(rows.sparkSession, UNSORTED_WRITES | SMALL_READ_BATCHES):
-        _write(rows, path, keys, "overwrite")
+        _write(rows, path, keys, "overwrite", **options or {})
 
 
 def replace_folders(rows: DataFrame, path: str, keys: Sequence[str], touched: Iterable[Folder]) -> None:
@@ -177,8 +213,15 @@ def replace_folders(rows: DataFrame, path: str, keys: Sequence[str], touched: It
     stored = {folder for folder in touched if exists(spark, folder_path(path, keys, folder))}
     emptied = stored - folders_of(rows, keys) if stored else set()
     overwrite_partitions(rows, path, keys)
-    for folder in sorted(emptied):
-        _write(no_rows(spark, rows.drop(*keys).schema), folder_path(path, keys, folder), (), "overwrite")
+    empty_partitions(spark, path, keys, emptied)
+
+
+def empty_partitions(spark: SparkSession, path: str, keys: Sequence[str], folders: Iterable[Folder]) -> None:
+    """Replace the rows of some partitions by none. A partitioned write of no rows leaves no file."""
+    for place in sorted(folder_path(path, keys, folder) for folder in folders):
+        if holds_data(spark, place):
+            nothing = spark.range(0).withColumn("part", F.col("id"))
+            _write(nothing, place, ["part"], "overwrite", partitionOverwriteMode="static")
 
 
 def replace_partitions(rows: DataFrame, path: str, key: str, touched: Iterable[str]) -> None:

@@ -1,106 +1,176 @@
 """The raw zone: every enriched batch of one table, in one folder per batch date.
 
-It is the source of truth from which the clean table can always be rebuilt. A date's folder may be
-divided into buckets by a hash of phrase and page, so that replacing a batch rewrites one bucket.
+It is the source of truth from which the clean table can always be rebuilt. A date's folder is
+divided into buckets, which are split as they fill. Replacing a batch rewrites one bucket, so it
+costs about ``bucket_bytes`` at most, however large its date has grown. The files keep their own
+``batch_date``, so a scan needs no folder's name. One writer at a time may change a raw zone.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.operators.batches import batch_keys, inside, outside
-from broadsheet.schemas import RAW_ROW
+from broadsheet.operators.projection import conform
+from broadsheet.schemas import BATCH_KEY, RAW_ROW
 from broadsheet.sources import files
+from broadsheet.sources.buckets import FOLDER_KEYS, Directory, ancestry, batch_hash, stored_bytes
+from broadsheet.sources.files import Folder
 from broadsheet.sources.safety_copies import SafetyCopies
 
-# Folders are named batch=<date>. The files keep their own batch_date, so a scan needs no names.
-FOLDER_KEY = "batch"
+BUCKET_BYTES = 256 << 20
+DATE_KEY, BUCKET_KEY = FOLDER_KEYS
 
 
 @dataclass(frozen=True)
 class RawZone:
+    """A new date starts with at least ``buckets`` buckets, and with more if its first load needs them."""
+
     spark: SparkSession
     path: str
     buckets: int | None = None
+    bucket_bytes: int = BUCKET_BYTES
+    schema: StructType = RAW_ROW
+
+    @property
+    def copies(self) -> SafetyCopies:
+        """The copies by way of which rows are carried over."""
+        return SafetyCopies(self.spark, self.path, self.schema)
 
     def exists(self) -> bool:
         """Whether anything was ever loaded."""
         return files.exists(self.spark, self.path)
 
+    def roots(self) -> list[str]:
+        """The paths to which the zone's rows are written."""
+        return [self.path, *self.copies.roots()]
+
     def dates(self) -> set[str]:
-        """The batch dates that have a folder."""
-        return files.partition_values(self.spark, self.path, FOLDER_KEY)
+        """The batch dates that have rows."""
+        return {day for day in self._named_dates() if files.holds_data(self.spark, self._path_of(day))}
 
-    def read(self, schema: StructType = RAW_ROW) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """Every stored row, from folders at any depth and of any name."""
-        return files.scan_folders(self.spark, [self.path] if self.exists() else [], schema)
+        return files.scan_folders(self.spark, [self.path] if self.exists() else [], schema or self.schema)
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The rows of some batch dates; other folders are not even listed."""
-        folders = [f"{self.path}/{FOLDER_KEY}={day}" for day in sorted(self.dates() & set(dates))]
-        return files.scan_folders(self.spark, folders, RAW_ROW)
+        folders = [self._path_of(day) for day in sorted(self._named_dates() & set(dates))]
+        return files.scan_folders(self.spark, folders, self.schema)
 
     def read_batches(self, keys: DataFrame) -> DataFrame:
-        """The rows of the batches in ``keys``, from their own folders alone."""
-        return inside(self._read_folders(self._stored_folders(keys)), keys)
+        """The rows of the batches in ``keys``, from their own buckets alone."""
+        directory = self.directory_of(keys)
+        return inside(self.read_buckets(directory, self._folders_of(directory, keys)), keys)
+
+    def read_buckets(self, directory: Directory, folders: Iterable[Folder]) -> DataFrame:
+        """The rows of some of a directory's buckets."""
+        return files.scan_folders(self.spark, sorted(self._stored(directory, folders).values()), self.schema)
+
+    def directory_of(self, rows: DataFrame) -> Directory:
+        """The present buckets of the batch dates in ``rows``."""
+        named = self._named_dates()
+        return self._directory(named and named & files.distinct_values(rows, "batch_date"))
 
-    def folder_columns(self) -> dict[str, Column]:
-        """The partition columns of a row or batch, by name."""
-        count = files.bucket_count(self.spark, self.path, FOLDER_KEY, self.buckets)
-        return {FOLDER_KEY: F.col("batch_date")} | files.bucket_columns(count, "phrase", "page")
+    def make_room(self, articles: DataFrame) -> Directory:
+        """Split the buckets that ``articles`` would overfill; returns the directory by which to lay them out.
+
+        It comes before a load, so that only the stored rows of those buckets are moved. A batch is
+        never divided: one that is larger than a bucket ends up with a bucket of its own.
+        """
+        self.recover()
+        directory, named = self.directory_of(articles), self._named_dates()
+        sizes = directory.measure(articles, F.sum(stored_bytes()))
+        for folder, path in self._stored(directory, sizes).items():
+            sizes[folder] += files.size_of(self.spark, path)
+        parts = {(day, bucket): self.buckets or 1 for day, bucket in sizes if day not in named}
+        if full := [folder for folder, size in sizes.items() if size > self.bucket_bytes]:
+            keys = articles.select(*BATCH_KEY).unionByName(self.read_buckets(directory, full).select(*BATCH_KEY))
+            batches = directory.measure(keys, F.count_distinct(batch_hash()))
+            for folder in full:
+                needed = min(math.ceil(sizes[folder] / self.bucket_bytes), batches[folder])
+                parts[folder] = max(needed, parts.get(folder, 1))
+        parts = {folder: count for folder, count in parts.items() if count > 1}
+        grown = directory.split(parts)
+        self._divide(directory, set(parts), grown)
+        return grown
 
     def replace_batches(self, rows: DataFrame, batches: DataFrame, *, from_here: bool = False) -> None:
         """Make ``rows`` the content of ``batches``; one of those without rows is emptied.
 
-        Only their folders are rewritten. Other batches in them are carried over without a shuffle,
+        Only their buckets are rewritten. Other batches in them are carried over without a shuffle,
         by way of a copy, so that a run that dies at any point loses none of them. Rows that were
-        read ``from_here`` go through that copy too. Nothing is deduplicated. One writer at a time
-        may change a raw zone.
+        read ``from_here`` go through that copy too. Nothing is deduplicated.
         """
         self.recover()
-        rows = rows.select(RAW_ROW.names)
-        touched, others = self._neighbours(batches)
+        rows, directory, touched = conform(rows, self.schema), Directory(), set()
+        if self._named_dates():
+            keys = batch_keys(batches)
+            directory = self.directory_of(keys)
+            touched = set(self._stored(directory, self._folders_of(directory, keys)))
         if not touched:
-            self._write(rows, touched)
+            self._write(rows, directory, touched)
             return
-        with self._copies.of(rows.unionByName(others) if from_here else others) as carried:
-            self._write(carried if from_here else rows.unionByName(carried), touched)
+        others = outside(self.read_buckets(directory, touched), keys)
+        with self.copies.of(rows.unionByName(others) if from_here else others) as carried:
+            self._write(carried if from_here else rows.unionByName(carried), directory, touched)
+
+    def empty_dates(self, dates: Iterable[str]) -> None:
+        """Replace all batches of some dates by no rows."""
+        files.empty_partitions(self.spark, self.path, [DATE_KEY], [(day,) for day in dates])
 
     def recover(self) -> None:
-        """Put back the batches that a stopped load was carrying over. Its own need a rerun."""
+        """Put back the batches that a stopped load or split was carrying over. A load's own need a rerun."""
 
         def put_back(carried: DataFrame) -> None:
-            touched, others = self._neighbours(carried)
-            self._write(carried.unionByName(others), touched)
+            keys = batch_keys(carried)
+            directory = self.directory_of(keys)
+            # After a stopped split, a batch can be in its new bucket, in its former one, or in both.
+            possible = {former for folder in self._folders_of(directory, keys) for former in ancestry(folder)}
+            touched = set(self._stored(directory, possible))
+            with self.copies.of(carried.unionByName(outside(self.read_buckets(directory, touched), keys))) as whole:
+                self._write(whole, directory, touched)
 
-        self._copies.restore(put_back)
+        self.copies.restore(put_back)
 
-    @property
-    def _copies(self) -> SafetyCopies:
-        return SafetyCopies(self.spark, self.path, RAW_ROW)
-
-    def _stored_folders(self, keys: DataFrame) -> set[files.Folder]:
-        columns = self.folder_columns()
-        wanted = files.folders_of(keys.withColumns(columns), list(columns))
-        return {f for f in wanted if files.exists(self.spark, files.folder_path(self.path, list(columns), f))}
-
-    def _read_folders(self, folders: set[files.Folder]) -> DataFrame:
-        names = list(self.folder_columns())
-        return files.scan_folders(
-            self.spark, [files.folder_path(self.path, names, f) for f in sorted(folders)], RAW_ROW
-        )
-
-    def _neighbours(self, batches: DataFrame) -> tuple[set[files.Folder], DataFrame]:
-        """The stored folders of ``batches``, and the rows of all other batches in those."""
-        if not self.dates():
-            return set(), files.no_rows(self.spark, RAW_ROW)
-        keys = batch_keys(batches)
-        touched = self._stored_folders(keys)
-        return touched, outside(self._read_folders(touched), keys)
-
-    def _write(self, rows: DataFrame, touched: set[files.Folder]) -> None:
-        columns = self.folder_columns()
-        files.replace_folders(rows.withColumns(columns), self.path, list(columns), touched)
+    def _named_dates(self) -> set[str]:
+        return files.partition_values(self.spark, self.path, DATE_KEY)
+
+    def _path_of(self, *folder: str) -> str:
+        return files.folder_path(self.path, FOLDER_KEYS[: len(folder)], folder)
+
+    def _directory(self, dates: set[str]) -> Directory:
+        names = {day: [n.partition("=") for n in files.visible_names(self.spark, self._path_of(day))] for day in dates}
+        undivided = frozenset(day for day in dates if any(key != BUCKET_KEY for key, *_ in names[day]))
+        return Directory({day: frozenset(int(n) for *_, n in names[day]) for day in dates - undivided}, undivided)
+
+    def _folders_of(self, directory: Directory, keys: DataFrame) -> set[Folder]:
+        return files.folders_of(keys.withColumns(directory.columns()), FOLDER_KEYS)
+
+    def _stored(self, directory: Directory, folders: Iterable[Folder]) -> dict[Folder, str]:
+        """Where those of ``folders`` lie that have rows."""
+        paths = {f: self._path_of(*(f[:1] if f[0] in directory.undivided else f)) for f in folders}
+        return {folder: path for folder, path in paths.items() if files.holds_data(self.spark, path)}
+
+    def _divide(self, directory: Directory, folders: set[Folder], grown: Directory) -> None:
+        """Deal the rows of ``folders`` to their parts in the ``grown`` directory."""
+
+        def make_parts() -> None:
+            for folder in sorted(grown.folders() - directory.folders()):
+                files.make_folder(self.spark, self._path_of(*folder))
+
+        touched = set(self._stored(directory, folders))
+        if not touched:
+            make_parts()
+            return
+        with self.copies.of(self.read_buckets(directory, touched)) as carried:
+            self._write(carried, grown, touched)
+            make_parts()
+
+    def _write(self, rows: DataFrame, directory: Directory, touched: set[Folder]) -> None:
+        self.empty_dates(directory.undivided & {day for day, _ in touched})
+        files.replace_folders(rows.withColumns(directory.columns()), self.path, FOLDER_KEYS, touched)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.sources import files
@@ -38,9 +39,13 @@ class Journal:
         yield folder
         self._discard(folder)
 
+    def entries(self) -> dict[str, str]:
+        """The folder of each entry, by its name."""
+        return {name: self._folder(name) for name in files.partition_values(self.spark, self.path, ENTRY_KEY)}
+
     def finish(self, redo: Callable[[str], object]) -> None:
         """Hand each entry that a stopped run left behind to ``redo``, until that has succeeded."""
-        for folder in map(self._folder, files.partition_values(self.spark, self.path, ENTRY_KEY)):
+        for folder in self.entries().values():
             needed, restored = (files.exists(self.spark, f"{folder}/{m}") for m in (NEEDED, RESTORED))
             if needed and not restored:
                 redo(folder)
@@ -74,6 +79,20 @@ class SafetyCopies:
         """Hand each copy that a stopped run left behind to ``put_back``, until that has succeeded."""
         self._journal.finish(lambda folder: put_back(self._rows(folder)))
 
+    def left_behind(self) -> dict[str, DataFrame]:
+        """The rows of every copy that stopped runs have left, by the copy's name."""
+        folders = self._journal.entries()
+        return {name: files.scan_folders(self.spark, [folder], self.schema) for name, folder in folders.items()}
+
+    def revise(self, name: str, rows: DataFrame) -> None:
+        """Replace the rows of a copy that is no longer needed."""
+        named = rows.withColumn(ENTRY_KEY, F.lit(name))
+        files.replace_partitions(named, self._journal.path, ENTRY_KEY, [name])
+
+    def roots(self) -> list[str]:
+        """The paths to which copies are written."""
+        return [self._journal.path, *(f"{folder}/rows" for folder in self._journal.entries().values())]
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.table_path}/{COPIES_FOLDER}")

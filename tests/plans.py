@@ -12,3 +12,19 @@ def final_plan(frame: DataFrame) -> str:
     """The plan that adaptive execution ended with."""
     frame.collect()
     return planned(frame).split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the readers of files hand on when ``frame`` is computed, having skipped what they can."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    fresh = frame.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())

@@ -135,3 +135,18 @@ def test_searches_take_their_order_and_page_and_runs_are_replayed(spark, command
     assert command("load-searches", archive, searches, "2024-04-01", "--sort-by", "relevance", *where) == ["2024-03-01"]
     assert command("replay", f"{data}/job_runs.parquet", f"{data}/responses.parquet", tmp_path / "replayed") == []
     assert unordered(spark.read.parquet(str(tmp_path / "replayed" / "articles")).select("url")) == [("u1",)]
+
+
+def test_indexing_laying_out_and_archiving_a_segmented_table(command, data, where):
+    archive, days = f"{data}/articles.parquet", ["2024-03-01", "2024-03-02"]
+    assert command("publish", *where) == command("index", *where) == FAILURE
+    assert command("load-articles", archive, "--segmented", "--no-digests", *where) == command("publish", *where) == days
+    assert command("find", "tide", *where) == command("look-up", "--url", "u2", *where) == FAILURE
+    assert command("index", *where) == command("lay-out", *where) == command("store-digests", *where) == []
+
+    assert command("find", "IDE", *where) == days[:1] and command("find", "ide", "--first-day", days[1], *where) == []
+    assert command("look-up", "--url", "u2", *where) == days[1:] and command("look-up", "--source", "x", *where) == []
+    assert command("look-up", "--time", *days, *where) == days[:1]
+    assert command("digests", 2, 99, *where, field="articles_by_date") == [""]
+    assert command("archive", days[1], *where, field="in_archive") == [1, 0]
+    assert command("report", *where) == command("report", "--month", 2024, "03", *where) == days

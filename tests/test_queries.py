@@ -27,6 +27,12 @@ DATA_DEPENDENT = [
     "purge_publisher",
     "load_saved_searches",
     "replay_job_runs",
+    "split_raw_buckets",
+    "replace_indexed_batches",
+    "maintain_search_index",
+    "rebuild_stored_digests",
+    "archive_old_batches",
+    "select_deep_page",
 ]
 
 

@@ -1,6 +1,7 @@
 """Tasks die halfway, as they do when an executor is lost, and whole runs die while they commit."""
 
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -74,16 +75,15 @@ def dying_in_commit(tmp_path, monkeypatch):
 
     @contextmanager
     def at_partition(name: str):
-        overwrite = files.overwrite_partitions
-
-        def die(rows, path, keys):
+        def die(write, rows, path, keys=()):
             if not Path(path, name).exists():
-                return overwrite(rows, path, keys)
+                return write(rows, path, keys)
             Path(path, name).rename(tmp_path / "lost")
             raise SystemExit
 
         with monkeypatch.context() as patch, pytest.raises(SystemExit):
-            patch.setattr(files, "overwrite_partitions", die)
+            for write in (files.overwrite_partitions, files.append):
+                patch.setattr(files, write.__name__, partial(die, write))
             yield
 
     return at_partition
@@ -149,6 +149,7 @@ def test_an_incremental_rerun_after_a_death_in_the_swap_equals_a_full_rebuild(sp
 @pytest.mark.parametrize("stopped", [ArticleStore.publish, compaction.compact_table])
 def test_a_compaction_makes_good_a_stopped_rewrite(spark, store, dying_in_commit, stopped):
     ingest.ingest_and_report(store, call(spark, 1, "01-05", "02-01"))
+    store.publish()
     with dying_in_commit("year=2024/month=01"):
         stopped(store)
     compaction.compact_table(store)
