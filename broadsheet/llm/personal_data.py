@@ -12,6 +12,7 @@ empty table gives an empty result.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,17 +44,22 @@ EXAMPLES = "array<struct<kind int, votes array<int>, features array<long>>>"
 
 
 class SpanModel(NamedTuple):
-    """The estimated share of right votes of each labeler, and the classifier's weights by feature."""
+    """The estimated share of right votes by labeler and vote, and the classifier's weights by feature."""
 
-    reliabilities: dict[str, float]
+    reliabilities: dict[tuple[str, int], float]
     weights: dict[int, float]
 
+    def log_odds(self, votes: Sequence[int]) -> float:
+        """What the votes alone say. Only disputes can lower a reliability, so a lone vote keeps its prior."""
+        cast = [(vote, self.reliabilities[labeler, vote]) for labeler, vote in zip(LABELERS, votes) if vote]
+        if len(cast) == 1:
+            cast = [(vote, max(right, PRIOR_RIGHT / PRIOR_VOTES)) for vote, right in cast]
+        return sum(vote * math.log(right / (1 - right)) for vote, right in cast)
+
     def chance(self, candidate: Candidate) -> float:
         """How likely a candidate is to be personal data."""
-        shares = self.reliabilities.values()
-        voted = sum(vote * math.log(right / (1 - right)) for vote, right in zip(candidate.votes, shares))
         learned = sum(self.weights.get(feature, 0.0) for feature in candidate.features)
-        return sigmoid(voted + max(learned, -MAX_DOUBT))
+        return sigmoid(self.log_odds(candidate.votes) + max(learned, -MAX_DOUBT))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +101,17 @@ def fit_span_model(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> Sp
 
     votes = np.array([row.votes for row in counted], int).reshape(-1, len(LABELERS))
     counts = np.array([row["count"] for row in counted], float)
-    reliabilities, chances = estimate_reliabilities(votes, counts)
-    is_voted = votes.any(axis=1)
+    # A labeler's votes for and against rest on different lists, so a poor one must not discredit the other.
+    reliabilities, _ = estimate_reliabilities(np.hstack([votes.clip(min=0), votes.clip(max=0)]), counts)
+    voices = [(labeler, vote) for vote in (1, -1) for labeler in LABELERS]
+    model, is_voted = SpanModel(dict(zip(voices, reliabilities.tolist())), {}), votes.any(axis=1)
+    soft_labels = sigmoid(np.array([model.log_odds(row.votes) for row in counted])) * is_voted
     stands_for = np.maximum(counts / max_examples, 1) * np.where(is_voted, 1, SILENT_WEIGHT)
+
     numbers = {(row.kind, *row.votes): number for number, row in enumerate(counted)}
     groups = np.array([numbers[row.kind, *row.votes] for row in sample], int)
     features = np.array([row.features for row in sample], int).reshape(-1, len(FEATURES))
-    weights = fit_sparse_logistic(features, (chances * is_voted)[groups], stands_for[groups], RIDGE)
-    return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights)
+    return model._replace(weights=fit_sparse_logistic(features, soft_labels[groups], stands_for[groups], RIDGE))
 
 
 def _accepted(texts: pa.Array, model: SpanModel, threshold: float) -> list[list[Candidate]]:

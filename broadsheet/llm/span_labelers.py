@@ -92,11 +92,11 @@ def _abstain(span: str) -> int:
 def _secret_shape(span: str) -> int:
     if re.fullmatch("A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk[-_][A-Za-z0-9_-]{20,}", span):
         return 1
-    return -int(len(set(span)) < 3 or span.startswith(("$", "<", "{", "%", "/", "http")))
+    return -int(span.startswith(("/", "http")))
 
 
-def _known_secret(span: str) -> int:
-    return span.startswith(KEY_PREFIXES) - (span.lower() in PLACEHOLDERS)
+def _is_no_placeholder(span: str) -> bool:
+    return len(set(span)) > 2 and not span.startswith(("${", "<", "{", "%(")) and span.lower() not in PLACEHOLDERS
 
 
 def _known_name(span: str) -> int:
@@ -193,9 +193,10 @@ LOOSE_KINDS = (
         "secret",
         r"""(?:=|: )["' ]{0,3}([^\s"'=,;]{6,})|\b([A-Za-z_-]{0,40}[0-9][A-Za-z0-9_-]{7,}|[A-Z][A-Z0-9]{19})\b""",
         _secret_shape,
-        _known_secret,
+        _for(lambda span: span.startswith(KEY_PREFIXES)),
         "apikey bearer contraseña key passe passwd password passwort pwd secret token",
         hint="=|: |[0-9][A-Za-z0-9_-]{7}|A[KS]IA[A-Z0-9]{16}",
+        admits=_is_no_placeholder,
     ),
     Kind(
         "street_address",
@@ -216,7 +217,8 @@ LOOSE_KINDS = (
 KINDS = BASE_KINDS + LOOSE_KINDS
 
 # A span's own words are no feature: a classifier would learn the gazetteers by heart from them.
-FEATURES = ("shape", "length", "sign_before", "word_before", "second_before", "sign_after", "word_after")
+# Nor is a sign by itself, or everything after "=" would look like the secrets that follow one.
+FEATURES = ("shape", "sized_shape", "word_before", "word_and_sign_before", "second_before", "word_after")
 
 
 class Candidate(NamedTuple):
@@ -268,8 +270,8 @@ def _judge(number: int, text: str, start: int, end: int) -> Candidate:
     kind, span, before = KINDS[number], text[start:end], text[max(start - CONTEXT_CHARS, 0) : start]
     near, after = ["", "", *_words(before)[-CONTEXT_WORDS:]], text[end : end + CONTEXT_CHARS]
     context = (not set(near).isdisjoint(kind.cues.split())) - (not HARMLESS_CUES.isdisjoint(near))
-    opening, closing = (sign.strip(string.ascii_letters) for sign in (before.rstrip("\"' ")[-1:], after[:1]))
-    values = (_shape(span), len(span).bit_length(), opening, near[-1], near[-2], closing, _words(after)[:1])
+    shape, sign = _shape(span), before.rstrip("\"' ")[-1:]
+    values = (shape, (shape, len(span).bit_length()), near[-1], near[-1] + sign, near[-2], _words(after)[:1] or shape)
     features = (zlib.crc32(f"{number} {name} {value}".encode()) for name, value in zip(FEATURES, values))
     return Candidate(number, start, end, (kind.regex(span), kind.gazetteer(span), context), tuple(features))
 

@@ -134,7 +134,8 @@ def test_strengths_maximise_the_penalised_likelihood_of_the_pairs(spark):
     pick = random.Random(6)
     rows = [(n, prose(n, pick.randrange(5, 90)) + " #" * pick.randrange(9)) for n in range(40)]
     pairs = [tuple(pick.sample(range(40), 2)) for _ in range(150)]
-    described, preferences = ranking.describe(documents(spark, rows)), feed.frame(spark, "winner long, loser long", pairs)
+    described = ranking.describe(documents(spark, rows))
+    preferences = feed.frame(spark, "winner long, loser long", pairs)
     features, lows, highs, weights = ranking.fit_ranker(described, preferences)
     heights = {
         doc_id: np.array([min(max((own[n] - low) / (high - low), 0), 1) for n, low, high in zip(features, lows, highs)])

@@ -89,6 +89,7 @@ def test_encoding_decoding_clustering_and_the_trie(spark, stored, run):
     assert sorted(rows_of(clustered.select("vec_id", "distance"))) == [(1, 1), (2, 1), (3, 0)]
 
     # The turns are made up.
-    turns = feed.frame(spark, "conv_id int, turn int, role string, text string", [(n, 0, "user", "a b") for n in (1, 2)])
+    said = [(conv_id, 0, "user", "a b") for conv_id in (1, 2)]
+    turns = feed.frame(spark, "conv_id int, turn int, role string, text string", said)
     _, nodes = run("trie", stored("turns", turns))
     assert sorted(rows_of(nodes.select("depth", "n_convs", "saved_tokens"))) == [(0, 2, 2), (1, 2, 2)]
