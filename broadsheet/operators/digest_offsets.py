@@ -21,7 +21,14 @@ OFFSETS = {"articles_by_date": ("date_start", "date_end"), "articles_by_source":
 
 # What the digests are made from. Its copies are stored as one row, with their number.
 MEMBER = record(
-    BATCH, request_id=LONG, article_id=LONG, date_col=TEXT, source_id=TEXT, published_at=TIME, url=TEXT, article_clean=TEXT
+    BATCH,
+    request_id=LONG,
+    article_id=LONG,
+    date_col=TEXT,
+    source_id=TEXT,
+    published_at=TIME,
+    url=TEXT,
+    article_clean=TEXT,
 )
 BATCH_COLUMNS = (*BATCH_KEY, REQUEST_ID)
 ORDER = (*READING_ORDER, "article_id")
@@ -70,6 +77,12 @@ def _offsets(name: str, before: Column, through: Column) -> dict[str, Column]:
     return {start: F.when(F.isnotnull("article_clean"), before), end: F.greatest(through - len(separator), F.lit(0))}
 
 
+def put_together(place: Column, text: Column) -> Column:
+    """An aggregate: the texts one after the other, by ascending place."""
+    placed = F.collect_list(F.struct(place.alias("place"), text.alias("text")))
+    return F.array_join(F.sort_array(placed)["text"], "")
+
+
 def rebuilt_pieces(stored: DataFrame, chosen: DataFrame, name: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """The digest ``name`` of the ``chosen`` ones of the ``stored`` rows, in pieces of ``piece_chars`` from 0.
 
@@ -92,8 +105,8 @@ def rebuilt_pieces(stored: DataFrame, chosen: DataFrame, name: str, piece_chars:
     unit, first = F.concat("article_clean", F.lit(separator)), F.greatest(start, opening)
     skipped, size = (first - start) % F.length(unit), F.least(after, opening + piece_chars) - first
     units = F.repeat(unit, F.ceil((skipped + size) / F.length(unit)).cast("int"))
-    stretch = F.struct(first.alias("first"), F.substring(units, (skipped + 1).cast("int"), size.cast("int")).alias("text"))
-    pieces = texts.groupBy(*key, "piece").agg(F.array_join(F.sort_array(F.collect_list(stretch))["text"], "").alias("text"))
+    stretch = F.substring(units, (skipped + 1).cast("int"), size.cast("int"))
+    pieces = texts.groupBy(*key, "piece").agg(put_together(first, stretch).alias("text"))
 
     needed = wanted.select("article_id", *key, end, pieces_under(F.lit(0), end).alias("piece"))
     text = F.substring("text", 1, F.least(end - opening, F.lit(piece_chars)).cast("int"))

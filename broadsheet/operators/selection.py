@@ -41,17 +41,17 @@ def bracketed(
     name = F.struct(*group) if group else F.hash(key) % 1
     keyed = rows.withColumns({"_group": name, "_key": key})
     with scratch_space(rows.sparkSession) as saved:
-        keys = saved(keyed.select("_group", "_key", first.alias("_first"), last.alias("_last")))
+        listed = saved(keyed.select("_group", "_key", first.alias("_first"), last.alias("_last")))
+        keys = listed.select("_group", "_key")
         unbounded = dict.fromkeys(["_low", "_high"], F.lit(None).cast(keys.schema["_key"].dataType.simpleString()))
-        sizes = keys.groupBy("_group", "_first", "_last").agg(F.count("*").alias("_through"))
+        sizes = listed.groupBy("_group", "_first", "_last").agg(F.count("*").alias("_through"))
         reached = sizes.filter(F.col("_through") >= F.col("_first"))
         brackets = broadcast_if_small(reached.withColumns(unbounded | {"_before": F.lit(0).cast("long")}))
         surplus, earlier = _surplus(brackets), None
         # Rows that tie cannot be parted, so a bracket may stop shrinking. Sorting it is safe at any size.
         while surplus > max_surplus and (earlier is None or 2 * surplus < earlier):
             if earlier is not None:
-                keys = saved(_inside(keys, brackets).select("_group", "_key"))
-            keys = keys.select("_group", "_key")
+                keys = saved(_inside(keys, brackets).select(keys.columns))
             brackets = broadcast_if_small(_narrowed(keys, brackets))
             surplus, earlier = _surplus(brackets), surplus
     return _inside(keyed, brackets).select(*keyed.columns, "_before")
@@ -99,4 +99,5 @@ def _narrowed(keys: DataFrame, brackets: DataFrame) -> DataFrame:
         "_through": F.when(lowers, through),
     }
     tested = attach(attach(brackets, guesses, ["_group"], "left"), counts, ["_group"], "left")
-    return tested.withColumns({name: new.otherwise(F.col(name)) for name, new in moved.items()}).select(brackets.columns)
+    updated = tested.withColumns({name: new.otherwise(F.col(name)) for name, new in moved.items()})
+    return updated.select(brackets.columns)

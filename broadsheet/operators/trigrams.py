@@ -7,6 +7,7 @@ common its trigram, and making them needs no shuffle.
 """
 
 import operator
+import sys
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -14,6 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
@@ -32,6 +34,9 @@ MAX_PUSHED_RANGES = 50
 
 POSTING = record(batch_date=DATE, block=LONG, gram=BinaryType(), addresses=ArrayType(LONG))
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def postings(articles: DataFrame, address: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each block of one batch date and each ``gram`` in it, the ``addresses`` of the rows that have it."""

@@ -23,11 +23,11 @@ def archive_batches(store: ArticleStore, before: Day) -> set[Month]:
     store.recover()
     archive = store.archive
     if not archive.cutoff() or archive.cutoff() < before:
-        archive.zone.recover()
-        rows = store.raw.read_dates(day for day in store.raw.dates() if day < before.isoformat())
+        dates = {day for day in store.raw.dates() if day < before.isoformat()}
+        rows = store.raw.read_dates(dates)
         abandoned = archive.zone.read().filter(~archive.covers()).select(*BATCH_KEY)
         archive.replace_batches(rows, batch_keys(abandoned.union(rows.select(*BATCH_KEY))))
-        archive.move_cutoff(before)
+        archive.move_cutoff(before, dates)
     months = months_of(store.clean.read().filter(archive.covers()))
     store.publish_months(months)
     return months

@@ -29,6 +29,10 @@ class LookupCopy:
     def __init__(self, store: ArticleStore):
         self.store, self.spark, self.path = store, store.spark, store.folder("lookups")
 
+    def exists(self) -> bool:
+        """Whether the copy was ever written."""
+        return files.exists(self.spark, self.path)
+
     def write(self, max_files: int = MAX_FILES, months: Iterable[Month] | None = None) -> None:
         """Replace the copy's ``months``, by default all, by those of the table, in up to ``max_files`` each."""
         if max_files < 1:
@@ -44,7 +48,7 @@ class LookupCopy:
 
     def read(self) -> DataFrame:
         """All rows, with all the table's columns. A copy that was never written is refused."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             raise Refused("no_lookup_copy", self.path)
         return files.read_parquet(self.spark, self.path, self.store.clean.schema())
 
@@ -54,8 +58,9 @@ class LookupCopy:
 
     def by_time(self, start: datetime, end: datetime) -> DataFrame:
         """The rows published from ``start`` until just before ``end``. A time without a zone is UTC."""
-        start, end = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in (start, end))
-        return self.read().filter((F.col("published_at") >= start) & (F.col("published_at") < end))
+        start, end = (time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC) for time in (start, end))
+        in_reach = F.concat(*MONTH.names).between(*(f"{time.year:04}{time.month:02}" for time in (start, end)))
+        return self.read().filter(in_reach & (F.col("published_at") >= start) & (F.col("published_at") < end))
 
     def by_url(self, url: str) -> DataFrame:
         """The rows of one link."""

@@ -6,26 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from broadsheet.operators.batches import batch_keys, outside
+from broadsheet.plans.lookups import LookupCopy
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.sources import files
 from broadsheet.sources.clean_table import Month, months_of
 from broadsheet.sources.raw_zone import RawZone
 
-# Zones that are made from a table or from its input, and that a purge does not change.
-DERIVED_ZONES = ("rejected", "exports", "lookups", "search_index", "digests")
+# Zones that do not say whose rows they hold, and that a purge therefore does not change.
+UNLABELLED_ZONES = ("rejected", "exports", "search_index")
 
 _log = logging.getLogger(__name__)
 
 
 def purge_source(store: ArticleStore, source_id: str) -> set[Month]:
-    """Erase all rows with exactly this ``source_id`` from both zones and the archive; returns the months rewritten.
+    """Erase all rows with exactly this ``source_id``; returns the months of the clean table that were rewritten.
 
     Batches that held such a row are enriched again without it, and other folders of the raw zone
     are not touched. A text appears only in digests of its own day or source, so of the clean table
-    only the months of erased rows change. Former versions of months, and copies that stopped runs
-    left behind, lose those batches too. The raw zone goes first, so no rebuild brings a row back,
-    and a stopped purge can be run again. What it cannot reach is named in the log.
+    only the months of erased rows change. The archive, the compact digests and the lookup copy
+    follow. Former versions of months, and copies that stopped runs left behind, lose those batches.
+    The raw zone goes first, so no rebuild brings a row back, and a stopped purge can be run again.
+    What it cannot reach is named in the log.
     """
     store.recover()
     raw, is_erased = store.raw, F.col("source_id").eqNullSafe(source_id)
@@ -40,16 +42,28 @@ def purge_source(store: ArticleStore, source_id: str) -> set[Month]:
     if months:
         store.publish_months(months, in_place=True)
     store.clean.forget(is_erased)
+    _purge_derived(store, is_erased)
     for folder in unreached(store):
         _log.warning("%s was not purged, and may still hold texts of %s", folder, source_id)
     return months
 
 
 def unreached(store: ArticleStore) -> list[str]:
-    """The table's folders that a purge leaves alone: derived zones, and what killed writes had staged."""
-    derived = [folder for folder in map(store.folder, DERIVED_ZONES) if files.holds_data(store.spark, folder)]
-    written = [*store.clean.roots(), *(path for zone in (store.raw, store.archive.zone) for path in zone.roots())]
-    return derived + [folder for path in written for folder in files.abandoned_writes(store.spark, path)]
+    """The table's folders that a purge leaves alone: unlabelled zones, and what killed writes had staged."""
+    unlabelled = [folder for folder in map(store.folder, UNLABELLED_ZONES) if files.holds_data(store.spark, folder)]
+    tables = (store.clean, store.raw, store.archive.zone, store.compact_digests.zone)
+    written = [LookupCopy(store).path, *(path for table in tables for path in table.roots())]
+    return unlabelled + [folder for path in written for folder in files.abandoned_writes(store.spark, path)]
+
+
+def _purge_derived(store: ArticleStore, is_erased: Column) -> None:
+    digests, copy = store.compact_digests.zone, LookupCopy(store)
+    if digests.exists():
+        digests.recover()
+        store.store_digests(batch_keys(digests.read().filter(is_erased)))
+        _purge_copies(digests, is_erased)
+    if copy.exists() and (months := months_of(copy.read().filter(is_erased))):
+        copy.write(months=months)
 
 
 def _purge_copies(zone: RawZone, is_erased: Column) -> None:
@@ -61,7 +75,6 @@ def _purge_copies(zone: RawZone, is_erased: Column) -> None:
 
 def _purge_archive(store: ArticleStore, source_id: str) -> None:
     archive, is_erased = store.archive, F.col("source.id").eqNullSafe(source_id)
-    archive.zone.recover()
     batches = batch_keys(archive.zone.read().filter(is_erased))
     archive.replace_batches(archive.zone.read_batches(batches).filter(~is_erased), batches, from_here=True)
     _purge_copies(archive.zone, is_erased)

@@ -46,7 +46,8 @@ def replay_runs(runs: DataFrame, calls: DataFrame, folder: str) -> None:
 
         path = f"{folder}/articles"
         articles = enrich(files.by_folder(responses.accepted_articles(loaded), *TABLE_KEY))
-        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, files.partition_folders(spark, path, TABLE_KEY))
+        stored = files.partition_folders(spark, path, TABLE_KEY)
+        files.replace_folders(articles.select(ROW.names), path, TABLE_KEY, stored)
 
 
 def read_replayed(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,7 @@ class ArticleStore:
         archived dates are replaced in the archive.
         """
         self.check_raw_zone()
+        articles = conform(articles, self._widened(LOADED_ROW))
         raw, archive, batches = self.raw, self.archive, articles if batches is None else batches
         if self.compact_digests.zone.exists():
             self.compact_digests.write(articles, batches)
@@ -125,7 +126,7 @@ class ArticleStore:
             archive.replace_batches(articles.filter(is_old), batches.filter(is_old))
             articles, batches = articles.filter(~is_old), batches.filter(~is_old)
         if self.search_index.exists():
-            self.search_index.add(conform(articles, LOADED_ROW))
+            self.search_index.add(articles)
         raw.replace_batches(self.enriched(articles, raw.make_room(articles)), batches)
 
     def check_raw_zone(self) -> None:
@@ -196,10 +197,12 @@ class ArticleStore:
         """Store the whole table's report. From then on, every way of publishing keeps it current."""
         self.report.write(self.report_rows(self.clean.read()))
 
-    def store_digests(self) -> None:
-        """Store the compact digests of all batches in the raw zone, which suits batches too large for ``digests``."""
+    def store_digests(self, batches: DataFrame | None = None) -> None:
+        """Store the compact digests of some ``batches``, by default all. They suit batches of any size."""
         self._restore_raw_zone()
-        self.compact_digests.write(self.raw.read())
+        zones, is_old = (self.raw, self.archive.zone), self.archive.covers()
+        current, old = (zone.read() if batches is None else zone.read_batches(batches) for zone in zones)
+        self.compact_digests.write(current.select(old.columns).union(old.filter(is_old)), batches)
 
     def _widened(self, schema: StructType) -> StructType:
         return record(schema, [field for field in self.clean.added_columns() if field.name not in schema.names])
@@ -208,9 +211,8 @@ class ArticleStore:
         self.check_raw_zone()
         raw, archive = self.raw, self.archive
         raw.recover()
-        if cutoff := archive.cutoff():
-            archive.zone.recover()
-            raw.empty_dates(day for day in raw.dates() if day < cutoff.isoformat())
+        archive.zone.recover()
+        archive.release(raw)
 
     def _redo(self, folder: str) -> None:
         names = files.partition_values(self.spark, folder, "month")

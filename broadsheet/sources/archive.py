@@ -63,6 +63,12 @@ class Archive:
         counts = files.read_parquet(self.spark, self._summary, record(REPORT_COUNTS, batch_date=DATE))
         return files.distinct_values(counts.filter(F.col("source_id") == source_id), "batch_date")
 
-    def move_cutoff(self, day: date) -> None:
-        """Declare that all batches before ``day`` are stored here."""
-        self._state.update(cutoff=day.isoformat())
+    def move_cutoff(self, day: date, arrived: set[str]) -> None:
+        """Declare that all batches before ``day`` are stored here, of which some dates have just ``arrived``."""
+        self._state.update(cutoff=day.isoformat(), arrived=sorted(arrived))
+
+    def release(self, origin: RawZone) -> None:
+        """Empty those dates in the zone that they came from, unless that is done."""
+        if arrived := self._state.read().get("arrived"):
+            origin.empty_dates(arrived)
+            self._state.update(arrived=[])

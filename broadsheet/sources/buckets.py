@@ -72,7 +72,8 @@ class Directory:
         tables = {day: self.slots(day) for day, numbers in self.buckets.items() if any(numbers)}
         bucket = F.lit(0)
         if tables:
-            slots = F.from_json(F.lit(json.dumps(tables)), "map<string, array<int>>")[F.col("batch_date").cast("string")]
+            by_date = F.from_json(F.lit(json.dumps(tables)), "map<string, array<int>>")
+            slots = by_date[F.col("batch_date").cast("string")]
             remainder = F.pmod(batch_hash() if hashed is None else hashed, F.array_size(slots))
             bucket = F.coalesce(F.get(slots, remainder.cast("int")), bucket)
         return dict(zip(FOLDER_KEYS, (F.col("batch_date"), bucket)))

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
 from broadsheet.operators.batches import batch_keys
-from broadsheet.operators.digest_offsets import MAX_WINDOW_ROWS, MEMBER, OFFSETS, PIECE_CHARS, rebuilt_pieces, with_offsets
+from broadsheet.operators.digest_offsets import (
+    MAX_WINDOW_ROWS,
+    MEMBER,
+    OFFSETS,
+    PIECE_CHARS,
+    put_together,
+    rebuilt_pieces,
+    with_offsets,
+)
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.projection import conform
@@ -51,8 +59,9 @@ class DigestStore:
         stored, found = self._find(chosen)
         rebuilt = found.select("article_id")
         for name in DIGEST_COLUMNS:
-            whole = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "text")))["text"], "").alias(name)
-            rebuilt = rebuilt.join(rebuilt_pieces(stored, found, name).groupBy("article_id").agg(whole), "article_id", "left")
+            pieces = rebuilt_pieces(stored, found, name).groupBy("article_id")
+            wholes = pieces.agg(put_together(F.col("piece"), F.col("text")).alias(name))
+            rebuilt = rebuilt.join(wholes, "article_id", "left")
         return rebuilt.fillna("")
 
     def _find(self, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:

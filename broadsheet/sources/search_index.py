@@ -20,8 +20,7 @@ from broadsheet.schemas import BATCH, BATCH_KEY, TEXT, record
 from broadsheet.sources import files
 from broadsheet.sources.buckets import FOLDER_KEYS, MAX_DEPTH, batch_hash
 from broadsheet.sources.raw_zone import RawZone
-
-COMPLETED = "_completed"
+from broadsheet.sources.state import State
 
 # A batch as it was indexed.
 VERSION = record(BATCH, checksum=TEXT)
@@ -42,19 +41,19 @@ class SearchIndex:
     zone: RawZone
 
     def exists(self) -> bool:
-        """Whether all rows of the zone were indexed once."""
-        return files.exists(self.spark, f"{self.path}/{COMPLETED}")
+        """Whether the last build was finished. An index that may lack rows answers no search."""
+        return self._state.read().get("is_complete", False)
 
     def build(self) -> None:
         """Index the whole zone. Building again sheds the lists of replaced, purged and archived rows."""
         self.zone.recover()
         rows, dates = self.zone.read(), files.partition_values(self.spark, self._lists, "batch_date")
-        # No version may be on record whose lists are about to go.
+        self._state.update(is_complete=False)
         files.empty_partitions(self.spark, self.path, ["part"], [("versions",)])
         files.overwrite_partitions(self._postings(rows), self._lists, ["batch_date"], SMALL_PAGES)
         files.empty_partitions(self.spark, self._lists, ["batch_date"], [(day,) for day in dates - self.zone.dates()])
         files.append(files.by_folder(self._versions_of(rows)), self._versions)
-        files.make_folder(self.spark, f"{self.path}/{COMPLETED}")
+        self._state.update(is_complete=True)
 
     def add(self, articles: DataFrame) -> None:
         """Index the batches of ``articles``, but for those that were indexed with just these rows before."""
@@ -91,6 +90,10 @@ class SearchIndex:
     def _mentioning(self, needles: DataFrame) -> DataFrame:
         return self.candidates(needles).filter(mentions(F.col("needle"), lowered_fields()))
 
+    @property
+    def _state(self) -> State:
+        return State(self.spark, f"{self.path}/_state")
+
     @property
     def _lists(self) -> str:
         return f"{self.path}/part=lists"

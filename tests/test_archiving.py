@@ -8,6 +8,7 @@ import pytest
 from broadsheet.arguments import Refused
 from broadsheet.operators.report import daily_report
 from broadsheet.plans import archiving, ingest, purge, reloads
+from broadsheet.plans.lookups import LookupCopy
 from broadsheet.plans.store import ArticleStore
 from tests import feed
 from tests.compare import rows_of, unordered
@@ -50,7 +51,7 @@ def test_the_report_is_right_wherever_archiving_stops(spark, store, step):
         archiving.archive_batches(store, CUTOFF)
     assert stop.happened and unordered(store.report_rows(store.clean.read())) == report_of(spark, ROWS)
     store.publish()
-    assert urls(store.clean.read().select("url").union(store.archive.read().select("url"))) == sorted(r["url"] for r in ROWS)
+    assert sorted(urls(store.clean.read()) + urls(store.archive.read())) == sorted(row["url"] for row in ROWS)
     archiving.archive_batches(store, CUTOFF)
     assert store.clean.read().count() == 2 and store.archive.read().count() == 8
 
@@ -86,15 +87,17 @@ def test_after_stops_rebuilds_and_archiving_a_purge_leaves_the_source_in_no_file
     for step in (1, 2):
         with stop_at_step(spark, step):
             store.load(feed.table(spark, "articles", [article(8, phrase="moon")]))
-    published(spark, store, [article(8, phrase="moon")])
+    LookupCopy(published(spark, store, [article(8, phrase="moon")])).write()
+    store.store_digests()
     places = {part for path in files_with("hush", tmp_path) for part in path.parts}
-    assert {"_safety_copies", "_standby", "archive", "daily_report"} <= places
+    assert {"_safety_copies", "_standby", "archive", "daily_report", "lookups", "digests"} <= places
 
     purge.purge_source(store, "hush")
     assert files_with("hush", tmp_path) == purge.unreached(store) == []
     assert store.raw.dates() == {"2024-01-05"}
     store.publish()
     assert urls(store.clean.read()) == ["u2", "u8"] and urls(store.archive.read()) == ["u7"]
+    assert unordered(store.compact_digests.read().select("article_id", "date_end")) == [(2, 4), (7, 0), (8, 0)]
 
 
 def test_a_purge_names_what_it_cannot_reach(spark, store, caplog):

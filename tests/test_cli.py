@@ -140,7 +140,8 @@ def test_searches_take_their_order_and_page_and_runs_are_replayed(spark, command
 def test_indexing_laying_out_and_archiving_a_segmented_table(command, data, where):
     archive, days = f"{data}/articles.parquet", ["2024-03-01", "2024-03-02"]
     assert command("publish", *where) == command("index", *where) == FAILURE
-    assert command("load-articles", archive, "--segmented", "--no-digests", *where) == command("publish", *where) == days
+    assert command("load-articles", archive, "--segmented", "--no-digests", *where) == days
+    assert command("publish", *where) == days
     assert command("find", "tide", *where) == command("look-up", "--url", "u2", *where) == FAILURE
     assert command("index", *where) == command("lay-out", *where) == command("store-digests", *where) == []
 

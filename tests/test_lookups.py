@@ -46,8 +46,8 @@ def test_the_copy_has_every_row_of_the_archive(spark, request, feed_dir):
 
 
 def spread(n: int, source: int | None, minute: int) -> dict:
-    source_id = None if source is None else f"s{source:03}"
-    return article(n, START + timedelta(minutes=minute), batch_date="2024-01-01", source_id=source_id, url=f"u{n * 7919 % 10_007}")
+    fields = {"source_id": None if source is None else f"s{source:03}", "url": f"u{n * 7919 % 10_007}"}
+    return article(n, START + timedelta(minutes=minute), batch_date="2024-01-01", **fields)
 
 
 PICK = random.Random(1)
@@ -78,9 +78,7 @@ def test_each_kind_of_lookup_equals_a_full_read_and_skips_most_rows(spark, store
     copy.write()
     lookups = {
         "source_id = 's123'": copy.by_source("s123"),
-        "published_at >= '2024-01-09Z' AND published_at < '2024-01-10Z'".replace("Z", "T00:00:00Z"): copy.by_time(
-            at("2024-01-09"), at("2024-01-10")
-        ),
+        "date_col = '2024-01-09'": copy.by_time(at("2024-01-09"), at("2024-01-10")),
         "url = 'u7919'": copy.by_url("u7919"),
     }
     for condition, found in lookups.items():

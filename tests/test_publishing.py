@@ -13,6 +13,7 @@ from broadsheet.plans.evolution import load_with_new_columns
 from broadsheet.plans.store import ArticleStore
 from broadsheet.schemas import CLEAN_ROW, ORIGIN, TEXT, record
 from broadsheet.sources.segmented_table import SegmentedTable
+from broadsheet.sources.state import State
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, reload
@@ -61,11 +62,11 @@ def test_after_a_stop_at_any_step_every_month_is_wholly_old_or_wholly_new(spark,
 
 def test_a_rebuild_never_writes_where_a_stopped_one_left_the_readers(spark, store, monkeypatch):
     published(spark, store, OLD)
+    update = State.update
+    monkeypatch.setattr(State, "update", lambda state, **changes: update(state, **changes) or 1 / 0)
     for rows in (NEW, OLD):
         load_only(spark, store, rows)
-        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            update = type(store.clean._state).update
-            patch.setattr(type(store.clean._state), "update", lambda *given, **new: update(*given, **new) or 1 / 0)
+        with pytest.raises(ZeroDivisionError):
             store.publish()
     assert urls(spark.newSession().table(store.clean.name).filter("month = '06'")) == ["u10"]
 
@@ -98,8 +99,8 @@ def segmented(spark, tmp_path, database):
     return published(spark, store, [*MONTH_OF_BATCHES, article(60, None, batch_date="2024-01-02", phrase="phrase 1")])
 
 
-def served_files(store) -> set[str]:
-    return {name for (name,) in rows_of(store.clean.read().select("_metadata.file_path"))}
+def served_files(store, condition: str = "true") -> set[str]:
+    return {name for (name,) in rows_of(store.clean.read().filter(condition).select("_metadata.file_path"))}
 
 
 def assert_equals_a_rebuild(store) -> None:
@@ -124,7 +125,7 @@ def test_a_replaced_batch_rewrites_only_the_segments_that_hold_it(spark, segment
     later.clean.unregister()
     assert isinstance(later.clean, SegmentedTable) and later.clean.open().select("segment").distinct().count() == 10
     before = served_files(later)
-    holding = {name for (name,) in rows_of(later.clean.read().filter("url IN ('u5', 'u60')").select("_metadata.file_path"))}
+    holding = served_files(later, "url IN ('u5', 'u60')")
 
     rows = [article(70, "2024-01-02"), article(71, "2023-12-31")]
     pending = feed.table(spark, "reloads", [reload(1, "2024-01-02", rows, phrase="phrase 1")])
@@ -181,8 +182,9 @@ def test_a_table_gains_the_columns_of_a_load_and_keeps_them_through_rebuilds(spa
 def test_an_unfit_column_is_refused_by_name_before_any_write(spark, store, tmp_path, column, value, reason):
     published(spark, store, WEEK)
     before, columns = set(tmp_path.rglob("*")), store.clean.read().columns
+    offered = feed.table(spark, "articles", WEEK).withColumns({"new": F.lit(1), column: F.lit(value)})
     with pytest.raises(Refused, match=reason):
-        load_with_new_columns(store, feed.table(spark, "articles", WEEK).withColumns({"new": F.lit(1), column: F.lit(value)}))
+        load_with_new_columns(store, offered)
     assert set(tmp_path.rglob("*")) == before and store.clean.read().columns == columns
 
 

@@ -34,7 +34,7 @@ def test_every_phrase_finds_what_a_scan_would_however_short(spark, store):
     def text(longest: int) -> str:
         return "".join(pick.choices("abB é😀\0%", k=pick.randint(1, longest)))
 
-    rows = [article(n, title=pick.choice([None, "", text(6)]), description=text(3), content=text(30)) for n in range(80)]
+    rows = [article(n, title=[None, "", text(6)][n % 3], description=text(3), content=text(30)) for n in range(80)]
     rows += [*rows[:3], article(None, url="no id", content="ab" * 20_000 + "z"), article(99)]
     phrases = [*(text(5) for _ in range(150)), "z", "bz", "abz", "zz", None, "", "  "]
     expected = [
@@ -57,7 +57,8 @@ def test_lists_of_small_blocks_give_the_rows_that_have_all_trigrams(spark):
 
 
 def test_a_search_reads_few_lists_and_only_the_buckets_of_its_candidates(spark, tmp_path, database):
-    rows = [article(n, phrase=f"phrase {n}", content=random.Random(n).randbytes(300).decode("latin-1")) for n in range(400)]
+    noise = [random.Random(n).randbytes(300).decode("latin-1") for n in range(400)]
+    rows = [article(n, phrase=f"phrase {n}", content=text) for n, text in enumerate(noise)]
     store = ArticleStore(spark, str(tmp_path), database, "news", digests=False, buckets=8)
     indexed(store, [*rows, article(400, title="The Lighthouse")])
     needles = feed.frame(spark, "needle string", [("lighthouse",)])
@@ -69,7 +70,7 @@ def test_a_search_reads_few_lists_and_only_the_buckets_of_its_candidates(spark,
 
 
 def test_reloads_index_their_own_batches_alone_and_only_once(spark, store):
-    indexed(store, [article(1, title="old tide"), article(2, title="old moon", phrase="moon"), article(3, "2024-01-06")])
+    indexed(store, [article(1, title="old tide"), article(2, title="old moon", page=2), article(3, "2024-01-06")])
     built = data_files(store.search_index.path)
     pending = [reload(1, "2024-01-05", [article(4, title="new tide")]), reload(2, "2024-01-06", [])]
     reloads.load_reloads(store, feed.table(spark, "reloads", pending))
@@ -101,3 +102,11 @@ def test_a_later_session_searches_the_index_after_buckets_have_split(spark, stor
     later.load(feed.table(later.spark, "articles", [article(10, title="tide 7.")]))
     assert len({path.parent for path in data_files(later.raw.path)}) > 2
     assert found(later, "tide 7.", "3.") == [(0, "u10"), (0, "u7"), (1, "u3")]
+
+
+def test_an_index_whose_rebuild_stopped_refuses_to_answer(spark, store):
+    indexed(store, [article(1, title="tide")])
+    with stop_at_step(spark, 2):
+        store.search_index.build()
+    with pytest.raises(Refused, match="no_index"):
+        found(store, "tide")
