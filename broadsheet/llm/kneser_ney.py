@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.texts import combine
 
 DISCOUNT = 3
-TOLERANCE = 2
+TOLERANCE = 3
 LABELS = (0, 1)
 
 # Contexts and tokens are 64-bit keys. Several orders can share one table if their contexts differ.

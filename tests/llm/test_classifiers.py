@@ -26,7 +26,7 @@ def plain_chance(counts: list[Counter], label: int, token: object, lower: float)
     """The formula itself, given each class's counts of the tokens after one context."""
     totals = [own.total() for own in counts]
     given_up = [
-        Counter({w: min(n, 3 + 2 * totals[c] * (counts[1 - c][w] + 1) / (totals[1 - c] + 1)) for w, n in own.items()})
+        Counter({w: min(n, 3 + 3 * totals[c] * (counts[1 - c][w] + 1) / (totals[1 - c] + 1)) for w, n in own.items()})
         for c, own in enumerate(counts)
     ]
     pooled = given_up[0] + given_up[1]
@@ -52,13 +52,14 @@ def test_smoothed_chances_follow_the_formula_and_sum_to_one(spark):
 
 
 def plain_log_likelihoods(taught: list[tuple], texts: list[str]) -> list[list[float]]:
-    def steps(text: str) -> list[tuple[str, str]]:
+    def steps(text: str) -> list[tuple[str, str, str]]:
         words = re.findall(r"\w+", text.lower())
-        return list(zip(["", *(word[:5] for word in words)], words))
+        stems = ["", "", *(word[:5] for word in words)]
+        return list(zip(stems, stems[1:], words))
 
     after, alone, endings = (defaultdict(lambda: [Counter(), Counter()]) for _ in range(3))
-    seen = Counter((label, *step) for text, label in taught for step in set(steps(text)))
-    for (label, before, word), count in seen.items():
+    seen = {(*step, label) for text, label in taught for step in steps(text)}
+    for (before, word, label), count in Counter(sighting[1:] for sighting in seen).items():
         alone[None][label][word[:5]] += word[:5] not in after[before][label]
         after[before][label][word[:5]] += count
         endings[word[:5]][label][word] += 1
@@ -67,7 +68,7 @@ def plain_log_likelihoods(taught: list[tuple], texts: list[str]) -> list[list[fl
         stem = plain_chance(after[before], label, word[:5], plain_chance(alone[None], label, word[:5], 2**-20))
         return stem * plain_chance(endings[word[:5]], label, word, 2**-20)
 
-    return [[np.mean([np.log(chance(label, *step)) for step in steps(text)]) for label in (1, 0)] for text in texts]
+    return [[np.mean([np.log(chance(label, *step[1:])) for step in steps(text)]) for label in (1, 0)] for text in texts]
 
 
 def test_the_score_is_a_rising_curve_over_a_plain_models_ratio_per_word(spark):
