@@ -45,7 +45,7 @@ def with_offsets(members: DataFrame, folders: Sequence[str] = (), max_rows: int
     """
     key = [*folders, *BATCH_COLUMNS]
     ordinary, large = split_hot(members, BATCH_COLUMNS, max_rows)
-    rows = _distinct(ordinary.repartitionByRange(*key))
+    rows = _distinct(ordinary.repartitionByRange(*folders, *BATCH_KEY))
     for name, (group, separator) in RUNNING_DIGESTS.items():
         peers, written = Window.partitionBy(*key, group), F.sum(_span(separator))
         before = written.over(peers.orderBy(*ORDER)) - _span(separator)

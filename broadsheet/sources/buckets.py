@@ -70,13 +70,10 @@ class Directory:
     def columns(self, hashed: Column | None = None) -> dict[str, Column]:
         """The partition columns by name, from a row's ``batch_date`` and its batch's hash."""
         tables = {day: self.slots(day) for day, numbers in self.buckets.items() if any(numbers)}
-        bucket = F.lit(0)
-        if tables:
-            by_date = F.from_json(F.lit(json.dumps(tables)), "map<string, array<int>>")
-            slots = by_date[F.col("batch_date").cast("string")]
-            remainder = F.pmod(batch_hash() if hashed is None else hashed, F.array_size(slots))
-            bucket = F.coalesce(F.get(slots, remainder.cast("int")), bucket)
-        return dict(zip(FOLDER_KEYS, (F.col("batch_date"), bucket)))
+        by_date = F.from_json(F.lit(json.dumps(tables)), "map<string, array<int>>")
+        slots = F.coalesce(by_date[F.col("batch_date").cast("string")], F.lit([0]))
+        remainder = F.pmod(batch_hash() if hashed is None else hashed, F.array_size(slots))
+        return dict(zip(FOLDER_KEYS, (F.col("batch_date"), F.get(slots, remainder.cast("int")))))
 
     def measure(self, rows: DataFrame, aggregate: Column) -> dict[Folder, int]:
         """An aggregate of ``rows`` for each folder that they belong in."""

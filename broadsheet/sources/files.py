@@ -7,6 +7,7 @@ when every task has succeeded.
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,17 @@ PARTITIONS_PER_BUCKET = 32
 Folder = tuple[str, ...]
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession) -> tuple:
+    """Looking these up takes more calls to the JVM than most uses of them."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and its location in there."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, configuration = _hadoop(spark)
+    location = new_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

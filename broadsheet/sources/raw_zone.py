@@ -153,8 +153,9 @@ class RawZone:
 
     def _stored(self, directory: Directory, folders: Iterable[Folder]) -> dict[Folder, str]:
         """Where those of ``folders`` lie that have rows."""
-        paths = {f: self._path_of(*(f[:1] if f[0] in directory.undivided else f)) for f in folders}
-        return {folder: path for folder, path in paths.items() if files.holds_data(self.spark, path)}
+        paths = {folder: self._path_of(*folder) for folder in directory.folders()}
+        paths |= {(day, "0"): self._path_of(day) for day in directory.undivided}
+        return {f: paths[f] for f in folders if f in paths and files.holds_data(self.spark, paths[f])}
 
     def _divide(self, directory: Directory, folders: set[Folder], grown: Directory) -> None:
         """Deal the rows of ``folders`` to their parts in the ``grown`` directory."""
