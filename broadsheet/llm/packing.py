@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from broadsheet.llm.tokens import END_ID, SEQUENCE_LENGTH, token_pieces
+from broadsheet.session import scratch_table
 
 OPEN_BINS = 4096
 DOCUMENTS_PER_PACKER = 16_384
@@ -113,10 +114,13 @@ def pack_documents(
     """The pieces of ``token_pieces``, with their ``ids``, each at its place in a sequence.
 
     A null or empty text is a piece of one token. Repeated rows are packed as often as they occur,
-    and an empty table gives no pieces.
+    and an empty table gives no pieces. A full piece is a sequence by itself, with a negative id, so
+    most of a long text is never shuffled.
     """
-    pieces = token_pieces(documents, tokenizer, length, end_id)
-    return place_pieces(pieces, packers_for(documents), length, open_bins)
+    own_sequence = {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    pieces = scratch_table(token_pieces(documents, tokenizer, length, end_id).withColumns(own_sequence))
+    full, short = pieces.filter(F.col("length") == length), pieces.filter(F.col("length") < length)
+    return place_pieces(short, packers_for(documents), length, open_bins).union(full)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
