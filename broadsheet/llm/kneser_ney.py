@@ -27,9 +27,6 @@ DISCOUNT = 3
 TOLERANCE = 3
 LABELS = (0, 1)
 
-# Contexts and tokens are 64-bit keys. Several orders can share one table if their contexts differ.
-COUNTS = "context long, token long, n0 long, n1 long"
-
 
 class Models(NamedTuple):
     """Both models as arrays in the order of ``pairs`` or ``contexts``, with one column per class.
@@ -46,6 +43,7 @@ class Models(NamedTuple):
 def fit_models(counts: DataFrame, discount: float = DISCOUNT) -> Models:
     """Both models from one row per ``context`` and ``token``, with its counts ``n0`` and ``n1``.
 
+    Both keys have 64 bits, and several orders can share the table if their contexts differ.
     ``counts`` is read twice. A stored pair needs more than ``discount`` occurrences, so the models'
     size is bounded by the sum of the counts, which the caller must bound.
     """

@@ -9,8 +9,9 @@ So keys sort like sequences of turns, and a node of the trie is a prefix that en
 3. Only the nodes above a block's first and last key can reach into a neighbouring block. Every
    block emits its part of those, and the parts are added up. All other nodes are final at once.
 
-Texts are not shuffled, and a conversation travels as 24 bytes per turn. Turns and nodes are told
-apart by 128 bits of SHA-256.
+A very long conversation is cut into stretches with a key each, so that no task ever holds it whole.
+Every key therefore starts with its base: the id of the node from which it goes on, usually the root.
+Texts are not shuffled, and a turn travels as 24 bytes. Ids are 128 bits of SHA-256.
 
 Odd input: a null role or text is empty, and a text of any length is one turn. Turns are ordered by
 ``turn``, null first, then by role and text. A repeated row is one more turn. Rows with a null
@@ -20,7 +21,7 @@ Odd input: a null role or text is empty, and a text of any length is one turn. T
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,18 +35,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from broadsheet.functions.text import fingerprint
 from broadsheet.llm.radix_tree import Node, RadixTree, shared_bytes
 from broadsheet.llm.texts import as_bytes, count_words
-from broadsheet.operators.joins import attach, broadcast_if_small
-from broadsheet.operators.ordering import SLICE, ordered_slices
+from broadsheet.operators.joins import attach, broadcast_if_small, split_hot
+from broadsheet.operators.ordering import SLICE, ordered_slices, with_positions
 from broadsheet.session import scratch_table
 
 ID_BYTES = 16
+ROOT_ID = bytes(ID_BYTES)
 BLOCK_TURNS = 50_000
+STRETCH_TURNS = 10_000
 DIGESTS_PER_BATCH = 10_000
 
-# The turns that a block shares with a neighbour that it does not have. Any neighbour shares the root.
-NO_NEIGHBOUR = -1
-
-SUMMED = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
+BELOW = ("n_ends", "n_children", "n_leaves", "saved_tokens")
+SUMMED = ("n_convs", *BELOW)
 NODE_COLUMNS = ("node_id", "parent_id", "conv_id", "parent_conv_id", "depth", "words", *SUMMED)
 PART = pa.schema(
     [(name, pa.binary() if name in ("node_id", "parent_id") else pa.int64()) for name in NODE_COLUMNS]
@@ -66,26 +67,25 @@ class Trie(NamedTuple):
     endings: DataFrame
 
 
-def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, block_turns: int = BLOCK_TURNS) -> Trie:
+def build_trie(
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    block_turns: int = BLOCK_TURNS,
+    stretch_turns: int = STRETCH_TURNS,
+) -> Trie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     ``conv_ids`` may list conversations that have no turn. They are members of the root alone.
     """
-    keyed = scratch_table(_keys(turns, conv_ids))
-    distinct = keyed.groupBy("key", "words").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-    sliced = ordered_slices(distinct, ["key"])
-    borders = _borders(sliced)
+    stretches = _with_bases(scratch_table(_stretches(_steps(turns), conv_ids, stretch_turns)))
+    nodes = _nodes(_with_continuations(stretches, block_turns), block_turns)
+    endings = stretches.filter(~F.col("goes_on")).select("conv_id", _last_node().alias("node_id"))
+    # A later stretch's base is the last node of the stretch before it, and is emitted there.
+    return Trie(nodes.filter(F.isnotnull("parent_id") | (F.col("depth") == 0)), endings)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block_nodes(*block) for block in _blocks(batches, borders, block_turns))
 
-    emitted = scratch_table(sliced.mapInArrow(emit, from_arrow_schema(PART)))
-    ending = F.substring(fingerprint("key"), 1, ID_BYTES).alias("node_id")
-    return Trie(_assemble(emitted), keyed.select("conv_id", ending))
-
-
-def _keys(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``key``, and the ``words`` of each of its turns."""
+def _steps(turns: DataFrame) -> DataFrame:
+    """Each turn's ``conv_id``, and as a ``step`` what orders it, its ``id`` and its ``words``."""
     place = [F.col(name).cast("long") for name in ("conv_id", "turn")]
     said = turns.select(*place, *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     # Only turns that share their number take their text along, to be ordered by it.
@@ -96,34 +96,109 @@ def _keys(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
         F.substring(fingerprint("role", "text"), 1, ID_BYTES).alias("id"),
         count_words("text").alias("words"),
     )
-    steps = attach(said, tied, ["conv_id", "turn"], "left").select("conv_id", step.alias("step"))
+    marked = attach(said.dropna(subset="conv_id"), tied, ["conv_id", "turn"], "left")
+    return marked.select("conv_id", step.alias("step"))
+
+
+def _stretches(steps: DataFrame, conv_ids: DataFrame | None, size: int) -> DataFrame:
+    """The ``ids`` and ``words`` of up to ``size`` turns after ``start``. A full stretch ``goes_on`` in another."""
+    short, long = split_hot(steps, ["conv_id"], size - 1)
     if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(place[0]), allowMissingColumns=True)
-    listed = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    key = F.unhex(F.array_join(F.transform("steps.id", F.hex), ""))
-    return listed.select("conv_id", key.alias("key"), "steps.words")
+        short = short.unionByName(conv_ids.select(F.col("conv_id").cast("long")).dropna(), allowMissingColumns=True)
+    cut = short.withColumn("start", F.lit(0).cast("long"))
+    if long is not None:
+        numbered, position = with_positions(long, ["step"], ["conv_id"]), F.col("position")
+        openings = numbered.filter(position % size == 0).select("conv_id", F.lit(None), position)
+        cut = cut.union(numbered.select("conv_id", "step", position - 1 - (position - 1) % size)).union(openings)
+    listed = cut.groupBy("conv_id", "start").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    ids = F.unhex(F.array_join(F.transform("steps.id", F.hex), "")).alias("ids")
+    return listed.select("conv_id", "start", ids, "steps.words", (F.size("steps") == size).alias("goes_on"))
+
+
+def _node_id(base: bytes, digest: bytes) -> bytes:
+    """The id of the node that turns with this digest lead to from ``base``."""
+    return hashlib.sha256(base + digest).digest()[:ID_BYTES]
+
+
+def _last_node() -> Column:
+    """``_node_id`` for all the turns of a stretch."""
+    onward = F.substring(fingerprint(F.concat("base", fingerprint("ids"))), 1, ID_BYTES)
+    return F.when(F.size("words") > 0, onward).otherwise(F.col("base"))
+
+
+def _with_bases(stretches: DataFrame) -> DataFrame:
+    """Add each stretch's ``base``. A conversation's are chained from one digest per stretch."""
+
+    @F.arrow_udf("array<binary>")
+    def chained(digests: pa.Array) -> pa.Array:
+        chains = [list(accumulate(own, _node_id, initial=ROOT_ID))[1:] for own in digests.to_pylist()]
+        return pa.array(chains, pa.list_(pa.binary()))
+
+    first, later = stretches.filter("start = 0").withColumn("base", F.lit(ROOT_ID)), stretches.filter("start > 0")
+    if later.isEmpty():
+        return first
+    link = F.struct((F.col("start") + F.size("words")).alias("start"), fingerprint("ids").alias("digest"))
+    links = stretches.filter("goes_on").groupBy("conv_id").agg(F.sort_array(F.collect_list(link)).alias("links"))
+    chains = links.select("conv_id", "links.start", chained("links.digest").alias("base"))
+    bases = chains.select("conv_id", F.inline(F.arrays_zip("start", "base")))
+    return first.unionByName(scratch_table(later.join(bases, ["conv_id", "start"])))
+
+
+def _with_continuations(stretches: DataFrame, block_turns: int) -> DataFrame:
+    """Tell each stretch that goes on what lies ``below`` its last node, in all later stretches together.
+
+    The later stretches are first summarised by themselves. Each base's figures are then handed up
+    along its smallest member, which passes through all the bases above it.
+    """
+    nothing = F.struct(*(F.lit(0).cast("long").alias(name) for name in BELOW))
+    unaware = stretches.withColumn("below", F.when(F.col("goes_on"), nothing))
+    later = unaware.filter("start > 0")
+    if later.isEmpty():
+        return unaware
+    tops = _nodes(later, block_turns).filter(F.isnull("parent_id"))
+    figures = tops.select(F.col("node_id").alias("base"), F.col("conv_id").alias("carrier"), *BELOW)
+    carried = {name: F.when(F.col("conv_id") == F.col("carrier"), F.col(name)) for name in BELOW}
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    carried |= {name: F.sum(carried[name]).over(upwards) for name in ("n_leaves", "saved_tokens")}
+    members = attach(later.select("conv_id", "start", "base"), figures, ["base"]).withColumns(carried)
+    below = F.struct(*(F.sum(name).alias(name) for name in BELOW)).alias("below")
+    totals = members.groupBy(F.col("base").alias("last")).agg(below)
+    full = attach(stretches.filter("goes_on").withColumn("last", _last_node()), totals, ["last"]).drop("last")
+    return unaware.filter(~F.col("goes_on")).unionByName(scratch_table(full))
+
+
+def _nodes(stretches: DataFrame, block_turns: int) -> DataFrame:
+    """The nodes along all stretches. Their bases are among them, as nodes without a parent."""
+    equal = stretches.groupBy(F.concat("base", "ids").alias("key"), "start", "words", "below")
+    sliced = ordered_slices(equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")), ["key"])
+    borders = _borders(sliced)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_block_nodes(*block) for block in _blocks(batches, borders, block_turns))
+
+    return _assemble(scratch_table(sliced.mapInArrow(emit, from_arrow_schema(PART))))
 
 
-def _shared_turns(a: Column, b: Column) -> Column:
-    """For two different keys. The shorter one differs from the other where it has ended."""
+def _shared_ids(a: Column, b: Column) -> Column:
+    """For two different keys, or none as ``b``. The shorter one differs from the other where it has ended."""
     starts = F.sequence(F.lit(1), F.length(a) + 1, F.lit(ID_BYTES))
-    same = F.transform(starts, lambda at: F.substring(a, at, ID_BYTES) == F.substring(b, at, ID_BYTES))
-    return F.when(b.isNull(), NO_NEIGHBOUR).otherwise(F.array_position(same, False) - 1)
+    same = F.transform(starts, lambda at: F.substring(a, at, ID_BYTES).eqNullSafe(F.substring(b, at, ID_BYTES)))
+    return F.array_position(same, False) - 1
 
 
 def _borders(sliced: DataFrame) -> dict[int, list[int]]:
-    """For each slice, how many turns its outermost keys share with the slices before and after it."""
+    """For each slice, how many ids its outermost keys share with the slices before and after it."""
     ends = sliced.groupBy(SLICE).agg(F.min("key").alias("first"), F.max("key").alias("last"))
     in_order = Window.orderBy(SLICE)
     ends = ends.withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
-    shared = [_shared_turns(F.col("first"), F.col("before")), _shared_turns(F.col("last"), F.col("after"))]
-    return {number: turns for number, *turns in ends.select(SLICE, *shared).collect()}
+    shared = [_shared_ids(F.col("first"), F.col("before")), _shared_ids(F.col("last"), F.col("after"))]
+    return {number: counts for number, *counts in ends.select(SLICE, *shared).collect()}
 
 
 def _blocks(
     batches: Iterator[pa.RecordBatch], borders: dict[int, list[int]], block_turns: int
 ) -> Iterator[tuple[pa.RecordBatch, int, int]]:
-    """Cut a slice into blocks, each with the turns that it shares with the keys before and after it."""
+    """Cut a slice into blocks, each with the ids that it shares with the keys before and after it."""
     held = before = None
     for batch in batches:
         turns = np.cumsum(pc.binary_length(batch["key"]).to_numpy() // ID_BYTES + 1)
@@ -140,15 +215,16 @@ def _blocks(
 
 
 class _Subtree(NamedTuple):
-    """The block's keys from ``first`` to ``last``. ``tops`` are its emitted nodes that still await a parent."""
+    """What the block's keys from ``first`` to ``last`` add to the next node above, whose children are ``tops``."""
 
     first: int
     last: int
     conv_id: int
     n_convs: int
+    n_ends: int
+    n_children: int
     n_leaves: int
     saved_tokens: int
-    n_own_tops: int
     tops: list[dict]
 
 
@@ -165,37 +241,41 @@ def _block_nodes(block: pa.RecordBatch, before: int, after: int) -> pa.RecordBat
     What counts once per node, such as being a child, is counted by the first block that has the node.
     """
     keys = as_bytes(block["key"])
-    conv_ids, sizes, words = (block[name].to_pylist() for name in ("conv_id", "n_convs", "words"))
+    names = ("conv_id", "n_convs", "start", "words", "below")
+    conv_ids, sizes, starts, words, continuations = (block[name].to_pylist() for name in names)
     tree, rows = RadixTree(), []
     for number, key in enumerate(keys):
         tree.insert(key, number)
 
     @lru_cache(maxsize=None)
     def node_ids(number: int) -> list[bytes | None]:
-        """The ids along a key by depth, and lastly that of the root's parent."""
-        running, ids = hashlib.sha256(), []
-        for at in range(0, len(keys[number]) + 1, ID_BYTES):
-            ids.append(running.digest()[:ID_BYTES])
-            running.update(keys[number][at : at + ID_BYTES])
-        return [*ids, None]
-
-    def summarise(node: Node, above: int, below: list[_Subtree]) -> _Subtree:
-        n_ends = 0 if node.value is None else sizes[node.value]
-        ending = [_Subtree(node.value, node.value, conv_ids[node.value], n_ends, 0, 0, 0, [])] if n_ends else []
-        first, last, conv_id, n_convs, n_leaves, saved, n_own, tops = _merged(ending + below)
-        begun = before if first == 0 else NO_NEIGHBOUR
-        continued = after if last == len(keys) - 1 else NO_NEIGHBOUR
-        for depth in range(node.depth // ID_BYTES, above // ID_BYTES, -1):
-            is_own, is_part = depth > begun, depth <= max(begun, continued)
-            said, ids = words[first][depth - 1] if depth else 0, node_ids(first)
-            n_leaves += not tops and depth > continued
+        """The nodes along a key, by the number of its ids that lead there."""
+        key, running = keys[number], hashlib.sha256()
+        ids = [None, key[:ID_BYTES]]
+        for at in range(ID_BYTES, len(key), ID_BYTES):
+            running.update(key[at : at + ID_BYTES])
+            ids.append(_node_id(ids[1], running.digest()))
+        return ids
+
+    def ending(number: int, has_children: bool) -> _Subtree:
+        is_leaf = not has_children and (number < len(keys) - 1 or len(keys[number]) > after * ID_BYTES)
+        below = continuations[number] or dict(zip(BELOW, (sizes[number], 0, int(is_leaf), 0)))
+        return _Subtree(number, number, conv_ids[number], sizes[number], **below, tops=[])
+
+    def summarise(node: Node, above: int, children: list[_Subtree]) -> _Subtree:
+        own = [] if node.value is None else [ending(node.value, bool(children))]
+        first, last, conv_id, n_convs, n_ends, n_children, n_leaves, saved, tops = _merged(own + children)
+        begun, continued = before * (first == 0), after * (last == len(keys) - 1)
+        for width in range(node.depth // ID_BYTES, max(above, 0) // ID_BYTES, -1):
+            is_own, is_part = width > begun, width <= max(begun, continued)
+            said, ids = words[first][width - 2] if width > 1 else 0, node_ids(first)
             saved += (n_convs - is_own) * said
             for top in () if is_part else tops:
                 top["parent_conv_id"] = conv_id
-            values = ids[depth], ids[depth - 1], conv_id, None, depth, said, n_convs, n_ends, n_own, n_leaves, saved
-            rows.append(dict(zip(NODE_COLUMNS, values), is_part=is_part))
-            n_ends, n_own, tops = 0, int(is_own), rows[-1:]
-        return _Subtree(first, last, conv_id, n_convs, n_leaves, saved, n_own, tops)
+            place = ids[width], ids[width - 1], conv_id, None, starts[first] + width - 1, said
+            rows.append(dict(zip(PART.names, (*place, n_convs, n_ends, n_children, n_leaves, saved, is_part))))
+            n_ends, n_children, tops = 0, int(is_own), rows[-1:]
+        return _Subtree(first, last, conv_id, n_convs, n_ends, n_children, n_leaves, saved, tops)
 
     tree.fold(summarise)
     return pa.RecordBatch.from_pylist(rows, PART)
@@ -208,7 +288,7 @@ def _assemble(emitted: DataFrame) -> DataFrame:
     parents = shared.select(F.col("node_id").alias("parent_id"), F.col("conv_id").alias("parent_conv_id"))
     whole, has_parent = emitted.filter(~F.col("is_part")), F.col("parent_conv_id").isNotNull()
     waiting = whole.filter(~has_parent).select(shared.columns).union(shared)
-    told = attach(waiting, broadcast_if_small(parents), ["parent_id"], "left")
+    told = attach(waiting, broadcast_if_small(parents.distinct()), ["parent_id"], "left")
     return whole.filter(has_parent).select(*NODE_COLUMNS).unionByName(told)
 
 

@@ -44,7 +44,7 @@ def test_smoothed_chances_follow_the_formula_and_sum_to_one(spark):
         for context, sizes in {-3: (900, 200), 4: (0, 40), 5: (2, 1), 6: (0, 0)}.items()
     }
     rows = [(context, w, own[0][w], own[1][w]) for context, own in counts.items() for w in own[0] | own[1]]
-    models = kneser_ney.fit_models(feed.frame(spark, kneser_ney.COUNTS, rows))
+    models = kneser_ney.fit_models(feed.frame(spark, "context long, token long, n0 long, n1 long", rows))
     for context, own in counts.items():
         found = kneser_ney.chances(models, np.full(len(tokens), context), tokens, 1 / 60)
         assert found.sum(axis=0) == pytest.approx([1, 1])

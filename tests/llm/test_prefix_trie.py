@@ -71,9 +71,10 @@ def plain_trie(conversations: dict[int, list[tuple]]) -> list[tuple]:
 
 
 def odd_turns() -> list[tuple]:
-    """A common opening, many copies, conversations that start others, ties, nulls and a very long one."""
+    """A common opening, many copies, conversations that start others, ties, nulls and very long ones."""
     pick, texts = random.Random(2), [*ODD_TEXTS, "hello there", prose(1, 20_000)]
     rows = [(None, 0, "user", "lost"), *((77, turn, "user", f"step {turn % 3}") for turn in range(300))]
+    rows += [(conv_id, turn, "user", f"step {turn % 3 * (turn < 230)}") for conv_id in (73, 79) for turn in range(250)]
     for conv_id in range(-30, 200, 2):
         rows += [(conv_id, -1, "system", "be brief")] * (conv_id % 3 > 0)
         for turn in range(pick.randrange(4) if conv_id % 5 else 0):
@@ -91,10 +92,10 @@ def described(trie: prefix_trie.Trie) -> list[tuple]:
     return unordered(nodes.fillna(hashlib.sha256().hexdigest(), "ends_sha256").select(COLUMNS))
 
 
-@pytest.mark.parametrize("block_turns", [1, 9, prefix_trie.BLOCK_TURNS])
-def test_the_trie_equals_a_plain_one_however_it_is_cut(spark, block_turns):
+@pytest.mark.parametrize(("block_turns", "stretch_turns"), [(1, 999), (9, 999), (999, 999), (9, 1), (999, 2), (5, 100)])
+def test_the_trie_equals_a_plain_one_however_it_is_cut(spark, block_turns, stretch_turns):
     rows, turnless = odd_turns(), feed.frame(spark, "conv_id long", [(-99,), (5,), (5,), (77,), (None,)])
-    trie = prefix_trie.build_trie(conversations(spark, rows), turnless, block_turns)
+    trie = prefix_trie.build_trie(conversations(spark, rows), turnless, block_turns, stretch_turns)
     assert described(trie) == unordered(plain_trie({-99: [], 5: []} | in_order(rows)))
     ending = trie.endings.groupBy("node_id").count()
     assert unordered(trie.nodes.filter("n_ends > 0").select("node_id", "n_ends")) == unordered(ending)
