@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import TEXT_FIELDS
+from broadsheet.operators import trigrams
+from broadsheet.operators.joins import attach
 
-# The phrases of one automaton take about this many bytes, which bounds each broadcast.
+# The phrases of one automaton take about this many bytes. With their number, that bounds all broadcasts.
 BLOCK_BYTES = 2 << 20
+MAX_BLOCKS = 8
 
 
 def lowered_fields() -> list[Column]:
@@ -35,27 +38,41 @@ class PhraseMatcher:
 
     An Aho-Corasick automaton finds all phrases in one pass over a text, however many there are,
     with no shuffle. The list is measured first and divided by hash into blocks of about
-    ``block_bytes``, each with an automaton of its own.
+    ``block_bytes``, each with an automaton of its own. A list too long for ``MAX_BLOCKS`` of them
+    stays on the executors, and is joined to the articles' trigrams instead.
     """
 
     def __init__(self, needles: DataFrame, block_bytes: int = BLOCK_BYTES):
-        distinct = needles.select("needle").filter(F.length("needle") > 0).distinct()
+        distinct = self._needles = needles.select("needle").filter(F.length("needle") > 0).distinct()
         count = (distinct.agg(F.sum(F.octet_length("needle"))).first()[0] or 0) // block_bytes + 1
-        blocks = (distinct.filter(F.pmod(F.xxhash64("needle"), F.lit(count)) == n) for n in range(count))
+        numbers = range(count if count <= MAX_BLOCKS else 0)
+        blocks = (distinct.filter(F.pmod(F.xxhash64("needle"), F.lit(count)) == n) for n in numbers)
         broadcast = needles.sparkSession.sparkContext.broadcast
         self._blocks = [broadcast([row.needle for row in block.collect()]) for block in blocks]
 
     def matches(self, articles: DataFrame) -> DataFrame:
         """One row per article row and ``needle`` that it mentions."""
+        if not self._blocks:
+            return self._joined(articles)
         found = (articles.withColumn("_found", _mentioned(block)) for block in self._blocks)
         # An outer explosion keeps Spark from running the automaton again in a filter of its own.
         passes = [rows.select(*articles.columns, F.explode_outer("_found").alias("needle")) for rows in found]
         return reduce(lambda done, more: done.union(more), passes).filter(F.col("needle").isNotNull())
 
     def shortlist(self, articles: DataFrame) -> DataFrame:
-        """The rows that mention any needle. It never shuffles, so it suits a stream."""
+        """The rows that the automata, if any, do not rule out. It never shuffles, so it suits a stream."""
+        if not self._blocks:
+            return articles
         return articles.filter(reduce(operator.or_, (F.size(_mentioned(block)) > 0 for block in self._blocks)))
 
+    def _joined(self, articles: DataFrame) -> DataFrame:
+        addressed = articles.withColumn("_address", F.xxhash64(*TEXT_FIELDS))
+        of_one_date = addressed.withColumn("batch_date", F.date_from_unix_date(F.lit(0)))
+        lists = trigrams.postings(of_one_date, F.col("_address"))
+        found = trigrams.candidates(lists, self._needles).select("needle", F.col("address").alias("_address"))
+        paired = attach(addressed, found, ["_address"]).drop("_address")
+        return paired.filter(mentions(F.col("needle"), lowered_fields()))
+
 
 def _mentioned(needles: Broadcast) -> Column:
     """Those of the broadcast needles that a row mentions."""

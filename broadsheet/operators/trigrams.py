@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from broadsheet.functions.text import TEXT_FIELDS
 from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.operators.matching import lowered_fields
 from broadsheet.schemas import DATE, LONG, record
 
 WIDTH = 3
@@ -49,7 +49,7 @@ def postings(articles: DataFrame, address: Column, block_bytes: int = BLOCK_BYTE
             edges = [0, *(np.flatnonzero(np.diff(days) | np.diff(filled)) + 1).tolist(), len(batch)]
             yield from (_block_postings(batch[first:end]) for first, end in zip(edges, edges[1:]))
 
-    text = F.concat_ws(PADDING, *lowered_fields(), F.lit(PADDING)).cast("binary")
+    text = F.concat_ws(PADDING, *map(F.lower, TEXT_FIELDS), F.lit(PADDING)).cast("binary")
     return articles.select("batch_date", address.alias("address"), text.alias("text")).mapInArrow(index, POSTING)
 
 

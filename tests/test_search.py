@@ -75,7 +75,7 @@ def test_pages_are_newest_first_with_nulls_last(spark):
         search.take_page(archive, page=0)
 
 
-@pytest.mark.parametrize(("more", "block_bytes"), [(0, matching.BLOCK_BYTES), (3_000, 20_000)])
+@pytest.mark.parametrize(("more", "block_bytes"), [(0, matching.BLOCK_BYTES), (3_000, 20_000), (3_000, 100)])
 def test_matching_short_and_long_lists_agrees_with_brute_force(spark, odd_dir, more, block_bytes):
     phrases = ["e", "5%", "nex", "😀", "語 😀", "zorvanex", "zorvanex z", "gate number 1", "\r\n", "absent"]
     phrases += ["zorvanex " * 300, *(f"story {n}: the" for n in range(more))]
