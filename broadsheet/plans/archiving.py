@@ -14,20 +14,20 @@ from broadsheet.sources.clean_table import Month, months_of
 def archive_batches(store: ArticleStore, before: Day) -> set[Month]:
     """Archive all batches with a batch date ``before`` that day; returns the table's months that changed.
 
-    The archive's cutoff moves only when rows and summary are complete, and rows leave the zones only
+    The archive's cutoff moves only when rows and summary are complete, and rows leave the table only
     after that. The report takes each batch from one side of the cutoff, so it is right wherever the
-    job stops. Running it again finishes it. A cutoff never moves back.
+    job stops. Running it again finishes it. A cutoff never moves back. The raw zone's folders before
+    it are left where they are, but no load or rebuild reads them again, so they may be expired.
     """
     before = check_date(before)
     store.clean.open()
     store.recover()
     archive = store.archive
     if not archive.cutoff() or archive.cutoff() < before:
-        dates = {day for day in store.raw.dates() if day < before.isoformat()}
-        rows = store.raw.read_dates(dates)
+        rows = store.raw.read_dates(day for day in store.raw.dates() if day < before.isoformat())
         abandoned = archive.zone.read().filter(~archive.covers()).select(*BATCH_KEY)
         archive.replace_batches(rows, batch_keys(abandoned.union(rows.select(*BATCH_KEY))))
-        archive.move_cutoff(before, dates)
+        archive.move_cutoff(before)
     months = months_of(store.clean.read().filter(archive.covers()))
     store.publish_months(months)
     return months

@@ -1,6 +1,7 @@
 """Erase a publisher from a stored table, and its texts from the running digests of other articles."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +31,12 @@ def purge_source(store: ArticleStore, source_id: str) -> set[Month]:
     What it cannot reach is named in the log.
     """
     store.recover()
-    raw, is_erased = store.raw, F.col("source_id").eqNullSafe(source_id)
+    # The folders of archived dates are purged too, for as long as they are there.
+    raw, is_erased = replace(store.raw, since=None), F.col("source_id").eqNullSafe(source_id)
     batches = batch_keys(raw.read().filter(is_erased))
     if not batches.isEmpty():
         remaining = raw.read_batches(batches).filter(~is_erased).drop(*DIGEST_COLUMNS)
-        raw.replace_batches(store.enriched(remaining), batches, from_here=True)
+        raw.replace_batches(store.enriched(remaining, raw.directory_of(batches)), batches, from_here=True)
     _purge_copies(raw, is_erased)
     if store.archive.zone.exists():
         _purge_archive(store, source_id)

@@ -77,12 +77,13 @@ class ArticleStore:
 
     @property
     def raw(self) -> RawZone:
-        """The enriched batches, with all columns that the table has gained, so that a rebuild keeps those."""
-        return RawZone(self.spark, self.folder("raw_data"), schema=self._widened(RAW_ROW), **self._bucketing)
+        """The enriched batches that are not archived. It has all the table's columns, so a rebuild keeps those."""
+        schema, since = self._widened(RAW_ROW), self.archive.cutoff()
+        return RawZone(self.spark, self.folder("raw_data"), **self._bucketing, schema=schema, since=since)
 
     @property
     def archive(self) -> Archive:
-        """The batches that have left both zones."""
+        """The batches that have left the table."""
         return Archive(self.spark, self.folder("archive"), self._widened(LOADED_ROW))
 
     @property
@@ -209,10 +210,8 @@ class ArticleStore:
 
     def _restore_raw_zone(self) -> None:
         self.check_raw_zone()
-        raw, archive = self.raw, self.archive
-        raw.recover()
-        archive.zone.recover()
-        archive.release(raw)
+        self.raw.recover()
+        self.archive.zone.recover()
 
     def _redo(self, folder: str) -> None:
         names = files.partition_values(self.spark, folder, "month")

@@ -228,8 +228,8 @@ class CleanTable:
 
     def forget(self, is_erased: Column) -> None:
         """Take every batch with an erased row out of the former versions of partitions."""
-        away, listed, reader = self._on_standby(), self._listed(), self.spark.read.schema(self.read().schema)
-        for standby, idle in ((False, listed & away), (True, listed - away)):
+        away, reader = self._on_standby(), self.spark.read.schema(self.read().schema)
+        for standby, idle in ((False, away), (True, stored_partitions(self.spark, self._root(True), self.KEYS) - away)):
             paths = [path for p in idle if files.holds_data(self.spark, path := self._place(p, standby))]
             if not paths:
                 continue
@@ -284,7 +284,7 @@ class CleanTable:
             self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {location}")
 
     def _drop(self, partitions: set[Partition]) -> None:
-        """Readers are pointed away first. The rows are then replaced by none, or a sync would bring them back."""
+        """Readers are pointed away first. The usual folder then gets no rows, or a sync would bring it back."""
         if not partitions:
             return
         away, nulls = self._on_standby(), ", ".join("NULL" for name in self.read().columns if name not in self.KEYS)
@@ -293,7 +293,6 @@ class CleanTable:
             self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {nowhere}")
             self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
-        files.empty_partitions(self.spark, self._root(True), self.KEYS, map(folder_of, partitions))
         if away & partitions:
             self._state.update(standby=list(away - partitions))
 

@@ -8,7 +8,8 @@ costs about ``bucket_bytes`` at most, however large its date has grown. The file
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,17 @@ DATE_KEY, BUCKET_KEY = FOLDER_KEYS
 
 @dataclass(frozen=True)
 class RawZone:
-    """A new date starts with at least ``buckets`` buckets, and with more if its first load needs them."""
+    """A new date starts with at least ``buckets`` buckets, and with more if its first load needs them.
+
+    The folders of dates before ``since`` are no part of the zone, and are not even listed.
+    """
 
     spark: SparkSession
     path: str
     buckets: int | None = None
     bucket_bytes: int = BUCKET_BYTES
     schema: StructType = RAW_ROW
+    since: date | None = None
 
     @property
     def copies(self) -> SafetyCopies:
@@ -55,7 +60,10 @@ class RawZone:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Every stored row, from folders at any depth and of any name."""
-        return files.scan_folders(self.spark, [self.path] if self.exists() else [], schema or self.schema)
+        folders = [self.path] if self.exists() else []
+        if self.since:
+            folders = [self._path_of(day) for day in sorted(self._named_dates())]
+        return files.scan_folders(self.spark, folders, schema or self.schema)
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The rows of some batch dates; other folders are not even listed."""
@@ -119,16 +127,12 @@ class RawZone:
         with self.copies.of(rows.unionByName(others) if from_here else others) as carried:
             self._write(carried if from_here else rows.unionByName(carried), directory, touched)
 
-    def empty_dates(self, dates: Iterable[str]) -> None:
-        """Replace all batches of some dates by no rows."""
-        files.empty_partitions(self.spark, self.path, [DATE_KEY], [(day,) for day in dates])
-
     def recover(self) -> None:
         """Put back the batches that a stopped load or split was carrying over. A load's own need a rerun."""
 
         def put_back(carried: DataFrame) -> None:
             keys = batch_keys(carried)
-            directory = self.directory_of(keys)
+            directory = replace(self, since=None).directory_of(keys)
             # After a stopped split, a batch can be in its new bucket, in its former one, or in both.
             possible = {former for folder in self._folders_of(directory, keys) for former in ancestry(folder)}
             touched = set(self._stored(directory, possible))
@@ -138,7 +142,7 @@ class RawZone:
         self.copies.restore(put_back)
 
     def _named_dates(self) -> set[str]:
-        return files.partition_values(self.spark, self.path, DATE_KEY)
+        return {day for day in files.partition_values(self.spark, self.path, DATE_KEY) if day >= str(self.since or "")}
 
     def _path_of(self, *folder: str) -> str:
         return files.folder_path(self.path, FOLDER_KEYS[: len(folder)], folder)
@@ -173,5 +177,7 @@ class RawZone:
             make_parts()
 
     def _write(self, rows: DataFrame, directory: Directory, touched: set[Folder]) -> None:
-        self.empty_dates(directory.undivided & {day for day, _ in touched})
+        # An undivided date is replaced as a whole: all its rows are among these, and now get buckets.
+        undivided = [(day,) for day, _ in touched if day in directory.undivided]
+        files.empty_partitions(self.spark, self.path, [DATE_KEY], undivided)
         files.replace_folders(rows.withColumns(directory.columns()), self.path, FOLDER_KEYS, touched)

@@ -5,6 +5,7 @@ so lists that still name a replaced row do no harm. It can therefore be updated
 before the rows themselves are stored: wherever a load stops, no stored row is missing from it.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,36 +42,41 @@ class SearchIndex:
     zone: RawZone
 
     def exists(self) -> bool:
-        """Whether the last build was finished. An index that may lack rows answers no search."""
-        return self._state.read().get("is_complete", False)
+        """Whether a build was finished."""
+        return bool(self._state.read())
+
+    def folder(self) -> str:
+        """Where the build in use lies. An index that was never built is refused."""
+        if not self.exists():
+            raise Refused("no_index", self.path)
+        return f"{self.path}/{self._state.read()['build']}"
 
     def build(self) -> None:
-        """Index the whole zone. Building again sheds the lists of replaced, purged and archived rows."""
+        """Index the whole zone in a new folder, which is used once it is complete. Earlier ones may then expire.
+
+        Building again sheds the lists of replaced, purged and archived rows.
+        """
         self.zone.recover()
-        rows, dates = self.zone.read(), files.partition_values(self.spark, self._lists, "batch_date")
-        self._state.update(is_complete=False)
-        files.empty_partitions(self.spark, self.path, ["part"], [("versions",)])
-        files.overwrite_partitions(self._postings(rows), self._lists, ["batch_date"], SMALL_PAGES)
-        files.empty_partitions(self.spark, self._lists, ["batch_date"], [(day,) for day in dates - self.zone.dates()])
-        files.append(files.by_folder(self._versions_of(rows)), self._versions)
-        self._state.update(is_complete=True)
+        rows, name = self.zone.read(), f"build={uuid.uuid4().hex}"
+        self._write(f"{self.path}/{name}", rows, self._versions_of(rows))
+        self._state.update(build=name)
 
     def add(self, articles: DataFrame) -> None:
         """Index the batches of ``articles``, but for those that were indexed with just these rows before."""
-        known = files.read_parquet(self.spark, self._versions, VERSION)
+        known = files.read_parquet(self.spark, f"{self.folder()}/versions", VERSION)
         known = known.filter(F.col("batch_date").isin(sorted(files.distinct_values(articles, "batch_date"))))
         new = broadcast_if_small(attach(self._versions_of(articles), known, VERSION.names, "left_anti"))
         if not new.isEmpty():
             rows = attach(articles, new, BATCH_KEY, "left_semi")
-            files.append(self._postings(files.by_folder(rows, "batch_date")), self._lists, ["batch_date"], SMALL_PAGES)
-            files.append(files.by_folder(new), self._versions)
+            self._write(self.folder(), files.by_folder(rows, "batch_date"), new)
+
+    def lists(self) -> DataFrame:
+        """All posting lists."""
+        return files.read_parquet(self.spark, f"{self.folder()}/lists", trigrams.POSTING)
 
     def candidates(self, needles: DataFrame) -> DataFrame:
         """The stored rows that may mention a lower-cased ``needle``, with it. Only their buckets are read."""
-        if not self.exists():
-            raise Refused("no_index", self.path)
-        lists = files.read_parquet(self.spark, self._lists, trigrams.POSTING)
-        found = broadcast_if_small(trigrams.candidates(lists, needles))
+        found = broadcast_if_small(trigrams.candidates(self.lists(), needles))
         directory = self.zone.directory_of(found)
         folders = files.folders_of(found.withColumns(directory.columns(F.col("address"))), FOLDER_KEYS)
         rows = self.zone.read_buckets(directory, folders).withColumn("_address", row_address())
@@ -94,16 +100,10 @@ class SearchIndex:
     def _state(self) -> State:
         return State(self.spark, f"{self.path}/_state")
 
-    @property
-    def _lists(self) -> str:
-        return f"{self.path}/part=lists"
-
-    @property
-    def _versions(self) -> str:
-        return f"{self.path}/part=versions"
-
-    def _postings(self, rows: DataFrame) -> DataFrame:
-        return trigrams.postings(rows, row_address()).sortWithinPartitions("batch_date", "gram")
+    def _write(self, folder: str, rows: DataFrame, versions: DataFrame) -> None:
+        lists = trigrams.postings(rows, row_address()).sortWithinPartitions("batch_date", "gram")
+        files.append(lists, f"{folder}/lists", ["batch_date"], SMALL_PAGES)
+        files.append(files.by_folder(versions), f"{folder}/versions")
 
     def _versions_of(self, rows: DataFrame) -> DataFrame:
         checksum = F.sum(F.xxhash64(row_address(), *TEXT_FIELDS).cast("decimal(38, 0)")).cast("string")

@@ -25,7 +25,7 @@ def report_of(spark, rows: list[dict]) -> list[tuple]:
     return unordered(daily_report(feed.articles(spark, rows)))
 
 
-def test_archived_batches_leave_both_zones_but_not_the_report(spark, store):
+def test_archived_batches_leave_the_table_and_its_rebuilds_but_not_the_report(spark, store):
     published(spark, store, ROWS)
     lines = rows_of(ingest.publish_report(store))
     with pytest.raises(Refused, match="bad_date"):
@@ -36,6 +36,7 @@ def test_archived_batches_leave_both_zones_but_not_the_report(spark, store):
     store.publish()
     assert changed == [{JUNE, (None, None)}, {JUNE, JULY}, set(), set()]
     assert urls(store.clean.read()) == urls(store.raw.read()) == ["u7", "u8"]
+    assert all(CUTOFF in name for name in store.raw.read().inputFiles())
     assert store.raw.dates() == {CUTOFF} and store.clean.months() == {JULY}
     given = feed.table(spark, "articles", [row for row in ROWS if str(row["batch_date"]) < CUTOFF])
     assert unordered(store.archive.read().select(given.columns)) == unordered(given)
@@ -44,7 +45,7 @@ def test_archived_batches_leave_both_zones_but_not_the_report(spark, store):
     assert unordered(archiving.whereabouts(store)) == [("2021-06-28", 0, 4), ("2021-06-29", 0, 2), (CUTOFF, 2, 1)]
 
 
-@pytest.mark.parametrize("step", [5, 6, 7, 8, 18, 22])
+@pytest.mark.parametrize("step", [5, 6, 7, 16, 20])
 def test_the_report_is_right_wherever_archiving_stops(spark, store, step):
     published(spark, store, ROWS)
     with stop_at_step(spark, step) as stop:

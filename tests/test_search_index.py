@@ -8,7 +8,6 @@ from broadsheet.arguments import Refused
 from broadsheet.operators import trigrams
 from broadsheet.plans import reloads
 from broadsheet.plans.store import ArticleStore
-from broadsheet.sources import files
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, reload
@@ -65,7 +64,7 @@ def test_a_search_reads_few_lists_and_only_the_buckets_of_its_candidates(spark,
     candidates = store.search_index.candidates(needles)
     assert rows_of(candidates.select("url")) == [("u400",)] and rows_scanned(candidates) < 100
 
-    lists = files.read_parquet(spark, f"{store.search_index.path}/part=lists", trigrams.POSTING)
+    lists = store.search_index.lists()
     assert rows_scanned(trigrams.candidates(lists, needles)) < lists.count() / 3
 
 
@@ -78,12 +77,12 @@ def test_reloads_index_their_own_batches_alone_and_only_once(spark, store):
     reloads.load_reloads(store, feed.table(spark, "reloads", pending))
 
     assert built < updated == data_files(store.search_index.path)
-    (added,) = (str(path) for path in updated - built if "part=lists" in str(path))
+    (added,) = (str(path) for path in updated - built if "lists" in path.parts)
     assert {b"new", b"moo"} & {gram for (gram,) in rows_of(spark.read.parquet(added).select("gram"))} == {b"new"}
     for _ in range(2):
         assert found(store, "old", "tide") == [(0, "u2"), (1, "u4")]
         store.search_index.build()
-    assert not data_files(f"{store.search_index.path}/part=lists/batch_date=2024-01-06")
+    assert store.search_index.lists().filter("batch_date = '2024-01-06'").isEmpty()
 
 
 @pytest.mark.parametrize("step", [1, 2, 5])
@@ -104,9 +103,8 @@ def test_a_later_session_searches_the_index_after_buckets_have_split(spark, stor
     assert found(later, "tide 7.", "3.") == [(0, "u10"), (0, "u7"), (1, "u3")]
 
 
-def test_an_index_whose_rebuild_stopped_refuses_to_answer(spark, store):
-    indexed(store, [article(1, title="tide")])
-    with stop_at_step(spark, 2):
+def test_a_stopped_build_leaves_the_earlier_one_in_use(spark, store):
+    earlier = indexed(store, [article(1, title="tide")]).search_index.folder()
+    with stop_at_step(spark, 1):
         store.search_index.build()
-    with pytest.raises(Refused, match="no_index"):
-        found(store, "tide")
+    assert store.search_index.folder() == earlier and found(store, "tide") == [(0, "u1")]
