@@ -129,7 +129,8 @@ class CleanTable:
 
     def added_columns(self) -> StructType:
         """The columns that the table has beyond the declared ones."""
-        return StructType.fromJson({"fields": self._state.read().get("columns", [])})
+        gained = StructType.fromJson({"fields": self._state.read().get("columns", [])})
+        return new_columns(self.declared, gained)
 
     def add_columns(self, offered: StructType) -> list[str]:
         """Give the table those of the ``offered`` columns that it lacks; returns their names.
@@ -138,7 +139,7 @@ class CleanTable:
         """
         new = new_columns(self.schema(), offered)
         if new:
-            self._state.update(columns=record(self.added_columns(), new).jsonValue()["fields"])
+            self._state.update(columns=self._state.read().get("columns", []) + new.jsonValue()["fields"])
             self.register()
         return new.names
 

@@ -190,10 +190,12 @@ def test_an_unfit_column_is_refused_by_name_before_any_write(spark, store, tmp_p
 
 def test_a_table_that_was_registered_with_fewer_columns_is_brought_up_to_date(spark, store, tmp_path, database):
     fewer = record([field for field in CLEAN_ROW if field.name not in ORIGIN.names])
-    published(spark, ArticleStore(spark, str(tmp_path / "root"), database, "news", columns=fewer), WEEK[:1])
+    earlier = published(spark, ArticleStore(spark, str(tmp_path / "root"), database, "news", columns=fewer), WEEK[:1])
+    assert earlier.clean.add_columns(ORIGIN[:1]) == ["fetch_id"]
     pending = feed.table(spark, "reloads", [reload(5, "2021-06-29", [article(20, "2021-06-29")])])
     reloads.apply_reloads_incrementally(store, pending)
     assert unordered(store.clean.read().select("url", *ORIGIN.names)) == [("u1", None, None), ("u20", 5, 1)]
+    assert store.clean.schema() == CLEAN_ROW
     with pytest.raises(Refused, match="changed_type.*position"):
         ArticleStore(spark, str(tmp_path / "root"), database, "news", columns=record(fewer, position=TEXT)).publish()
 
