@@ -153,12 +153,12 @@ class CleanTable:
     def sync_partitions(self) -> None:
         """Add the folders that the catalog lacks, and drop the partitions whose folder is gone."""
         away = self._on_standby()
+        # A repair would also add the usual folders of partitions on standby, which resets them in some catalogs.
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name} {'DROP' if away else 'SYNC'} PARTITIONS")
         if away:
-            # A repair would add the usual folders of these too, and some catalogs let that replace their place.
             missing = stored_partitions(self.spark, self.path, self.KEYS) - self._listed()
             located = (f"{self._spec(p)} LOCATION {self._location(p, away)}" for p in missing | away)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(located)}")
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name} {'DROP' if away else 'SYNC'} PARTITIONS")
 
     def partitions(self) -> DataFrame:
         """The values of every partition that the catalog lists."""

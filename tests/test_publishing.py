@@ -1,6 +1,7 @@
 """Publishing while the table is in use, publishing single batches, and tables that gain columns."""
 
 from collections import defaultdict
+from dataclasses import replace
 from itertools import count
 
 import pytest
@@ -49,8 +50,7 @@ def test_after_a_stop_at_any_step_every_month_is_wholly_old_or_wholly_new(spark,
         with stop_at_step(spark, step) as stop:
             clean.rebuild(new)
         in_catalog = by_month(spark.newSession().table(clean.name))
-        clean.unregister()
-        for seen in (in_catalog, by_month(clean.open())):
+        for seen in (in_catalog, by_month(replace(clean, table=f"registered_later_{step}").open())):
             assert all(seen[month] in (before[month], after[month]) for month in {*before, *after, *seen})
         mixed |= (in_catalog[JUNE] == after[JUNE]) != (in_catalog[None, None] == after[None, None])
         clean.rebuild(new)
