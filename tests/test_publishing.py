@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from itertools import count
 
 import pytest
@@ -71,12 +72,13 @@ def test_a_rebuild_never_writes_where_a_stopped_one_left_the_readers(spark, stor
     assert urls(spark.newSession().table(store.clean.name).filter("month = '06'")) == ["u10"]
 
 
-def test_a_query_that_is_under_way_outlasts_a_rebuild(spark, store):
+@pytest.mark.parametrize("rewrite", [ArticleStore.publish, partial(compaction.compact_table, in_use=True)])
+def test_a_query_that_is_under_way_outlasts_a_rewrite(spark, store, rewrite):
     published(spark, store, OLD)
     listed_files = store.clean.read().filter("month = '06'").select("url").rdd
     listed_files.getNumPartitions()
     load_only(spark, store, NEW)
-    store.publish()
+    rewrite(store)
     assert sorted(row.url for row in listed_files.collect()) == [f"u{n}" for n in range(1, 7)]
 
 

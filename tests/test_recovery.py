@@ -7,17 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from broadsheet.operators import trigrams
 from broadsheet.operators.digests import with_running_digests
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.ordering import with_positions
 from broadsheet.operators.report import daily_report
+from broadsheet.operators.tiles import in_tiles
 from broadsheet.plans import audit, compaction, ingest, purge
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings
 from broadsheet.plans.store import ArticleStore
 from broadsheet.sources import files
 from broadsheet.sources.safety_copies import COPIES_FOLDER
-from broadsheet.sources.tables import read_table
+from broadsheet.sources.tables import read_articles, read_table
 from tests import feed
 from tests.compare import rows_of, unordered
 
@@ -65,6 +68,17 @@ def test_shared_digests_come_out_the_same(spark, odd_dir, dying):
     assert unordered(disturbed) == unordered(with_running_digests(enriched).select(columns))
 
 
+def test_posting_lists_and_tiles_come_out_whole(spark, sample_dir, dying):
+    archive, needles = read_articles(spark, sample_dir), feed.frame(spark, "needle string", [("zorvanex",)])
+    disturbed = dying(trigrams.postings(dying(archive), F.col("article_id")))
+    lists = trigrams.postings(archive, F.col("article_id"))
+    assert unordered(trigrams.candidates(disturbed, needles)) == unordered(trigrams.candidates(lists, needles))
+
+    rows = enrich(archive).select("article_id", "year", "source_id", "published_at")
+    tiles = in_tiles(dying(rows), ["year"], "source_id", "published_at", F.xxhash64("article_id"), max_tiles=4)
+    assert unordered(dying(tiles)) == unordered(rows)
+
+
 def stored_urls(rows: DataFrame) -> list[str]:
     return sorted(url for (url,) in rows_of(rows.select("url")))
 
