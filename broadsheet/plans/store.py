@@ -66,7 +66,8 @@ class ArticleStore:
         self.digests = digests
         self._home = f"{root.rstrip('/')}/{self.database}"
         self._bucketing = {"buckets": buckets, "bucket_bytes": bucket_bytes}
-        identity = (spark, self.database, self.table, self.folder("clean_data"), f"{self._home}/managed", columns)
+        paths = (self.folder("clean_data"), f"{self._home}/managed", self.folder("added_columns"))
+        identity = (spark, self.database, self.table, *paths, columns)
         self.clean, index = CleanTable(*identity), self.folder("batch_index")
         if files.exists(spark, index) or (segmented and not self.clean.exists()):
             self.clean = SegmentedTable(*identity, index_path=index, segment_bytes=segment_bytes)

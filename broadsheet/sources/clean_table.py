@@ -69,7 +69,10 @@ def stored_partitions(spark: SparkSession, path: str, keys: Sequence[str]) -> se
 
 @dataclass(frozen=True)
 class CleanTable:
-    """The table has the ``declared`` columns, and those that loads have added since."""
+    """The table has the ``declared`` columns, and those that loads have added since.
+
+    Those are listed at ``columns_path``, apart from the files, so that they outlive the loss of these.
+    """
 
     KEYS: ClassVar[tuple[str, ...]] = tuple(MONTH.names)
 
@@ -78,6 +81,7 @@ class CleanTable:
     table: str
     path: str
     database_path: str
+    columns_path: str
     declared: StructType = CLEAN_ROW
 
     @property
@@ -129,8 +133,7 @@ class CleanTable:
 
     def added_columns(self) -> StructType:
         """The columns that the table has beyond the declared ones."""
-        gained = StructType.fromJson({"fields": self._state.read().get("columns", [])})
-        return new_columns(self.declared, gained)
+        return new_columns(self.declared, self._gained())
 
     def add_columns(self, offered: StructType) -> list[str]:
         """Give the table those of the ``offered`` columns that it lacks; returns their names.
@@ -139,7 +142,7 @@ class CleanTable:
         """
         new = new_columns(self.schema(), offered)
         if new:
-            self._state.update(columns=self._state.read().get("columns", []) + new.jsonValue()["fields"])
+            State(self.spark, self.columns_path).update(**record(self._gained(), new).jsonValue())
             self.register()
         return new.names
 
@@ -301,6 +304,9 @@ class CleanTable:
     def _state(self) -> State:
         return State(self.spark, f"{self.path}/_state")
 
+    def _gained(self) -> StructType:
+        return StructType.fromJson({"fields": []} | State(self.spark, self.columns_path).read())
+
     def _on_standby(self) -> set[Partition]:
         return set(map(tuple, self._state.read().get("standby", [])))
 

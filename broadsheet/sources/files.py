@@ -1,8 +1,8 @@
 """Parquet folders on any Hadoop file system.
 
-Nothing here deletes a path. Outputs that a caller names must be new. Stored rows are replaced only
-partition by partition, through Spark's dynamic overwrite, which stages its output and publishes it
-when every task has succeeded.
+Outputs that a caller names must be new. Stored rows are replaced only partition by partition, through
+Spark's overwrite: by new rows, which it stages and publishes when every task has succeeded, or by
+none where a partition has lost all its rows.
 """
 
 import re

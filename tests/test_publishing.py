@@ -1,5 +1,6 @@
 """Publishing while the table is in use, publishing single batches, and tables that gain columns."""
 
+import shutil
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
@@ -170,8 +171,9 @@ def test_a_table_gains_the_columns_of_a_load_and_keeps_them_through_rebuilds(spa
     assert before < data_files(store.clean.path)
     assert load_with_new_columns(store, later) == []
 
-    another_run = ArticleStore(spark, str(tmp_path / "root"), database, "news")
-    another_run.clean.unregister()
+    store.clean.unregister()
+    restored = shutil.copytree(tmp_path / "root", tmp_path / "restored", ignore=shutil.ignore_patterns("clean_data"))
+    another_run = ArticleStore(spark, str(restored), database, "news")
     published(spark, another_run, [article(10, "2021-06-30", phrase="moon")])
     found = dict(rows_of(another_run.clean.read().select("article_id", "tags")))
     assert found == dict.fromkeys(range(1, 11)) | {9: ["a", "b"]} and another_run.clean.read().count() == 10
