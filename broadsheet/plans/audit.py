@@ -4,6 +4,8 @@ They drift apart when a run ends between loading and publishing, or when someone
 files. Finding out takes one scan of each zone, which shuffles a row per task and month.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,25 @@ def compare_zones(store: ArticleStore) -> DataFrame:
     store.clean.register()
     # The digests follow from the other columns and are most of the bytes, so they are not read.
     shared = set(store.raw.schema.names) & set(store.clean.read().columns)
-    compared = sorted(shared - {*DIGEST_COLUMNS, *MONTH.names})
+    months = compare_months(store.raw.read(), store.clean.read(), shared - set(DIGEST_COLUMNS))
+    return months.withColumnsRenamed({"original_rows": "raw_rows", "copied_rows": "clean_rows"})
+
+
+def compare_months(original: DataFrame, copied: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Per month on either side, both row counts and whether the rows agree in ``columns``, in any order."""
+    names, kinds = sorted(set(columns) - set(MONTH.names)), dict(original.dtypes)
+    compared = [F.to_json(name) if "map<" in kinds[name] else F.col(name) for name in names]
     # A hash passes over nulls, so it is also told which values they are.
     row_hash = F.xxhash64(*compared, *map(F.isnull, compared)).cast("decimal(38, 0)")
-    raw, clean = (
+    first, second = (
         rows.select(*MONTH.names, row_hash.alias("hash"), F.lit(sign).alias("sign"))
-        for rows, sign in ((store.raw.read(), 1), (store.clean.read(), -1))
+        for rows, sign in ((original, 1), (copied, -1))
     )
     sign = F.col("sign")
-    months = raw.unionByName(clean).groupBy(MONTH.names)
+    months = first.unionByName(second).groupBy(MONTH.names)
     return months.agg(
-        F.count_if(sign > 0).alias("raw_rows"),
-        F.count_if(sign < 0).alias("clean_rows"),
+        F.count_if(sign > 0).alias("original_rows"),
+        F.count_if(sign < 0).alias("copied_rows"),
         ((F.sum(sign) == 0) & (F.sum(sign * F.col("hash")) == 0)).alias("in_sync"),
     )
 

@@ -51,11 +51,12 @@ def purge_source(store: ArticleStore, source_id: str) -> set[Month]:
 
 
 def unreached(store: ArticleStore) -> list[str]:
-    """The table's folders that a purge leaves alone: unlabelled zones, and what killed writes had staged."""
-    unlabelled = [folder for folder in map(store.folder, UNLABELLED_ZONES) if files.holds_data(store.spark, folder)]
+    """The folders that a purge leaves alone: unlabelled zones, a layout not in use, and what killed writes staged."""
+    others = [*map(store.folder, UNLABELLED_ZONES), *store.idle_roots()]
+    filled = [folder for folder in others if files.holds_data(store.spark, folder)]
     tables = (store.clean, store.raw, store.archive.zone, store.compact_digests.zone)
     written = [LookupCopy(store).path, *(path for table in tables for path in table.roots())]
-    return unlabelled + [folder for path in written for folder in files.abandoned_writes(store.spark, path)]
+    return filled + [folder for path in written for folder in files.abandoned_writes(store.spark, path)]
 
 
 def _purge_derived(store: ArticleStore, is_erased: Column) -> None:

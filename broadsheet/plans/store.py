@@ -31,7 +31,8 @@ from broadsheet.sources.raw_zone import BUCKET_BYTES, RawZone
 from broadsheet.sources.report_store import ReportStore
 from broadsheet.sources.safety_copies import Journal
 from broadsheet.sources.search_index import SearchIndex
-from broadsheet.sources.segmented_table import SEGMENT_BYTES, SegmentedTable
+from broadsheet.sources.segmented_table import SEGMENT_BYTES, ConvertedTable, SegmentedTable
+from broadsheet.sources.state import State
 
 ALL_MONTHS = "all"
 
@@ -41,8 +42,8 @@ class ArticleStore:
 
     With ``digests`` rows are stored with their two running digests, whose size grows with the square
     of a batch. Without, those columns are null. A new clean table gets the declared ``columns``, and
-    is ``segmented`` if it is meant for incremental loads; an existing one keeps its layout. The sizes
-    bound what replacing a batch rewrites in either zone.
+    is ``segmented`` if it is meant for incremental loads; an existing one keeps its layout until it is
+    converted. The sizes bound what replacing a batch rewrites in either zone.
     """
 
     def __init__(
@@ -69,7 +70,16 @@ class ArticleStore:
         paths = (self.folder("clean_data"), f"{self._home}/managed", self.folder("added_columns"))
         identity = (spark, self.database, self.table, *paths, columns)
         self.clean, index = CleanTable(*identity), self.folder("batch_index")
-        if files.exists(spark, index) or (segmented and not self.clean.exists()):
+        self.converted = ConvertedTable(
+            *(spark, self.database, self.table, self.folder("converted_data"), *paths[1:], columns),
+            index_path=self.folder("converted_index"),
+            segment_bytes=segment_bytes,
+            former_path=self.clean.path,
+        )
+        self._by_month, self._layout = self.clean, State(spark, self.folder("layout"))
+        if self._layout.read():
+            self.clean = self.converted
+        elif files.exists(spark, index) or (segmented and not self.clean.exists()):
             self.clean = SegmentedTable(*identity, index_path=index, segment_bytes=segment_bytes)
         self.report = ReportStore(spark, self.folder("daily_report"))
         self.applied_responses = Ledger(spark, self.folder("applied_responses"), "response_id")
@@ -101,6 +111,16 @@ class ArticleStore:
         """This table's folder in ``zone``."""
         return f"{self._home}/{zone}/{self.table}"
 
+    def use_converted(self) -> None:
+        """Let the converted table be the clean table, for this run and all later ones."""
+        self._layout.update(converted=True)
+        self.clean = self.converted
+        self.clean.register()
+
+    def idle_roots(self) -> list[str]:
+        """Where a conversion leaves rows that are not in use: the former files, or its own until it is finished."""
+        return (self._by_month if self.clean is self.converted else self.converted).roots()
+
     def enriched(self, articles: DataFrame, directory: Directory | None = None) -> DataFrame:
         """Enrich rows for storage, clustered by their folder in the raw zone with a single shuffle.
 

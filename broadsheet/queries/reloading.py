@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import batches
 from broadsheet.operators.joins import attach
-from broadsheet.plans import audit, reloads
+from broadsheet.plans import audit, conversion, reloads
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.queries import shared_sql as sql
 from broadsheet.queries.scratch import published_store, scratch_store
@@ -31,10 +31,14 @@ RELOAD_BATCHES_SQL = f"""
     FROM {sql.RELOADED}"""
 
 
+def _segment_bytes(spark: SparkSession, data_dir: str, segments: int) -> int:
+    total = read_table(spark, data_dir, "articles").agg(F.sum(stored_bytes())).first()[0] or 0
+    return min(total // segments + 1, SEGMENT_BYTES)
+
+
 def replace_indexed_batches(spark: SparkSession, data_dir: str, segments: int = 16) -> DataFrame:
     """A table of about that many segments, after the reloads have rewritten only those that held their batches."""
-    articles = read_table(spark, data_dir, "articles")
-    segment_bytes = min((articles.agg(F.sum(stored_bytes())).first()[0] or 0) // segments + 1, SEGMENT_BYTES)
+    segment_bytes = _segment_bytes(spark, data_dir, segments)
     store = published_store(spark, data_dir, digests=False, segmented=True, segment_bytes=segment_bytes)
     reloads.apply_reloads_incrementally(store, read_table(spark, data_dir, "reloads"))
     return store.clean.read().select(*BATCH.names, "url", "title", "source_id", "published_at", "content")
@@ -43,6 +47,17 @@ def replace_indexed_batches(spark: SparkSession, data_dir: str, segments: int =
 REPLACE_INDEXED_BATCHES_SQL = RELOAD_BATCHES_SQL
 
 
+def convert_published_table(spark: SparkSession, data_dir: str, segments: int = 16) -> DataFrame:
+    """A table that was published by month, converted to about that many segments, and then given the reloads."""
+    store = published_store(spark, data_dir, digests=False, segment_bytes=_segment_bytes(spark, data_dir, segments))
+    conversion.convert_to_segments(store)
+    reloads.apply_reloads_incrementally(store, read_table(spark, data_dir, "reloads"))
+    return store.clean.read().select(*BATCH.names, "url", "title", "source_id", "published_at", "content")
+
+
+CONVERT_PUBLISHED_TABLE_SQL = RELOAD_BATCHES_SQL
+
+
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the reloads, and whether it had to be rewritten."""
     store = published_store(spark, data_dir, digests=False)

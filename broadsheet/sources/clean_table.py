@@ -106,9 +106,7 @@ class CleanTable:
         name, sql, schema = self.name, self.spark.sql, self.schema()
         location = files.qualified(self.spark, self.path)
         if self.spark.catalog.tableExists(name):
-            details = {row[0]: row[1] for row in sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-            elsewhere = details.get("Location")
-            if not elsewhere or files.qualified(self.spark, elsewhere) != location:
+            if not self._is_registered_at(self.path):
                 raise Refused("table_conflict", f"{name} exists and is not stored at {location}")
             if lacking := new_columns(self.read().schema, schema):
                 sql(f"ALTER TABLE {name} ADD COLUMNS ({lacking.toDDL()})")
@@ -177,6 +175,18 @@ class CleanTable:
         """The bytes that a partition's files take."""
         return files.size_of(self.spark, self._place(partition, partition in self._on_standby()))
 
+    def versions(self) -> dict[Month, int]:
+        """For each month, a hash of its files' names. Every write names its files anew, and none is opened here."""
+        away = self._on_standby()
+        places = [self._place(partition, partition in away) for partition in self._listed()]
+        if not places:
+            return {}
+        folders = (F.regexp_extract("path", f".*/{key}=([^/]*)/", 1) for key in MONTH.names)
+        keys = [F.nullif(folder, F.lit(NULL_PARTITION)).alias(key) for folder, key in zip(folders, MONTH.names)]
+        name = F.substring_index("path", "/", -1 - len(self.KEYS))
+        hashed = self.spark.read.format("binaryFile").load(places).groupBy(keys).agg(F.bit_xor(F.xxhash64(name)))
+        return {(year, month): version for year, month, version in hashed.collect()}
+
     def open(self) -> DataFrame:
         """The table, registered first if this session has not seen it. One that is not there is refused."""
         if not self.exists():
@@ -243,6 +253,11 @@ class CleanTable:
                 named = kept.fillna(NULL_PARTITION, self.KEYS)
                 files.replace_folders(named, self._root(standby), self.KEYS, map(folder_of, holders))
 
+    def _is_registered_at(self, path: str) -> bool:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        location = details.get("Location")
+        return bool(location) and files.qualified(self.spark, location) == files.qualified(self.spark, path)
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Enriched rows as they are written, with all partition columns."""
         return self._stored(rows)

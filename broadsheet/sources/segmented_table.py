@@ -9,7 +9,7 @@ An entry is written before its rows and is never changed. One whose rows never c
 costs a needless look at most, so a stopped run leaves nothing to repair in the index.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,6 +64,13 @@ class SegmentedTable(CleanTable):
         rows = self._placed(self.read().filter(in_months(months)), afresh=True)
         self._replace(files.by_folder(rows, *self.KEYS), {p for p in self._listed() if p[:2] in months})
 
+    def fill(self, rows: DataFrame, months: set[Month]) -> None:
+        """Make ``rows``, in any order, the content of ``months`` in a table that nobody reads yet."""
+        # The sort puts each digest beside the one that it extends, where it compresses well.
+        placed = files.by_folder(self._placed(rows), *self.KEYS)
+        ordered = placed.sortWithinPartitions(*self.KEYS, *BATCH_KEY, "published_at")
+        self._replace(ordered, {p for p in self._listed() if p[:2] in months}, in_place=True)
+
     def _placed(self, rows: DataFrame, afresh: bool = False) -> DataFrame:
         sizes = checkpoint(rows.groupBy(*PLACE).agg(F.sum(stored_bytes()).alias("bytes")))
         new = sizes if afresh else attach(sizes, self.entries(sizes), PLACE, "left_anti")
@@ -88,3 +95,27 @@ class SegmentedTable(CleanTable):
     def _within(self, partitions: set[Partition]) -> Column:
         names = sorted("/".join(filter(None, partition)) for partition in partitions)
         return in_months({partition[:2] for partition in partitions}) & F.concat_ws("/", *self.KEYS).isin(names)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ConvertedTable(SegmentedTable):
+    """A segmented table that takes over the name of one that is laid out by month at ``former_path``."""
+
+    former_path: str
+
+    @property
+    def draft(self) -> SegmentedTable:
+        """The same files under a name of their own, by which they are filled while the former ones are in use."""
+        settings = {field.name: getattr(self, field.name) for field in fields(SegmentedTable)}
+        return SegmentedTable(**settings | {"table": f"{self.table}_converting"})
+
+    def register(self) -> None:
+        """A catalog cannot change partition columns, so the name passes to a table that has all its partitions.
+
+        Between the two statements for that, a reader finds no table. It never finds part of one.
+        """
+        if not self.spark.catalog.tableExists(self.name) or self._is_registered_at(self.former_path):
+            self.draft.register()
+            self.unregister()
+            self.spark.sql(f"ALTER TABLE {self.draft.name} RENAME TO {self.name}")
+        super().register()
