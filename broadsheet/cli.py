@@ -16,6 +16,7 @@ from broadsheet.operators.report import sort_report, to_json_lines
 from broadsheet.operators.search import PAGE_SIZE, SORT_KEYS, sort_articles
 from broadsheet.plans import archiving, audit, compaction, evolution, export, ingest, purge, reloads, replay
 from broadsheet.plans.backfill import Backfill
+from broadsheet.plans.conversion import convert_to_segments
 from broadsheet.plans.current_articles import CurrentArticles, article_sightings, reload_sightings
 from broadsheet.plans.lookups import MAX_FILES, LookupCopy
 from broadsheet.plans.outcome import SUCCESS, attempt
@@ -134,6 +135,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.publish_report(store)
 
 
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a table that is laid out by month segments, while it is in use; resumes where it stopped."""
+    convert_to_segments(_store(spark, args))
+
+
 def _load_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load decoded articles with all their columns, add the new ones to the table, and report."""
     store = _store(spark, args)
@@ -163,14 +169,18 @@ def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _lay_out(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the copy of a stored table that serves lookups by source, time and link."""
-    LookupCopy(_store(spark, args)).write(args.max_files, args.month and map(tuple, args.month))
+    copy = LookupCopy(_store(spark, args))
+    months = copy.stale_months() if args.stale else args.month and map(tuple, args.month)
+    copy.write(args.max_files, months, args.z_order)
 
 
 def _look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Read the rows of a source, a time range or a link from the lookup copy."""
+    """Read the rows of a source, a time range, a link or any other value from the lookup copy."""
     copy = LookupCopy(_store(spark, args))
     if args.time:
         found = copy.by_time(*args.time)
+    elif args.value:
+        found = copy.by_value(*args.value)
     else:
         found = copy.by_source(args.source) if args.url is None else copy.by_url(args.url)
     return _output(found, args)
@@ -388,6 +398,7 @@ def _add_upkeep_commands(commands) -> None:
     command = partial(_add_store_command, commands)
 
     command("publish", _publish)
+    command("convert", _convert)
     command("load-articles", _load_articles).add_argument("articles", help="Parquet table of articles")
     command("archive", _archive).add_argument("before", help="the first batch date that stays, yyyy-MM-dd")
     command("index", _index)
@@ -399,14 +410,18 @@ def _add_upkeep_commands(commands) -> None:
     _add_output(find)
 
     lay_out = command("lay-out", _lay_out)
-    lay_out.add_argument("--month", nargs=2, action="append", metavar=("YYYY", "MM"), help="by default all")
-    lay_out.add_argument("--max-files", type=int, default=MAX_FILES, help="files per month")
+    which = lay_out.add_mutually_exclusive_group()
+    which.add_argument("--month", nargs=2, action="append", metavar=("YYYY", "MM"), help="by default all")
+    which.add_argument("--stale", action="store_true", help="only the months that changed since they were copied")
+    lay_out.add_argument("--max-files", type=int, help=f"files per month; by default as before, or {MAX_FILES}")
+    lay_out.add_argument("--z-order", nargs="*", metavar="COLUMN", help="cluster by these; without any, in tiles")
 
     look_up = command("look-up", _look_up)
     key = look_up.add_mutually_exclusive_group(required=True)
     key.add_argument("--source", help="a source id")
     key.add_argument("--time", nargs=2, type=datetime.fromisoformat, metavar=("FROM", "BEFORE"), help="ISO times")
     key.add_argument("--url")
+    key.add_argument("--value", nargs=2, metavar=("COLUMN", "VALUE"))
     _add_output(look_up)
 
     command("store-digests", _store_digests)

@@ -1,21 +1,28 @@
 """A second layout of the published table, in which lookups by source, time and link skip most data.
 
-Each month's files are tiles of source id and time, so their minimum and maximum rule most of them
-out for either. Links follow no order; a Bloom filter in every row group rules that out instead.
+Each month's files are tiles of source id and time, or stretches of a Z-order curve over any columns,
+so their minimum and maximum rule most of them out for each. Links follow no order; a Bloom filter
+in every row group rules that out instead.
+
+The copy notes which of the table's files each month was made from. A lookup reads the months that
+have changed since from the table itself, so it is slower there until a ``refresh``, but never stale.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from broadsheet.arguments import Refused
 from broadsheet.operators.tiles import in_tiles
+from broadsheet.operators.z_order import MAX_COLUMNS, in_z_order
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import MONTH
+from broadsheet.schemas import DIGEST_COLUMNS, MONTH
 from broadsheet.sources import files
 from broadsheet.sources.clean_table import Month, folder_of, in_months, stored_partitions
+from broadsheet.sources.state import State
 
 MAX_FILES = 60
 
@@ -24,44 +31,112 @@ LINK_FILTERS = {"parquet.bloom.filter.enabled#url": "true", "parquet.bloom.filte
 
 
 class LookupCopy:
-    """The copy is as of its last ``write``; later loads do not change it."""
+    """The copy's files are as of their last ``write`` or ``refresh``; loads do not change them."""
 
     def __init__(self, store: ArticleStore):
         self.store, self.spark, self.path = store, store.spark, store.folder("lookups")
+        self._state = State(self.spark, f"{self.path}/_state")
 
     def exists(self) -> bool:
         """Whether the copy was ever written."""
         return files.exists(self.spark, self.path)
 
-    def write(self, max_files: int = MAX_FILES, months: Iterable[Month] | None = None) -> None:
-        """Replace the copy's ``months``, by default all, by those of the table, in up to ``max_files`` each."""
+    def write(
+        self, max_files: int | None = None, months: Iterable[Month] | None = None, z_order: Sequence[str] | None = None
+    ) -> None:
+        """Replace the copy's ``months``, by default all, by those of the table, in up to ``max_files`` each.
+
+        With ``z_order`` the files are clustered by those columns, and with an empty list they are tiles.
+        Both settings hold for later writes that leave them out.
+        """
+        earlier = self._state.read()
+        max_files = earlier.get("max_files", MAX_FILES) if max_files is None else max_files
+        z_order = list(earlier.get("z_order", []) if z_order is None else z_order)
         if max_files < 1:
             raise Refused("bad_file_count", max_files)
-        rows, published = self.store.clean.open(), self.store.clean.months()
-        months = published | stored_partitions(self.spark, self.path, MONTH.names) if months is None else set(months)
-        draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        tiles = in_tiles(rows.filter(in_months(months)), MONTH.names, "source_id", "published_at", draw, max_files)
-        # Within a large file, the same order lets readers skip row groups and pages.
-        ordered = tiles.sortWithinPartitions(*MONTH.names, "source_id", "published_at")
-        files.overwrite_partitions(ordered, self.path, MONTH.names, LINK_FILTERS)
-        files.empty_partitions(self.spark, self.path, MONTH.names, map(folder_of, months - published))
+        if len(z_order) > MAX_COLUMNS or not self._key_types().keys() >= set(z_order):
+            raise Refused("bad_columns", z_order)
+        rows, published = self.store.clean.open(), self.store.clean.versions()
+        months = published.keys() | self._filled_months() if months is None else set(months)
+        laid_out = _laid_out(rows.filter(in_months(months)), max_files, z_order)
+
+        # Until they are complete, these months count as changed, so no lookup relies on half of one.
+        untouched = {month: version for month, version in self._versions().items() if month not in months}
+        self._state.update(max_files=max_files, z_order=z_order, versions=list(untouched.items()))
+        files.overwrite_partitions(laid_out, self.path, MONTH.names, LINK_FILTERS)
+        files.empty_partitions(self.spark, self.path, MONTH.names, map(folder_of, months - published.keys()))
+        self._state.update(versions=[*untouched.items(), *(item for item in published.items() if item[0] in months)])
+
+    def stale_months(self) -> set[Month]:
+        """The months that the table has gained, lost or rewritten since they were copied. No row is read."""
+        current, changed = self._split_months()
+        return changed | (self._filled_months() - current)
+
+    def refresh(self) -> set[Month]:
+        """Write only the stale months again; returns them."""
+        stale = self.stale_months()
+        if stale:
+            self.write(months=stale)
+        return stale
 
     def read(self) -> DataFrame:
-        """All rows, with all the table's columns. A copy that was never written is refused."""
+        """All copied rows, with all the table's columns. A copy that was never written is refused."""
         if not self.exists():
             raise Refused("no_lookup_copy", self.path)
         return files.read_parquet(self.spark, self.path, self.store.clean.schema())
 
+    def current(self) -> DataFrame:
+        """The table's rows: from the copy where that is up to date, and from the table elsewhere."""
+        copied = self.read()
+        current, changed = self._split_months()
+        return copied.filter(in_months(current)).unionByName(self.store.clean.read().filter(in_months(changed)))
+
+    def by_value(self, column: str, value: object) -> DataFrame:
+        """The rows in which ``column`` has this value, which may be null or spelled as text."""
+        kind = self._key_types().get(column)
+        if kind is None:
+            raise Refused("bad_columns", column)
+        return self.current().filter(F.isnull(column) if value is None else F.col(column) == F.lit(value).cast(kind))
+
     def by_source(self, source_id: str | None) -> DataFrame:
         """The rows of one source id, or those without one."""
-        return self.read().filter(F.isnull("source_id") if source_id is None else F.col("source_id") == source_id)
+        return self.by_value("source_id", source_id)
 
     def by_time(self, start: datetime, end: datetime) -> DataFrame:
         """The rows published from ``start`` until just before ``end``. A time without a zone is UTC."""
         start, end = (time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC) for time in (start, end))
         in_reach = F.concat(*MONTH.names).between(*(f"{time.year:04}{time.month:02}" for time in (start, end)))
-        return self.read().filter(in_reach & (F.col("published_at") >= start) & (F.col("published_at") < end))
+        return self.current().filter(in_reach & (F.col("published_at") >= start) & (F.col("published_at") < end))
 
     def by_url(self, url: str) -> DataFrame:
         """The rows of one link."""
-        return self.read().filter(F.col("url") == url)
+        return self.by_value("url", url)
+
+    def _key_types(self) -> dict[str, AtomicType]:
+        """The columns by which rows can be clustered and looked up."""
+        fields = (field for field in self.store.clean.schema() if field.name not in DIGEST_COLUMNS)
+        return {field.name: field.dataType for field in fields if isinstance(field.dataType, AtomicType)}
+
+    def _versions(self) -> dict[Month, int]:
+        return {tuple(month): version for month, version in self._state.read().get("versions", [])}
+
+    def _split_months(self) -> tuple[set[Month], set[Month]]:
+        """The table's months that are copied as they now are, and its others."""
+        self.store.clean.open()
+        published = self.store.clean.versions()
+        current = {month for month, _ in published.items() & self._versions().items()}
+        return current, published.keys() - current
+
+    def _filled_months(self) -> set[Month]:
+        stored = stored_partitions(self.spark, self.path, MONTH.names)
+        places = {month: files.folder_path(self.path, MONTH.names, folder_of(month)) for month in stored}
+        return {month for month, place in places.items() if files.holds_data(self.spark, place)}
+
+
+def _laid_out(rows: DataFrame, max_files: int, z_order: Sequence[str]) -> DataFrame:
+    draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    if z_order:
+        return in_z_order(rows, MONTH.names, z_order, draw, max_files)
+    # Within a large file, the same order lets readers skip row groups and pages.
+    tiles = in_tiles(rows, MONTH.names, "source_id", "published_at", draw, max_files)
+    return tiles.sortWithinPartitions(*MONTH.names, "source_id", "published_at")

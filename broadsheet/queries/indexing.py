@@ -40,6 +40,26 @@ def lay_out_for_lookups(spark: SparkSession, data_dir: str, max_files: int = MAX
     return copy.read().select("article_id", "source_id", "url", "published_at", *MONTH.names, file_name)
 
 
+def lay_out_in_z_order(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> DataFrame:
+    """Every row with its file, in a copy of the published table that is clustered by source, time and phrase."""
+    columns = ["source_id", "published_at", "phrase"]
+    copy = LookupCopy(published_store(spark, data_dir, digests=False))
+    copy.write(max_files, z_order=columns)
+    return copy.read().select("article_id", *columns, *MONTH.names, F.col("_metadata.file_path").alias("file_name"))
+
+
+def refresh_lookup_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the lookup copy after the reloads, for which only the months that changed were written again."""
+    copy = LookupCopy(published_store(spark, data_dir, digests=False))
+    copy.write()
+    reloads.apply_reloads_incrementally(copy.store, read_table(spark, data_dir, "reloads"))
+    copy.refresh()
+    return copy.read().select(*BATCH.names, "url", "title", "source_id", "published_at")
+
+
+REFRESH_LOOKUP_COPY_SQL = f"SELECT phrase, batch_date, page, url, title, source_id, published_at FROM {sql.RELOADED}"
+
+
 def _digest_store(spark: SparkSession, data_dir: str) -> DigestStore:
     digests = DigestStore(spark, new_folder(spark, "digests"))
     digests.write(read_table(spark, data_dir, "articles"))

@@ -7,17 +7,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
+from broadsheet.operators.z_order import interleaved
+from broadsheet.plans import reloads
 from broadsheet.plans.lookups import LookupCopy
 from broadsheet.plans.store import ArticleStore
 from broadsheet.queries import indexing
+from broadsheet.sources import files
 from broadsheet.sources.tables import read_articles
 from tests import feed
 from tests.compare import rows_of, unordered
-from tests.feed import article, at
+from tests.feed import article, at, reload
 from tests.plans import rows_scanned
-from tests.test_storage import JULY, WEEK, data_files, published, urls
+from tests.test_storage import JULY, JUNE, WEEK, data_files, published, urls
 
 START = at("2024-01-01")
 PLACED = ["source_id", "published_at", "year", "month", "_metadata.file_path"]
@@ -105,3 +109,75 @@ def test_writing_again_follows_the_table_and_leaves_it_alone(spark, store):
     assert urls(copy.read()) == ["u1", "u2", "u3", "u4", "u5", "u6", "u9"]
     copy.write()
     assert urls(copy.read()) == ["u1"]
+
+
+def test_interleaving_takes_one_bit_of_each_rank_in_turn(spark):
+    ranks = [tuple(PICK.randrange(512) for _ in range(7)) for _ in range(50)] + [(511,) * 7]
+    frame = feed.frame(spark, ", ".join(f"r{n} int" for n in range(7)), ranks)
+    expected = [(int("".join(map("".join, zip(*(f"{rank:09b}" for rank in row)))), 2),) for row in ranks]
+    assert rows_of(frame.select(interleaved(list(map(F.col, frame.columns))))) == expected
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_stretches_of_the_curve_are_even_and_few_span_any_value(spark, store, shape):
+    copy = LookupCopy(published(spark, store, SHAPES[shape]))
+    copy.write(max_files=40, z_order=PLACED[:2])
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(copy.path)]
+    assert sizes == [150] * 40
+    assert_clustered(rows_of(copy.read().select(PLACED)), 40, most=0.45)
+
+
+def test_a_curve_over_three_columns_skips_rows_for_each(spark, store):
+    pick = random.Random(3)
+    rows = [row | {"author": f"a{pick.randrange(100):02}"} for row in SHAPES["independent"]]
+    copy = LookupCopy(published(spark, store, rows))
+    for columns in (["nothing"], ["articles_by_date"], ["url"] * 8):
+        with pytest.raises(Refused, match="bad_columns"):
+            copy.write(z_order=columns)
+    assert not copy.exists()
+    copy.write(z_order=["source_id", "published_at", "author"])
+    lookups = {
+        "source_id = 's023'": copy.by_source("s023"),
+        "date_col = '2024-01-03'": copy.by_time(at("2024-01-03"), at("2024-01-04")),
+        "author = 'a88'": copy.by_value("author", "a88"),
+    }
+    for condition, found in lookups.items():
+        assert unordered(found) == unordered(store.clean.read().filter(condition)) != []
+        assert rows_scanned(found) < 3_000
+
+
+@pytest.mark.parametrize("feed_dir", ["odd_dir", "sample_dir"])
+def test_the_curve_has_every_row_of_the_archive(spark, request, feed_dir):
+    data_dir = request.getfixturevalue(feed_dir)
+    found = indexing.lay_out_in_z_order(spark, data_dir)
+    assert unordered(found.select(found.columns[:4])) == unordered(read_articles(spark, data_dir)[found.columns[:4]])
+
+
+@pytest.mark.parametrize("segmented", [False, True])
+def test_lookups_are_right_before_a_refresh_which_writes_only_what_changed(spark, tmp_path, database, segmented):
+    store = ArticleStore(spark, str(tmp_path), database, "news", digests=False, segmented=segmented)
+    undated, in_may = article(9, None, batch_date="2021-01-01"), article(10, "2021-05-05")
+    copy = LookupCopy(published(spark, store, [*WEEK, undated, in_may]))
+    copy.write(z_order=["url"])
+    before = data_files(copy.path)
+    assert copy.refresh() == set() and data_files(copy.path) == before
+
+    added = [article(20, "2021-06-29"), article(21, "2021-08-01")]
+    pending = [reload(1, "2021-06-29", added, phrase="moon"), reload(2, "2021-01-01", [])]
+    reloads.apply_reloads_incrementally(store, feed.table(spark, "reloads", pending))
+    assert unordered(copy.current()) == unordered(store.clean.read()) != unordered(copy.read())
+    assert urls(copy.by_url("u21")) == ["u21"] and urls(copy.by_url("u9")) == []
+
+    assert copy.refresh() == {JUNE, ("2021", "08"), (None, None)}
+    assert {Path(path).parent.name for path in before & data_files(copy.path)} == {"month=05", "month=07"}
+    assert unordered(copy.read()) == unordered(store.clean.read()) and copy.stale_months() == set()
+
+
+def test_months_of_a_stopped_write_are_looked_up_in_the_table(spark, store, monkeypatch):
+    copy, overwrite = LookupCopy(published(spark, store, WEEK)), files.overwrite_partitions
+    copy.write()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(files, "overwrite_partitions", lambda rows, *rest: overwrite(rows.limit(1), *rest) or 1 / 0)
+        copy.write(months=[JUNE])
+    assert urls(copy.read()) != urls(copy.current()) == urls(store.clean.read())
+    assert copy.refresh() == {JUNE} and urls(copy.read()) == urls(store.clean.read())

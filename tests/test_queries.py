@@ -29,6 +29,8 @@ DATA_DEPENDENT = [
     "replay_job_runs",
     "split_raw_buckets",
     "replace_indexed_batches",
+    "convert_published_table",
+    "refresh_lookup_copy",
     "maintain_search_index",
     "rebuild_stored_digests",
     "archive_old_batches",
