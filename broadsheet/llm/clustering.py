@@ -91,6 +91,31 @@ def cluster_vectors(
     return Clustering(assignments, spark.createDataFrame(pa.Table.from_pylist(described), CLUSTER))
 
 
+def assign_vectors(
+    vectors: DataFrame, clusters: DataFrame, bits: int = BITS, grid_sample: int = GRID_SAMPLE
+) -> DataFrame:
+    """Give further vectors, of the same scale, the nearest of some stored ``clusters``. No centroid moves.
+
+    The clusters may be any selection of a ``Clustering``'s, and keep their numbers. Having none is
+    refused, and so are centroids of another length than the vectors.
+    """
+    entries = clusters.agg(F.sum(F.size("centroid"))).first()[0]
+    if not entries or entries << bits > MAX_TABLE_ENTRIES:
+        raise ValueError("there must be a cluster, and no more than the lookup tables of a task can hold")
+    numbers, centroids = map(np.array, zip(*sorted(clusters.select("cluster", "centroid").collect())))
+    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(grid_sample).toArrow()["vector"].combine_chunks()
+    if not len(drawn):
+        return vectors.sparkSession.createDataFrame([], ASSIGNMENT)
+    sample = drawn.flatten().to_numpy().reshape(len(drawn), -1)
+    if sample.shape[1] != centroids.shape[1]:
+        raise ValueError(f"vectors have {sample.shape[1]} components, but centroids {centroids.shape[1]}")
+
+    lowest, highest = vectors.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    grid = fit_grid(sample, min(lowest, centroids.min().item()), max(highest, centroids.max().item()), bits)
+    assigned = _assign(write_approximations(vectors, grid), grid, centroids)
+    return assigned.withColumn("cluster", F.get(F.lit(numbers.astype(np.int32)), "cluster"))
+
+
 def _iterate(file: DataFrame, grid: Grid, centroids: np.ndarray, rounds: int) -> np.ndarray:
     former, totals = None, np.zeros((len(centroids), 1 + len(grid.origin)), np.int64)
     for _ in range(rounds):

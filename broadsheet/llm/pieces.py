@@ -177,6 +177,28 @@ class Decoder:
         return text[1:] if text and ids[is_control.argmin()] in self._after_added_space else text
 
 
+class Aligner:
+    """Finds where in their text the ids of an encoding end, inside a task."""
+
+    def __init__(self, model: PieceModel):
+        # In UTF-8, every byte but a character's first starts with the bits 10.
+        firsts = [[byte >> 6 != 2 for byte in surface] for surface in (*model.surfaces, REPLACEMENT.encode())]
+        self._characters = np.array([sum(own) for own in firsts])
+        self._continues = np.array([own[:1] == [False] for own in firsts])
+        self._added = int(model.adds_space)
+
+    def ends(self, lists: pa.ListArray) -> pa.ListArray:
+        """For each id, how many characters of the text are complete with it."""
+        ids, stray = lists.flatten().fill_null(-1).to_numpy(), len(self._characters) - 1
+        ids = np.where((ids < 0) | (ids > stray), stray, ids)
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        bounds, begun = np.append(0, np.cumsum(sizes)), np.append(0, np.cumsum(self._characters[ids]))
+        continues = np.append(self._continues[ids], False)
+        continues[bounds] = False
+        ends = begun[1:] - np.repeat(begun[bounds[:-1]], sizes) - continues[1:] - self._added
+        return pa.ListArray.from_arrays(bounds, np.maximum(ends, 0).astype(np.int32))
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
@@ -223,3 +245,18 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
         return _in_worker(shared, Decoder).decode(lists)
 
     return encoded.select("doc_id", decode("ids").alias("text"))
+
+
+def with_offsets(encoded: DataFrame, path: str | None = None) -> DataFrame:
+    """Add to the result of ``encode_documents`` the ``ends`` of its ids, by which spans of text become spans of ids.
+
+    An id stands for the code points from the end before it, or 0, up to its own. A character that is
+    spelled in bytes belongs to the last of them. Null ids have no ends. A column ``ends`` is replaced.
+    """
+    shared = _share_model(encoded, path)
+
+    @F.arrow_udf("array<int>")
+    def ends(lists: pa.Array) -> pa.Array:
+        return _in_worker(shared, Aligner).ends(lists)
+
+    return encoded.withColumn("ends", ends("ids"))

@@ -292,6 +292,28 @@ def _assemble(emitted: DataFrame) -> DataFrame:
     return whole.filter(has_parent).select(*NODE_COLUMNS).unionByName(told)
 
 
+def conversation_shares(trie: Trie) -> DataFrame:
+    """What the trie says about each ``conv_id``, so that training can count every distinct turn once.
+
+    Of its ``n_turns``, the first ``n_shared`` also open a conversation with a smaller id, and can be
+    masked; the others have ``new_words``. Alternatively, train only on those that are ``is_maximal``:
+    the smallest id among equal conversations that no longer one starts with. Together those pass
+    through every node. A node at which many conversations end is joined in several tasks.
+    """
+    nodes = trie.nodes
+    introduced = nodes.filter(F.col("depth") > 0).groupBy("conv_id")
+    new = introduced.agg(F.count("*").alias("n_new"), F.sum("words").alias("new_words"))
+    lasts = nodes.filter(F.col("n_ends") > 0).select("node_id", "depth", "n_children", F.col("conv_id").alias("first"))
+    described = attach(trie.endings, lasts, ["node_id"]).join(new, "conv_id", "left").fillna(0, ["n_new", "new_words"])
+    return described.select(
+        "conv_id",
+        F.col("depth").alias("n_turns"),
+        (F.col("depth") - F.col("n_new")).alias("n_shared"),
+        "new_words",
+        ((F.col("n_children") == 0) & (F.col("conv_id") == F.col("first"))).alias("is_maximal"),
+    )
+
+
 def ending_digests(endings: DataFrame) -> DataFrame:
     """For each ``node_id`` at which conversations end, ``ends_sha256`` of their ascending ids, joined by commas.
 

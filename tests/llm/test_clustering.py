@@ -93,3 +93,23 @@ def test_distances_that_would_overflow_are_refused(spark):
     vectors = clustering.fixed_point(embeddings(spark, [(1, [0.0] * 64), (2, [3e38] * 64)]))
     with pytest.raises(ValueError, match="64 bits"):
         clustering.cluster_vectors(vectors)
+
+
+def test_further_vectors_get_the_nearest_of_any_stored_clusters(spark):
+    def vectors(rows: list[tuple], dimensions: int = 64):
+        return clustering.fixed_point(embeddings(spark, rows), dimensions)
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(vector, own)), number) for number, own in stored)
+
+    # The copies lie as far from cluster 9 as from 4, and cluster 2 lies beyond every vector.
+    stored = [(9, [127] * 64), (4, [129] * 64), (2, [-(10**7)] * 64), (30, [-300, 300] * 32)]
+    clusters = feed.frame(spark, "cluster int, centroid array<long>", stored)
+    further = vectors(TABLES["odd"] + TABLES["a third are copies"])
+    expected = [(vec_id, *nearest(vector)[::-1]) for vec_id, vector in rows_of(further)]
+    assert unordered(clustering.assign_vectors(further, clusters, grid_sample=20)) == unordered(expected)
+    assert clustering.assign_vectors(vectors([]), clusters).count() == 0
+    with pytest.raises(ValueError, match="must be a cluster"):
+        clustering.assign_vectors(further, clusters.limit(0))
+    with pytest.raises(ValueError, match="components"):
+        clustering.assign_vectors(vectors(blobs(5, 3), 3), clusters)

@@ -1,3 +1,4 @@
+import codecs
 import hashlib
 import os
 import struct
@@ -17,7 +18,7 @@ from tests.plans import planned
 
 LIBRARY = SentencePieceProcessor(model_file=piece_model.default_model())
 MODEL = piece_model.read_model()
-ENCODER, DECODER = pieces.Encoder(MODEL), pieces.Decoder(MODEL)
+ENCODER, DECODER, ALIGNER = pieces.Encoder(MODEL), pieces.Decoder(MODEL), pieces.Aligner(MODEL)
 
 PARTS = [*" ▁\n\t\0é😀語=-.0�", "  ", " " * 15, "the", "ing", "aa", "<s>", "<unk>", "<0x41>", "====", "ст"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.sampled_from(sorted(MODEL.ids)) | st.text(max_size=3), max_size=20)
@@ -112,3 +113,28 @@ def test_odd_ids_decode_to_something(spark):
     rows = [(1, None), (2, []), (3, [None, 264]), (4, [-1, 32_000, 2**31 - 1]), (5, [1, 264, 2])]
     found = rows_of(pieces.decode_documents(feed.frame(spark, "doc_id long, ids array<int>", rows)).select("text"))
     assert found == [("",), ("",), ("� a",), ("�" * 3,), ("a",)]
+
+
+def plain_ends(text: str) -> list[int]:
+    """The whole characters in the bytes of each prefix of the library's pieces, less the added space."""
+    decoder, complete, ends = codecs.getincrementaldecoder("utf-8")(), -1, []
+    for number in LIBRARY.encode(text):
+        piece = LIBRARY.id_to_piece(number)
+        complete += len(decoder.decode(bytes.fromhex(piece[3:5]) if LIBRARY.is_byte(number) else piece.encode()))
+        ends.append(complete)
+    return ends
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(TEXTS.map("".join), max_size=3))
+def test_ends_cut_each_text_into_the_librarys_pieces(texts):
+    found = ALIGNER.ends(ENCODER.encode(pa.array(texts, pa.string()))).to_pylist()
+    assert found == [plain_ends(text) for text in texts]
+    assert [max(ends, default=0) for ends in found] == [len(text) for text in texts]
+
+
+def test_offsets_of_odd_documents_and_odd_ids(spark):
+    found = pieces.with_offsets(pieces.encode_documents(documents(spark, odd_rows()))).select("doc_id", "ends")
+    assert unordered(found) == unordered([(doc_id, plain_ends(text or "")) for doc_id, text in odd_rows()])
+    odd = feed.frame(spark, "ends long, ids array<int>", [(1, None), (2, []), (3, [1, 264, None, 32_000, 2])])
+    assert rows_of(pieces.with_offsets(odd).select("ends")) == [([],), ([],), ([0, 1, 2, 3, 3],)]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -115,3 +116,17 @@ def test_a_flood_of_endings_at_one_node_is_digested_in_order(spark):
 
 def test_no_conversations(spark):
     assert described(prefix_trie.build_trie(conversations(spark, []))) == []
+
+
+@pytest.mark.parametrize("rows", [[], odd_turns()], ids=["turnless", "odd"])
+def test_each_conversations_share_equals_a_comparison_with_all_others(spark, rows):
+    turns = {-99: []} | in_order(rows)
+
+    def share(conv_id: int, own: list[tuple]) -> tuple:
+        shared = max((len(commonprefix([own, turns[other]])) for other in turns if other < conv_id), default=0)
+        covering = [other for other in turns if turns[other][: len(own)] == own]
+        is_maximal = min(covering) == conv_id and all(turns[other] == own for other in covering)
+        return conv_id, len(own), shared, sum(len(words_of(text)) for _, text in own[shared:]), is_maximal
+
+    trie = prefix_trie.build_trie(conversations(spark, rows), feed.frame(spark, "conv_id long", [(-99,)]))
+    assert unordered(prefix_trie.conversation_shares(trie)) == unordered([share(*each) for each in turns.items()])
