@@ -97,13 +97,28 @@ def _rank(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _cluster(embeddings: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Give every vec_id the k-means cluster of its embedding."""
+    if args.centroids and exists(embeddings.sparkSession, args.centroids):
+        raise Refused("output_exists", args.centroids)
     vectors = clustering.fixed_point(embeddings, args.dimensions, args.scale)
-    return clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.seed).assignments
+    found = clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.seed)
+    if args.centroids:
+        found.clusters.withColumn("scale", F.lit(args.scale)).write.parquet(args.centroids)
+    return found.assignments
+
+
+def _assign(embeddings: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Give every vec_id the nearest of the centroids that an earlier clustering stored."""
+    clusters = embeddings.sparkSession.read.parquet(args.centroids)
+    shape = clusters.select(F.size("centroid"), "scale").first()
+    if shape is None:
+        raise Refused("no_clusters", args.centroids)
+    return clustering.assign_vectors(clustering.fixed_point(embeddings, *shape), clusters)
 
 
 def _encode(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Turn every text into SentencePiece ids."""
-    return pieces.encode_documents(documents, args.model)
+    encoded = pieces.encode_documents(documents, args.model)
+    return pieces.with_offsets(encoded, args.model) if args.offsets else encoded
 
 
 def _decode(encoded: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -113,7 +128,8 @@ def _decode(encoded: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _trie(turns: DataFrame, args: argparse.Namespace) -> DataFrame:
     """List the openings of conversations, with the words that sharing each would save."""
-    return prefix_trie.build_trie(turns).nodes
+    trie = prefix_trie.build_trie(turns)
+    return prefix_trie.conversation_shares(trie) if args.by_conversation else trie.nodes
 
 
 def source_weight(argument: str) -> tuple[str, float]:
@@ -156,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     urls.add_argument("--entries", required=True, help="Parquet table of dated block and allow entries")
     rank = command("rank", _rank, drop_share=0.1)
     rank.add_argument("--pairs", required=True, help="Parquet table of winner and loser ids")
-    command(
+    cluster = command(
         "cluster",
         _cluster,
         dimensions=clustering.DIMENSIONS,
@@ -165,9 +181,14 @@ def _parser() -> argparse.ArgumentParser:
         rounds=clustering.ROUNDS,
         seed=clustering.SEED,
     )
-    for coding in (command("encode", _encode), command("decode", _decode)):
+    cluster.add_argument("--centroids", help="also store the clusters in this new folder")
+    command("assign", _assign).add_argument("--centroids", required=True, help="folder that cluster wrote")
+    encode = command("encode", _encode)
+    encode.add_argument("--offsets", action="store_true", help="add where in the text each id ends")
+    for coding in (encode, command("decode", _decode)):
         coding.add_argument("--model", help=f"SentencePiece file; default: $TOKENIZER_DIR/{piece_model.DEFAULT_MODEL}")
-    command("trie", _trie)
+    trie = command("trie", _trie)
+    trie.add_argument("--by-conversation", action="store_true", help="list each conversation's shared turns instead")
     return parser
 
 

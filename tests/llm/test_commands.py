@@ -93,3 +93,23 @@ def test_encoding_decoding_clustering_and_the_trie(spark, stored, run):
     turns = feed.frame(spark, "conv_id int, turn int, role string, text string", said)
     _, nodes = run("trie", stored("turns", turns))
     assert sorted(rows_of(nodes.select("depth", "n_convs", "saved_tokens"))) == [(0, 2, 2), (1, 2, 2)]
+
+
+def test_stored_centroids_offsets_and_shares(spark, stored, run, tmp_path):
+    def points(name: str, rows: list[tuple]) -> str:
+        return stored(name, feed.frame(spark, "vec_id long, embedding array<float>", rows))
+
+    centroids, shape = ["--centroids", str(tmp_path / "centroids")], ["--dimensions", "2", "--scale", "2"]
+    _, clustered = run("cluster", points("old", [(1, [0, 0]), (2, [50, 50])]), *shape, *centroids)
+    homes = dict(rows_of(clustered.select("vec_id", "cluster")))
+    _, assigned = run("assign", points("new", [(3, [1, 0]), (4, [50, 48]), (5, [1])]), *centroids)
+    assert sorted(rows_of(assigned)) == [(3, homes[1], 4), (4, homes[2], 16)]
+
+    _, encoded = run("encode", stored("texts", documents(spark, [(1, "two words")])), "--offsets")
+    assert rows_of(encoded.select("ends")) == [([3, 9],)]
+
+    # The turns are made up.
+    said = [(1, 0, "user", "a b"), (2, 0, "user", "a b"), (2, 1, "assistant", "c")]
+    turns = feed.frame(spark, "conv_id int, turn int, role string, text string", said)
+    _, shares = run("trie", stored("turns", turns), "--by-conversation")
+    assert sorted(rows_of(shares)) == [(1, 1, 0, 2, False), (2, 2, 1, 1, True)]
