@@ -151,3 +151,13 @@ def test_indexing_laying_out_and_archiving_a_segmented_table(command, data, wher
     assert command("digests", 2, 99, *where, field="articles_by_date") == [""]
     assert command("archive", days[1], *where, field="in_archive") == [1, 0]
     assert command("report", *where) == command("report", "--month", 2024, "03", *where) == days
+
+
+def test_converting_a_table_and_refreshing_its_z_ordered_copy(command, data, where):
+    days = ["2024-03-01", "2024-03-02"]
+    assert command("convert", *where) == FAILURE
+    assert command("load-articles", f"{data}/articles.parquet", "--no-digests", *where) == days
+    assert command("lay-out", "--z-order", "url", "page", *where) == command("convert", *where) == []
+    assert command("look-up", "--value", "url", "u2", *where, field="segment") == ["00000001_0"]
+    assert command("lay-out", "--stale", *where) == []
+    assert sorted(command("look-up", "--value", "page", 1, *where)) == days

@@ -89,7 +89,7 @@ def test_wherever_the_switch_stops_no_reader_sees_part_of_the_table(spark, new_r
 
 def test_a_copy_that_differs_is_never_put_to_use(spark, new_run, monkeypatch):
     store, fill = published(spark, new_run(), OLD), SegmentedTable.fill
-    monkeypatch.setattr(SegmentedTable, "fill", lambda to, rows, months: fill(to, rows.drop("articles_by_date"), months))
+    monkeypatch.setattr(SegmentedTable, "fill", lambda to, rows, of: fill(to, rows.drop("articles_by_date"), of))
     with pytest.raises(Refused, match="copy_differs"):
         convert_to_segments(store)
     assert "segment" not in new_run().clean.open().columns
