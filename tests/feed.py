@@ -252,3 +252,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"article_id": i, "section": pick.choice(["sports", "culture"])} for i in range(-3, 500, 3)
         ],
     }
+
+
+def long_pages(pages: int = 4, rows: int = 100) -> list[dict]:
+    """Pages of one day whose made-up texts do not compress, so that their digests are many times larger."""
+    return [
+        article(
+            n,
+            f"2024-01-05 {n // pages // 60:02}:{n // pages % 60:02}",
+            page=n % pages + 1,
+            source_id=f"s{n // pages % 3}",
+            content=random.Random(n).randbytes(500).hex(),
+        )
+        for n in range(pages * rows)
+    ]

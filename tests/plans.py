@@ -1,6 +1,10 @@
-"""Physical plans as text."""
+"""Physical plans as text, and what running them takes."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def planned(frame: DataFrame) -> str:
@@ -28,3 +32,21 @@ def rows_scanned(frame: DataFrame) -> int:
     fresh = frame.select("*")
     fresh.collect()
     return below(fresh._jdf.queryExecution().executedPlan())
+
+
+def stage_totals(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """The bytes that ``job`` has ``shuffled`` and ``written``, and the most ``memory`` that a stage's tasks took."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {n for job_id in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job_id).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            totals.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            totals["memory"] = max(totals["memory"], stage.peakExecutionMemory())
+    return totals
