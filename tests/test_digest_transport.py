@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.digest_transport import in_tasks
 from broadsheet.plans import compaction
+from broadsheet.queries import loading
 from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.session import temporary_settings
 from tests import feed
@@ -39,3 +40,10 @@ def test_a_compaction_shuffles_texts_and_not_digests(spark, store):
     totals = stage_totals(spark, lambda: compaction.compact_table(store, max_files=3, file_bytes=1))
     assert unordered(store.clean.read()) == before
     assert totals["shuffled"] < 3_000_000
+
+
+def test_laying_out_the_published_table_shuffles_no_digests(spark, tmp_path):
+    data_dir, months = feed.write(tmp_path, {"articles": feed.long_pages()}), []
+    totals = stage_totals(spark, lambda: months.extend(rows_of(loading.layout_for_write(spark, data_dir))))
+    assert [month[:3] for month in months] == [("2024", "01", 400)]
+    assert totals["shuffled"] < 4_000_000
