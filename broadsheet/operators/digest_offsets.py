@@ -5,16 +5,17 @@ enough to know where each article's text starts in that string, and where its ow
 string itself is never built, and can be longer than any value.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.operators.digests import READING_ORDER, RUNNING_DIGESTS
-from broadsheet.operators.joins import attach, split_hot
+from broadsheet.operators.digests import READING_ORDER, RUNNING_DIGESTS, TASK_BYTES
+from broadsheet.operators.joins import attach, broadcast_if_small, split_hot
 from broadsheet.operators.scans import over_earlier_rows, total
-from broadsheet.schemas import BATCH, BATCH_KEY, LONG, REQUEST_ID, TEXT, TIME, record
-from broadsheet.session import checkpoint
+from broadsheet.schemas import BATCH, BATCH_KEY, DIGEST_COLUMNS, LONG, REQUEST_ID, TEXT, TIME, record
+from broadsheet.session import checkpoint, measured_checkpoint
 
 # Each digest's two offsets, in characters: before an article's own text, and up to its digest's end.
 OFFSETS = {"articles_by_date": ("date_start", "date_end"), "articles_by_source": ("source_start", "source_end")}
@@ -83,6 +84,51 @@ def put_together(place: Column, text: Column) -> Column:
     return F.array_join(F.sort_array(placed)["text"], "")
 
 
+def rebuilt_digests(stored: DataFrame, chosen: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Both digests of the ``chosen`` ones of the ``stored`` rows, each as one value, by ``article_id``.
+
+    A batch's texts meet in one task, which cuts each digest from its group's whole one, so no digest is
+    shuffled. A batch with over ``MAX_WINDOW_ROWS`` rows or ``task_bytes`` of digests is rebuilt from pieces.
+    """
+    batch, ends = F.xxhash64(*BATCH_COLUMNS).alias("_batch"), [F.col(end) for _, end in OFFSETS.values()]
+    is_chosen = F.col("_chosen").isNotNull()
+    marks = broadcast_if_small(chosen.select("article_id", F.lit(True).alias("_chosen")).distinct())
+    rows = attach(stored.select("*", batch), marks, ["article_id"], "left")
+    made = F.sum(F.when(is_chosen, sum(ends)).cast("double")) + F.max(sum(ends))
+    sizes = rows.groupBy("_batch").agg(F.count("*").alias("rows"), F.coalesce(made, F.lit(0)).alias("bytes"))
+    is_large = (F.col("rows") > MAX_WINDOW_ROWS) | (F.col("bytes") > task_bytes)
+    measures = {"bytes": F.sum(F.when(~is_large, F.col("bytes"))), "large": F.bool_or(is_large)}
+    sizes, totals = measured_checkpoint(sizes, **measures)
+    tasks = max(math.ceil((totals["bytes"] or 0) / task_bytes), stored.sparkSession.sparkContext.defaultParallelism)
+    if not totals["large"]:
+        return _from_wholes(rows, tasks)
+
+    listed = broadcast_if_small(sizes.filter(is_large).select("_batch"))
+    large = (attach(part.select("*", batch), listed, ["_batch"], "left_semi") for part in (stored, chosen))
+    return _from_wholes(attach(rows, listed, ["_batch"], "left_anti"), tasks).unionByName(_from_pieces(*large))
+
+
+def _from_wholes(rows: DataFrame, tasks: int) -> DataFrame:
+    rows = rows.repartition(tasks, *BATCH_COLUMNS)
+    for name, (group, separator) in RUNNING_DIGESTS.items():
+        start, end = map(F.col, OFFSETS[name])
+        peers = Window.partitionBy(*BATCH_COLUMNS, group).orderBy(start)
+        units = F.repeat(F.concat("article_clean", F.lit(separator)), F.col("copies").cast("int"))
+        texts = F.collect_list(units).over(peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        digest = F.substring(F.array_join(texts, ""), 1, end.cast("int"))
+        rows = rows.withColumn(name, F.when(F.col("_chosen"), digest))
+    return rows.filter("_chosen").select("article_id", *DIGEST_COLUMNS)
+
+
+def _from_pieces(stored: DataFrame, chosen: DataFrame) -> DataFrame:
+    rebuilt = chosen.select("article_id")
+    for name in DIGEST_COLUMNS:
+        pieces = rebuilt_pieces(stored, chosen, name).groupBy("article_id")
+        wholes = pieces.agg(put_together(F.col("piece"), F.col("text")).alias(name))
+        rebuilt = rebuilt.join(wholes, "article_id", "left")
+    return rebuilt.fillna("")
+
+
 def rebuilt_pieces(stored: DataFrame, chosen: DataFrame, name: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """The digest ``name`` of the ``chosen`` ones of the ``stored`` rows, in pieces of ``piece_chars`` from 0.
 

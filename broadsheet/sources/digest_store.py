@@ -1,7 +1,6 @@
 """Both running digests of batches of any size, stored as each text once and four offsets per article."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadsheet.arguments import Refused
 from broadsheet.operators.batches import batch_keys
@@ -10,14 +9,14 @@ from broadsheet.operators.digest_offsets import (
     MEMBER,
     OFFSETS,
     PIECE_CHARS,
-    put_together,
+    rebuilt_digests,
     rebuilt_pieces,
     with_offsets,
 )
 from broadsheet.operators.enrich import enrich
 from broadsheet.operators.joins import attach, broadcast_if_small
 from broadsheet.operators.projection import conform
-from broadsheet.schemas import DIGEST_COLUMNS, LONG, record
+from broadsheet.schemas import LONG, record
 from broadsheet.session import checkpoint
 from broadsheet.sources.raw_zone import RawZone
 
@@ -56,13 +55,7 @@ class DigestStore:
 
     def digests(self, chosen: DataFrame) -> DataFrame:
         """Both digests of each stored ``article_id`` in ``chosen``, each as one value."""
-        stored, found = self._find(chosen)
-        rebuilt = found.select("article_id")
-        for name in DIGEST_COLUMNS:
-            pieces = rebuilt_pieces(stored, found, name).groupBy("article_id")
-            wholes = pieces.agg(put_together(F.col("piece"), F.col("text")).alias(name))
-            rebuilt = rebuilt.join(wholes, "article_id", "left")
-        return rebuilt.fillna("")
+        return rebuilt_digests(*self._find(chosen))
 
     def _find(self, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the chosen articles' batches, and the chosen ones alone. No other bucket's texts are read."""

@@ -16,6 +16,7 @@ from broadsheet.sources.tables import read_table
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, reload
+from tests.plans import stage_totals
 
 
 @pytest.fixture
@@ -71,3 +72,19 @@ def test_a_stores_digests_follow_its_loads(spark, store):
     rebuilt = store.compact_digests.digests(store.compact_digests.read())
     assert unordered(rebuilt) == unordered(store.raw.read().select("article_id", *DIGEST_COLUMNS))
     assert rebuilt.count() == 3
+
+
+def test_rebuilding_shuffles_texts_and_not_digests(spark, digests):
+    digests.write(feed.table(spark, "articles", feed.long_pages()))
+    totals = stage_totals(spark, lambda: digests.digests(digests.read()).write.format("noop").mode("append").save())
+    assert totals["shuffled"] < 2_000_000
+
+
+@pytest.mark.parametrize("task_bytes", [5_000, 1 << 30])
+def test_chosen_digests_are_the_same_from_whole_ones_and_from_pieces(spark, digests, task_bytes):
+    rows = [*feed.long_pages(pages=1, rows=9), *[article(20, page=2, content="tide")] * 2, article(21, page=2)]
+    archive, is_chosen = feed.table(spark, "articles", rows), F.col("article_id").isin(0, 4, 7, 20, 21)
+    digests.write(archive)
+    rebuilt = digest_offsets.rebuilt_digests(digests.read(), digests.read().filter(is_chosen), task_bytes)
+    expected = enrich(archive, digests=True).filter(is_chosen).select("article_id", *DIGEST_COLUMNS).distinct()
+    assert unordered(rebuilt) == unordered(expected)
