@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from broadsheet.arguments import Refused
+from broadsheet.operators.digest_transport import filled_digests
 from broadsheet.operators.tiles import in_tiles
 from broadsheet.operators.z_order import MAX_COLUMNS, in_z_order
 from broadsheet.plans.store import ArticleStore
-from broadsheet.schemas import DIGEST_COLUMNS, MONTH
+from broadsheet.schemas import BATCH_KEY, DIGEST_COLUMNS, MONTH
 from broadsheet.sources import files
 from broadsheet.sources.clean_table import Month, folder_of, in_months, stored_partitions
 from broadsheet.sources.state import State
 
 MAX_FILES = 60
+BY_DAY_AND_BATCH = ("date_col", *BATCH_KEY, "published_at")
 
 # Each filter is sized by the links that its row group turns out to have.
 LINK_FILTERS = {"parquet.bloom.filter.enabled#url": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
@@ -137,6 +139,8 @@ def _laid_out(rows: DataFrame, max_files: int, z_order: Sequence[str]) -> DataFr
     draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     if z_order:
         return in_z_order(rows, MONTH.names, z_order, draw, max_files)
-    # Within a large file, the same order lets readers skip row groups and pages.
-    tiles = in_tiles(rows, MONTH.names, "source_id", "published_at", draw, max_files)
-    return tiles.sortWithinPartitions(*MONTH.names, "source_id", "published_at")
+    # Within a large file, the tiles' own order lets readers skip row groups and pages. But digests, which are most
+    # of a row, compress only beside those that they extend. That order still lets readers skip other days.
+    digests = filled_digests(rows)
+    order = [name for name in BY_DAY_AND_BATCH if name in rows.columns] if digests else []
+    return in_tiles(rows, MONTH.names, "source_id", "published_at", draw, max_files, order, digests)

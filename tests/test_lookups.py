@@ -20,7 +20,7 @@ from broadsheet.sources.tables import read_articles
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, at, reload
-from tests.plans import rows_scanned
+from tests.plans import rows_scanned, stage_totals
 from tests.test_storage import JULY, JUNE, WEEK, data_files, published, urls
 
 START = at("2024-01-01")
@@ -181,3 +181,12 @@ def test_months_of_a_stopped_write_are_looked_up_in_the_table(spark, store, monk
         copy.write(months=[JUNE])
     assert urls(copy.read()) != urls(copy.current()) == urls(store.clean.read())
     assert copy.refresh() == {JUNE} and urls(copy.read()) == urls(store.clean.read())
+
+
+def test_a_copy_with_digests_shuffles_and_stores_little_more_than_their_texts(spark, tmp_path, database):
+    store = published(spark, ArticleStore(spark, str(tmp_path), database, "news"), feed.long_pages(pages=24))
+    copy = LookupCopy(store)
+    totals = stage_totals(spark, lambda: copy.write(max_files=4))
+    checksum = F.sum(F.xxhash64(*store.clean.read().columns).cast("decimal(38, 0)"))
+    assert rows_of(copy.read().agg(checksum)) == rows_of(store.clean.read().agg(checksum))
+    assert totals["shuffled"] < 20_000_000 and totals["written"] < 10_000_000
