@@ -28,6 +28,10 @@ WIDTH = 3
 PADDING = "\0" * (WIDTH - 1)
 BLOCK_BYTES = 2 << 20
 
+# The lists of several blocks are sorted together, in runs of about this size.
+RUN_BYTES = 64 << 20
+RUN_BATCH_ROWS = 10_000
+
 # Up to this many terms are handed to the file reader, which then skips the pages that have none.
 MAX_PUSHED_TERMS = 1_000
 MAX_PUSHED_RANGES = 50
@@ -38,8 +42,13 @@ POSTING = record(batch_date=DATE, block=LONG, gram=BinaryType(), addresses=Array
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def postings(articles: DataFrame, address: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each block of one batch date and each ``gram`` in it, the ``addresses`` of the rows that have it."""
+def postings(
+    articles: DataFrame, address: Column, block_bytes: int = BLOCK_BYTES, run_bytes: int = RUN_BYTES
+) -> DataFrame:
+    """For each block of one batch date and each ``gram`` in it, the ``addresses`` of the rows that have it.
+
+    The lists come in runs that are sorted by date and trigram. A task holds one run, however much it reads.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +59,18 @@ def postings(articles: DataFrame, address: Column, block_bytes: int = BLOCK_BYTE
             yield from (_block_postings(batch[first:end]) for first, end in zip(edges, edges[1:]))
 
     text = F.concat_ws(PADDING, *map(F.lower, TEXT_FIELDS), F.lit(PADDING)).cast("binary")
-    return articles.select("batch_date", address.alias("address"), text.alias("text")).mapInArrow(index, POSTING)
+    texts = articles.select("batch_date", address.alias("address"), text.alias("text"))
+    return texts.mapInArrow(lambda batches: _in_runs(index(batches), run_bytes), POSTING)
+
+
+def _in_runs(blocks: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
+        run, size = [block], block.nbytes
+        while size < run_bytes and (block := next(blocks, None)) is not None:
+            run.append(block)
+            size += block.nbytes
+        lists = pa.concat_batches(run).sort_by([("batch_date", "ascending"), ("gram", "ascending")])
+        yield from (lists[first : first + RUN_BATCH_ROWS] for first in range(0, len(lists), RUN_BATCH_ROWS))
 
 
 def _block_postings(block: pa.RecordBatch) -> pa.RecordBatch:

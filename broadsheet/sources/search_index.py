@@ -26,7 +26,7 @@ from broadsheet.sources.state import State
 # A batch as it was indexed.
 VERSION = record(BATCH, checksum=TEXT)
 
-# Files are sorted by trigram, and a reader skips to the pages that it needs. Small pages waste little.
+# Files hold long runs sorted by trigram, and a reader skips to the pages that it needs. Small pages waste little.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": str(8 << 20)}
 
 
@@ -101,8 +101,7 @@ class SearchIndex:
         return State(self.spark, f"{self.path}/_state")
 
     def _write(self, folder: str, rows: DataFrame, versions: DataFrame) -> None:
-        lists = trigrams.postings(rows, row_address()).sortWithinPartitions("batch_date", "gram")
-        files.append(lists, f"{folder}/lists", ["batch_date"], SMALL_PAGES)
+        files.append(trigrams.postings(rows, row_address()), f"{folder}/lists", ["batch_date"], SMALL_PAGES)
         files.append(files.by_folder(versions), f"{folder}/versions")
 
     def _versions_of(self, rows: DataFrame) -> DataFrame:

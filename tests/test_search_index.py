@@ -11,7 +11,7 @@ from broadsheet.plans.store import ArticleStore
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, reload
-from tests.plans import rows_scanned
+from tests.plans import rows_scanned, stage_totals
 from tests.stops import stop_at_step
 from tests.test_storage import data_files
 
@@ -108,3 +108,19 @@ def test_a_stopped_build_leaves_the_earlier_one_in_use(spark, store):
     with stop_at_step(spark, 1):
         store.search_index.build()
     assert store.search_index.folder() == earlier and found(store, "tide") == [(0, "u1")]
+
+
+def test_lists_come_in_sorted_runs_of_bounded_size(spark):
+    rows = feed.table(spark, "articles", [article(n, title=random.Random(n).randbytes(40).hex()) for n in range(40)])
+    rows, found = rows.coalesce(1), {}
+    for run_bytes in (10_000, 10**9):
+        lists = rows_of(trigrams.postings(rows, rows["article_id"], 300, run_bytes).select("gram", "addresses"))
+        found[run_bytes] = sorted(lists), sum(a[0] > b[0] for a, b in zip(lists, lists[1:]))
+    assert found[10_000][0] == found[10**9][0] and found[10_000][1] > found[10**9][1] == 0
+
+
+def test_a_build_does_not_hold_all_lists_of_a_task(spark, tmp_path, database):
+    rows = [article(n, content=random.Random(n).randbytes(1_000).hex()) for n in range(2_000)]
+    store = ArticleStore(spark, str(tmp_path), database, "news", digests=False)
+    store.load(feed.table(spark, "articles", rows))
+    assert stage_totals(spark, store.search_index.build)["memory"] < 15_000_000
