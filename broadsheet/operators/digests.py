@@ -5,7 +5,7 @@ separator.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ def with_running_digests(
     folders: Sequence[str] = (),
     share_size: int = SHARE_SIZE,
     task_bytes: int = TASK_BYTES,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Give each row the texts of its batch and group that were published no later than itself.
 
@@ -54,6 +55,7 @@ def with_running_digests(
     pass estimates each batch's output, and that sets the number of tasks. Batches of ordinary size
     are shuffled once for all the digests in ``names``. ``folders`` names columns that follow from
     the batch; each task then gets a range of them, so that a write by those makes few files.
+    Rows that are not enriched yet can pass through ``derive`` after the shuffle, which then carries less.
     """
     wanted = [name for name in RUNNING_DIGESTS if name in names]
     key = [*folders, *batch_key(enriched.columns)]
@@ -72,7 +74,8 @@ def with_running_digests(
     if made["large"] is not None:
         listed, marked = broadcast_if_small(sizes.filter(is_large).select("_batch")), rows.select("*", batch)
         rows, large = (attach(marked, listed, ["_batch"], how).drop("_batch") for how in ("left_anti", "left_semi"))
-    rows = (rows.repartitionByRange if folders else rows.repartition)(tasks("ordinary"), *key)
+        large = derive(large).drop(*wanted)
+    rows = derive((rows.repartitionByRange if folders else rows.repartition)(tasks("ordinary"), *key)).drop(*wanted)
     for name in wanted:
         rows = _digest_in_window(rows, key, name)
     if large is None:

@@ -124,12 +124,12 @@ class ArticleStore:
     def enriched(self, articles: DataFrame, directory: Directory | None = None) -> DataFrame:
         """Enrich rows for storage, clustered by their folder in the raw zone with a single shuffle.
 
-        The shuffle comes before the digests, which are many times larger than their input.
+        The shuffle comes before the derived columns, which repeat their input, and the digests many times over.
         """
         folders = (directory or self.raw.directory_of(articles)).columns()
         filed = articles.withColumns(folders)
         if self.digests:
-            return with_running_digests(enrich(filed), folders=list(folders)).drop(*folders)
+            return with_running_digests(filed, folders=list(folders), derive=enrich).drop(*folders)
         return enrich(files.by_folder(filed, *folders)).drop(*folders)
 
     def load(self, articles: DataFrame, batches: DataFrame | None = None) -> None:

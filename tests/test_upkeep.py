@@ -13,10 +13,12 @@ from broadsheet.arguments import Refused
 from broadsheet.functions import identity
 from broadsheet.plans import compaction, export, ingest, purge, reloads, replay
 from broadsheet.queries import upkeep
+from broadsheet.schemas import DIGEST_COLUMNS
 from broadsheet.sources.tables import read_table
 from tests import feed
 from tests.compare import rows_of, unordered
 from tests.feed import article, at, entry, envelope, response
+from tests.plans import planned
 from tests.test_storage import JULY, JUNE, WEEK, data_files, published
 
 HEADLINE = "The harbour opens its new gate"
@@ -175,3 +177,10 @@ def test_a_replay_keeps_tables_apart_and_can_be_repeated(spark, tmp_path):
             (None, 1, "invalid_time"),
             (None, 2, "invalid_time"),
         ]
+
+
+def test_rows_are_shuffled_without_the_columns_that_are_derived_again(spark, store):
+    store.load(feed.table(spark, "articles", WEEK))
+    plan = planned(store.enriched(store.raw.read().drop(*DIGEST_COLUMNS)))
+    shuffled = plan[plan.index("Exchange rangepartitioning") :]
+    assert "content" in shuffled and "article_clean" not in shuffled and "custom_field" not in shuffled
