@@ -14,14 +14,17 @@ Without that, a chance difference in the classes' mix of languages would outweig
 Pairs with no more than D occurrences in all add nothing of their own, and need not be stored.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.texts import combine
+from broadsheet.operators.joins import attach
+from broadsheet.session import scratch_space, scratch_table
 
 DISCOUNT = 3
 TOLERANCE = 3
@@ -40,41 +43,71 @@ class Models(NamedTuple):
     backoffs: np.ndarray
 
 
-def fit_models(counts: DataFrame, discount: float = DISCOUNT) -> Models:
+class Tables(NamedTuple):
+    """Both models as stored tables, with the columns ``p0`` and ``p1``.
+
+    ``pairs`` has the chance of its own of a ``token`` after a ``context``, and ``contexts`` the weight
+    that a ``context`` gives to the lower order.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
+
+
+def fit_tables(counts: DataFrame, discount: float = DISCOUNT) -> Tables:
     """Both models from one row per ``context`` and ``token``, with its counts ``n0`` and ``n1``.
 
     Both keys have 64 bits, and several orders can share the table if their contexts differ.
-    ``counts`` is read twice. A stored pair needs more than ``discount`` occurrences, so the models'
-    size is bounded by the sum of the counts, which the caller must bound.
+    ``counts`` is read several times, and can be of any size.
     """
     if discount < 1:
         raise ValueError("discount must be at least 1")
-    is_stored = F.col("n0") + F.col("n1") > discount
-    totals = counts.groupBy("context").agg(
-        *(F.sum(f"n{label}").alias(f"n{label}") for label in LABELS), F.bool_or(is_stored).alias("is_stored")
-    )
-    by_pair = counts.filter(is_stored).toArrow().sort_by([("context", "ascending"), ("token", "ascending")])
-    return _smooth(by_pair, totals.filter("is_stored").toArrow().sort_by("context"), discount)
+    n, total, given_up, own, freed = ([F.col(f"{name}{c}") for c in LABELS] for name in ("n", "t", "g", "o", "f"))
+    is_stored, left = n[0] + n[1] > discount, given_up[0] + given_up[1] - discount
+    totals = counts.groupBy("context").agg(*(F.sum(n[c]).alias(f"t{c}") for c in LABELS), F.max(is_stored).alias("any"))
+    pairs = attach(counts.filter(is_stored), totals.filter("any"), ["context"])
+    explained = [total[c] * (n[1 - c] + 1) / (total[1 - c] + 1) for c in LABELS]
+    pairs = pairs.withColumns({f"g{c}": F.least(n[c], discount + TOLERANCE * explained[c]) for c in LABELS})
+    pairs = pairs.withColumns({f"o{c}": (n[c] - given_up[c]) / F.greatest(total[c], F.lit(1)) for c in LABELS})
+    with scratch_space(counts.sparkSession) as saved:
+        pairs = saved(pairs.select("context", "token", *total, *own, left.alias("left")))
+        contexts = pairs.groupBy("context", *total).agg(
+            *((1 - F.sum(own[c])).alias(f"f{c}") for c in LABELS), F.sum("left").alias("all_left")
+        )
+        pool = freed[0] * total[0] + freed[1] * total[1]
+        contexts = saved(contexts.select("context", *freed, "all_left", pool.alias("pool")))
+        stored = ((own[c] + freed[c] * F.col("left") / F.col("pool")).alias(f"p{c}") for c in LABELS)
+        backoffs = ((freed[c] * (1 - F.col("all_left") / F.col("pool"))).alias(f"p{c}") for c in LABELS)
+        return Tables(
+            scratch_table(attach(pairs, contexts, ["context"]).select("context", "token", *stored)),
+            scratch_table(contexts.select("context", *backoffs)),
+        )
+
+
+def as_arrays(tables: Tables) -> Models:
+    """The models on the driver, for tables that are known to be small."""
+    by_pair, by_context = tables.pairs.toArrow(), tables.contexts.toArrow().sort_by("context")
+    own, backoffs = (np.column_stack([t[f"p{c}"].to_numpy() for c in LABELS]) for t in (by_pair, by_context))
+    pairs = _pair_keys(by_pair["context"].to_numpy(), by_pair["token"].to_numpy())
+    order, contexts = np.argsort(pairs), by_context["context"].to_numpy()
+    return Models(pairs[order], np.vstack([own[order], [0, 0]]), contexts, np.vstack([backoffs, [1, 1]]))
 
 
-def _smooth(by_pair: pa.Table, by_context: pa.Table, discount: float) -> Models:
-    counts, totals = (np.column_stack([t[f"n{label}"].to_numpy() for label in LABELS]) for t in (by_pair, by_context))
-    contexts, before = by_context["context"].to_numpy(), by_pair["context"].to_numpy()
-    rows = np.searchsorted(contexts, before)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values, len(contexts))
+def fit_models(counts: DataFrame, discount: float = DISCOUNT) -> Models:
+    """Like ``fit_tables``, as arrays, for counts that are known to be few."""
+    return as_arrays(fit_tables(counts, discount))
 
-    others_rates = ((counts + 1) / (totals[rows] + 1))[:, ::-1]
-    given_up = np.minimum(counts, discount + TOLERANCE * totals[rows] * others_rates)
-    own = (counts - given_up) / np.maximum(totals[rows], 1)
-    freed = 1 - np.column_stack([per_context(column) for column in own.T])
-    shared = (given_up.sum(axis=1) - discount) / (freed * totals).sum(axis=1)[rows]
 
-    pairs = _pair_keys(before, by_pair["token"].to_numpy())
-    chances = (own + freed[rows] * shared[:, None])[np.argsort(pairs)]
-    backoffs = freed * (1 - per_context(shared))[:, None]
-    return Models(np.sort(pairs), np.vstack([chances, [0, 0]]), contexts, np.vstack([backoffs, [1, 1]]))
+def with_chances(
+    rows: DataFrame, tables: Tables, context: Column, token: Column, lower: Sequence[Column], name: str
+) -> DataFrame:
+    """Like ``chances``, by joins, for models of any size. Adds the array ``name``, with one chance per class."""
+    pairs = tables.pairs.toDF("_context", "_token", "_own0", "_own1")
+    contexts = tables.contexts.toDF("_context", "_backoff0", "_backoff1")
+    found = attach(rows.withColumns({"_context": context, "_token": token}), pairs, ["_context", "_token"], "left")
+    own = [F.coalesce(f"_own{c}", F.lit(0.0)) for c in LABELS]
+    both = F.array(*(own[c] + F.coalesce(f"_backoff{c}", F.lit(1.0)) * lower[c] for c in LABELS))
+    return attach(found, contexts, ["_context"], "left").select(*rows.columns, both.alias(name))
 
 
 def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -85,7 +118,9 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The row of each wanted key among the sorted ``known`` ones, or the row after them."""
     encoded = pa.array(wanted).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
-    rows = np.searchsorted(known, distinct)
+    # Keys that are looked up in order meet the same parts of a large model one after the other, in the cache.
+    order, rows = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    rows[order] = np.searchsorted(known, distinct[order])
     is_known = rows < len(known)
     is_known[is_known] = known[rows[is_known]] == distinct[is_known]
     return np.where(is_known, rows, len(known))[encoded.indices.to_numpy()]

@@ -1,4 +1,4 @@
-"""Labelled documents: the held-out fold, and samples of bounded size."""
+"""Labelled documents: the held-out fold, usable labels, and samples of bounded size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,20 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.filter(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
-def sample_labels(labels: DataFrame, documents: DataFrame, per_class: int) -> DataFrame:
-    """Up to ``per_class`` of the ``documents`` for each ``label``, 0 and 1, chosen by a hash of the id.
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """One ``label``, 0 or 1, for each labelled ``doc_id``.
 
     Other labels, null ones and null ids are ignored. If a document has both labels, 1 counts.
     """
-    valid = labels.filter(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = valid.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    valid = labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    return valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
+def sample_labels(labels: DataFrame, documents: DataFrame, per_class: int) -> DataFrame:
+    """Up to ``per_class`` of the ``documents`` for each usable ``label``, chosen by a hash of the id."""
+    present = usable_labels(labels).join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     ordinary, marked = (
         present.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         for label in (0, 1)
     )
-    return ordinary.union(marked).select("doc_id", F.col("label").cast("int"))
+    return ordinary.union(marked)

@@ -15,8 +15,9 @@ Repeated rows and rows with a null ``doc_id`` are each scored. Copies count once
 toxic examples nothing is toxic. An empty table gives an empty result.
 """
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +27,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.kneser_ney import DISCOUNT, LABELS, Models, chances, fit_models
-from broadsheet.llm.labelled import sample_labels
+from broadsheet.llm.kneser_ney import DISCOUNT, LABELS, Models, Tables, as_arrays, chances, fit_tables, with_chances
+from broadsheet.llm.labelled import sample_labels, usable_labels
 from broadsheet.llm.logistic import fit_logistic
 from broadsheet.llm.texts import Words, as_bytes, bounded, combine, hashes_of, split_words, text_function
+from broadsheet.operators.joins import attach, broadcast_if_small
+from broadsheet.operators.ordering import with_positions
 from broadsheet.session import scratch_space, scratch_table
 
-MAX_PER_CLASS = 20_000
-MAX_CHARS_PER_CLASS = 40_000_000
+# Models with up to this many pairs are broadcast. Larger ones are joined to the words, with the same result.
+MAX_BROADCAST_PAIRS = 4_000_000
+
+# Many texts are counted in passes, each for a share of the stems, so that less is shuffled at a time.
+PASS_CHARS = 50_000_000
+MAX_PASSES = 4
+
 CALIBRATION_EVERY = 4
 RIDGE = 0.05
 THRESHOLD = 0.5
@@ -55,11 +63,14 @@ SIGHTING = ["earlier", "context", "token", "form", "label"]
 # The curve is linear in ratios up to about this size and logarithmic beyond, so that no outlier bends it.
 RATIO_UNIT = 0.01
 
+# Scaled ratios that agree to this many decimals are fitted as their mean, with their number.
+RATIO_DECIMALS = 4
+
 
 class ToxicityModel(NamedTuple):
-    """The broadcast language models, and the logistic curve over their ratio."""
+    """The language models, broadcast or as tables, and the logistic curve over their ratio."""
 
-    models: Broadcast
+    models: Broadcast | Tables
     intercept: float
     slope: float
 
@@ -87,28 +98,36 @@ def _before(words: Words, values: np.ndarray) -> np.ndarray:
     return np.where(np.diff(words.owners, prepend=-1) > 0, START, np.roll(values, 1))
 
 
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``form`` with its stem, the two stems before it and its text's label, once per batch."""
+def _sightings(share: int, shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``form`` of a share of the stems with its stem, the two before it and its text's label, once per batch."""
     for batch in batches:
         for first, texts in bounded(batch["text"]):
             words, stems, forms, previous = _keys(texts)
             labels = batch["label"].to_numpy()[first + words.owners].astype(np.int64)
             columns = [_before(words, previous) % VARIETY, previous, stems[words.codes], forms[words.codes], labels]
+            is_own = columns[2] % shares == share
+            columns = [column[is_own] for column in columns]
             once = np.unique(reduce(combine, (column.view(np.uint64) for column in columns)), return_index=True)[1]
             yield pa.record_batch([column[once] for column in columns], SIGHTING)
 
 
-def _fit_language_models(examples: DataFrame, discount: float) -> Models:
-    names = [f"n{label}" for label in LABELS]
+def _fit_language_models(examples: DataFrame, discount: float) -> Tables:
+    names, schema = [f"n{label}" for label in LABELS], ", ".join(f"{name} long" for name in SIGHTING)
     continuations = [F.count_if(F.col(name) > 0).alias(name) for name in names]
-    seen = examples.select("text", "label").mapInArrow(_sightings, ", ".join(f"{name} long" for name in SIGHTING))
-    by_word = seen.repartition("context", "token").distinct().groupBy("context", "token", "form")
+    passes = min(math.ceil((examples.agg(F.sum("chars")).first()[0] or 1) / PASS_CHARS), MAX_PASSES)
+
+    def counted(share: int) -> DataFrame:
+        seen = examples.select("text", "label").mapInArrow(partial(_sightings, share, passes), schema)
+        by_word = seen.repartition("context", "token").distinct().groupBy("context", "token", "form")
+        with scratch_space(examples.sparkSession) as briefly:
+            words = briefly(by_word.agg(*(F.count_if(F.col("label") == label).alias(f"n{label}") for label in LABELS)))
+            bigrams = words.groupBy("context", "token").agg(*(F.sum(name).alias(name) for name in names))
+            stems = bigrams.groupBy(F.lit(NO_CONTEXT).cast("long").alias("context"), "token").agg(*continuations)
+            endings = words.groupBy(F.bitwise_not("token").alias("context"), "form").agg(*continuations)
+            return saved(bigrams.union(stems).union(endings))
+
     with scratch_space(examples.sparkSession) as saved:
-        words = saved(by_word.agg(*(F.count_if(F.col("label") == label).alias(f"n{label}") for label in LABELS)))
-        bigrams = words.groupBy("context", "token").agg(*(F.sum(name).alias(name) for name in names))
-        stems = bigrams.groupBy(F.lit(NO_CONTEXT).cast("long").alias("context"), "token").agg(*continuations)
-        endings = words.groupBy(F.bitwise_not("token").alias("context"), "form").agg(*continuations)
-        return fit_models(saved(bigrams.union(stems).union(endings)), discount)
+        return fit_tables(reduce(lambda done, more: done.union(more), map(counted, range(passes))), discount)
 
 
 def _evidence(shared: Broadcast, text: Column | str) -> Column:
@@ -125,49 +144,95 @@ def _evidence(shared: Broadcast, text: Column | str) -> Column:
     return text_function(compare, "words long, ordinary double, toxic double")(text)
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of every text: the text's ``digest``, the ``previous`` stem, its own ``stem`` and its ``form``."""
+    for batch in batches:
+        for first, texts in bounded(batch["text"]):
+            words, stems, forms, previous = _keys(texts)
+            columns = [batch["digest"].take(first + words.owners), previous, stems[words.codes], forms[words.codes]]
+            yield pa.record_batch(columns, ["digest", "previous", "stem", "form"])
+
+
+def _joined_evidence(documents: DataFrame, tables: Tables, digest: Column) -> DataFrame:
+    """The ``_evidence`` of each text that has words, by its ``_digest``. Copies add to ``words``, not to the means."""
+    texts = documents.select(digest.alias("digest"), "text")
+    steps = texts.mapInArrow(_steps, "digest binary, previous long, stem long, form long")
+    stem, unknown = F.col("stem"), [F.lit(UNKNOWN_CHANCE)] * len(LABELS)
+    known = steps.drop("digest").distinct()
+    known = with_chances(known, tables, F.lit(NO_CONTEXT).cast("long"), stem, unknown, "alone")
+    known = with_chances(known, tables, F.bitwise_not(stem), F.col("form"), unknown, "ending")
+    known = with_chances(known, tables, F.col("previous"), stem, [F.col("alone")[c] for c in LABELS], "following")
+    names = dict(zip(LABELS, ("ordinary", "toxic")))
+    logs = (F.log(F.col("following")[c] * F.col("ending")[c]).alias(name) for c, name in names.items())
+    with scratch_space(documents.sparkSession) as saved:
+        weighed = attach(steps.drop("stem"), saved(known.select("previous", "form", *logs)), ["previous", "form"])
+        evidence = F.struct(F.count("*").alias("words"), *(F.avg(name).alias(name) for name in names.values()))
+        return scratch_table(weighed.groupBy(F.col("digest").alias("_digest")).agg(evidence.alias("_evidence")))
+
+
+def _with_evidence(documents: DataFrame, models: Broadcast | Tables) -> DataFrame:
+    """Add each row's ``_evidence``."""
+    if isinstance(models, Broadcast):
+        return documents.withColumn("_evidence", _evidence(models, "text"))
+    digest = F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+    evidence = _joined_evidence(documents, models, digest)
+    found = attach(documents.withColumn("_digest", digest), evidence, ["_digest"], "left")
+    nothing = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("ordinary"), F.lit(0.0).alias("toxic"))
+    return found.withColumn("_evidence", F.coalesce("_evidence", nothing)).drop("_digest")
+
+
 def _scaled_ratio(evidence: Column) -> Column:
     return F.asinh((evidence["toxic"] - evidence["ordinary"]) / RATIO_UNIT)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, max_per_class: int, max_chars: int) -> DataFrame:
-    """Distinct labelled texts within both bounds; every few of a class are marked ``calibrates``."""
-    sample = F.broadcast(scratch_table(sample_labels(labels, documents, max_per_class)))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id")
+def _examples(
+    documents: DataFrame, labels: DataFrame, max_per_class: int | None = None, max_chars: int | None = None
+) -> DataFrame:
+    """The distinct labelled texts, within the bounds if any are given; every few of a class are ``calibrates``."""
+    known = usable_labels(labels) if max_per_class is None else sample_labels(labels, documents, max_per_class)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.join(broadcast_if_small(known), "doc_id")
     texts = texts.withColumns({"key": F.xxhash64("text"), "chars": F.length("text").cast("long")})
     # A document with very many rows takes part with one of them.
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("key"))
     texts = scratch_table(texts.withColumn("first", first).filter(F.col("first") == 1).drop("first"))
-    distinct = texts.filter(F.col("chars") <= max_chars).groupBy("key", "chars")
-    distinct = distinct.agg(F.max(F.struct("label", "doc_id")).alias("top")).select("key", "chars", "top.*")
-    listed, chosen = distinct.toArrow().sort_by("key"), []
-    for label in LABELS:
-        own = listed.filter(pc.field("label") == label)
-        ids = own["doc_id"][: np.searchsorted(np.cumsum(own["chars"].to_numpy()), max_chars, side="right")]
-        chosen.append(pa.table({"doc_id": ids, "calibrates": np.arange(len(ids)) % CALIBRATION_EVERY == 1}))
-    return texts.join(F.broadcast(documents.sparkSession.createDataFrame(pa.concat_tables(chosen))), "doc_id")
+    distinct = texts.groupBy("key", "chars").agg(F.max(F.struct("label", "doc_id")).alias("top"))
+    distinct = distinct.select("key", "chars", "top.*")
+    if max_chars is not None:
+        so_far = F.sum("chars").over(Window.partitionBy("label").orderBy("key"))
+        distinct = distinct.filter(F.col("chars") <= max_chars).withColumn("so_far", so_far)
+        distinct = distinct.filter(F.col("so_far") <= max_chars)
+    calibrates = ((F.col("position") - 1) % CALIBRATION_EVERY == 1).alias("calibrates")
+    chosen = with_positions(distinct, ["key", "chars"], ["label"]).select("doc_id", calibrates)
+    return texts.join(broadcast_if_small(chosen), "doc_id")
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_per_class: int = MAX_PER_CLASS,
-    max_chars_per_class: int = MAX_CHARS_PER_CLASS,
+    max_per_class: int | None = None,
+    max_chars_per_class: int | None = None,
     discount: float = DISCOUNT,
+    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``label``: 1 for toxic, 0 for ordinary).
+    """Learn from all of ``labels`` (``doc_id``, ``label``: 1 for toxic, 0 for ordinary).
 
-    The classifier is fitted on a hash sample of whole documents: of each class at most
-    ``max_per_class``, with at most ``max_chars_per_class`` characters together. That bounds the
-    model that is broadcast, and all that reaches the driver.
+    Every distinct labelled text goes either into the language models or into the curve. For a quick
+    trial, a caller can ask for a hash sample instead: of each class at most ``max_per_class`` documents,
+    with at most ``max_chars_per_class`` characters together.
     """
     examples = _examples(documents, labels, max_per_class, max_chars_per_class)
-    fitted = _fit_language_models(examples.filter(~F.col("calibrates")), discount)
-    models = documents.sparkSession.sparkContext.broadcast(tuple(fitted))
-    ratio = _scaled_ratio(_evidence(models, "text")).alias("ratio")
-    unseen = examples.filter("calibrates").select("key", "label", ratio).toArrow().sort_by("key")
+    models = _fit_language_models(examples.filter(~F.col("calibrates")), discount)
+    if models.pairs.count() <= max_broadcast_pairs:
+        models = documents.sparkSession.sparkContext.broadcast(tuple(as_arrays(models)))
+    unseen = _with_evidence(examples.filter("calibrates").select("text", "label"), models)
+    unseen = unseen.select("label", _scaled_ratio(F.col("_evidence")).alias("ratio"))
+    alike = unseen.groupBy("label", F.round("ratio", RATIO_DECIMALS))
+    alike = alike.agg(F.avg("ratio").alias("ratio"), F.count("*").alias("texts")).select("ratio", "label", "texts")
+    table = alike.toArrow().sort_by([("ratio", "ascending"), ("label", "ascending")])
     # One more example says that a text without evidence is ordinary.
-    ratios, targets = (np.append(unseen[name].to_numpy(), 0) for name in ("ratio", "label"))
-    intercept, slope = fit_logistic(np.column_stack([np.ones_like(ratios), ratios]), targets, ridge=RIDGE).tolist()
+    ratios, targets, counts = (np.append(column.to_numpy(), more) for column, more in zip(table.columns, (0, 0, 1)))
+    intercept, slope = fit_logistic(np.column_stack([np.ones_like(ratios), ratios]), targets, counts, RIDGE).tolist()
     # A curve that does not rise means that nothing was learned, and then nothing is toxic.
     return ToxicityModel(models, intercept, slope) if slope > 0 else ToxicityModel(models, min(intercept, -1.0), 0.0)
 
@@ -179,8 +244,8 @@ def _score(model: ToxicityModel, evidence: Column) -> Column:
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score`` from 0 to 1, with the log-likelihoods per word behind it."""
-    evidence = F.col("evidence")
-    return documents.select("doc_id", _evidence(model.models, "text").alias("evidence")).select(
+    evidence = F.col("_evidence")
+    return _with_evidence(documents.select("doc_id", "text"), model.models).select(
         "doc_id",
         _score(model, evidence).alias("score"),
         evidence["toxic"].alias("toxic_log_likelihood"),
@@ -190,4 +255,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
-    return documents.filter(_score(model, _evidence(model.models, "text")) < threshold)
+    is_kept = _score(model, F.col("_evidence")) < threshold
+    return _with_evidence(documents, model.models).filter(is_kept).drop("_evidence")

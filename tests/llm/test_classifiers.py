@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.llm import kneser_ney, queries, ranking, toxicity
 from broadsheet.llm.tables import read_corpus
 from tests import feed
-from tests.compare import rows_of
+from tests.compare import rows_of, unordered
 from tests.llm.corpus import documents, labels, odd_rows, prose, write_corpus
 
 
@@ -170,3 +171,31 @@ def test_held_out_accuracy(spark, large_sample_dir, query, column):
     outcomes = Counter(rows_of(judged.select(column, "predicted")))
     for label in (0, 1):
         assert outcomes[label, label] > 0.9 * (outcomes[label, 0] + outcomes[label, 1])
+
+
+def test_every_labelled_document_teaches_however_many_there_are(spark):
+    # Only the documents that a sample of 20,000 by the hash of their ids would leave out use this word.
+    ids = spark.range(20_200).select(F.col("id").alias("doc_id"))
+    last = [i for (i,) in rows_of(ids.orderBy(F.xxhash64("doc_id").desc()).limit(200))]
+    text = F.concat(F.lit("w"), "doc_id", F.when(F.col("doc_id").isin(last), " zwibble").otherwise(" grobnax"))
+    given = ids.select("doc_id", text.alias("text")).union(
+        documents(spark, [(30_000 + n, prose(n)) for n in range(200)]).select("doc_id", "text")
+    )
+    model = toxicity.fit_toxicity(given, given.select("doc_id", (F.col("doc_id") < 30_000).cast("int").alias("label")))
+    ((*_, toxic, ordinary),) = rows_of(toxicity.score_toxicity(documents(spark, [(1, "zwibble")]), model))
+    assert toxic > np.log(1e-4) and toxic > ordinary
+
+
+def test_models_that_are_counted_in_passes_and_joined_give_the_same_scores(spark, monkeypatch):
+    taught = [(n, insulting(n) if n % 3 == 0 else prose(n, 60)) for n in range(90)]
+    given = documents(spark, [*taught, taught[1], *odd_rows()])
+    known = labels(spark, [(n, int(n % 3 == 0)) for n in range(90)])
+    broadcast = toxicity.fit_toxicity(given, known)
+    monkeypatch.setattr(toxicity, "PASS_CHARS", 20_000)
+    joined = toxicity.fit_toxicity(given, known, max_broadcast_pairs=0)
+    assert isinstance(joined.models, kneser_ney.Tables)
+
+    scores = (toxicity.score_toxicity(given, model).fillna(-1) for model in (broadcast, joined))
+    expected, found = (np.array(sorted(rows_of(scored))) for scored in scores)
+    assert found == pytest.approx(expected, abs=1e-9)
+    assert unordered(toxicity.drop_toxic(given, joined)) == unordered(toxicity.drop_toxic(given, broadcast))
