@@ -21,6 +21,7 @@ from broadsheet.arguments import Refused, check_name
 from broadsheet.operators.batches import batch_keys, inside, outside
 from broadsheet.operators.projection import new_columns
 from broadsheet.schemas import CLEAN_ROW, MONTH, PUBLISHED, SERVICE_NAMES, TEXT, record
+from broadsheet.session import temporary_settings
 from broadsheet.sources import files
 from broadsheet.sources.state import State
 
@@ -288,7 +289,8 @@ class CleanTable:
         self, rows: DataFrame, replaced: set[Partition], in_place: bool = False, layout: Layout | None = None
     ) -> None:
         def overwrite(part: DataFrame, root: str, keys: Sequence[str]) -> None:
-            files.overwrite_partitions(layout(part) if layout else part, root, keys, layout and files.LONG_PAGES)
+            with temporary_settings(self.spark, files.LONG_PAGES if layout else {}):
+                files.overwrite_partitions(layout(part) if layout else part, root, keys)
 
         listed, away = self._listed(), self._on_standby()
         filled = self._partitions_of(rows) if listed else set()
