@@ -65,7 +65,7 @@ class LookupCopy:
         # Until they are complete, these months count as changed, so no lookup relies on half of one.
         untouched = {month: version for month, version in self._versions().items() if month not in months}
         self._state.update(max_files=max_files, z_order=z_order, versions=list(untouched.items()))
-        files.overwrite_partitions(laid_out, self.path, MONTH.names, LINK_FILTERS)
+        files.overwrite_partitions(laid_out, self.path, MONTH.names, LINK_FILTERS | files.LONG_PAGES)
         files.empty_partitions(self.spark, self.path, MONTH.names, map(folder_of, months - published.keys()))
         self._state.update(versions=[*untouched.items(), *(item for item in published.items() if item[0] in months)])
 
