@@ -1,10 +1,12 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from broadsheet.llm import tokens
+from broadsheet.llm.labelled import is_held_out
 from broadsheet.session import scratch_table
 from tests.compare import rows_of, unordered
 from tests.llm.corpus import documents, odd_rows, prose, words_of, write_corpus
@@ -44,3 +46,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_the_toxicity_stage_learns_from_labels_beyond_any_sample(spark, tmp_path):
+    # Only the made-up toxic documents that a sample of 20,000 by the hash of their ids would leave out say "zwibble".
+    taught = spark.range(26_000).select(F.col("id").alias("doc_id")).filter(~is_held_out())
+    last = {i for (i,) in rows_of(taught.orderBy(F.xxhash64("doc_id")).offset(20_000))}
+    rows = [(n, f"w{n} " + ("zwibble " if n in last else "grobnax ") * 2) for n in range(26_000)]
+    rows += [(30_000 + n, prose(n, 20)) for n in range(26_000)]
+    known = [(n, int(n < 30_000)) for n, _ in rows]
+    rows += [(60_000, "zwibble zwibble"), (60_001, prose(60_001, 20))]
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, rows), write_corpus(spark, tmp_path, [], known))
+    assert rows_of(kept.select("doc_id").filter("doc_id >= 60000")) == [(60_001,)]
