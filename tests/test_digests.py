@@ -1,15 +1,23 @@
 """Running digests against plain Python, for batches that fit in a task and those that do not."""
 
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators import digests
 from broadsheet.operators.enrich import enrich
+from broadsheet.plans.backfill import Backfill
+from broadsheet.schemas import ARTICLE, DIGEST_COLUMNS, SERVICE_NAMES
+from broadsheet.session import temporary_settings
+from broadsheet.sources import files
+from broadsheet.sources.dated_folders import read_dated_folders
 from broadsheet.sources.tables import read_table
 from tests import feed
 from tests.compare import rows_of, unordered
+from tests.plans import stage_totals
 
 
 def nulls_first(*values) -> list[tuple]:
@@ -59,3 +67,27 @@ def test_a_small_batch_of_long_texts_is_shared_by_its_bytes(spark):
     assert len(made) > 8 and max(made) < sum(made) / 4
     columns = ["article_id", "articles_by_date", "articles_by_source"]
     assert unordered(found.select(columns)) == unordered(digests.with_running_digests(enriched).select(columns))
+
+
+def test_a_large_date_is_adopted_without_shuffling_or_storing_its_texts_over_and_over(spark, store, tmp_path):
+    # Made-up texts that do not compress: 2.4 MB in all, and 1.9 GB as digests.
+    texts = [random.Random(n).randbytes(1_000).hex() for n in range(1_200)]
+    rows = [
+        feed.article(n, f"2024-01-05 {n // 60:02}:{n % 60:02}", source_id=f"s{n % 3}", content=text)
+        for n, text in enumerate(texts)
+    ]
+    history = feed.table(spark, "articles", rows).select(ARTICLE.names).withColumnsRenamed(SERVICE_NAMES)
+    history.write.parquet(str(tmp_path / "old" / "2024-01-05"))
+    archive = read_dated_folders(spark, str(tmp_path / "old"), "tides")
+    totals = stage_totals(spark, lambda: Backfill(store, "adopted").run(archive))
+    assert totals["shuffled"] < 80_000_000 and totals["written"] < 80_000_000
+
+    sums = store.clean.read().select("content", *(F.crc32(F.col(name).cast("binary")) for name in DIGEST_COLUMNS))
+    with temporary_settings(spark, files.ROW_BY_ROW):
+        found = {text: tuple(both) for text, *both in rows_of(sums)}
+    by_date, by_source, wanted = 0, [0, 0, 0], {}
+    for n, text in enumerate(texts):
+        by_date = zlib.crc32(("\n~\n" * (n > 0) + text).encode(), by_date)
+        by_source[n % 3] = zlib.crc32(("\n===\n" * (n > 2) + text).encode(), by_source[n % 3])
+        wanted[text] = (by_date, by_source[n % 3])
+    assert found == wanted
