@@ -47,3 +47,13 @@ def test_laying_out_the_published_table_shuffles_no_digests(spark, tmp_path):
     totals = stage_totals(spark, lambda: months.extend(rows_of(loading.layout_for_write(spark, data_dir))))
     assert [month[:3] for month in months] == [("2024", "01", 400)]
     assert totals["shuffled"] < 4_000_000
+
+
+def test_a_month_that_is_small_only_when_stored_is_sorted_by_several_tasks(spark, store):
+    rows = [feed.article(n, f"2024-01-05 {n // 60:02}:{n % 60:02}", page=n // 100 + 1) for n in range(1_400)]
+    store.load(feed.table(spark, "articles", rows).withColumn("description", F.repeat(F.lit("tide "), 20_000)))
+    store.publish()
+    assert store.clean.size_of(("2024", "01")) < 1_000_000
+    compaction.compact_table(store, max_files=60)
+    earlier, later = rows_of(compaction.file_ranges(spark, store.clean.path).orderBy("first_published_at"))
+    assert earlier[3] + later[3] == 1_400 and min(earlier[3], later[3]) > 500 and earlier[5] <= later[4]
