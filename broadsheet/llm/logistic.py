@@ -1,10 +1,17 @@
-"""Logistic regression on a bounded table of examples or of their counts."""
+"""Logistic regression: on a bounded table of counts, or in Spark on any number of sparse examples."""
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_STEPS = 60
 SPARSE_STEPS = 400
 
+# Sparse features are hashed to this many weights, which bounds a model however many examples it has seen.
+SLOTS = 1 << 19
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -40,24 +47,25 @@ def fit_logistic(
     return weights
 
 
-def fit_sparse_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: float = 1.0
-) -> dict[int, float]:
-    """Like ``fit_logistic``, for examples that are each a row of the ids of their features.
+def fit_sparse_logistic(examples: DataFrame, ridge: float = 1.0) -> dict[int, float]:
+    """Like ``fit_logistic``, for ``examples`` with the hashes of their ``features``, a ``target`` and a ``count``.
 
-    There are too many features for Newton steps, so it takes accelerated gradient steps, each
-    feature's scaled by a bound on its curvature. Returns the weights by id.
+    Every step of the fit passes over all examples where they lie. Returns the weights by hash modulo ``SLOTS``.
     """
-    ids, places = np.unique(features, return_inverse=True)
-    places, width = places.reshape(features.shape), features.shape[1]
-
-    def per_feature(values: np.ndarray) -> np.ndarray:
-        return np.bincount(places.ravel(), np.repeat(values, width), len(ids))
-
-    curvature = width * per_feature(counts) / 4 + ridge
-    weights = ahead = np.zeros(len(ids))
-    for step in range(SPARSE_STEPS):
-        gradient = per_feature(counts * (sigmoid(ahead[places].sum(axis=1)) - targets)) + ridge * ahead
-        weights, before = ahead - gradient / curvature, weights
-        ahead = weights + step / (step + 3) * (weights - before)
-    return dict(zip(ids.tolist(), weights.tolist()))
+    total = examples.agg(F.sum("count")).first()[0]
+    if not total:
+        return {}
+    slots = F.transform("features", lambda feature: F.pmod(feature, F.lit(SLOTS)).cast("string"))
+    # Spark takes labels of 0 and 1 only, so an example counts for each by its chance.
+    chances = F.array(1 - F.col("target"), F.col("target"))
+    both = examples.select(slots.alias("slots"), "count", F.posexplode(chances).alias("label", "chance"))
+    weighed = both.select("slots", "label", (F.col("count") * F.col("chance")).alias("weight"))
+    # Spark gives no weight to a feature that all examples have. One without features prevents that, and moves none.
+    blank = [F.array().cast("array<string>"), F.lit(0), F.lit(1.0)]
+    weighed = weighed.filter(F.col("weight") > 0).union(examples.sparkSession.range(1, numPartitions=1).select(blank))
+
+    vectorizer = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS).fit(weighed)
+    penalty = {"regParam": ridge / (total + 1), "standardization": False}
+    regression = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=SPARSE_STEPS, **penalty)
+    weights = regression.fit(vectorizer.transform(weighed)).coefficients.toArray()
+    return dict(zip(map(int, vectorizer.vocabulary), weights.tolist()))

@@ -17,19 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from broadsheet.llm.logistic import fit_sparse_logistic, sigmoid
-from broadsheet.llm.span_labelers import BASE_KINDS, FEATURES, KINDS, LABELERS, Candidate, candidates
+from broadsheet.llm.logistic import SLOTS, fit_sparse_logistic, sigmoid
+from broadsheet.llm.span_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, candidates
 from broadsheet.llm.texts import text_function
-from broadsheet.operators.ordering import first_rows
 from broadsheet.session import scratch_space
 
 # Before any evidence, a labeler is taken to have been right in 16 of 20 votes.
 PRIOR_RIGHT, PRIOR_VOTES = 16.0, 20.0
 MAX_EM_STEPS = 500
-MAX_EXAMPLES = 1_000
 RIDGE = 1.0
 THRESHOLD = 0.6
 
@@ -44,7 +42,7 @@ EXAMPLES = "array<struct<kind int, votes array<int>, features array<long>>>"
 
 
 class SpanModel(NamedTuple):
-    """The estimated share of right votes by labeler and vote, and the classifier's weights by feature."""
+    """The estimated share of right votes by labeler and vote, and the classifier's weights by slot."""
 
     reliabilities: dict[tuple[str, int], float]
     weights: dict[int, float]
@@ -58,7 +56,7 @@ class SpanModel(NamedTuple):
 
     def chance(self, candidate: Candidate) -> float:
         """How likely a candidate is to be personal data."""
-        learned = sum(self.weights.get(feature, 0.0) for feature in candidate.features)
+        learned = sum(self.weights.get(feature % SLOTS, 0.0) for feature in candidate.features)
         return sigmoid(self.log_odds(candidate.votes) + max(learned, -MAX_DOUBT))
 
 
@@ -81,37 +79,40 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     return reliabilities, chances
 
 
-def fit_span_model(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
-    """Learn from the candidate spans of ``documents``; no labels are needed.
+def _weigh_labelers(counted: Sequence[Row]) -> SpanModel:
+    """A model of the votes alone, from the ``count`` of each combination of ``votes``."""
+    votes = np.array([row.votes for row in counted], int).reshape(-1, len(LABELERS))
+    counts = np.array([row["count"] for row in counted], float)
+    # A labeler's votes for and against rest on different lists, so a poor one must not discredit the other.
+    reliabilities, _ = estimate_reliabilities(np.hstack([votes.clip(min=0), votes.clip(max=0)]), counts)
+    voices = [(labeler, vote) for vote in (1, -1) for labeler in LABELERS]
+    return SpanModel(dict(zip(voices, reliabilities.tolist())), {})
+
+
+def fit_span_model(documents: DataFrame) -> SpanModel:
+    """Learn from all candidate spans of ``documents``; no labels are needed.
 
     Equal candidates count once, so that copies and boilerplate decide nothing. Reliabilities come
-    from all of them. The classifier is fitted on a hash sample of at most ``max_examples`` for each
-    kind and combination of votes, which bounds the model that tasks carry.
+    from all of them, and the classifier is fitted in Spark on all but the base spans, which always
+    stay. Its features are hashed, which bounds the model that tasks carry.
     """
 
     def examples_of(texts: pa.Array) -> list[list[tuple]]:
         return [[(span.kind, span.votes, span.features) for span in found] for found in candidates(texts)]
 
+    spark = documents.sparkSession
     listed = documents.select(text_function(examples_of, EXAMPLES)("text").alias("examples"))
-    with scratch_space(documents.sparkSession) as saved:
+    with scratch_space(spark) as saved:
         examples = saved(listed.select(F.inline_outer("examples")).dropna().distinct())
         counted = sorted(examples.groupBy("kind", "votes").count().collect())
-        loose, by_hash = examples.filter(F.col("kind") >= len(BASE_KINDS)), [F.xxhash64("features"), "features"]
-        sample = sorted(first_rows(loose, by_hash, max_examples, ["kind", "votes"]).collect())
-
-    votes = np.array([row.votes for row in counted], int).reshape(-1, len(LABELERS))
-    counts = np.array([row["count"] for row in counted], float)
-    # A labeler's votes for and against rest on different lists, so a poor one must not discredit the other.
-    reliabilities, _ = estimate_reliabilities(np.hstack([votes.clip(min=0), votes.clip(max=0)]), counts)
-    voices = [(labeler, vote) for vote in (1, -1) for labeler in LABELERS]
-    model, is_voted = SpanModel(dict(zip(voices, reliabilities.tolist())), {}), votes.any(axis=1)
-    soft_labels = sigmoid(np.array([model.log_odds(row.votes) for row in counted])) * is_voted
-    stands_for = np.maximum(counts / max_examples, 1) * np.where(is_voted, 1, SILENT_WEIGHT)
-
-    numbers = {(row.kind, *row.votes): number for number, row in enumerate(counted)}
-    groups = np.array([numbers[row.kind, *row.votes] for row in sample], int)
-    features = np.array([row.features for row in sample], int).reshape(-1, len(FEATURES))
-    return model._replace(weights=fit_sparse_logistic(features, soft_labels[groups], stands_for[groups], RIDGE))
+        model = _weigh_labelers(counted)
+        soft_labels = [
+            (votes, float(sigmoid(model.log_odds(votes))), 1.0) if any(votes) else (votes, 0.0, SILENT_WEIGHT)
+            for votes in map(list, {tuple(row.votes) for row in counted})
+        ]
+        taught = spark.createDataFrame(soft_labels, "votes array<int>, target double, count double")
+        loose = examples.filter(F.col("kind") >= len(BASE_KINDS)).join(F.broadcast(taught), "votes")
+        return model._replace(weights=fit_sparse_logistic(saved(loose), RIDGE))
 
 
 def _accepted(texts: pa.Array, model: SpanModel, threshold: float) -> list[list[Candidate]]:

@@ -1,12 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from broadsheet.llm import tokens
+from broadsheet.llm import logistic, personal_data, tokens
 from broadsheet.llm.labelled import is_held_out
+from broadsheet.llm.span_labelers import BASE_KINDS, candidates
 from broadsheet.session import scratch_table
 from tests.compare import rows_of, unordered
 from tests.llm.corpus import documents, odd_rows, prose, words_of, write_corpus
@@ -58,3 +60,22 @@ def test_the_toxicity_stage_learns_from_labels_beyond_any_sample(spark, tmp_path
     rows += [(60_000, "zwibble zwibble"), (60_001, prose(60_001, 20))]
     kept = corpus_pipeline.drop_toxic(spark, documents(spark, rows), write_corpus(spark, tmp_path, [], known))
     assert rows_of(kept.select("doc_id").filter("doc_id >= 60000")) == [(60_001,)]
+
+
+def test_the_personal_data_stage_learns_from_every_candidate(spark):
+    # Made-up sentences whose names all get the same votes, each before a word of its own.
+    texts = [f"we met dr. Zorb Quill w{n}" for n in range(3_000)]
+    loose = [span for found in candidates(pa.array(texts)) for span in found if span.kind >= len(BASE_KINDS)]
+    assert len({span.features for span in loose}) == 3_000 and len({span.votes for span in loose}) == 1
+    model = personal_data.fit_span_model(documents(spark, list(enumerate(texts))))
+    assert all(model.weights.get(feature % logistic.SLOTS, 0) > 0 for span in loose for feature in span.features)
+
+
+def test_the_fit_in_spark_finds_the_weights_of_the_exact_one(spark):
+    rows = [([7, 10 + n % 5, 20 + n % 3], n % 4 / 3, 1.0 + n % 2) for n in range(120)]
+    examples = spark.createDataFrame(rows, "features array<long>, target double, count double")
+    found = logistic.fit_sparse_logistic(examples)
+    ids = sorted(found)
+    features = np.array([[float(i in row[0]) for i in ids] for row in rows])
+    exact = logistic.fit_logistic(features, *(np.array([row[n] for row in rows]) for n in (1, 2)))
+    assert len(ids) == 9 and np.allclose([found[i] for i in ids], exact, atol=0.01)
